@@ -13,10 +13,14 @@ from pathlib import Path
 _SHARED_RELATIONS = Path(__file__).parent / "operators" / "sql" / "shared_relations.sql"
 
 
+def statement_file(job: Callable) -> Path:
+    """Where the job's statement lies. Models and estimates have none."""
+    return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+
+
 def expected_sql(job: Callable) -> str:
     """One self-contained statement that returns the same rows as the job."""
-    statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    return with_shared_relations(statement.read_text(encoding="utf-8"))
+    return with_shared_relations(statement_file(job).read_text(encoding="utf-8"))
 
 
 def with_shared_relations(statement: str) -> str:

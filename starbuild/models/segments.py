@@ -31,7 +31,8 @@ def listening_times(events: DataFrame) -> DataFrame:
 def time_segments(events: DataFrame, n_segments: int = 6) -> DataFrame:
     """The listening times of every user, with the k-means `segment` that they fall into."""
     users = materialize(listening_times(events))
-    if users.isEmpty():
+    # MLlib's k-means fails unless there are at least two different points.
+    if len(users.drop("user_id").distinct().take(2)) < 2:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*DAY_PARTS, "weekend")))
     model = KMeans(k=n_segments, predictionCol="segment", seed=1, tol=0.005).fit(points)

@@ -19,7 +19,7 @@ from starbuild.schemas import BIGINT, struct
 from starbuild.session import parallelism, small_frame
 
 ROWS_PER_SALT = 100_000
-PAIRED_ROWS_PER_SALT = 250
+PAIRED_ROWS_PER_SALT = 64
 
 # A key that is not among the hottest thousand holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000

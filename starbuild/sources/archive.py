@@ -31,8 +31,8 @@ def restore(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> str:
     spark = lines.sparkSession
     root = Location(spark, new_folder(spark, "delivery"))
     for pattern in (SONG_FILES, MONTHLY_LOG_FILES):
-        # A feed without files reads as empty, whereas a feed without folders is an error.
-        (root / in_volumes(pattern).replace("*", "0")).parent.make_folder()
+        # With one empty file, an archive that lacks the feed reads as empty instead of failing.
+        (root / in_volumes(pattern).replace("*", "none")).write_bytes(b"")
     file = F.concat_ws("/", floor_div("line_no", lines_per_volume), _escape(F.col("path")))
     ordered = (
         lines.withColumn("file", file)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -26,11 +27,27 @@ BAD_LOG_LINES = Layout("bad_log_lines", _BAD_LINE)
 
 
 def read_lines(spark: SparkSession, root: str, *patterns: str) -> DataFrame:
-    """(path, body) of the lines in the files that fit a pattern; paths are relative to `root`."""
-    parts = [_lines(spark.read, Location(spark, root), pattern) for pattern in patterns]
+    """(path, body) of the lines in the files that fit a pattern; paths are relative to `root`.
+
+    Finding no file is an error: a mistyped location must not make a load empty its tables.
+    """
+    parts = []
+    for pattern in patterns:
+        try:
+            parts.append(_lines(spark.read, Location(spark, root), pattern))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    if not any(map(_has_files, parts)):
+        raise FileNotFoundError(f"no files in {root} fit {' or '.join(patterns)}")
     return reduce(DataFrame.union, parts)
 
 
+def _has_files(lines: DataFrame) -> bool:
+    # Counted inside the JVM: `inputFiles()` would fetch millions of names one call at a time.
+    return len(lines._jdf.inputFiles()) > 0
+
+
 def stream_lines(
     spark: SparkSession, root: str, pattern: str, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -34,10 +34,6 @@ class Location:
     def name(self) -> str:
         return self.uri.rpartition("/")[2]
 
-    @property
-    def parent(self) -> Location:
-        return Location(self.spark, self.uri.rpartition("/")[0])
-
     def qualified(self) -> str:
         """The absolute, percent-encoded URI, spelled as in Spark's `_metadata.file_path`."""
         return self._fs.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
@@ -79,9 +75,12 @@ class Location:
             stream.close()
 
     def write_note(self, note: dict) -> None:
+        self.write_bytes(json.dumps(note).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -7,24 +7,31 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starbuild.operators import dimensions
 from starbuild.schemas import BIGINT, DATE, LOG_RECORD, SONG_RECORD, STRING, extended, struct
 
+SCHEMAS = {
+    "staging_events": extended(LOG_RECORD, file_date=DATE),
+    "staging_songs": SONG_RECORD,
+    "song_updates": extended(SONG_RECORD, file_date=DATE),
+    "log_lines": struct(path=STRING, line_no=BIGINT, body=STRING),
+    "song_files": struct(path=STRING, body=STRING),
+}
 
-def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
+
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
     """Logged page requests, each with the `file_date` of the log file that delivered it."""
-    return _read(spark, folder, "staging_events", extended(LOG_RECORD, file_date=DATE))
+    return _read(spark, folder, "staging_events")
 
 
 def song_records(spark: SparkSession, folder: str) -> DataFrame:
     """Song records of the first catalogue delivery."""
-    return _read(spark, folder, "staging_songs", SONG_RECORD)
+    return _read(spark, folder, "staging_songs")
 
 
 def plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,17 +46,17 @@ def songs(spark: SparkSession, folder: str) -> DataFrame:
 
 def song_updates(spark: SparkSession, folder: str) -> DataFrame:
     """Song records of later deliveries, each with its `file_date`."""
-    return _read(spark, folder, "song_updates", extended(SONG_RECORD, file_date=DATE))
+    return _read(spark, folder, "song_updates")
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Archived log files as unparsed (path, line_no, body)."""
-    return _read(spark, folder, "log_lines", struct(path=STRING, line_no=BIGINT, body=STRING))
+    return _read(spark, folder, "log_lines")
 
 
 def song_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Archived song files, one line each, as unparsed (path, line_no, body)."""
-    files = _read(spark, folder, "song_files", struct(path=STRING, body=STRING))
+    files = _read(spark, folder, "song_files")
     return files.select("path", F.lit(1).cast(BIGINT).alias("line_no"), "body")
 
 

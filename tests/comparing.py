@@ -12,8 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starbuild.crosscheck import expected_sql, with_shared_relations
-
-STAGING_TABLES = ("staging_events", "staging_songs", "song_updates", "log_lines", "song_files")
+from starbuild.sources.staging import SCHEMAS
 
 
 def data_folder(scale: str) -> str:
@@ -22,10 +21,10 @@ def data_folder(scale: str) -> str:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in STAGING_TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def query(data_dir: str, statement: str) -> list[tuple]:
