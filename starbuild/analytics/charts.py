@@ -43,7 +43,11 @@ def song_chart(events: DataFrame, size: int = 20) -> DataFrame:
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly top 20 tracks, with listeners and last week's position."""
+    """The weekly top 20 tracks, with listeners and last week's position.
+
+    Weeks start on Monday, and ties go by artist and title. `previous_position` is the track's place
+    among all tracks of the week before, also far below 20, or null if nobody played it.
+    """
     return song_chart(staging.events(spark, data_dir))
 
 
@@ -86,7 +90,11 @@ def artist_chart(events: DataFrame, song_records: DataFrame, size: int = 10) ->
 
 
 def monthly_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played catalogue artists of each month."""
+    """The ten most played catalogue artists of each month.
+
+    Artists are ranked by their rows in the fact, so a shared title counts for each of its artists;
+    ties share a rank. `share` is of the month's matched fact rows.
+    """
     return artist_chart(staging.events(spark, data_dir), staging.song_records(spark, data_dir))
 
 
@@ -102,5 +110,9 @@ def state_chart(events: DataFrame, size: int = 5) -> DataFrame:
 
 
 def top_songs_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most played tracks in each state named in listeners' locations."""
+    """The five most played tracks in each state named in listeners' locations.
+
+    A play from an area in several states counts in each, and one without a state under null.
+    `share` is of the state's plays; ties go by artist and title.
+    """
     return state_chart(staging.events(spark, data_dir))

@@ -32,7 +32,11 @@ def artist_neighbours(events: DataFrame, size: int = 5, min_shared: int = 2) ->
 
 
 def artist_co_listening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each artist, the five most often heard with it, relative to their popularity."""
+    """For each artist, the five most often heard with it, relative to their popularity.
+
+    `similarity` is the sessions with both artists over the sessions with either, which keeps stars
+    from being everybody's neighbour. A pair needs at least two shared sessions.
+    """
     return artist_neighbours(staging.events(spark, data_dir))
 
 
@@ -50,7 +54,11 @@ def artist_sets(events: DataFrame, min_sessions: int = 10, one_in: int = 10_000)
 
 
 def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets of artists that often share a session, as starting points for playlists."""
+    """Sets of artists that often share a session, as starting points for playlists.
+
+    One row per set of two or more artists that at least ten sessions, and at least one in 10,000,
+    contain whole. `support` is that share of the sessions.
+    """
     return artist_sets(staging.events(spark, data_dir))
 
 
@@ -60,5 +68,9 @@ def artist_groups(events: DataFrame) -> DataFrame:
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover genre-like communities of artists, since the catalogue has no genres."""
+    """Discover genre-like communities of artists, since the catalogue has no genres.
+
+    One row per artist. `degree` counts its meetings with other artists in sessions, and `community`
+    is the first name of the group in which it meets more of them than chance would have it.
+    """
     return artist_groups(staging.events(spark, data_dir))

@@ -37,7 +37,11 @@ def decade_shares(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How listening on each level divides among release decades."""
+    """How listening on each level divides among release decades.
+
+    One row per decade and level, with a null decade for unknown years. A play of a title that k
+    songs share gives each 1/k, so `plays` adds up to the matched plays and not to the fact's rows.
+    """
     return decade_shares(staging.plays(spark, data_dir), staging.songs(spark, data_dir))
 
 
@@ -68,7 +72,11 @@ def origin_grid(plays: DataFrame, song_records: DataFrame, degrees: int = 10) ->
 
 
 def artist_origin_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map where played music comes from, on a ten-degree grid."""
+    """Map where played music comes from, on a ten-degree grid.
+
+    One row per cell, named by its south-west corner, with its artists, plays and listeners. A play
+    counts once in every cell that has an artist with a song of its title.
+    """
     return origin_grid(staging.plays(spark, data_dir), staging.song_records(spark, data_dir))
 
 
@@ -99,5 +107,9 @@ def long_tail(plays: DataFrame, song_records: DataFrame) -> DataFrame:
 
 
 def catalogue_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the whole catalogue by plays, to show how concentrated listening is."""
+    """Rank the whole catalogue by plays, to show how concentrated listening is.
+
+    One row per song id, unplayed ones included. Plays must agree in title and artist name.
+    `cumulative_share` is the part of all plays that the songs up to this `position` account for.
+    """
     return long_tail(staging.plays(spark, data_dir), staging.song_records(spark, data_dir))

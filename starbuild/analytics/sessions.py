@@ -43,7 +43,11 @@ def sessions(events: DataFrame) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a session-level table from the log."""
+    """Build a session-level table from the log.
+
+    One row per session: its first user id and number of users, start and end, events and plays, and
+    the pages on which it was entered and left.
+    """
     return sessions(staging.events(spark, data_dir))
 
 
@@ -61,7 +65,11 @@ def skip_rates(events: DataFrame) -> DataFrame:
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how often each track is skipped; the log does not say how long it was heard."""
+    """Estimate how often each track is skipped; the log does not say how long it was heard.
+
+    A play is measured if its session has a later one, and skipped if that began before half of the
+    song's length had passed. One row per track with a measured play.
+    """
     return skip_rates(staging.events(spark, data_dir))
 
 
@@ -83,5 +91,9 @@ def likely_successors(events: DataFrame, size: int = 3) -> DataFrame:
 
 
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each track, the three tracks most often played right after it."""
+    """For each track, the three tracks most often played right after it.
+
+    Only neighbouring positions of a session count, so a lost event makes no false transition.
+    `probability` is the share of all transitions from the track; it can drive an autoplay.
+    """
     return likely_successors(staging.events(spark, data_dir))

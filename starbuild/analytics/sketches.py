@@ -41,7 +41,11 @@ def artist_audiences(events: DataFrame) -> DataFrame:
 
 
 def approx_artist_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every artist's audience without keeping lists of users."""
+    """Estimate every artist's audience without keeping lists of users.
+
+    One row per artist, with exact plays and `listeners` from a HyperLogLog sketch with a standard
+    error of 0.8%.
+    """
     return artist_audiences(staging.events(spark, data_dir))
 
 
@@ -70,7 +74,11 @@ def audiences_by_period(days: DataFrame) -> DataFrame:
 def approx_audience_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store a small audience summary per day, and count longer periods from those alone."""
+    """Store a small audience summary per day, and count longer periods from those alone.
+
+    One row per day, week and month, and one for all time, told apart by `grain`. Daily listener
+    counts cannot be added up, but their sketches can be merged, for a standard error of 0.8%.
+    """
     days = store(daily_audiences(staging.events(spark, data_dir)), DAILY_AUDIENCE, output)
     return audiences_by_period(days)
 
@@ -93,7 +101,11 @@ def length_quantiles(events: DataFrame) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate the distribution of the length of played songs."""
+    """Approximate the distribution of the length of played songs.
+
+    One row per month, level and `percent` of 25, 50, 75, 95 and 99. The rank of each `length` is
+    off by at most 0.05% of the group's plays.
+    """
     return length_quantiles(staging.events(spark, data_dir))
 
 
@@ -123,5 +135,9 @@ def heavy_titles(events: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the titles that dominate the log: all above 0.5% of the plays, none below 0.4%."""
+    """Find the titles that dominate the log: all above 0.5% of the plays, none below 0.4%.
+
+    These are the keys that skew the fact's join. `estimated_plays` is off by less than 0.05% of
+    `total_plays`, which is exact.
+    """
     return heavy_titles(staging.events(spark, data_dir))

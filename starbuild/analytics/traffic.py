@@ -17,7 +17,7 @@ from starbuild.functions.clock import (
 from starbuild.functions.events import count_listeners, is_play, sum_seconds
 from starbuild.functions.text import agent_detail, present
 from starbuild.operators import dimensions
-from starbuild.operators.ordering import along_order, sum_before
+from starbuild.operators.ordering import along_time, sum_before
 from starbuild.sources import staging
 
 FIRST_ERROR_STATUS = 400
@@ -37,7 +37,11 @@ def weekly_rhythm(events: DataFrame) -> DataFrame:
 
 
 def plays_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When in the week people listen."""
+    """When in the week people listen.
+
+    One row per UTC weekday (1 is Sunday), hour and level, with plays, listeners and the slot's
+    `share` of that level's plays.
+    """
     return weekly_rhythm(staging.events(spark, data_dir))
 
 
@@ -62,7 +66,11 @@ def audience_totals(events: DataFrame) -> DataFrame:
 
 
 def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays, listeners, sessions and hours for every mix of month, level and gender."""
+    """Plays, listeners, sessions and hours for every mix of month, level and gender.
+
+    A column that is summed over is null. To tell that from an unknown value, `rolled_up` adds 4 for
+    the month, 2 for the level and 1 for the gender, so 7 marks the grand total.
+    """
     return audience_totals(staging.events(spark, data_dir))
 
 
@@ -85,7 +93,11 @@ def platform_totals(events: DataFrame) -> DataFrame:
 
 
 def platform_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic and error rates by platform and device."""
+    """Traffic and error rates by platform and device.
+
+    Both are read from the first brackets of the user agent and are null where it names none. All
+    pages count, and an error is a status from 400.
+    """
     return platform_totals(staging.events(spark, data_dir))
 
 
@@ -98,24 +110,30 @@ def daily_peaks(events: DataFrame) -> DataFrame:
     # A play that outlasts every timestamp simply never ends.
     seconds = F.floor(F.least("length", F.lit(2 * LATEST_MS / SECOND_MS)))
     end = F.try_add("ts", seconds * SECOND_MS)
-    edges = plays.select(F.stack(F.lit(2), "ts", F.lit(1), end, F.lit(-1)).alias("at", "step"))
-    instants = edges.groupBy("at").agg(
-        F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("n_started")
+    edges = plays.select(F.stack(F.lit(2), "ts", F.lit(1), end, F.lit(-1)).alias("ts", "step"))
+    instants = (
+        edges.where(present("ts"))
+        .groupBy("ts")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("n_started"))
     )
-    running = along_order(instants, [], ["at"], load_before=sum_before("change"))
+    running = along_time(instants, [], load_before=sum_before("change"))
     load = (F.col("load_before") + F.col("change")).alias("load")
     days = (
         running.where(F.col("n_started") > 0)
-        .groupBy(utc_date("at").alias("play_date"))
+        .groupBy(utc_date("ts").alias("play_date"))
         .agg(
             F.sum("n_started").alias("n_started"),
-            F.max(F.struct(load, -F.col("at"), "at")).alias("top"),
+            F.max(F.struct(load, -F.col("ts"), "ts")).alias("top"),
         )
     )
-    peak = {"peak": F.col("top.load"), "peak_at": instant("top.at")}
+    peak = {"peak": F.col("top.load"), "peak_at": instant("top.ts")}
     return days.withColumns(peak).drop("top")
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The highest number of songs playing at once on each day, for capacity planning."""
+    """The highest number of songs playing at once on each day, for capacity planning.
+
+    A play is taken to run for its whole length, also past midnight. One row per day on which a play
+    starts, with the `peak` and the first instant at which it was reached.
+    """
     return daily_peaks(staging.events(spark, data_dir))

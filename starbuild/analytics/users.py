@@ -57,7 +57,11 @@ def listening_profiles(events: DataFrame) -> DataFrame:
 
 
 def user_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One listening profile per user."""
+    """One listening profile per user.
+
+    It holds the user's plays and seconds of music, first and last play, active days and longest run
+    of consecutive ones, and their number of artists and the one played most.
+    """
     return listening_profiles(staging.events(spark, data_dir))
 
 
@@ -88,10 +92,49 @@ def active_users(events: DataFrame) -> DataFrame:
 
 
 def active_users_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active and first-time listeners for every day."""
+    """Active and first-time listeners for every day.
+
+    One row per day with plays, with exact listener counts over the 1, 7 and 28 days that end on it.
+    `stickiness` is the day's listeners over those of the 28 days.
+    """
     return active_users(staging.events(spark, data_dir))
 
 
+def weekly_growth(events: DataFrame) -> DataFrame:
+    """Per week, its listeners by where they came from, and last week's who stayed away."""
+    weeks = user_plays(events).select("userId", week_start("ts").alias("week")).distinct()
+    in_order = Window.partitionBy("userId").orderBy("week")
+    days_since = F.datediff("week", F.lag("week").over(in_order))
+    next_week = F.date_add("week", 7)
+    visits = weeks.select(
+        "week",
+        F.when(days_since == 7, "n_retained")
+        .when(days_since > 7, "n_returned")
+        .otherwise("n_new")
+        .alias("arrival"),
+        F.when(~F.lead("week").over(in_order).eqNullSafe(next_week), "n_lapsed").alias("leaving"),
+    )
+    moves = visits.select(
+        F.stack(F.lit(2), "week", "arrival", next_week, "leaving").alias("week_start", "move")
+    )
+    arrivals = ("n_new", "n_retained", "n_returned")
+    counts = moves.groupBy("week_start").agg(
+        F.count_if(F.col("move").isin(*arrivals)).alias("n_active"),
+        *[F.count_if(F.col("move") == move).alias(move) for move in (*arrivals, "n_lapsed")],
+    )
+    return counts.where(F.col("n_active") > 0)
+
+
+def listener_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain the weekly change in listeners by who joined, came back and lapsed.
+
+    One row per week with plays, from Monday. Its `n_active` listeners are new, retained from the
+    week before, or returned after a gap; `n_lapsed` played the week before but not now. So the
+    change from the week before is `n_new + n_returned - n_lapsed`.
+    """
+    return weekly_growth(staging.events(spark, data_dir))
+
+
 def weekly_retention(events: DataFrame) -> DataFrame:
     """Per sign-up week, how many of its users played in each week since."""
     cohorts = (
@@ -115,7 +158,11 @@ def weekly_retention(events: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each weekly sign-up cohort that still plays music in later weeks."""
+    """The share of each weekly sign-up cohort that still plays music in later weeks.
+
+    One row per sign-up week and number of weeks since in which anybody played. `cohort_size`
+    includes users who never played, so `retention` can start below 1.
+    """
     return weekly_retention(staging.events(spark, data_dir))
 
 
@@ -149,5 +196,9 @@ def subscription_funnel(events: DataFrame) -> DataFrame:
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow free listeners through viewing the upgrade page, upgrading and downgrading."""
+    """Follow free listeners through viewing the upgrade page, upgrading and downgrading.
+
+    One row per month of the users' first free play. A step counts only at or after the one before.
+    `median_hours` is the exact median time from that play to the upgrade.
+    """
     return subscription_funnel(staging.events(spark, data_dir))

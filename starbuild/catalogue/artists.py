@@ -42,7 +42,12 @@ def golden_artists(song_records: DataFrame) -> DataFrame:
 
 
 def artists_golden_record(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The artists dimension with one row per id, safe to join without multiplying plays."""
+    """The artists dimension with one row per id, safe to join without multiplying plays.
+
+    Name, location and coordinates are each chosen by a vote of the song records, in which empty
+    texts and impossible coordinates abstain. `n_versions` counts the rows that `dim_artists` has
+    for the id.
+    """
     return golden_artists(staging.song_records(spark, data_dir))
 
 
@@ -65,5 +70,9 @@ def identity_clusters(song_records: DataFrame) -> DataFrame:
 
 
 def artist_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find artists that are registered under several ids."""
+    """Find artists that are registered under several ids.
+
+    One row per artist id. Ids that share a name, directly or through a chain of other ids, form a
+    cluster that is named after its smallest id.
+    """
     return identity_clusters(staging.song_records(spark, data_dir))

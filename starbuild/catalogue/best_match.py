@@ -87,5 +87,10 @@ def best_matches(plays: DataFrame, song_records: DataFrame) -> DataFrame:
 
 
 def songplays_best_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match plays so that shared titles do not inflate counts and spelling variants still count."""
+    """Match plays so that shared titles do not inflate counts and spelling variants still count.
+
+    Exactly one row per play. Titles and names are compared without regard to case and spacing.
+    `match_kind` is `title_artist` if both agree, `title` if only the title does, and `none` if the
+    play keeps null ids.
+    """
     return best_matches(staging.plays(spark, data_dir), staging.song_records(spark, data_dir))

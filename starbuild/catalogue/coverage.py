@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from starbuild.functions.numbers import sum_or_zero
 from starbuild.functions.text import fold, present
 from starbuild.operators import dimensions
+from starbuild.operators.skew import skew_join
 from starbuild.sources import staging
+from starbuild.workspace import materialize
 
 
 def shared_titles(plays: DataFrame, songs: DataFrame) -> DataFrame:
@@ -25,7 +27,11 @@ def shared_titles(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def title_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the shared titles that multiply plays in the fact."""
+    """Find the shared titles that multiply plays in the fact.
+
+    One row per title of two or more songs. Summed over all titles, `extra_rows` is exactly how many
+    more rows the fact has than there were plays.
+    """
     return shared_titles(staging.plays(spark, data_dir), staging.songs(spark, data_dir))
 
 
@@ -46,26 +52,40 @@ def _match_keys(title: str, name: str, seconds: str) -> Column:
 
 
 def match_rates(plays: DataFrame, song_records: DataFrame) -> DataFrame:
-    """Per delivery day, the plays that find a song under each of four matching rules."""
+    """Per delivery day, the plays that find a song under each of four matching rules.
+
+    Each spelling is looked up once, on however many days it is played.
+    """
+    played = F.struct("song", "artist", "length").alias("played")
+    counts = plays.groupBy("file_date", "song", "artist", "length").count()
+    daily = materialize(counts.select("file_date", played, "count"))
+    keys = _match_keys("played.song", "played.artist", "played.length")
+    asked = daily.select("played").distinct().select("played", keys)
     known = dimensions.identified(song_records).select(
         _match_keys("title", "artist_name", "duration")
     )
-    spellings = plays.groupBy("file_date", "song", "artist", "length").count()
-    # Counted per key and day, even the hottest title has one row a day in the join.
-    asked = (
-        spellings.select("file_date", "count", _match_keys("song", "artist", "length"))
-        .groupBy("file_date", *known.columns)
-        .agg(F.sum("count").alias("n"))
+    answers = (
+        skew_join(asked, known.distinct(), known.columns, "left_semi")
+        .groupBy("played")
+        .agg(*[F.bool_or(F.col("rule") == rule).alias(rule) for rule in _RULES])
     )
-    answered = asked.join(known.distinct().withColumn("found", F.lit(True)), known.columns, "left")
-    rule, n = F.col("rule"), F.col("n")
-    days = answered.groupBy("file_date").agg(
-        F.sum(F.when(rule == _RULES[0], n)).alias("n_plays"),
-        *[sum_or_zero(F.when((rule == name) & F.col("found"), n)).alias(name) for name in _RULES],
+    # Even the hottest spelling has one row a day in this join.
+    days = (
+        daily.join(answers, "played", "left")
+        .groupBy("file_date")
+        .agg(
+            F.sum("count").alias("n_plays"),
+            *[sum_or_zero(F.when(F.col(rule), F.col("count"))).alias(rule) for rule in _RULES],
+        )
     )
     return days.withColumn("match_rate", F.col("n_title") / F.col("n_plays"))
 
 
 def song_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track from day to day how many plays find a catalogue song, from loose to strict rules."""
+    """Track from day to day how many plays find a catalogue song, from loose to strict rules.
+
+    One row per delivery day. A play counts once under each rule that finds it a song: same title;
+    same title and artist; same title, artist and length; and same title and artist apart from case
+    and spacing. A falling `match_rate` means that the catalogue lags.
+    """
     return match_rates(staging.plays(spark, data_dir), staging.song_records(spark, data_dir))

@@ -82,5 +82,9 @@ def title_suggestions(plays: DataFrame, song_records: DataFrame) -> DataFrame:
 
 
 def unmatched_title_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the played tracks that the catalogue lacks, each with a likely correction."""
+    """List the played tracks that the catalogue lacks, each with a likely correction.
+
+    One row per track whose title no song record has. The suggestion is the same artist's nearest
+    title within two edits. Where it is null, the song is probably missing rather than misspelt.
+    """
     return title_suggestions(staging.plays(spark, data_dir), staging.song_records(spark, data_dir))

@@ -1,46 +1,14 @@
-"""The command line: load the star schema, inspect it, and run any job on a staging area."""
+"""Load, maintain, inspect and analyse the star schema of a music app."""
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import logging
-import pkgutil
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date
-from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
-
-from starbuild import analytics, catalogue, models, plans, quality, streaming
-from starbuild.config import LoadConfig, read_config
-from starbuild.operators.summaries import row_counts
-from starbuild.plans.load import StarLoad
-from starbuild.quality.profile import star_statistics
-from starbuild.quality.star import check_stored_star
-from starbuild.schemas import LOG_TABLES, SONG_TABLES, STAR
-from starbuild.session import build_session
-from starbuild.sources.tables import read_star
-
-_PARTS = {"all": STAR, "songs": SONG_TABLES, "logs": LOG_TABLES}
-_LOCATIONS = ("songs", "logs", "output", "quarantine")
-
-
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name. A job is a function of (spark, data_dir) that returns a DataFrame."""
-    found = {}
-    for package in (plans, quality, catalogue, analytics, models, streaming):
-        for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(entry.name), inspect.isfunction):
-                if function.__module__ == entry.name and _is_job(function):
-                    found[name] = function
-    return found
-
-
-def _is_job(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    takes_staging = list(signature.parameters)[:2] == ["spark", "data_dir"]
-    return takes_staging and signature.return_annotation == "DataFrame"
+from starbuild import commands
+from starbuild.streaming.live import STREAM_JOBS
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,93 +28,70 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.rows, truncate=60)
 
 
-def _open(arguments: argparse.Namespace) -> tuple[SparkSession, LoadConfig]:
-    """The session and the locations: the profile's, overridden by the command line's."""
-    locations, settings = {}, {}
-    if arguments.config:
-        locations, settings = read_config(arguments.config, arguments.profile)
-    given = {name: getattr(arguments, name, None) for name in _LOCATIONS}
-    locations |= {name: location for name, location in given.items() if location}
-    if not locations.get("output"):
-        raise ValueError("name the tables' folder with --output or in the --config file")
-    return build_session(settings), LoadConfig(**locations)
-
-
-def _load(arguments: argparse.Namespace) -> DataFrame:
-    load = StarLoad(*_open(arguments), arguments.load_id)
-    return row_counts(load.run(_PARTS[arguments.part]))
-
-
-def _check(arguments: argparse.Namespace) -> DataFrame:
-    spark, config = _open(arguments)
-    return check_stored_star(spark, config.output)
-
-
-def _profile(arguments: argparse.Namespace) -> DataFrame:
-    spark, config = _open(arguments)
-    return star_statistics(read_star(spark, config.output))
-
-
-def _sql(arguments: argparse.Namespace) -> DataFrame:
-    spark, config = _open(arguments)
-    for name, rows in read_star(spark, config.output).items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(arguments.statement)
-
-
-def _list_jobs(_: argparse.Namespace) -> None:
-    for name, job in jobs().items():
-        print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+def _shared_options() -> tuple[ArgumentParser, ...]:
+    result, profile, feeds, tables = (ArgumentParser(add_help=False) for _ in range(4))
+    result.add_argument("--rows", type=int, default=40, help="how many result rows to print")
+    result.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead")
+    profile.add_argument("--config", metavar="FILE", help="INI file with locations and settings")
+    profile.add_argument("--profile", default="local", help="section of that file (default: local)")
+    feeds.add_argument("--songs", metavar="PATTERN", help="song files")
+    feeds.add_argument("--logs", metavar="PATTERN", help="log files")
+    feeds.add_argument("--quarantine", metavar="FOLDER", help="where to store bad lines")
+    tables.add_argument("--output", metavar="FOLDER", help="folder of the tables")
+    return result, profile, feeds, tables
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starbuild", description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    result, profile, feeds, tables = _shared_options()
+    loading, stored = (profile, feeds, tables, result), (profile, tables, result)
+
+    def add(command: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        name, text = command.__name__.replace("_", "-"), command.__doc__
+        added = subparsers.add_parser(name, help=text, description=text, parents=parents)
+        added.set_defaults(command=command)
+        return added
 
+    load = add(commands.load, *loading)
+    load.add_argument("part", nargs="?", choices=commands.PARTS, default="all")
+    load.add_argument("--load-id", help="give the same id again to resume a stopped load")
 
-def _run(arguments: argparse.Namespace) -> DataFrame:
-    job = jobs().get(arguments.job)
-    if job is None:
-        raise ValueError(f"there is no job {arguments.job}; `starbuild jobs` lists them")
-    options = dict(_job_option(job, setting) for setting in arguments.settings)
-    return job(build_session(), arguments.data_dir, **options)
+    # The profile's pattern covers the whole log, so an append has to be told which files are new.
+    append = add(commands.append, *stored)
+    append.add_argument("batch", help="a name for these files, such as their day")
+    append.add_argument("logs", metavar="PATTERN", help="the new log files")
+    append.add_argument("--quarantine", metavar="FOLDER", help="where to store bad lines")
 
+    reload_month = add(commands.reload_month, *loading)
+    reload_month.add_argument("year", type=int)
+    reload_month.add_argument("month", type=int)
 
-def _job_option(job: Callable, setting: str) -> tuple[str, object]:
-    """Turn `name=text` into an argument of the same type as the job's default for it."""
-    name, _, text = setting.partition("=")
-    optional = list(inspect.signature(job).parameters.values())[2:]
-    defaults = {parameter.name: parameter.default for parameter in optional}
-    if name not in defaults:
-        raise ValueError(f"{job.__name__} has no setting {name}; it has {list(defaults)}")
-    convert = {int: int, date: date.fromisoformat}.get(type(defaults[name]), str)
-    return name, convert(text)
+    compact = add(commands.compact, *stored)
+    compact.add_argument("--file-mb", type=int, default=128, help="file size to aim for")
 
+    stream = add(commands.stream, *stored)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--logs", metavar="PATTERN", help="log files")
+    stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: once")
 
-def _parser() -> argparse.ArgumentParser:
-    result = argparse.ArgumentParser(add_help=False)
-    result.add_argument("--rows", type=int, default=40, help="how many result rows to print")
-    result.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead")
-    star = argparse.ArgumentParser(add_help=False)
-    star.add_argument("--config", metavar="FILE", help="INI file with locations and settings")
-    star.add_argument("--profile", default="local", help="section of that file (default: local)")
-    star.add_argument("--output", metavar="FOLDER", help="folder of the five tables")
+    add(commands.audit, profile, feeds, result)
+    add(commands.check, *stored)
+    add(commands.links, *stored)
+    add(commands.profile, *stored)
+    add(commands.diff, *stored).add_argument("before", metavar="FOLDER", help="the older tables")
+    add(commands.sql, *stored).add_argument("statement")
 
-    parser = argparse.ArgumentParser(prog="starbuild", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    stage = add(commands.stage, profile, feeds, result)
+    stage.add_argument("output", metavar="DATA_DIR", help="folder of the staging tables")
+    stage.add_argument(
+        "--update-day", type=date.fromisoformat, help="stage the songs as the updates of this day"
+    )
 
-    def command(name: str, run: Callable, text: str, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, help=text, description=text, parents=parents)
-        added.set_defaults(command=run)
-        return added
+    add(commands.jobs).add_argument("job", nargs="?")
 
-    load = command("load", _load, "load the JSON feeds into the star schema", star, result)
-    load.add_argument("part", nargs="?", choices=_PARTS, default="all")
-    load.add_argument("--songs", metavar="PATTERN", help="song files")
-    load.add_argument("--logs", metavar="PATTERN", help="log files")
-    load.add_argument("--quarantine", metavar="FOLDER", help="where to store bad lines")
-    load.add_argument("--load-id", help="give the same id again to resume a stopped load")
-    command("check", _check, "verify the stored columns, types and folders", star, result)
-    command("profile", _profile, "statistics of every stored column", star, result)
-    command("sql", _sql, "query the stored tables by name", star, result).add_argument("statement")
-    command("jobs", _list_jobs, "list the jobs that `run` knows")
-    run = command("run", _run, "run one job on a staging area", result)
+    run = add(commands.run, result)
     run.add_argument("job")
-    run.add_argument("data_dir", help="folder with the staging tables")
+    run.add_argument("data_dir", help="folder of the staging tables")
     run.add_argument("settings", nargs="*", metavar="NAME=VALUE", help="such as output=FOLDER")
     return parser

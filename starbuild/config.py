@@ -24,6 +24,13 @@ class LoadConfig:
     logs: str | None = None
     quarantine: str | None = None
 
+    def location(self, feed: str) -> str:
+        """The file pattern of `songs` or `logs`, for a step that cannot do without that feed."""
+        pattern = {"songs": self.songs, "logs": self.logs}[feed]
+        if not pattern:
+            raise ValueError(f"the configuration names no location for {feed}")
+        return pattern
+
 
 def read_config(path: str, profile: str) -> tuple[dict[str, str], dict[str, str]]:
     """The locations of one profile of an INI file, and the file's Spark settings."""

@@ -63,7 +63,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def field_kinds(body: Column, integer: str = "integer", fraction: str = "fraction") -> Column:
-    """The distinct (field, kind) of the top-level fields; null unless the line is one object.
+    """The (field, kind) of every top-level field; null unless the line is one object.
 
     Kinds are `string`, `boolean`, `object`, `array`, `null` and the names given to numbers
     without and with a fraction or exponent.
@@ -86,4 +86,4 @@ def field_kinds(body: Column, integer: str = "integer", fraction: str = "fractio
     # put in front of every string keeps "1" apart from 1.
     marked = F.regexp_replace(body, _JSON_STRING, "\"'$1\"")
     fields = F.map_entries(_parse(marked, MapType(STRING, STRING))[0])
-    return F.array_distinct(F.transform(fields, describe))
+    return F.transform(fields, describe)

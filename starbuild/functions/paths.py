@@ -1,10 +1,11 @@
-"""Path patterns, in which no wildcard ever crosses a slash."""
+"""File paths: the day in their names, and patterns in which no wildcard crosses a slash."""
 
 from __future__ import annotations
 
 import re
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from starbuild.functions.numbers import column
 
@@ -41,3 +42,9 @@ def split_pattern(location: str) -> tuple[str, str]:
     fixed = _WILDCARD.split(location, maxsplit=1)[0]
     root, slash, _ = fixed.rpartition("/")
     return (root or "/", location[len(root) + 1 :]) if slash else (".", location)
+
+
+def file_day(path: Column | str) -> Column:
+    """The date YYYY-MM-DD with which the file's name starts; null if there is none."""
+    name = F.substring_index(path, "/", -1)
+    return F.regexp_extract(name, r"\A\d{4}-\d\d-\d\d", 0).try_cast("date")

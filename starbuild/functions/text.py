@@ -33,8 +33,8 @@ def fold(text: Column | str) -> Column:
 def states(location: Column | str) -> Column:
     """The distinct states of an area such as `Town-Town, ST-ST`; null without a comma."""
     location = column(location)
-    pieces = F.split(F.substring_index(location, ",", -1), "-")
-    named = F.array_remove(F.transform(pieces, lambda piece: F.trim(piece)), "")
+    trimmed_piece = F.lit("[^- ](?:[^-]*[^- ])?")
+    named = F.regexp_extract_all(F.substring_index(location, ",", -1), trimmed_piece, 0)
     return F.when(location.contains(","), F.array_distinct(named))
 
 

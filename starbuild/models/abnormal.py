@@ -8,23 +8,30 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starbuild.functions.clock import HOUR_MS, MINUTE_MS
+from starbuild.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from starbuild.functions.events import TRACK
 from starbuild.functions.numbers import floor_div
-from starbuild.functions.text import agent_detail, empty_to_null, filled
+from starbuild.functions.text import agent_detail, empty_to_null, filled, present
 from starbuild.operators.listening import STEP, user_plays
 from starbuild.sources import staging
 from starbuild.workspace import materialize
 
 # The value of each sign from which an account is flagged.
 LIMITS = {
+    # Days on which different user agents played within the same five minutes.
     "parallel_days": 10,
+    # The most user agents in use over the same days. An app update retires the old agent.
+    "installations": 6,
+    # Different platforms and kinds of device.
     "n_devices": 6,
+    # The most clock hours of one day that had a play.
     "hours_in_a_day": 20,
+    # The most plays in one clock hour.
     "plays_in_an_hour": 120,
+    # The most plays of one track in one day.
     "loops_in_a_day": 100,
 }
 
@@ -32,49 +39,61 @@ _SLOT_MS = 5 * MINUTE_MS
 
 
 def account_signs(events: DataFrame) -> DataFrame:
-    """Per user, the number of plays without resent ones, and these signs:
-
-    - `parallel_days`: days on which different devices played within the same five minutes;
-    - `n_devices`: different platforms and kinds of device, so an app update is not a new one;
-    - `hours_in_a_day`: the most clock hours of one day that had a play;
-    - `plays_in_an_hour`: the most plays in one clock hour;
-    - `loops_in_a_day`: the most plays of one track in one day.
-    """
-    device = F.concat_ws(";", agent_detail("userAgent", 0), agent_detail("userAgent", 1))
-    plays = user_plays(events).select("userId", *STEP, "ts", *TRACK, "userAgent").distinct()
-    plays = materialize(
-        plays.select(
-            F.col("userId").alias("user_id"),
-            floor_div("ts", 24 * HOUR_MS).alias("day"),
-            floor_div("ts", HOUR_MS).alias("hour"),
-            floor_div("ts", _SLOT_MS).alias("slot"),
-            empty_to_null(device).alias("device"),
-            *TRACK,
-        )
-    )
-    slots = plays.groupBy("user_id", "day", "hour", "slot").agg(
-        F.count("*").alias("n"), (F.min("device") != F.max("device")).alias("parallel")
+    """Per user, the number of plays without resent ones, and the signs named in `LIMITS`."""
+    logged = user_plays(events).withColumnRenamed("userId", "user_id")
+    day = floor_div("ts", DAY_MS)
+    agents = materialize(
+        logged.where(filled("userAgent"))
+        .groupBy("user_id", "userAgent")
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
     )
-    hours = slots.groupBy("user_id", "day", "hour").agg(
-        F.sum("n").alias("n"), F.bool_or("parallel").alias("parallel")
+    # Tracks and agents are only ever compared, so their hashes stand in for the long texts.
+    track = F.when(filled(*TRACK), F.xxhash64(*TRACK)).alias("track")
+    agent = F.when(filled("userAgent"), F.xxhash64("userAgent")).alias("agent")
+    plays = materialize(logged.select("user_id", *STEP, "ts", track, agent).distinct().drop(*STEP))
+    plays = plays.withColumn("day", day)
+
+    signs = _pace(plays)
+    for more in (_loops(plays), _devices(agents), _installations(agents)):
+        signs = signs.join(more, "user_id", "left")
+    return signs.fillna(0).select("user_id", "n_plays", *LIMITS)
+
+
+def _pace(plays: DataFrame) -> DataFrame:
+    hour, slot = floor_div("ts", HOUR_MS).alias("hour"), floor_div("ts", _SLOT_MS)
+    slots = plays.groupBy("user_id", "day", hour, slot).agg(
+        F.count("*").alias("n"), (F.min("agent") != F.max("agent")).alias("parallel")
     )
+    totals = F.sum("n").alias("n"), F.bool_or("parallel").alias("parallel")
+    hours = slots.groupBy("user_id", "day", "hour").agg(*totals)
     days = hours.groupBy("user_id", "day").agg(
-        F.sum("n").alias("n"),
-        F.bool_or("parallel").alias("parallel"),
-        F.count("*").alias("n_hours"),
-        F.max("n").alias("busiest_hour"),
+        *totals, F.count("*").alias("n_hours"), F.max("n").alias("busiest_hour")
     )
-    pace = days.groupBy("user_id").agg(
+    return days.groupBy("user_id").agg(
         F.sum("n").alias("n_plays"),
         F.count_if("parallel").alias("parallel_days"),
         F.max("n_hours").alias("hours_in_a_day"),
         F.max("busiest_hour").alias("plays_in_an_hour"),
     )
-    devices = plays.groupBy("user_id").agg(F.count_distinct("device").alias("n_devices"))
-    repeats = plays.where(filled(*TRACK)).groupBy("user_id", "day", *TRACK).count()
-    loops = repeats.groupBy("user_id").agg(F.max("count").alias("loops_in_a_day"))
-    signs = pace.join(devices, "user_id").join(loops, "user_id", "left").fillna(0)
-    return signs.select("user_id", "n_plays", *LIMITS)
+
+
+def _loops(plays: DataFrame) -> DataFrame:
+    repeats = plays.where(present("track")).groupBy("user_id", "day", "track").count()
+    return repeats.groupBy("user_id").agg(F.max("count").alias("loops_in_a_day"))
+
+
+def _devices(agents: DataFrame) -> DataFrame:
+    device = F.concat_ws(";", agent_detail("userAgent", 0), agent_detail("userAgent", 1))
+    return agents.groupBy("user_id").agg(F.count_distinct(empty_to_null(device)).alias("n_devices"))
+
+
+def _installations(agents: DataFrame) -> DataFrame:
+    """An agent counts from its first day up to, but not including, its last."""
+    steps = F.stack(F.lit(2), "first_day", F.lit(1), "last_day", F.lit(-1)).alias("day", "step")
+    days = agents.select("user_id", steps).groupBy("user_id", "day").agg(F.sum("step").alias("net"))
+    in_use = F.sum("net").over(Window.partitionBy("user_id").orderBy("day"))
+    most = F.greatest(F.max("in_use"), F.lit(1)).alias("installations")
+    return days.withColumn("in_use", in_use).groupBy("user_id").agg(most)
 
 
 def abnormal_accounts(events: DataFrame, limits: Mapping[str, int] = LIMITS) -> DataFrame:
@@ -87,5 +106,9 @@ def abnormal_accounts(events: DataFrame, limits: Mapping[str, int] = LIMITS) ->
 
 
 def abnormal_listener_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag shared or automated accounts, whose plays distort charts and recommendations."""
+    """Flag shared or automated accounts, whose plays distort charts and recommendations.
+
+    One row per listener, with the signs of `LIMITS`. `score` is the highest ratio of a sign to its
+    limit; from 1 the account `is_abnormal`, and `reasons` names the signs that say so.
+    """
     return abnormal_accounts(staging.events(spark, data_dir))

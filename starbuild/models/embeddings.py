@@ -16,7 +16,7 @@ from starbuild.functions.numbers import truncating_div
 from starbuild.operators.listening import session_tracks
 from starbuild.operators.skew import Salting, skew_join
 from starbuild.sources import staging
-from starbuild.workspace import materialize
+from starbuild.workspace import materialize, materialize_measuring
 
 DIMENSIONS = 32
 STRETCH_ITEMS = 16
@@ -28,8 +28,9 @@ _CENTRING = 0.99
 _AXES = [f"v{axis}" for axis in range(DIMENSIONS)]
 
 
-def _mean_by(rows: DataFrame, *keys: str, weight: str = "1") -> DataFrame:
-    return rows.groupBy(*keys).agg(*[F.expr(f"avg({v} * {weight}) AS {v}") for v in _AXES])
+def _sum_by(rows: DataFrame, key: str, weight: str = "1", divisor: str = "1") -> DataFrame:
+    sums = [F.expr(f"sum({v} * {weight}) / {divisor} AS {v}") for v in _AXES]
+    return rows.groupBy(key).agg(*sums)
 
 
 def _unit_length(rows: DataFrame) -> DataFrame:
@@ -39,9 +40,10 @@ def _unit_length(rows: DataFrame) -> DataFrame:
 
 
 def _centred(vectors: DataFrame) -> DataFrame:
-    mean = [_CENTRING * (value or 0.0) for value in _mean_by(vectors).first()]
+    centre = ", ".join(f"{_CENTRING} * coalesce(avg({v}), 0)" for v in _AXES)
+    stored, mean = materialize_measuring(vectors, F.expr(f"struct({centre})"))
     shifted = [f"{v} - mean[{axis}] AS {v}" for axis, v in enumerate(_AXES)]
-    return _unit_length(vectors.withColumn("mean", F.lit(mean)).selectExpr("track", *shifted))
+    return _unit_length(stored.withColumn("mean", F.lit(list(mean))).selectExpr("track", *shifted))
 
 
 def track_vectors(events: DataFrame, min_plays: int = 5, iterations: int = 4) -> DataFrame:
@@ -58,16 +60,20 @@ def track_vectors(events: DataFrame, min_plays: int = 5, iterations: int = 4) ->
     by_track, by_stretch = (Salting.of(links, [key]) for key in ("track", "stretch"))
 
     def from_stretches(linked: DataFrame) -> DataFrame:
-        return _centred(materialize(_unit_length(_mean_by(linked, "track"))))
+        return _centred(_unit_length(_sum_by(linked, "track")))
 
     noise = [f"hash(stretch, {axis}) / 2147483648D AS {v}" for axis, v in enumerate(_AXES)]
     vectors = from_stretches(links.selectExpr("track", *noise))
     for _ in range(iterations - 1):
-        stretches = _mean_by(by_track.join(links, vectors), "stretch", weight="weight")
+        stretches = _sum_by(by_track.join(links, vectors), "stretch", "weight", "count(*)")
         vectors = from_stretches(by_stretch.join(links, stretches))
     return tracks.join(vectors, "track").select(*TRACK, "n_plays", F.array(*_AXES).alias("vector"))
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a vector for each track, for similar-song search and radio."""
+    """Learn a vector for each track, for similar-song search and radio.
+
+    One row per track with at least five plays. Its `vector` has 32 numbers and length 1, so a dot
+    product is a cosine. Only the order of plays is learned from, never the spelling of names.
+    """
     return track_vectors(staging.events(spark, data_dir))

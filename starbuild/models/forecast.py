@@ -75,5 +75,9 @@ def daily_forecast(events: DataFrame, horizon_days: int = 28) -> DataFrame:
 
 
 def artist_plays_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each artist's daily plays for the coming four weeks."""
+    """Forecast each artist's daily plays for the coming four weeks.
+
+    One row per artist and day after the latest delivery, with the expected `plays` and a range from
+    `low` to `high` that holds on more than nine days in ten.
+    """
     return daily_forecast(staging.events(spark, data_dir))

@@ -102,7 +102,11 @@ def churn_risks(events: DataFrame, cutoff: date) -> DataFrame:
 def churn_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Predict which users will not come back in the four weeks from the cutoff."""
+    """Predict which users will not come back in the four weeks from the cutoff.
+
+    One row per user with an event before the cutoff. `probability` uses nothing from the cutoff on;
+    `churned` is what the log says happened, for checking the model afterwards.
+    """
     return churn_risks(staging.events(spark, data_dir), cutoff)
 
 
@@ -115,5 +119,9 @@ def upgrade_chances(events: DataFrame, cutoff: date) -> DataFrame:
 def upgrade_propensity(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Score free users by how likely they are to upgrade in the four weeks from the cutoff."""
+    """Score free users by how likely they are to upgrade in the four weeks from the cutoff.
+
+    One row per user who had never paid by the cutoff. `probability` uses nothing from the cutoff
+    on; `upgraded` is what the log says happened, for checking the model afterwards.
+    """
     return upgrade_chances(staging.events(spark, data_dir), cutoff)

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from starbuild.functions.clock import midnight_ms
 from starbuild.functions.events import TRACK
+from starbuild.functions.numbers import floor_to
 from starbuild.operators.listening import track_plays, user_events
 from starbuild.operators.ordering import along_order, sum_after, sum_before, top_rows
 from starbuild.operators.skew import skew_join
-from starbuild.session import parallelism
 from starbuild.sources import staging
-from starbuild.workspace import materialize
+from starbuild.workspace import materialize, materialize_measuring
 
 # The weight of a listener's own artists in the mixture.
 LOYALTY = 0.4
@@ -29,17 +29,16 @@ LOYALTY = 0.4
 # The shelf that holds every track. All other shelves are named after their artist.
 _CATALOGUE = ""
 
-_PLACES_PER_ROW = 10_000
+# A listener's heard places on a shelf are gathered in blocks of at most this many.
+BLOCK_SIZE = 1024
 
 
-def _on_shelves(tracks: DataFrame) -> DataFrame:
-    return tracks.withColumn("shelf", F.explode(F.array("artist", F.lit(_CATALOGUE))))
-
-
-def _shelves(tracks: DataFrame) -> DataFrame:
+def _shelves(heard: DataFrame) -> DataFrame:
     """Each track's `place` from 0 on its two shelves, and its `share` of their listeners."""
+    tracks = heard.groupBy(*TRACK).agg(F.count("*").alias("listeners"))
+    shelved = tracks.withColumn("shelf", F.explode(F.array("artist", F.lit(_CATALOGUE))))
     ordered = along_order(
-        _on_shelves(tracks).withColumn("minus_listeners", -F.col("listeners")),
+        shelved.withColumn("minus_listeners", -F.col("listeners")),
         ["shelf"],
         ["minus_listeners", *TRACK],
         place=sum_before(F.lit(1)),
@@ -50,46 +49,60 @@ def _shelves(tracks: DataFrame) -> DataFrame:
     return ordered.select("shelf", "place", *TRACK, "listeners", share.alias("share"))
 
 
-def _front_places(heard: DataFrame, size: int) -> DataFrame:
-    """For each listener and shelf, as many places as it takes to reach `size` unheard tracks."""
-    known = _on_shelves(heard).groupBy("user_id", "shelf").count()
-    totals = heard.groupBy("user_id").agg(F.count("*").alias("total"))
-    affinity = F.when(F.col("shelf") == _CATALOGUE, 0.0).otherwise(F.col("count") / F.col("total"))
-    last = F.col("count") + size - 1
-    # Long runs of places are cut up and spread out before they are expanded.
-    runs = skew_join(known, totals, ["user_id"]).withColumn(
-        "first", F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW)))
+def _unheard_places(heard: DataFrame, shelves: DataFrame, size: int, block_size: int) -> DataFrame:
+    """(user_id, shelf, affinity, places): lists that hold each shelf's first `size` unheard."""
+    placed = skew_join(heard, shelves.select(*TRACK, "shelf", "place"), TRACK)
+    block = ["user_id", "shelf", "first"]
+    taken = materialize(
+        placed.withColumn("first", floor_to("place", block_size))
+        .groupBy(*block)
+        .agg(F.collect_list("place").alias("taken"))
     )
-    places = F.sequence("first", F.least(last, F.col("first") + _PLACES_PER_ROW - 1))
-    spread = runs.repartition(parallelism(heard.sparkSession), "user_id", "shelf", "first")
-    return spread.select(
-        "user_id", "shelf", affinity.alias("affinity"), F.explode(places).alias("place")
+    known = taken.groupBy("user_id", "shelf").agg(F.sum(F.size("taken")).alias("n_heard"))
+    is_catalogue = F.col("shelf") == _CATALOGUE
+    totals = known.where(is_catalogue).select("user_id", F.col("n_heard").alias("total"))
+    affinity = F.when(is_catalogue, 0.0).otherwise(F.col("n_heard") / F.col("total"))
+    last = F.col("n_heard") + size - 1
+    front = skew_join(known, totals, ["user_id"], sample_from=taken).withColumn(
+        "first", F.explode(F.sequence(F.lit(0), last, F.lit(block_size)))
+    )
+    places = F.sequence("first", F.least(last, F.col("first") + block_size - 1))
+    unheard = F.slice(F.array_except(places, F.coalesce("taken", F.array())), 1, size)
+    return front.join(taken, block, "left").select(
+        "user_id", "shelf", affinity.alias("affinity"), unheard.alias("places")
     )
 
 
-def recommendations(events: DataFrame, cutoff: date, size: int = 10) -> DataFrame:
+def recommendations(
+    events: DataFrame, cutoff: date, size: int = 10, block_size: int = BLOCK_SIZE
+) -> DataFrame:
     """For everybody who played before the cutoff, the likeliest tracks they had not heard."""
     training = track_plays(user_events(events)).where(F.col("ts") < midnight_ms(cutoff))
-    heard = materialize(training.select(F.col("userId").alias("user_id"), *TRACK).distinct())
-    shelves = materialize(_shelves(heard.groupBy(*TRACK).agg(F.count("*").alias("listeners"))))
-    candidates = skew_join(_front_places(heard, size), shelves, ["shelf", "place"])
+    heard = training.select(F.col("userId").alias("user_id"), *TRACK).distinct()
+    heard, n_heard = materialize_measuring(heard, F.count("*"))
+    shelves = materialize(_shelves(heard))
+    unheard = materialize(_unheard_places(heard, shelves, size, block_size))
+    wanted = unheard.withColumn("place", F.explode("places")).drop("places")
+    candidates = skew_join(wanted, shelves, ["shelf", "place"])
+
     own_artists = F.col("affinity") * F.col("share")
-    at_large = F.col("listeners") / max(heard.count(), 1)
+    at_large = F.col("listeners") / max(n_heard, 1)
     score = LOYALTY * own_artists + (1 - LOYALTY) * at_large
-    # Heard tracks join the candidates without a score, and so strike themselves out.
-    scored = candidates.select(*heard.columns, score.alias("score"))
-    unheard = (
-        scored.unionByName(heard, allowMissingColumns=True)
-        .groupBy(*heard.columns)
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("known"))
-        .where(~F.col("known"))
-    )
-    top = top_rows(unheard, ["user_id"], [F.desc("score"), *TRACK], size)
+    scored = candidates.select("user_id", *TRACK, score.alias("score"))
+    best_first = [F.desc("score"), *TRACK]
+    # A track can come from both of its shelves; its artist's gives it the full score.
+    shortlist = top_rows(scored, ["user_id"], best_first, 2 * size)
+    tracks = shortlist.groupBy("user_id", *TRACK).agg(F.max("score").alias("score"))
+    top = top_rows(tracks, ["user_id"], best_first, size)
     return top.select("user_id", "position", *TRACK, "score")
 
 
 def recommend_songs(
     spark: SparkSession, data_dir: str, cutoff: date = date(2025, 2, 1)
 ) -> DataFrame:
-    """Learn tastes from the plays before the cutoff and recommend ten new tracks to each user."""
+    """Learn tastes from the plays before the cutoff and recommend ten new tracks to each user.
+
+    `position` runs from 1 by falling `score`, which is the model's chance that the track is the
+    user's next discovery. A user who has heard nearly everything gets what remains.
+    """
     return recommendations(staging.events(spark, data_dir), cutoff)

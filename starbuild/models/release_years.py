@@ -42,5 +42,9 @@ def release_years(song_records: DataFrame) -> DataFrame:
 
 
 def release_year_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate a release year for every song, holding out some known ones to test against."""
+    """Estimate a release year for every song, holding out some known ones to test against.
+
+    One row per song id. Its `role` is `unknown` without a positive year, and otherwise `train` or
+    `test`; comparing `estimated_year` with `known_year` on test songs shows the error to expect.
+    """
     return release_years(staging.song_records(spark, data_dir))

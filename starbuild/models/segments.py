@@ -40,5 +40,9 @@ def time_segments(events: DataFrame, n_segments: int = 6) -> DataFrame:
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster listeners into six segments by when they listen."""
+    """Cluster listeners into six segments by when they listen.
+
+    One row per listener, with the shares of their plays at night, in the morning, afternoon and
+    evening (UTC) and at the weekend, and the `segment` from 0 to 5 that these put them in.
+    """
     return time_segments(staging.events(spark, data_dir))

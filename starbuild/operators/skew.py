@@ -77,16 +77,21 @@ class Salting:
 
 
 def skew_join(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join on columns of the same name and type, where `rows` may have hot keys.
 
     Partners small enough for Spark to broadcast need no shuffle, and so no salt. Otherwise the key
-    columns of `rows` are computed a second time for the sample.
+    columns of `rows` are computed a second time for the sample. Where that is costly,
+    `sample_from` names cheaper rows with the same keys, such as the input of an earlier join.
     """
     if will_broadcast(partners):
         return rows.join(partners, list(keys), how)
-    return Salting.of(rows, keys).join(rows, partners, how)
+    return Salting.of(rows if sample_from is None else sample_from, keys).join(rows, partners, how)
 
 
 def pair_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Keep dimensions current between full loads: insert new rows, upsert songs, date level changes."""
+"""Keep dimensions current between full loads: insert new rows, upsert songs, keep histories."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import instant
@@ -28,7 +28,7 @@ from starbuild.session import small_frame
 from starbuild.sources import staging
 from starbuild.sources.journal import JournaledTable
 from starbuild.sources.tables import Table, store
-from starbuild.workspace import materialize, output_folder
+from starbuild.workspace import materialize, materialize_measuring, output_folder
 
 # Folders by a hash of the song id: a song stays in its folder when its year or artist changes.
 CURRENT_SONGS = Layout(
@@ -39,6 +39,9 @@ CURRENT_SONGS = Layout(
 )
 SONG_BUCKETS = 16
 
+# Of several records of a song from one day, the greatest in these fields wins; null is least.
+_SONG_DETAILS = ("year", "duration", "title", "artist_id")
+
 _INSERT_REPORT = struct(
     batch_month=DATE, table_name=STRING, n_offered=BIGINT, n_inserted=BIGINT, n_total=BIGINT
 )
@@ -46,16 +49,23 @@ _INSERT_REPORT = struct(
 
 def insert_new_rows(table: Table, rows: DataFrame) -> tuple[int, int]:
     """Append those of the distinct rows that the table lacks; count the offered and the new."""
-    offered = materialize(rows)
-    new = materialize(table.missing(offered))
-    table.append(new)
-    return offered.count(), new.count()
+    table.create()
+    offered, n_offered = materialize_measuring(rows, F.count("*"))
+    new, n_new = materialize_measuring(table.missing(offered), F.count("*"))
+    if n_new:
+        table.append(new)
+    return n_offered, n_new
 
 
 def dims_incremental_load(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Add each monthly log delivery to users and time; report how many of its rows were new."""
+    """Add each monthly log delivery to users and time; report how many of its rows were new.
+
+    One row per delivery month and table: the distinct rows offered, those inserted, and the table's
+    size afterwards. The tables end as after one full load, and a delivery that comes again inserts
+    nothing.
+    """
     output = output_folder(spark, output)
     deliveries = list(staging.monthly_deliveries(staging.events(spark, data_dir)))
     report = []
@@ -85,23 +95,69 @@ def merge_songs(table: JournaledTable, song_records: DataFrame) -> None:
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:
-    precedence = F.struct("updated_on", "year", "duration", "title", "artist_id")
+    precedence = F.struct("updated_on", *_SONG_DETAILS)
     songs = versions.groupBy("bucket", "song_id").agg(
         F.max(precedence).alias("winner"), F.bool_and("is_new").alias("is_new")
     )
     return songs.select("bucket", "song_id", "winner.*", "is_new")
 
 
+def _undated(song_records: DataFrame) -> DataFrame:
+    return song_records.withColumn("file_date", F.lit(None).cast(DATE))
+
+
 def songs_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the catalogue with one current row per song, merging its updates month by month."""
+    """Store the catalogue with one current row per song, merging its updates month by month.
+
+    The latest delivery wins with its whole record, nulls included. `updated_on` is that delivery's
+    day, null for the first catalogue, and `is_new` marks songs that the first catalogue lacked.
+    """
     table = JournaledTable(spark, output_folder(spark, output), CURRENT_SONGS)
-    undated = staging.song_records(spark, data_dir).withColumn("file_date", F.lit(None).cast(DATE))
-    merge_songs(table, undated)
+    merge_songs(table, _undated(staging.song_records(spark, data_dir)))
     for _, delivery in staging.monthly_deliveries(staging.song_updates(spark, data_dir)):
         merge_songs(table, delivery)
     return table.read().drop("bucket")
 
 
+def song_versions(song_records: DataFrame) -> DataFrame:
+    """Each song's successive versions. Records with a null `file_date` are the first catalogue.
+
+    A song is reduced to one record per day first, so the calendar bounds its window.
+    """
+    days = (
+        dimensions.identified(song_records)
+        .groupBy("song_id", "file_date")
+        .agg(F.max(F.struct(*_SONG_DETAILS)).alias("new"))
+    )
+    in_order = Window.partitionBy("song_id").orderBy("file_date")
+    new, old = F.col("new"), F.col("old")
+    versions = days.withColumn("old", F.lag(new).over(in_order)).where(~new.eqNullSafe(old))
+    details = SONGS.columns[1:]
+    changed = [F.when(~new[name].eqNullSafe(old[name]), name) for name in details]
+    valid_to = F.lead("file_date").over(in_order)
+    return versions.select(
+        "song_id",
+        F.row_number().over(in_order).alias("version"),
+        *[new[name].alias(name) for name in details],
+        F.when(old.isNotNull(), F.concat_ws(",", *changed)).alias("changed"),
+        F.col("file_date").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+    )
+
+
+def songs_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of every song, to see what the catalogue said on any day.
+
+    One row per song and `version`; a resend that changes nothing starts none. `changed` names the
+    fields that differ from the version before. `valid_from` is null for the first catalogue and
+    `valid_to` for the current version, whose values are those that `songs_upsert` keeps.
+    """
+    first = _undated(staging.song_records(spark, data_dir))
+    versions = song_versions(first.unionByName(staging.song_updates(spark, data_dir)))
+    return store(versions, Layout("song_versions", versions.schema), output)
+
+
 def level_periods(events: DataFrame) -> DataFrame:
     """Each user's unbroken periods on the free and the paid level; paid wins a tie in time."""
     usable = events.where(filled("userId") & present("ts") & F.col("level").isin(FREE, PAID))
@@ -124,6 +180,10 @@ def level_periods(events: DataFrame) -> DataFrame:
 
 
 def users_level_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the subscription level as a slowly changing dimension with dated periods."""
+    """Store the subscription level as a slowly changing dimension with dated periods.
+
+    One row per user and unbroken run on the free or the paid level, numbered by `version`. A period
+    lasts from its first event to the first event of the next; the current one has no `valid_to`.
+    """
     periods = level_periods(staging.events(spark, data_dir))
     return store(periods, Layout("user_levels", periods.schema), output)

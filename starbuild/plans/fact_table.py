@@ -64,11 +64,15 @@ class FactTable(JournaledTable):
         )
         self.rewrite_partitions(rows.where(~unmatched).unionByName(repaired.drop("found")))
 
+    def month_sizes(self) -> DataFrame:
+        """(year, month, n_files, n_bytes) of every month folder."""
+        months = self.files().groupBy("year", "month")
+        return months.agg(F.count("*").alias("n_files"), F.sum("bytes").alias("n_bytes"))
+
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> None:
         """Rewrite the months that have more files than their size calls for."""
-        sizes = self.files().groupBy("year", "month").agg(F.count("*"), F.sum("bytes")).collect()
         plan, n_tasks = [], 0
-        for year, month, n_files, n_bytes in sizes:
+        for year, month, n_files, n_bytes in self.month_sizes().collect():
             wanted = -(-n_bytes // target_bytes)
             if n_files > wanted:
                 plan.append((year, month, n_tasks, wanted))

@@ -38,7 +38,11 @@ def etl_overwrite_rerun(
     output: str | None = None,
     second_run: date = date(2025, 2, 1),
 ) -> DataFrame:
-    """Load the older log files, then the newer ones over them; compare the months stored."""
+    """Load the older log files, then the newer ones over them; compare the months stored.
+
+    One row per table and month that either run wrote, with `n_before` and `n_after`. A run replaces
+    whole tables, so a month that only the older files had ends at 0.
+    """
     output = output_folder(spark, output)
     plays, songs = staging.plays(spark, data_dir), materialize(staging.songs(spark, data_dir))
     older = F.col("file_date") < second_run
@@ -69,7 +73,11 @@ def batch_report(fact: DataFrame) -> DataFrame:
 def songplays_month_reload(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = 2024, month: int = 12
 ) -> DataFrame:
-    """Store the fact as of the end of a month, then rebuild that month with its late plays."""
+    """Store the fact as of the end of a month, then rebuild that month with its late plays.
+
+    One row per stored month, with its rows before and after. Only the chosen month's folder is
+    rewritten, even if other months have late plays too, and ids stay unique.
+    """
     plays, songs = staging.plays(spark, data_dir), materialize(staging.songs(spark, data_dir))
     fact = FactTable(spark, output_folder(spark, output))
     on_time = plays.where(F.col("file_date") <= F.last_day(F.lit(date(year, month, 1))))
@@ -82,7 +90,11 @@ def songplays_month_reload(
 def songplays_backfill_songs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the fact, then fill in the ids of plays whose songs reached the catalogue later."""
+    """Store the fact, then fill in the ids of plays whose songs reached the catalogue later.
+
+    Returns every fact row; `backfilled` marks the repaired ones. A repair takes the first delivered
+    song with the played title, so it adds no rows and keeps every `songplay_id`.
+    """
     plays, songs = staging.plays(spark, data_dir), staging.songs(spark, data_dir)
     rows = facts.songplays(plays, songs, item_in_session="itemInSession", song="song")
     fact = FactTable(spark, output_folder(spark, output), REPAIRABLE_SONGPLAYS)
@@ -96,7 +108,11 @@ def songplays_backfill_songs(
 def songplays_compaction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Append the log month by month, then merge the small files; count rows and files by month."""
+    """Append the log month by month, then merge the small files; count rows and files by month.
+
+    Each month ends with one file per 128 MB and with the same rows and ids. The change is
+    journaled, so a stop in the middle loses and doubles nothing.
+    """
     fact = FactTable(spark, output_folder(spark, output))
     deliveries = staging.monthly_deliveries(staging.plays(spark, data_dir))
     append_deliveries(fact, deliveries, materialize(staging.songs(spark, data_dir)))

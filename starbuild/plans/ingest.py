@@ -14,9 +14,9 @@ from starbuild.workspace import materialize, output_folder
 
 
 def read_feed(lines: DataFrame, schema: StructType, quarantine: Table) -> DataFrame:
-    """The path and typed fields of every good line. Bad lines replace the quarantine table."""
+    """The path and typed fields of every good line. Bad lines go to the quarantine table."""
     typed = materialize(feeds.typed_lines(lines, schema))
-    quarantine.replace(feeds.bad_lines(typed))
+    feeds.quarantine(typed, quarantine)
     return feeds.good_records(typed)
 
 
@@ -34,13 +34,21 @@ def _read_archived(
 
 
 def read_song_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Typed records from the nested folders of song files; bad files are quarantined."""
+    """Typed records from the nested folders of song files; bad files are quarantined.
+
+    One row per good file: its relative `path` and the ten song fields. Nothing is cleaned yet, so
+    null ids and repeated records stay.
+    """
     archived = staging.song_lines(spark, data_dir)
     return _read_archived(archived, [feeds.SONG_FILES], SONG_RECORD, feeds.BAD_SONG_LINES, output)
 
 
 def read_log_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Typed records from log files in the flat and monthly layouts; bad lines are quarantined."""
+    """Typed records from log files in the flat and monthly layouts; bad lines are quarantined.
+
+    One row per good line of any page: its file's relative `path` and the 18 logged fields. Blank
+    lines are skipped, and a bad line never gives a partly filled row.
+    """
     patterns = [feeds.FLAT_LOG_FILES, feeds.MONTHLY_LOG_FILES]
     archived = staging.log_lines(spark, data_dir)
     return _read_archived(archived, patterns, LOG_RECORD, feeds.BAD_LOG_LINES, output)

@@ -10,35 +10,19 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starbuild.config import LoadConfig
-from starbuild.functions.events import is_play
-from starbuild.functions.json_lines import GOOD
-from starbuild.functions.paths import split_pattern
 from starbuild.operators import dimensions, facts
 from starbuild.operators.summaries import row_counts, stack
-from starbuild.schemas import (
-    INT,
-    LOG_RECORD,
-    LOG_TABLES,
-    SONG_RECORD,
-    SONG_TABLES,
-    SONGPLAYS,
-    SONGS,
-    STAR,
-    Layout,
-)
+from starbuild.schemas import INT, LOG_TABLES, SONG_TABLES, SONGPLAYS, SONGS, STAR, Layout
 from starbuild.sources import archive, feeds, staging
+from starbuild.sources.delivery import Delivery
 from starbuild.sources.files import Location
-from starbuild.sources.tables import Table
-from starbuild.workspace import materialize, output_folder
+from starbuild.sources.tables import Table, require_songs
+from starbuild.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-# The log fields that end up in a table or decide what does.
-_USED_LOG_FIELDS = ("page", "firstName", "lastName", "gender", *facts.PLAY_FIELDS)
-
 
 class StarLoad:
     """One run of a load. Each feed is parsed at most once, and only if a table needs it.
@@ -52,13 +36,14 @@ class StarLoad:
         self.spark = spark
         self.config = config
         self.load_id = load_id or uuid4().hex
+        self.delivery = Delivery(spark, config)
 
     def run(self, layouts: Sequence[Layout] = STAR) -> dict[str, DataFrame]:
         """Write the tables that this load has not finished yet; return all of them as stored."""
-        songs = self.table(SONGS)
-        if SONGPLAYS in layouts and SONGS not in layouts and not songs.is_complete():
-            raise FileNotFoundError(f"load the songs first: no complete table at {songs.location}")
+        if SONGPLAYS in layouts and SONGS not in layouts:
+            require_songs(self.spark, self.config.output)
         run_number = self._register_run()
+        log.info("load %s: run %d", self.load_id, run_number)
         for layout in layouts:
             if self.written_in_run(layout):
                 log.info("%s: kept from an earlier run", layout.name)
@@ -93,11 +78,11 @@ class StarLoad:
 
     def _rows(self, layout: Layout) -> DataFrame:
         builders = {
-            "songs": lambda: dimensions.songs(self._song_records),
-            "artists": lambda: dimensions.artists(self._song_records),
-            "users": lambda: dimensions.users(self._plays),
-            "time": lambda: dimensions.time(self._plays),
-            "songplays": lambda: facts.songplays(self._plays, self._stored_songs),
+            "songs": lambda: dimensions.songs(self.delivery.song_records),
+            "artists": lambda: dimensions.artists(self.delivery.song_records),
+            "users": lambda: dimensions.users(self.delivery.plays),
+            "time": lambda: dimensions.time(self.delivery.plays),
+            "songplays": lambda: facts.songplays(self.delivery.plays, self._stored_songs),
         }
         return builders[layout.name]()
 
@@ -109,33 +94,6 @@ class StarLoad:
         """Kept, because listing a folder per year and artist is the slow part of reading it."""
         return self.table(SONGS).read()
 
-    @cached_property
-    def _song_records(self) -> DataFrame:
-        # Rebalancing packs the content of very many tiny files into a few large ones.
-        typed = self._typed_lines("songs", SONG_RECORD).hint("rebalance")
-        return self._good_records(typed, feeds.BAD_SONG_LINES)
-
-    @cached_property
-    def _plays(self) -> DataFrame:
-        typed = self._typed_lines("logs", LOG_RECORD, _USED_LOG_FIELDS)
-        wanted = typed.where(is_play() | (F.col("verdict") != GOOD))
-        return self._good_records(wanted, feeds.BAD_LOG_LINES)
-
-    def _typed_lines(
-        self, feed: str, schema: StructType, fields: Sequence[str] | None = None
-    ) -> DataFrame:
-        location = getattr(self.config, feed)
-        if not location:
-            raise ValueError(f"the configuration names no location for {feed}")
-        lines = feeds.read_lines(self.spark, *split_pattern(location))
-        return feeds.typed_lines(lines, schema, fields)
-
-    def _good_records(self, typed: DataFrame, bad_lines: Layout) -> DataFrame:
-        parsed = materialize(typed)
-        if self.config.quarantine:
-            Table(self.spark, self.config.quarantine, bad_lines).replace(feeds.bad_lines(parsed))
-        return feeds.good_records(parsed)
-
     def _stamp(self, layout: Layout) -> Location:
         return self.table(layout).location / "_LOAD"
 
@@ -155,19 +113,33 @@ def archived_delivery(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def etl_full_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load all five tables from the archived JSON files and count the rows of each."""
+    """Load all five tables from the archived JSON files and count the rows of each.
+
+    Five rows of (table_name, n_rows), counted in the written tables. Bad lines and files that the
+    feeds' patterns miss are left out. For files that are on storage already, use `StarLoad` or
+    `starbuild load`.
+    """
     return row_counts(StarLoad(spark, archived_delivery(spark, data_dir, output)).run())
 
 
 def etl_song_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load songs and artists from the archived song files; return the rows of both, stacked."""
+    """Load songs and artists from the archived song files; return the rows of both, stacked.
+
+    `table_name` says which table a row is from; the other table's columns are null. This half of
+    the load needs no log and can run on its own schedule.
+    """
     songs = archive.restore_feed(staging.song_lines(spark, data_dir), feeds.SONG_FILES)
     load = StarLoad(spark, LoadConfig(output_folder(spark, output), songs=songs))
     return stack("table_name", load.run(SONG_TABLES))
 
 
 def etl_log_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load users, time and songplays on top of a separate song load; count them by month."""
+    """Load users, time and songplays on top of a separate song load; count them by month.
+
+    One row per table and month folder, with null year and month for users and for plays without a
+    time. `n_users` counts distinct user ids and `n_matched` the fact rows that found a song; each
+    is null for a table that lacks the column.
+    """
     config = archived_delivery(spark, data_dir, output)
     StarLoad(spark, config).run(SONG_TABLES)
     stored = StarLoad(spark, config).run(LOG_TABLES)

@@ -13,7 +13,7 @@ from starbuild.operators.skew import skew_join
 from starbuild.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, Layout
 from starbuild.sources import staging
 from starbuild.sources.tables import Table, store
-from starbuild.workspace import output_folder
+from starbuild.workspace import materialize, output_folder
 
 
 def star_tables(events: DataFrame, song_records: DataFrame) -> dict[str, DataFrame]:
@@ -29,27 +29,48 @@ def star_tables(events: DataFrame, song_records: DataFrame) -> dict[str, DataFra
 
 
 def dim_songs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the songs dimension, partitioned by release year and artist."""
+    """Store the songs dimension, partitioned by release year and artist.
+
+    One row per distinct (song_id, title, artist_id, year, duration) that has both ids, so a
+    corrected song keeps both versions. The result is read back from the folders.
+    """
     return store(staging.songs(spark, data_dir), SONGS, output)
 
 
 def dim_artists(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the artists dimension."""
+    """Store the artists dimension.
+
+    One row per distinct (artist_id, name, location, latitude, longitude) with an id. Values are not
+    checked or merged; `artists_golden_record` gives one row per artist.
+    """
     return store(dimensions.artists(staging.song_records(spark, data_dir)), ARTISTS, output)
 
 
 def dim_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the users dimension: everybody who played a song."""
+    """Store the users dimension: everybody who played a song.
+
+    One row per distinct (user_id, first_name, last_name, gender, level), so a user who upgraded has
+    two. The empty id of logged-out visitors is kept.
+    """
     return store(dimensions.users(staging.plays(spark, data_dir)), USERS, output)
 
 
 def dim_time(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the time dimension in order, partitioned by year and month."""
+    """Store the time dimension in order, partitioned by year and month.
+
+    One row per second in which a play started, with its UTC hour, day, ISO week, month, year and
+    weekday, the last counted from 1 for Sunday.
+    """
     return store(dimensions.time(staging.plays(spark, data_dir)), TIME, output)
 
 
 def fact_songplays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the fact, partitioned by year and month: every play, linked to songs by title."""
+    """Store the fact, partitioned by year and month: every play, linked to songs by title.
+
+    The log has no song ids, so a play gets one row for every song with exactly its title, whoever
+    the artist is, or one row with null ids. Resent plays are not merged. `year` and `month` are
+    those of `start_time`, and `songplay_id` is unique but has gaps.
+    """
     fact = facts.songplays(staging.plays(spark, data_dir), staging.songs(spark, data_dir))
     return store(fact, SONGPLAYS, output)
 
@@ -57,7 +78,11 @@ def fact_songplays(spark: SparkSession, data_dir: str, output: str | None = None
 def fact_songplays_strict(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Append to the strict fact the plays whose title and artist name are in the catalogue."""
+    """Append to the strict fact the plays whose title and artist name are in the catalogue.
+
+    Unlike `fact_songplays`, this drops unmatched plays, merges equal rows and has no id column. It
+    suits analyses that must not credit a cover version.
+    """
     plays, records = staging.plays(spark, data_dir), staging.song_records(spark, data_dir)
     rows = facts.strict_songplays(plays, records)
     table = Table(spark, output_folder(spark, output), Layout("strict_songplays", rows.schema))
@@ -72,7 +97,10 @@ def first_rows(time: DataFrame, n: int = 5) -> DataFrame:
 
 
 def time_first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the time dimension: its five earliest rows."""
+    """Preview the time dimension: its five earliest rows.
+
+    They are numbered by `position`. Wrong clocks show up here first, as times around 1970.
+    """
     return first_rows(dimensions.time(staging.plays(spark, data_dir)))
 
 
@@ -90,7 +118,11 @@ def daily_totals(fact: Table, year: int, month: int) -> DataFrame:
 def songplays_month_read(
     spark: SparkSession, data_dir: str, output: str | None = None, year: int = 2024, month: int = 12
 ) -> DataFrame:
-    """Store the fact, then report one month of it by day without touching the other months."""
+    """Store the fact, then report one month of it by day without touching the other months.
+
+    One row per day and level, with its fact rows, matched rows, distinct songs and distinct
+    logged-in users. A late play belongs to the month in which it happened.
+    """
     output = output_folder(spark, output)
     fact_songplays(spark, data_dir, output)
     return daily_totals(Table(spark, output, SONGPLAYS), year, month)
@@ -110,7 +142,12 @@ def with_stable_ids(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def songplays_stable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gap-free ids for the fact rows that come out the same on every rerun and cluster."""
+    """Gap-free ids for the fact rows that come out the same on every rerun and cluster.
+
+    Rows are numbered from 1 by (ts, session_id, item_in_session, user_id, song_id, artist_id),
+    nulls first, and returned with these columns. It costs a sort that `fact_songplays` avoids, so
+    it is meant for exports that need dense keys.
+    """
     return with_stable_ids(staging.plays(spark, data_dir), staging.songs(spark, data_dir))
 
 
@@ -129,8 +166,9 @@ def widened(plays: DataFrame, song_records: DataFrame) -> DataFrame:
         .agg(F.min("lastName").alias("last_name"), F.min("gender").alias("gender"))
     )
     narrow = plays.select("sessionId", "userId", "level", "ts", "song")
-    details = ("song_id", "title", "year", "duration", "artist_name")
-    rows = facts.match_titles(skew_join(narrow, people, ["userId"], "left"), songs, *details)
+    with_people = skew_join(narrow, materialize(people), ["userId"], "left")
+    titled = materialize(songs).withColumn("song", F.col("title"))
+    rows = skew_join(with_people, titled, ["song"], "left", sample_from=narrow)
     calendar = calendar_fields(whole_second("ts"))
     return rows.select(
         F.col("sessionId").alias("session_id"),
@@ -150,6 +188,11 @@ def widened(plays: DataFrame, song_records: DataFrame) -> DataFrame:
 
 
 def songplays_wide(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store one flat table for analysts, with exactly one row per fact row."""
+    """Store one flat table for analysts, with exactly one row per fact row.
+
+    Each row has the play's hour and weekday, the song's title, release year and duration, and the
+    artist's name and the user's last name and gender. Where a dimension has several values for a
+    key, the smallest is taken.
+    """
     rows = widened(staging.plays(spark, data_dir), staging.song_records(spark, data_dir))
     return store(rows, Layout("wide_songplays", rows.schema), output)

@@ -35,7 +35,12 @@ def export_feed(rows: DataFrame, root: str, pattern: str, schema: StructType) ->
 def dev_subset(
     spark: SparkSession, data_dir: str, output: str | None = None, one_in: int = 20
 ) -> DataFrame:
-    """Write a sample of whole sessions and their songs as a delivery; list what it holds."""
+    """Write a sample of whole sessions and their songs as a delivery; list what it holds.
+
+    Sessions are kept whole and with every song record that their plays can match, so a load of the
+    sample behaves like a load of everything. One row per written record, with its `feed` and
+    identifying fields.
+    """
     output = output_folder(spark, output)
     events, songs = session_sample(
         staging.events(spark, data_dir), staging.song_records(spark, data_dir), one_in

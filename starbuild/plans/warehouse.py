@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starbuild.functions.clock import LATEST_MS
 from starbuild.functions.events import PLAY_PAGE
 from starbuild.functions.numbers import sum_or_zero
 from starbuild.operators.facts import STRICT_COLUMNS
@@ -46,7 +47,9 @@ _CATALOGUE_ROWS = {
 
 _DELIVERED_PLAYS = """
     WITH plays AS (
-        SELECT *, timestamp_seconds(ts DIV 1000) AS start_time
+        SELECT *,
+               if(ts BETWEEN -:latest_ms AND :latest_ms, timestamp_seconds(ts DIV 1000), NULL)
+                   AS start_time
         FROM staging_events
         WHERE page = :play_page
           AND (:since IS NULL OR file_date >= :since)
@@ -63,7 +66,7 @@ _PLAY_ROWS = {
     """,
     "dim_time": """
         SELECT start_time,
-               pmod(unix_seconds(start_time), 86400) DIV 3600,
+               int(pmod(unix_seconds(start_time), 86400) DIV 3600),
                extract(DAY FROM utc_date),
                extract(WEEK FROM utc_date),
                extract(MONTH FROM utc_date),
@@ -73,10 +76,11 @@ _PLAY_ROWS = {
             SELECT start_time,
                    date_from_unix_date(int(floor(unix_seconds(start_time) / 86400))) AS utc_date
             FROM plays
-            WHERE ts IS NOT NULL
+            WHERE start_time IS NOT NULL
             GROUP BY start_time
         )
     """,
+    # Both sides are shuffled for this join alone, which lets adaptive execution split a hot track.
     "fact_songplay": """
         SELECT start_time, userId, level, song_id, artist_id, sessionId, location, userAgent
         FROM plays
@@ -90,6 +94,20 @@ _PLAY_ROWS = {
 }
 
 
+def stage(song_records: DataFrame, events: DataFrame) -> None:
+    """Make the inputs known to SQL as `staging_songs` and `staging_events`."""
+    song_records.createOrReplaceTempView("staging_songs")
+    events.createOrReplaceTempView("staging_events")
+
+
+def _query(table: str) -> str:
+    return _CATALOGUE_ROWS.get(table) or _DELIVERED_PLAYS + _PLAY_ROWS[table]
+
+
+def _parameters(since: date | None = None, before: date | None = None) -> dict[str, object]:
+    return {"play_page": PLAY_PAGE, "latest_ms": LATEST_MS, "since": since, "before": before}
+
+
 class Warehouse:
     """Five Parquet tables in one database of the session's catalog."""
 
@@ -110,20 +128,15 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
-    def stage(self, song_records: DataFrame, events: DataFrame) -> None:
-        """Make the inputs known to SQL as `staging_songs` and `staging_events`."""
-        song_records.createOrReplaceTempView("staging_songs")
-        events.createOrReplaceTempView("staging_events")
-
     def load_catalogue(self) -> None:
-        for table, query in _CATALOGUE_ROWS.items():
-            self._insert(table, query)
+        """Append the songs and artists of `staging_songs`."""
+        for table in _CATALOGUE_ROWS:
+            self._insert(table, {})
 
     def load_plays(self, since: date | None = None, before: date | None = None) -> None:
         """Append what the log files of a range of days hold; an end that is None is open."""
-        for table, query in _PLAY_ROWS.items():
-            parameters = {"play_page": PLAY_PAGE, "since": since, "before": before}
-            self._insert(table, _DELIVERED_PLAYS + query, **parameters)
+        for table in _PLAY_ROWS:
+            self._insert(table, _parameters(since, before))
 
     def sizes(self) -> DataFrame:
         """(table_name, n_rows, n_distinct): the difference is what overlapping loads repeated."""
@@ -134,8 +147,8 @@ class Warehouse:
             sizes[table] = copies.agg(n_rows, F.count("*").alias("n_distinct"))
         return stack("table_name", sizes)
 
-    def _insert(self, table: str, query: str, **parameters: object) -> None:
-        statement = f"INSERT INTO IDENTIFIER(:table) {query}"
+    def _insert(self, table: str, parameters: dict[str, object]) -> None:
+        statement = f"INSERT INTO IDENTIFIER(:table) {_query(table)}"
         self.spark.sql(statement, {"table": self.name(table), **parameters})
 
 
@@ -146,11 +159,41 @@ def etl_sql_load(
     database: str | None = None,
     second_load: date = date(2025, 1, 1),
 ) -> DataFrame:
-    """Fill a new warehouse with the catalogue and two loads of the log; count what it holds."""
+    """Fill a new warehouse with the catalogue and two loads of the log; count what it holds.
+
+    Log files before the day `second_load` make up the first load. Five rows of (table_name, n_rows,
+    n_distinct); the gap between the counts is what both loads held.
+    """
     warehouse = Warehouse(spark, database or f"star_{uuid4().hex}")
     warehouse.create(output_folder(spark, output))
-    warehouse.stage(staging.song_records(spark, data_dir), staging.events(spark, data_dir))
+    stage(staging.song_records(spark, data_dir), staging.events(spark, data_dir))
     warehouse.load_catalogue()
     warehouse.load_plays(before=second_load)
     warehouse.load_plays(since=second_load)
     return warehouse.sizes()
+
+
+def _preview(table: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that one load of the whole staging area would insert into the table."""
+    stage(staging.song_records(spark, data_dir), staging.events(spark, data_dir))
+    return spark.sql(_query(table), _parameters()).toDF(*TABLES[table].fieldNames())
+
+
+def dim_songs_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the warehouse's songs. Unlike `dim_songs`, they may lack an artist id."""
+    return _preview("dim_song", spark, data_dir)
+
+
+def dim_artists_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the warehouse's artists: the rows of `dim_artists`, selected in SQL."""
+    return _preview("dim_artist", spark, data_dir)
+
+
+def dim_users_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the warehouse's users: the rows of `dim_users`, selected in SQL."""
+    return _preview("dim_user", spark, data_dir)
+
+
+def dim_time_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview the warehouse's time dimension: the rows of `dim_time`, selected in SQL."""
+    return _preview("dim_time", spark, data_dir)

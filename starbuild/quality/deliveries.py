@@ -14,9 +14,9 @@ from starbuild.functions.json_lines import (
     field_kinds,
     parse_lines,
 )
-from starbuild.functions.paths import matches
+from starbuild.functions.paths import file_day, matches
 from starbuild.operators.summaries import stack
-from starbuild.schemas import DATE, LOG_RECORD, SONG_RECORD
+from starbuild.schemas import LOG_RECORD, SONG_RECORD
 from starbuild.sources import feeds, staging
 
 
@@ -34,7 +34,12 @@ def audit_lines(lines: DataFrame, schema: StructType, pattern: str) -> DataFrame
 
 
 def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every delivered file and line of both feeds."""
+    """Account for every delivered file and line of both feeds.
+
+    One row per feed, folder and whether the load's pattern `selected` the file. Every line is
+    blank, malformed (not one JSON object), mistyped (no fitting number in a numeric field) or good,
+    so the report shows all that a load leaves out.
+    """
     songs, logs = staging.song_lines(spark, data_dir), staging.log_lines(spark, data_dir)
     audits = {
         "song_data": audit_lines(songs, SONG_RECORD, feeds.SONG_FILES),
@@ -60,7 +65,12 @@ def field_types(lines: DataFrame) -> DataFrame:
 
 
 def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the schema of both feeds from all their records."""
+    """Discover the schema of both feeds from all their records.
+
+    One row per feed and top-level field. Its type is `bigint`, `double`, `boolean`, `struct` or
+    `array` if every value agrees, and otherwise `string`. Nothing is sampled, because a single odd
+    record is enough to break a declared type.
+    """
     types = {
         "song_data": field_types(staging.song_lines(spark, data_dir)),
         "log_data": field_types(staging.log_lines(spark, data_dir)),
@@ -70,12 +80,13 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_history(lines: DataFrame, schema: StructType) -> DataFrame:
     """From when to when each field held each kind of value, and whether the schema expects it."""
-    file_name = F.substring_index("path", "/", -1)
-    day = F.regexp_extract(file_name, r"\A\d{4}-\d\d-\d\d", 0).try_cast(DATE)
-    dated = lines.select(day.alias("day"), "body")
-    values = dated.select("day", F.inline(field_kinds(F.col("body"), "number", "number")))
+    # The lines of a file have few shapes, so these are counted before they are taken apart.
+    shape = field_kinds(F.col("body"), "number", "number").alias("shape")
+    shapes = lines.select("path", shape).groupBy("path", "shape").count()
+    dated = shapes.withColumn("day", file_day("path"))
+    values = dated.select("day", "count", F.inline(F.array_distinct("shape")))
     history = values.groupBy("field", "kind").agg(
-        F.count("*").alias("n_lines"),
+        F.sum("count").alias("n_lines"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     )
@@ -86,5 +97,9 @@ def field_history(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when new fields or new kinds of values appeared in the log files."""
+    """Show when new fields or new kinds of values appeared in the log files.
+
+    One row per field and kind of JSON value, with its lines and the first and last day in their
+    file names. `expected` is false where the declared schema has no place for it.
+    """
     return field_history(staging.log_lines(spark, data_dir), LOG_RECORD)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import DAY_MS, utc_date
@@ -14,6 +14,9 @@ from starbuild.sources import staging
 from starbuild.sources.tables import store
 from starbuild.workspace import output_folder
 
+# A day's volume is compared with that of the same weekday in this many weeks before it.
+COMPARED_WEEKS = 4
+
 _REPORT_NAMES = {"sessionId": "session_id", "itemInSession": "item_in_session", "userId": "user_id"}
 
 
@@ -44,7 +47,12 @@ def validate(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def log_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store every log record in either a clean or a quarantine table; list the quarantined."""
+    """Store every log record in either a clean or a quarantine table; list the quarantined.
+
+    A record needs a key, a page, a level and a time between its user's sign-up and its delivery. A
+    play also needs a user, a track and a positive length. `reasons` names every rule that a record
+    breaks.
+    """
     output = output_folder(spark, output)
     valid, broken = validate(staging.events(spark, data_dir))
     store(valid, Layout("clean_events", valid.schema), output)
@@ -75,7 +83,12 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 
 def log_dedup_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the log without resent events, keeping the first delivery of each."""
+    """Store the log without resent events, keeping the first delivery of each.
+
+    A resend can carry a later time, so an event is known by its session, position and user rather
+    than by all its fields. The table holds whole rows; the result shows their main fields and
+    `n_copies`.
+    """
     kept = first_deliveries(staging.events(spark, data_dir))
     stored = store(kept, Layout("unique_events", kept.schema), output)
     shown = ("sessionId", "itemInSession", "userId", "ts", "page", "song", "file_date", "n_copies")
@@ -113,5 +126,37 @@ def delivery_delays(events: DataFrame) -> DataFrame:
 
 
 def log_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure late and lost events per day, to decide which days to reload."""
+    """Measure late and lost events per day, to decide which days to reload.
+
+    One row per day on which events happened: how many came in a later day's file or, by a wrong
+    clock, in an earlier one, the longest delay in days, and `n_lost`, the positions missing from
+    the sessions that began that day.
+    """
     return delivery_delays(staging.events(spark, data_dir))
+
+
+def daily_volumes(events: DataFrame, tolerance: float = 2.0) -> DataFrame:
+    """Every delivery day's rows, with an `alert` if they are off by more than a factor."""
+    days = events.groupBy("file_date").agg(F.count("*").alias("n_rows"))
+    span = days.agg(F.sequence(F.min("file_date"), F.max("file_date")).alias("dates"))
+    calendar = span.select(F.explode("dates").alias("file_date"))
+    weekday = Window.partitionBy(F.weekday("file_date")).orderBy("file_date")
+    usual = F.percentile("n_rows", 0.5).over(weekday.rowsBetween(-COMPARED_WEEKS, -1))
+    n_rows = F.col("n_rows")
+    alert = (
+        F.when(n_rows.isNull(), "missing")
+        .when(n_rows * tolerance < F.col("usual_rows"), "low")
+        .when(n_rows > F.col("usual_rows") * tolerance, "high")
+    )
+    compared = calendar.join(days, "file_date", "left").withColumn("usual_rows", usual)
+    return compared.withColumn("alert", alert).fillna({"n_rows": 0})
+
+
+def log_volume_alerts(spark: SparkSession, data_dir: str, tolerance: float = 2.0) -> DataFrame:
+    """Spot log deliveries that are missing, cut short or doubled, before they are loaded.
+
+    One row per day from the first `file_date` to the last. `usual_rows` is the median of the same
+    weekday's deliveries in the four weeks before. `alert` is `missing` for a day without rows,
+    `low` or `high` for one that is off by more than the factor `tolerance`, and otherwise null.
+    """
+    return daily_volumes(staging.events(spark, data_dir), tolerance)

@@ -13,7 +13,12 @@ from starbuild.sources import staging
 
 
 def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of the raw song records, the raw log and the plays in it."""
+    """Statistics of the raw song records, the raw log and the plays in it.
+
+    One row per dataset and column, with its non-null count. Numbers get a mean, sample standard
+    deviation and range, and texts their first and last value by code point. Impossible values are
+    counted like any other, since finding them is the point.
+    """
     events = staging.events(spark, data_dir).drop("file_date")
     datasets = {
         "songs": staging.song_records(spark, data_dir),
@@ -33,6 +38,10 @@ def star_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def profile_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics of the five tables that the staging area loads into."""
+    """Statistics of the five tables that the staging area loads into.
+
+    One row per table and numeric or text column, with the same statistics as `profile_staging`, so
+    that the two can be held side by side.
+    """
     tables = star_tables(staging.events(spark, data_dir), staging.song_records(spark, data_dir))
     return star_statistics(tables)

@@ -97,7 +97,11 @@ def check_stored_star(spark: SparkSession, output: str) -> DataFrame:
 
 
 def star_schema_check(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the full load, then check that the stored tables look as agreed and count their nulls."""
+    """Run the full load, then check that the stored tables look as agreed and count their nulls.
+
+    One row per table and column, with its type, partition level and nulls. A missing, extra or
+    retyped column, or a file in a wrong folder, raises `LayoutMismatch` instead.
+    """
     config = archived_delivery(spark, data_dir, output)
     StarLoad(spark, config).run()
     return check_stored_star(spark, config.output)
@@ -140,7 +144,12 @@ def _as_text(rows: DataFrame, key: str) -> Column:
 
 
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the four links of the star schema that the staging area loads into."""
+    """Test the four links of the star schema that the staging area loads into.
+
+    One row per dimension: its keys, those with several rows and those that no play uses; the fact
+    rows with a null or an unknown key; and `n_joined`, the rows that a plain join would give, which
+    shows how much repeated keys inflate it.
+    """
     tables = star_tables(staging.events(spark, data_dir), staging.song_records(spark, data_dir))
     return link_integrity(tables)
 
@@ -162,7 +171,11 @@ def row_ledger(
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain for each dimension how many rows were filtered out, dropped, merged and kept."""
+    """Explain for each dimension how many rows were filtered out, dropped, merged and kept.
+
+    One row per dimension, in which `n_not_play`, `n_null_key`, `n_repeats` and `n_kept` add up to
+    `n_input`. It answers why a table has fewer rows than its feed.
+    """
     records, events = staging.song_records(spark, data_dir), staging.events(spark, data_dir)
     plays, always = dimensions.plays(events), F.lit(True)
     ledgers = {

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from starbuild.functions.clock import utc_date
 from starbuild.functions.json_lines import BLANK, GOOD, parse_lines
-from starbuild.functions.paths import matches
+from starbuild.functions.paths import file_day, matches
 from starbuild.schemas import STRING, Layout, struct
 from starbuild.sources.files import Location
+from starbuild.sources.tables import Table
 
 # Where a delivery keeps its files, relative to its root.
 SONG_FILES = "song_data/*/*/*/*"
@@ -56,16 +58,24 @@ def stream_lines(
     return _lines(reader, Location(spark, root), pattern)
 
 
+def read_all_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(path, body) of the lines in all files below `root`, including those that no load reads."""
+    return _with_paths(spark.read.text(root, recursiveFileLookup=True), Location(spark, root))
+
+
 def _lines(reader: DataFrameReader | DataStreamReader, root: Location, pattern: str) -> DataFrame:
     # Only folders are globbed, which leaves listing the files to the executors. That also finds
     # deeper and shallower files; the filter on the path prunes them before they are opened.
     folders, _, name = pattern.rpartition("/")
     lines = reader.text(str(root / folders), pathGlobFilter=name, recursiveFileLookup=True)
+    return _with_paths(lines, root).where(matches("path", pattern))
+
+
+def _with_paths(lines: DataFrame, root: Location) -> DataFrame:
     prefix = root.qualified().rstrip("/") + "/"
     encoded = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    named = lines.select(path.alias("path"), F.col("value").alias("body"))
-    return named.where(matches("path", pattern))
+    return lines.select(path.alias("path"), F.col("value").alias("body"))
 
 
 def typed_lines(
@@ -90,3 +100,15 @@ def good_records(typed: DataFrame) -> DataFrame:
 
 def bad_lines(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("verdict") != GOOD).select(*_BAD_LINE.fieldNames())
+
+
+def quarantine(typed: DataFrame, table: Table) -> None:
+    """Add the bad lines to those of earlier deliveries. Reading a file again adds nothing."""
+    table.create()
+    table.append(table.missing(bad_lines(typed)))
+
+
+def dated(records: DataFrame) -> DataFrame:
+    """Replace `path` by the `file_date` in the file's name, or by today if the name has none."""
+    today = utc_date(F.unix_millis(F.current_timestamp()))
+    return records.withColumn("file_date", F.coalesce(file_day("path"), today)).drop("path")

@@ -8,6 +8,7 @@ was; after the note, whoever opens the table next carries the change through.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -60,7 +61,7 @@ class JournaledTable(Table):
         self._commit("replace", self._arranged(rows), into_files=into_files)
 
     def _receipt(self, batch: str) -> Location:
-        return self.journal / f"applied-{batch}"
+        return self.journal / f"applied-{quote(batch, safe='')}"
 
     def _commit(
         self,

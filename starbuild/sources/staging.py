@@ -24,6 +24,15 @@ def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def write(rows: DataFrame, folder: str, name: str) -> None:
+    """Replace a staging table. One with a `file_date` keeps the days that the rows do not bring."""
+    columns = SCHEMAS[name].fieldNames()
+    writer = rows.select(*columns).write.mode("overwrite")
+    if "file_date" in columns:
+        writer = writer.partitionBy("file_date").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(f"{folder}/{name}.parquet")
+
+
 def events(spark: SparkSession, folder: str) -> DataFrame:
     """Logged page requests, each with the `file_date` of the log file that delivered it."""
     return _read(spark, folder, "staging_events")

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbuild.schemas import STAR, Layout
+from starbuild.schemas import SONGS, STAR, Layout
 from starbuild.session import parallelism, small_frame
 from starbuild.sources.files import Location
 from starbuild.workspace import output_folder
@@ -115,6 +115,16 @@ def store(rows: DataFrame, layout: Layout, output: str | None) -> DataFrame:
     return table.read()
 
 
-def read_star(spark: SparkSession, output: str) -> dict[str, DataFrame]:
-    """The five stored tables by name."""
-    return {layout.name: Table(spark, output, layout).read() for layout in STAR}
+def read_star(
+    spark: SparkSession, output: str, layouts: Sequence[Layout] = STAR
+) -> dict[str, DataFrame]:
+    """Stored tables of the star schema by name."""
+    return {layout.name: Table(spark, output, layout).read() for layout in layouts}
+
+
+def require_songs(spark: SparkSession, output: str) -> Table:
+    """The songs table, which has to be whole before plays are matched against it."""
+    songs = Table(spark, output, SONGS)
+    if not songs.is_complete():
+        raise FileNotFoundError(f"load the songs first: no complete table at {songs.location}")
+    return songs

@@ -68,24 +68,27 @@ class HourlyPlays(StreamJob):
     """
 
     name = "hourly_plays"
+    fields = REJECTED_PLAYS.columns
 
     def select(self, stream: DataFrame) -> DataFrame:
-        on_time = F.datediff("file_date", utc_date("ts")).between(0, ALLOWED_DELAY_DAYS)
+        delay = F.datediff("file_date", utc_date("ts"))
+        on_time = delay.between(0, ALLOWED_DELAY_DAYS).eqNullSafe(True)
         plays = dimensions.plays(stream).where(present("ts"))
-        return plays.withColumn("on_time", on_time.eqNullSafe(True))
+        return plays.select(
+            "ts",
+            "level",
+            F.when(on_time, F.col("length")).alias("length"),
+            F.when(~on_time, F.struct(*self.fields)).alias("rejected"),
+        )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        on_time = F.col("on_time")
+        rejected = rows.where(present("rejected")).select("rejected.*")
+        self.table(REJECTED_PLAYS).append_once(batch, rejected)
         hour_start = instant(floor_to("ts", HOUR_MS)).alias("hour_start")
-        self.table(REJECTED_PLAYS).append_once(batch, rows.where(~on_time))
-        hours = (
-            rows.withColumn("length", F.when(on_time, F.col("length")))
-            .groupBy(month_start("ts").alias("month"), hour_start, "level")
-            .agg(
-                F.count_if(on_time).alias("n_plays"),
-                sum_seconds().alias("seconds"),
-                F.count_if(~on_time).alias("n_rejected"),
-            )
+        hours = rows.groupBy(month_start("ts").alias("month"), hour_start, "level").agg(
+            F.count_if(F.isnull("rejected")).alias("n_plays"),
+            sum_seconds().alias("seconds"),
+            F.count("rejected").alias("n_rejected"),
         )
         self.table(HOURLY_PLAYS).merge(hours, _add_up_hours, batch)
 
@@ -99,7 +102,11 @@ def _add_up_hours(hours: DataFrame) -> DataFrame:
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the log as a stream into hourly play counts per level."""
+    """Replay the log as a stream into hourly play counts per level.
+
+    One row per hour and level. Plays delivered within two days count in `n_plays` and `seconds`;
+    the others count in `n_rejected` and are kept whole in a side table.
+    """
     return replay_events(HourlyPlays(spark, output), staging.events(spark, data_dir))
 
 
@@ -111,6 +118,7 @@ class TrendingSongs(StreamJob):
     """
 
     name = "trending_songs"
+    fields = ("page", "ts", *TRACK)
 
     def select(self, stream: DataFrame) -> DataFrame:
         plays = track_plays(stream).where(present("ts"))
@@ -151,5 +159,9 @@ def _this_and_next_week() -> Column:
 def stream_trending_songs(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the log as a stream into the three most played tracks of each sliding day."""
+    """Replay the log as a stream into the three most played tracks of each sliding day.
+
+    One row per 24-hour window and position, with a new window every six hours. However late a play
+    comes, it corrects the four windows in which it happened.
+    """
     return replay_events(TrendingSongs(spark, output), staging.events(spark, data_dir))

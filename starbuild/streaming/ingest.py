@@ -21,6 +21,7 @@ class LogIngest(StreamJob):
     """From a stream of (path, body): good lines to a staging table, bad ones to quarantine."""
 
     name = "log_ingest"
+    fields = ("path", "body")
 
     def select(self, stream: DataFrame) -> DataFrame:
         return feeds.typed_lines(stream, LOG_RECORD)
@@ -42,7 +43,11 @@ class LogIngest(StreamJob):
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Let the archived log files arrive in waves, ingest each once, and count what was stored."""
+    """Let the archived log files arrive in waves, ingest each once, and count what was stored.
+
+    One row per file, counted in the stored tables: its good lines, the plays among them, its
+    quarantined lines and its latest event time.
+    """
     archived = staging.log_lines(spark, data_dir)
     inbox = Location(spark, new_folder(spark, "inbox"))
     wave = hash_bucket("path", REPLAY_WAVES)

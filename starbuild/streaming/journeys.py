@@ -46,6 +46,7 @@ class ListeningSpells(StreamJob):
     """Groups a user's plays into spells that end after more than 30 idle minutes."""
 
     name = "listening_spells"
+    fields = ("page", "userId", "ts", "length")
 
     def select(self, stream: DataFrame) -> DataFrame:
         return user_plays(stream).select(F.col("userId").alias("user_id"), "ts", "length")
@@ -93,7 +94,11 @@ def _join_pieces(pieces: DataFrame, *within: str) -> DataFrame:
 def stream_listening_spells(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the log as a stream into listening spells, whatever the app's session ids say."""
+    """Replay the log as a stream into listening spells, whatever the app's session ids say.
+
+    One row per user and spell, with its first and last play, plays and seconds. A spell ends after
+    more than 30 idle minutes; a late play can extend one or join two.
+    """
     return replay_events(ListeningSpells(spark, output), staging.events(spark, data_dir))
 
 
@@ -104,6 +109,7 @@ class PlaysBeforeUpgrade(StreamJob):
     """
 
     name = "plays_before_upgrade"
+    fields = ("page", "userId", "ts", *TRACK)
 
     def select(self, stream: DataFrame) -> DataFrame:
         events = user_events(stream).where(F.col("page").isin(PLAY_PAGE, SUBMIT_UPGRADE_PAGE))
@@ -151,5 +157,9 @@ def _pairs(plays: DataFrame, upgrades: DataFrame) -> DataFrame:
 def stream_plays_before_upgrade(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replay the log as a stream, linking each upgrade to the songs played just before it."""
+    """Replay the log as a stream, linking each upgrade to the songs played just before it.
+
+    One row per upgrade and play of the same user in the hour up to it, both ends included and in
+    any session. It shows which music leads people to pay.
+    """
     return replay_events(PlaysBeforeUpgrade(spark, output), staging.events(spark, data_dir))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,43 +18,47 @@ from starbuild.workspace import new_folder, output_folder
 REPLAY_WAVES = 3
 
 
-class StreamJob:
+class StreamJob(ABC):
     """A streaming job with its tables and its saved progress, all in one output folder.
 
     Spark hands a batch over again if the job stops before its progress is saved, so `apply` must
     leave the same tables whether it sees a batch once or twice.
+
+    Attributes:
+        name: what the command line and the saved progress know the job by.
+        fields: the columns of the stream that the job reads.
     """
 
     name: str
-    output_mode = "append"
+    fields: Sequence[str]
 
     def __init__(self, spark: SparkSession, output: str | None = None):
         self.spark = spark
         self.output = output_folder(spark, output)
+        self.progress = Location(spark, self.output) / "_progress" / self.name
 
     def table(self, layout: Layout) -> JournaledTable:
         return JournaledTable(self.spark, self.output, layout)
 
+    @abstractmethod
     def select(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan: the rows and columns that the job needs."""
-        raise NotImplementedError
 
+    @abstractmethod
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Bring the tables up to date with one batch of the selected rows."""
-        raise NotImplementedError
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """What the tables hold now."""
-        raise NotImplementedError
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: every `interval`, or else until the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.select(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._apply_cached)
-            .option("checkpointLocation", f"{self.output}/_progress/{self.name}")
+            .writeStream.foreachBatch(self._apply_cached)
+            .option("checkpointLocation", str(self.progress))
             .trigger(**trigger)
             .start()
         )
@@ -72,6 +77,8 @@ def run_waves(
     job: StreamJob, stream: Callable[[], DataFrame], waves: Iterable[Location], inbox: Location
 ) -> DataFrame:
     """Move one folder after another into the stream's inbox, restarting the job for each."""
+    if job.progress.exists():
+        raise ValueError(f"{job.output} has been fed before; a replay would count events twice")
     for wave in waves:
         wave.move_to(inbox / wave.name.replace("=", "-"))
         job.start(stream()).awaitTermination()
@@ -87,10 +94,12 @@ def replay_events(job: StreamJob, events: DataFrame, n_waves: int = REPLAY_WAVES
         return job.result()
     wave = truncating_div((day - first) * n_waves, last - first + 1)
     waiting, inbox = (Location(spark, new_folder(spark, name)) for name in ("waves", "inbox"))
-    events.withColumn("wave", wave).write.partitionBy("wave").parquet(str(waiting), mode="append")
+    needed = events.select(*job.fields, wave.alias("wave"))
+    needed.write.partitionBy("wave").parquet(str(waiting), mode="append")
     waves = [waiting / f"wave={number}" for number in range(n_waves)]
 
     def stream() -> DataFrame:
-        return spark.readStream.schema(events.schema).parquet(str(inbox), recursiveFileLookup=True)
+        reader = spark.readStream.schema(needed.drop("wave").schema)
+        return reader.parquet(str(inbox), recursiveFileLookup=True)
 
     return run_waves(job, stream, filter(Location.exists, waves), inbox)

@@ -39,11 +39,15 @@ CURRENT_USERS = Layout(
 )
 USER_BUCKETS = 16
 
+_PLAY_IDENTITY = ("sessionId", "itemInSession", "ts", "userId", *TRACK)
+_USER_DETAILS = ("userId", "firstName", "lastName", "gender", "level")
+
 
 class LiveSongplays(StreamJob):
     """Appends every play to the fact, matched against a songs dimension that stands still."""
 
     name = "songplays"
+    fields = ("page", *facts.PLAY_FIELDS)
 
     def __init__(self, songs: DataFrame, output: str | None = None):
         super().__init__(songs.sparkSession, output)
@@ -60,7 +64,11 @@ class LiveSongplays(StreamJob):
 
 
 def stream_songplays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the log as a stream into the songplays fact, and return the stored fact."""
+    """Replay the log as a stream into the songplays fact, and return the stored fact.
+
+    It has the rows of `fact_songplays`. Each batch is appended once, late plays go to their own
+    month, and `songplay_id` is unique across batches.
+    """
     job = LiveSongplays(staging.songs(spark, data_dir), output)
     return replay_events(job, staging.events(spark, data_dir))
 
@@ -69,10 +77,10 @@ class UniquePlays(StreamJob):
     """Stores each play once, however much later its copy arrives."""
 
     name = "unique_plays"
+    fields = ("page", *_PLAY_IDENTITY)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        identity = ("sessionId", "itemInSession", "ts", "userId", *TRACK)
-        plays = dimensions.plays(stream).select(*identity, week_start("ts"))
+        plays = dimensions.plays(stream).select(*_PLAY_IDENTITY, week_start("ts"))
         return plays.toDF(*UNIQUE_PLAYS.columns)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
@@ -84,7 +92,11 @@ class UniquePlays(StreamJob):
 
 
 def stream_dedup_plays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the log as a stream, dropping resent plays; return the stored ones."""
+    """Replay the log as a stream, dropping resent plays; return the stored ones.
+
+    One row per distinct session, position, time, user and track. A copy is recognised however many
+    days later it comes, and a retry with a new time is a play of its own.
+    """
     return replay_events(UniquePlays(spark, output), staging.events(spark, data_dir))
 
 
@@ -92,12 +104,12 @@ class CurrentUsers(StreamJob):
     """Keeps one row per user. A late play is counted but never overwrites newer details."""
 
     name = "current_users"
+    fields = ("page", "ts", *_USER_DETAILS)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        details = ("userId", "firstName", "lastName", "gender", "level")
         seen, one = instant("ts"), F.lit(1).cast(BIGINT)
         bucket = hash_bucket("userId", USER_BUCKETS)
-        sightings = user_plays(stream).select(*details, seen, seen, one, bucket)
+        sightings = user_plays(stream).select(*_USER_DETAILS, seen, seen, one, bucket)
         return sightings.toDF(*CURRENT_USERS.columns)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
@@ -117,5 +129,9 @@ def _latest_details(sightings: DataFrame) -> DataFrame:
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Replay the log as a stream into a users table with one current row per user."""
+    """Replay the log as a stream into a users table with one current row per user.
+
+    Name, gender and level come from the user's latest play by event time, not by arrival. The row
+    also has their first and last play and their number of plays.
+    """
     return replay_events(CurrentUsers(spark, output), staging.events(spark, data_dir))

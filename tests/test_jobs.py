@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbuild.cli import jobs
 from starbuild.crosscheck import statement_file
+from starbuild.registry import jobs
 from tests.comparing import assert_matches_sql, data_folder
 
 JOBS = jobs()
@@ -15,6 +15,7 @@ EXACT_JOBS = [name for name, job in JOBS.items() if statement_file(job).exists()
 
 # Reports with one row per table or column, whether or not there is any data.
 FIXED_ROW_COUNTS = {
+    "catalogue_update_impact": 3,
     "etl_full_load": 5,
     "etl_sql_load": 5,
     "load_reconciliation": 4,

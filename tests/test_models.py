@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -64,6 +64,26 @@ def test_recommendations_are_new_ordered_and_beat_popularity(spark, data_dir):
     assert len(heard) < 1000 or hits > 1.5 * popular_hits
 
 
+@pytest.mark.parametrize("block_size", [3, 1000])
+def test_recommendations_equal_those_of_scoring_every_track(spark, odd_dir, block_size):
+    heard = tracks_by_user(odd_dir, f"ts < {CUTOFF_MS}")
+    listeners = Counter(track for tracks in heard.values() for track in tracks)
+    of_artist = Counter(artist for artist, _ in listeners.elements())
+    expected = []
+    for user, old in heard.items():
+        own = Counter(artist for artist, _ in old)
+        scores = {
+            track: recommend.LOYALTY * (own[track[0]] / len(old) * (n / of_artist[track[0]]))
+            + (1 - recommend.LOYALTY) * (n / listeners.total())
+            for track, n in listeners.items()
+            if track not in old
+        }
+        best = sorted(scores, key=lambda track: (-scores[track], track))[:10]
+        expected += [(user, n, *track, scores[track]) for n, track in enumerate(best, start=1)]
+    found = recommend.recommendations(staging.events(spark, odd_dir), CUTOFF, block_size=block_size)
+    assert_same_rows(rows_of(found), expected)
+
+
 def test_a_listener_gets_all_that_remains_of_a_small_catalogue(spark):
     played = [event(song="a"), event(song="b"), event(song="a", userId="2")]
     played.append(event(song="too late", userId="3", ts=CUTOFF_MS))
@@ -202,12 +222,15 @@ def test_each_kind_of_abnormal_account_is_flagged_and_a_keen_listener_is_not(spa
         *plays("shared", fortnight),
         *plays("shared", fortnight, device="tv"),
         *[row for n in range(6) for row in plays("passed on", [n * DAY_MS], device=str(n))],
+        *[event(userId="club", ts=ts, userAgent=f"App/{ts // DAY_MS % 6}") for ts in fortnight],
+        *[event(userId="updating", ts=ts, userAgent=f"App/{ts // DAY_MS // 2}") for ts in fortnight],
         *plays("sleepless", range(0, DAY_MS, HOUR_MS)),
         *plays("racing", range(0, HOUR_MS, 20_000)),
         *plays("looping", range(0, 8 * HOUR_MS, 4 * MINUTE_MS), song="same"),
     ]
     found = abnormal.abnormal_accounts(events(spark, *played))
     assert rows_of(found.select("user_id", "is_abnormal", "reasons")) == [
+        ("club", True, "installations"),
         ("keen", False, None),
         ("looping", True, "loops_in_a_day"),
         ("passed on", True, "n_devices"),
@@ -215,6 +238,7 @@ def test_each_kind_of_abnormal_account_is_flagged_and_a_keen_listener_is_not(spa
         ("resent", False, None),
         ("shared", True, "parallel_days"),
         ("sleepless", True, "hours_in_a_day"),
+        ("updating", False, None),
     ]
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from starbuild.operators import dimensions, facts
 from starbuild.plans.star import star_tables
-from starbuild.plans.warehouse import Warehouse
+from starbuild.plans.warehouse import Warehouse, stage
 from starbuild.schemas import STAR
 from starbuild.sources import staging
 from tests.builders import event, events, ms, song, song_records
@@ -72,7 +72,7 @@ def test_the_sql_load_fills_its_tables_like_the_dataframe_code(spark, odd_dir, t
     warehouse = Warehouse(spark, "twin")
     for _ in range(2):
         warehouse.create(str(tmp_path))
-    warehouse.stage(records, staging.events(spark, odd_dir))
+    stage(records, staging.events(spark, odd_dir))
     warehouse.load_catalogue()
     warehouse.load_plays()
 
