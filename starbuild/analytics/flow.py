@@ -10,7 +10,7 @@ from starbuild.functions.numbers import sum_or_zero
 from starbuild.operators.listening import STEP, one_step_back, session_tracks
 from starbuild.operators.skew import skew_join
 from starbuild.sources import staging
-from starbuild.workspace import materialize, materialize_measuring
+from starbuild.workspace import materialize
 
 # The most tracks at one place of a session for which edges are still listed one by one.
 CROWDED = 8
@@ -27,10 +27,8 @@ class PlayGraph:
     def __init__(self, steps: DataFrame, crowded: int):
         sources = steps.withColumnRenamed("track", "source")
         targets = one_step_back(steps).withColumnRenamed("track", "target")
-        places = steps.groupBy(*STEP).count()
-        hubs, self._has_hubs = materialize_measuring(
-            places.where(F.col("count") > crowded), F.count("*") > 0
-        )
+        hubs = materialize(steps.groupBy(*STEP).count().where(F.col("count") > crowded))
+        self._has_hubs = not hubs.isEmpty()
         listed = skew_join(targets, skew_join(sources, hubs, STEP, "left_anti"), STEP)
         edges = listed.where("source != target").select("source", "target", F.lit(1).alias("n"))
         if self._has_hubs:
@@ -62,7 +60,8 @@ def track_ranks(
     """(artist, song, score) after a fixed number of iterations; the scores add up to 1."""
     plays = materialize(session_tracks(events))
     tracks = plays.select(*TRACK).distinct().withColumn("track", F.monotonically_increasing_id())
-    tracks, n_tracks = materialize_measuring(tracks, F.greatest(F.count("*"), F.lit(1)))
+    tracks = materialize(tracks)
+    n_tracks = max(tracks.count(), 1)
     graph = PlayGraph(materialize(skew_join(plays, tracks, TRACK).drop(*TRACK)), crowded)
 
     outgoing = graph.send(tracks.select("track", F.lit(1).alias("amount")), backwards=True)
@@ -72,12 +71,12 @@ def track_ranks(
     for _ in range(iterations):
         shares = state.where("out_weight > 0").withColumn("amount", score / F.col("out_weight"))
         arrivals = graph.send(shares.select("track", "amount"))
-        summed = (
+        state = materialize(
             arrivals.unionByName(state.drop("received"), allowMissingColumns=True)
             .groupBy("track")
             .agg(F.max("out_weight").alias("out_weight"), sum_or_zero("amount").alias("received"))
         )
-        state, travelled = materialize_measuring(summed, sum_or_zero("received"))
+        travelled = state.agg(sum_or_zero("received")).first()[0]
         # Whatever did not travel along an edge, dead ends included, is shared out evenly.
         score = (1 - damping * travelled) / n_tracks + damping * F.coalesce("received", F.lit(0.0))
     return tracks.join(state, "track", "left").select(*TRACK, score.alias("score"))

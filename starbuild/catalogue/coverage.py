@@ -52,31 +52,24 @@ def _match_keys(title: str, name: str, seconds: str) -> Column:
 
 
 def match_rates(plays: DataFrame, song_records: DataFrame) -> DataFrame:
-    """Per delivery day, the plays that find a song under each of four matching rules.
-
-    Each spelling is looked up once, on however many days it is played.
-    """
-    played = F.struct("song", "artist", "length").alias("played")
-    counts = plays.groupBy("file_date", "song", "artist", "length").count()
-    daily = materialize(counts.select("file_date", played, "count"))
-    keys = _match_keys("played.song", "played.artist", "played.length")
-    asked = daily.select("played").distinct().select("played", keys)
+    """Per delivery day, the plays that find a song under each of four matching rules."""
     known = dimensions.identified(song_records).select(
         _match_keys("title", "artist_name", "duration")
     )
-    answers = (
-        skew_join(asked, known.distinct(), known.columns, "left_semi")
-        .groupBy("played")
-        .agg(*[F.bool_or(F.col("rule") == rule).alias(rule) for rule in _RULES])
-    )
-    # Even the hottest spelling has one row a day in this join.
+    spelling = ("song", "artist", "length")
+    daily = plays.groupBy("file_date", *spelling).count()
+    # A spelling is looked up once and takes its daily counts along, which the calendar bounds.
+    counts = F.collect_list(F.struct("file_date", "count")).alias("counts")
+    spellings = materialize(daily.groupBy(*spelling).agg(counts))
+    asked = spellings.select("counts", _match_keys(*spelling))
+    found = known.distinct().withColumn("found", F.lit(True))
+    answered = skew_join(asked, found, known.columns, "left")
+    rule, n, is_found = F.col("rule"), F.col("count"), F.col("found")
+    matched = [sum_or_zero(F.when((rule == name) & is_found, n)).alias(name) for name in _RULES]
     days = (
-        daily.join(answers, "played", "left")
+        answered.select("rule", "found", F.inline("counts"))
         .groupBy("file_date")
-        .agg(
-            F.sum("count").alias("n_plays"),
-            *[sum_or_zero(F.when(F.col(rule), F.col("count"))).alias(rule) for rule in _RULES],
-        )
+        .agg(F.sum(F.when(rule == _RULES[0], n)).alias("n_plays"), *matched)
     )
     return days.withColumn("match_rate", F.col("n_title") / F.col("n_plays"))
 

@@ -16,7 +16,7 @@ from starbuild.functions.numbers import truncating_div
 from starbuild.operators.listening import session_tracks
 from starbuild.operators.skew import Salting, skew_join
 from starbuild.sources import staging
-from starbuild.workspace import materialize, materialize_measuring
+from starbuild.workspace import materialize
 
 DIMENSIONS = 32
 STRETCH_ITEMS = 16
@@ -40,10 +40,9 @@ def _unit_length(rows: DataFrame) -> DataFrame:
 
 
 def _centred(vectors: DataFrame) -> DataFrame:
-    centre = ", ".join(f"{_CENTRING} * coalesce(avg({v}), 0)" for v in _AXES)
-    stored, mean = materialize_measuring(vectors, F.expr(f"struct({centre})"))
+    mean = [_CENTRING * (value or 0.0) for value in vectors.groupBy().avg(*_AXES).first()]
     shifted = [f"{v} - mean[{axis}] AS {v}" for axis, v in enumerate(_AXES)]
-    return _unit_length(stored.withColumn("mean", F.lit(list(mean))).selectExpr("track", *shifted))
+    return _unit_length(vectors.withColumn("mean", F.lit(mean)).selectExpr("track", *shifted))
 
 
 def track_vectors(events: DataFrame, min_plays: int = 5, iterations: int = 4) -> DataFrame:
@@ -60,7 +59,7 @@ def track_vectors(events: DataFrame, min_plays: int = 5, iterations: int = 4) ->
     by_track, by_stretch = (Salting.of(links, [key]) for key in ("track", "stretch"))
 
     def from_stretches(linked: DataFrame) -> DataFrame:
-        return _centred(_unit_length(_sum_by(linked, "track")))
+        return _centred(materialize(_unit_length(_sum_by(linked, "track"))))
 
     noise = [f"hash(stretch, {axis}) / 2147483648D AS {v}" for axis, v in enumerate(_AXES)]
     vectors = from_stretches(links.selectExpr("track", *noise))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starbuild.operators.ordering import top_rows
 from starbuild.operators.skew import pair_join, skew_join
-from starbuild.workspace import materialize, materialize_measuring
+from starbuild.workspace import materialize
 
 # A basket up to this size gives each of its members a bounded number of partners.
 CROWDED = 256
@@ -71,11 +71,10 @@ def frequent_sets(memberships: DataFrame, min_baskets: int, crowded: int = CROWD
     levels = []
     while True:
         counts = occurrences.groupBy("members").agg(F.count("*").alias("n_baskets"))
-        enough = counts.where(F.col("n_baskets") >= min_baskets)
-        level, n_sets = materialize_measuring(enough, F.count("*"))
+        level = materialize(counts.where(F.col("n_baskets") >= min_baskets))
         levels.append(level)
         # A frequent set of k + 1 members has k + 1 frequent subsets of k members.
-        if n_sets <= len(levels):
+        if level.count() <= len(levels):
             return reduce(DataFrame.union, levels).where(F.size("members") > 1)
         frequent = skew_join(occurrences, level.select("members"), ["members"], "left_semi")
         stem = F.slice("members", 1, len(levels) - 1).alias("stem")

@@ -9,6 +9,7 @@ from starbuild.functions.clock import calendar_fields, whole_second
 from starbuild.functions.events import TRACK
 from starbuild.operators.skew import skew_join
 from starbuild.schemas import SONGPLAYS
+from starbuild.workspace import materialize
 
 # Fact columns that are copied from a log field.
 _COPIED = {
@@ -26,6 +27,15 @@ STRICT_COLUMNS = tuple(
 )
 
 
+def title_index(songs: DataFrame) -> DataFrame:
+    """A compact copy of what the fact needs of the songs.
+
+    The stored dimension is a tiny file per year and artist. That makes it slow to read and look
+    far larger than it is, which would cost a shuffle of all plays where a broadcast would do.
+    """
+    return materialize(songs.select("title", "song_id", "artist_id").hint("rebalance"))
+
+
 def match_titles(rows: DataFrame, songs: DataFrame, *columns: str) -> DataFrame:
     """Add columns of every song whose title is exactly the row's `song`.
 

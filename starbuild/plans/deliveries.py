@@ -29,7 +29,7 @@ def append_logs(spark: SparkSession, config: LoadConfig, batch: str) -> None:
     if not fact.has_batch(batch):
         plays = Delivery(spark, config).plays
         _extend_dimensions(plays, config.output)
-        fact.append_batch(batch, facts.songplays(plays, songs.read()))
+        fact.append_batch(batch, facts.songplays(plays, facts.title_index(songs.read())))
 
 
 def reload_month(spark: SparkSession, config: LoadConfig, year: int, month: int) -> None:
@@ -37,7 +37,8 @@ def reload_month(spark: SparkSession, config: LoadConfig, year: int, month: int)
     songs = require_songs(spark, config.output)
     plays = Delivery(spark, config).plays.where(month_filter("ts", year, month))
     _extend_dimensions(plays, config.output)
-    FactTable(spark, config.output).rebuild_month(year, month, plays, songs.read())
+    fact = FactTable(spark, config.output)
+    fact.rebuild_month(year, month, plays, facts.title_index(songs.read()))
 
 
 def _extend_dimensions(plays: DataFrame, output: str) -> None:

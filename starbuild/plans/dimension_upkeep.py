@@ -28,7 +28,7 @@ from starbuild.session import small_frame
 from starbuild.sources import staging
 from starbuild.sources.journal import JournaledTable
 from starbuild.sources.tables import Table, store
-from starbuild.workspace import materialize, materialize_measuring, output_folder
+from starbuild.workspace import materialize, output_folder
 
 # Folders by a hash of the song id: a song stays in its folder when its year or artist changes.
 CURRENT_SONGS = Layout(
@@ -50,11 +50,12 @@ _INSERT_REPORT = struct(
 def insert_new_rows(table: Table, rows: DataFrame) -> tuple[int, int]:
     """Append those of the distinct rows that the table lacks; count the offered and the new."""
     table.create()
-    offered, n_offered = materialize_measuring(rows, F.count("*"))
-    new, n_new = materialize_measuring(table.missing(offered), F.count("*"))
+    offered = materialize(rows)
+    new = materialize(table.missing(offered))
+    n_new = new.count()
     if n_new:
         table.append(new)
-    return n_offered, n_new
+    return offered.count(), n_new
 
 
 def dims_incremental_load(

@@ -40,14 +40,11 @@ class StarLoad:
 
     def run(self, layouts: Sequence[Layout] = STAR) -> dict[str, DataFrame]:
         """Write the tables that this load has not finished yet; return all of them as stored."""
-        if SONGPLAYS in layouts and SONGS not in layouts:
-            require_songs(self.spark, self.config.output)
+        unfinished = [layout for layout in layouts if not self.written_in_run(layout)]
+        self._find_inputs(unfinished)
         run_number = self._register_run()
-        log.info("load %s: run %d", self.load_id, run_number)
-        for layout in layouts:
-            if self.written_in_run(layout):
-                log.info("%s: kept from an earlier run", layout.name)
-                continue
+        log.info("load %s, run %d: %d tables to write", self.load_id, run_number, len(unfinished))
+        for layout in unfinished:
             started = monotonic()
             self.write(layout, self._rows(layout))
             self._stamp(layout).write_note({"load_id": self.load_id, "run": run_number})
@@ -76,13 +73,22 @@ class StarLoad:
         }
         return stack("table_name", parts)
 
+    def _find_inputs(self, layouts: Sequence[Layout]) -> None:
+        """Fail on a missing input now, while all tables are still as they were."""
+        if SONGPLAYS in layouts and SONGS not in layouts:
+            require_songs(self.spark, self.config.output)
+        for layout in layouts:
+            self.delivery.lines("songs" if layout in SONG_TABLES else "logs")
+
     def _rows(self, layout: Layout) -> DataFrame:
         builders = {
             "songs": lambda: dimensions.songs(self.delivery.song_records),
             "artists": lambda: dimensions.artists(self.delivery.song_records),
             "users": lambda: dimensions.users(self.delivery.plays),
             "time": lambda: dimensions.time(self.delivery.plays),
-            "songplays": lambda: facts.songplays(self.delivery.plays, self._stored_songs),
+            "songplays": lambda: facts.songplays(
+                self.delivery.plays, facts.title_index(self._stored_songs)
+            ),
         }
         return builders[layout.name]()
 

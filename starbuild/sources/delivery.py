@@ -31,29 +31,34 @@ class Delivery:
     def __init__(self, spark: SparkSession, config: LoadConfig):
         self.spark = spark
         self.config = config
+        self._listed: dict[str, DataFrame] = {}
+
+    def lines(self, feed: str) -> DataFrame:
+        """The lines of `songs` or `logs`. The files are listed once; finding none is an error."""
+        if feed not in self._listed:
+            root, pattern = split_pattern(self.config.location(feed))
+            self._listed[feed] = feeds.read_lines(self.spark, root, pattern)
+        return self._listed[feed]
 
     @cached_property
     def song_records(self) -> DataFrame:
         # Rebalancing packs the content of very many tiny files into a few large ones.
-        typed = feeds.typed_lines(self._lines("songs"), SONG_RECORD).hint("rebalance")
+        typed = feeds.typed_lines(self.lines("songs"), SONG_RECORD).hint("rebalance")
         return self._good_records(typed, feeds.BAD_SONG_LINES)
 
     @cached_property
     def events(self) -> DataFrame:
         """Log records of all pages with all their fields."""
-        typed = feeds.typed_lines(self._lines("logs"), LOG_RECORD)
+        typed = feeds.typed_lines(self.lines("logs"), LOG_RECORD)
         return self._good_records(typed, feeds.BAD_LOG_LINES)
 
     @cached_property
     def plays(self) -> DataFrame:
         """Only the plays, and of these only the fields that the star schema needs."""
-        typed = feeds.typed_lines(self._lines("logs"), LOG_RECORD, _STAR_FIELDS)
+        typed = feeds.typed_lines(self.lines("logs"), LOG_RECORD, _STAR_FIELDS)
         wanted = typed.where(is_play() | (F.col("verdict") != GOOD))
         return self._good_records(wanted, feeds.BAD_LOG_LINES)
 
-    def _lines(self, feed: str) -> DataFrame:
-        return feeds.read_lines(self.spark, *split_pattern(self.config.location(feed)))
-
     def _good_records(self, typed: DataFrame, bad_lines: Layout) -> DataFrame:
         parsed = materialize(typed)
         if self.config.quarantine:

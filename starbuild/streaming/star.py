@@ -14,7 +14,6 @@ from starbuild.plans.fact_table import FactTable
 from starbuild.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, USERS, Layout, extended, struct
 from starbuild.sources import staging
 from starbuild.streaming.runner import StreamJob, replay_events
-from starbuild.workspace import materialize
 
 # Copies of a play have the same time, so a copy can only lie in the folder of the same week.
 UNIQUE_PLAYS = Layout(
@@ -51,7 +50,7 @@ class LiveSongplays(StreamJob):
 
     def __init__(self, songs: DataFrame, output: str | None = None):
         super().__init__(songs.sparkSession, output)
-        self.songs = materialize(songs.select("title", "song_id", "artist_id"))
+        self.songs = facts.title_index(songs)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return dimensions.plays(stream).select(*facts.PLAY_FIELDS)

@@ -5,7 +5,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import write_staging
+from starbuild.config import LoadConfig
+from tests.builders import event, line, ms, song, write_files, write_staging
 from tests.odd_data import write_odd_staging
 
 
@@ -17,7 +18,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.driver.memory": "4g",
+        # On inputs this small, describing and compiling plans takes longer than running them.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Half an hour off the hour and with summer time: any use of the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -53,3 +59,22 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_staging(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def config(tmp_path) -> LoadConfig:
+    """A small delivery of JSON files: two songs, and a play in each of two months."""
+    january = event(ts=ms("2025-01-05"), song="Unknown", userId=2)
+    files = {
+        "song_data/A/A/A/1.json": [line(song())],
+        "song_data/A/B/C/2.json": [line(song(song_id="SO2", artist_id="AR2", year=0))],
+        # A made-up broken file, and one that lies too shallow.
+        "song_data/A/B/C/3.json": ['{"song_id": "SO3", "artist_id": "AR3", "ye'],
+        "song_data/A/B/4.json": [line(song(song_id="SO4"))],
+        "log_data/2024/12/a.json": [line(event()), line(event(page="Home", userId="9"))],
+        "log_data/2025/01/b.json": [line(january), line(event(status="fine"))],
+        "log_data/2025/01/c.json.tmp": [line(event())],
+    }
+    root = write_files(tmp_path / "in", files)
+    songs, logs = f"{root}/song_data/*/*/*/", f"{root}/log_data/*/*/*.json"
+    return LoadConfig(str(tmp_path / "out"), songs, logs)

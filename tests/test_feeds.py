@@ -42,6 +42,15 @@ def test_bad_lines_are_quarantined_with_their_path_and_text(spark, tmp_path):
     ]
 
 
+def test_the_quarantine_keeps_earlier_deliveries_and_takes_a_file_once(spark, tmp_path):
+    quarantine = Table(spark, str(tmp_path), feeds.BAD_LOG_LINES)
+    for path in ("a.json", "b.json", "a.json"):
+        # The damaged lines are made up.
+        lines = frame(spark, "path string, body string", [(path, "{")] * 2)
+        read_feed(lines, LOG_RECORD, quarantine)
+    assert rows_of(quarantine.read().groupBy("path").count()) == [("a.json", 2), ("b.json", 2)]
+
+
 def test_a_line_is_judged_by_all_fields_even_if_few_are_kept(spark):
     lines = frame(spark, "path string, body string", [("a", '{"song": "x", "status": "ok"}')])
     assert feeds.good_records(feeds.typed_lines(lines, LOG_RECORD, ["song"])).isEmpty()

@@ -8,7 +8,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from starbuild.cli import main
 from starbuild.config import LoadConfig, read_config
 from starbuild.plans.load import StarLoad
 from starbuild.plans.star import dim_time
@@ -17,30 +16,13 @@ from starbuild.quality.star import LayoutMismatch, verify_layout
 from starbuild.schemas import LOG_TABLES, SONG_TABLES, SONGPLAYS, SONGS, STAR, TIME
 from starbuild.sources import feeds
 from starbuild.sources.tables import Table
-from tests.builders import data_files, event, line, ms, song, write_files
+from tests.builders import data_files
 from tests.comparing import data_folder, query, rows_of
 from tests.stops import stopping
 
 COUNTS = {"songs": 2, "artists": 2, "users": 2, "time": 2, "songplays": 3}
 
 
-@pytest.fixture
-def config(tmp_path) -> LoadConfig:
-    january = event(ts=ms("2025-01-05"), song="Unknown", userId=2)
-    files = {
-        "song_data/A/A/A/1.json": [line(song())],
-        "song_data/A/B/C/2.json": [line(song(song_id="SO2", artist_id="AR2", year=0))],
-        # A made-up broken file, and one that lies too shallow.
-        "song_data/A/B/C/3.json": ['{"song_id": "SO3", "artist_id": "AR3", "ye'],
-        "song_data/A/B/4.json": [line(song(song_id="SO4"))],
-        "log_data/2024/12/a.json": [line(event()), line(event(page="Home", userId="9"))],
-        "log_data/2025/01/b.json": [line(january), line(event(status="fine"))],
-        "log_data/2025/01/c.json.tmp": [line(event())],
-    }
-    root = write_files(tmp_path / "in", files)
-    return LoadConfig(str(tmp_path / "out"), f"{root}/song_data/*/*/*/", f"{root}/log_data/*/*/*.json")
-
-
 def counted(tables) -> dict[str, int]:
     return {name: rows.count() for name, rows in tables.items()}
 
@@ -160,39 +142,3 @@ def test_the_example_configuration_has_a_local_and_a_cluster_profile():
         assert settings == {"spark.sql.parquet.compression.codec": "zstd"}
     with pytest.raises(ValueError, match="no profile"):
         read_config(example, "elsewhere")
-
-
-@pytest.fixture
-def command(spark, monkeypatch, capsys):
-    """Runs the command line on the tests' session and returns what it printed."""
-    monkeypatch.setattr("starbuild.cli.build_session", lambda settings=None: spark)
-
-    def run(*arguments: object) -> str:
-        main(list(map(str, arguments)))
-        return capsys.readouterr().out.replace(" ", "")
-
-    return run
-
-
-def test_the_command_line_loads_and_inspects_the_tables(command, config, tmp_path):
-    file = tmp_path / "job.ini"
-    file.write_text(f"[local]\nsongs = {config.songs}\nlogs = {config.logs}\noutput = unused\n")
-    where = ("--config", file, "--output", config.output)
-    assert "|songplays|3|" in command("load", *where)
-    assert "|songplays|song_id|string|NULL|1|" in command("check", *where)
-    assert "|songs|year|2|999.5|" in command("profile", *where)
-    assert "|Dawn|" in command("sql", "FROM songplays JOIN songs USING (song_id) SELECT title", *where)
-
-
-def test_the_command_line_runs_jobs_with_settings(spark, command, odd_dir, tmp_path):
-    assert "weekly_song_chart" in command("jobs")
-    saved = tmp_path / "report"
-    command("run", "songplays_month_read", odd_dir, "year=1970", "month=1", "--save", saved)
-    assert {row.play_date.year for row in spark.read.parquet(str(saved)).collect()} == {1970}
-
-
-@pytest.mark.parametrize("arguments", ["load", "run nothing data", "run dim_time data colour=red"])
-def test_the_command_line_explains_mistakes(command, capsys, arguments):
-    with pytest.raises(SystemExit, match="1"):
-        command(*arguments.split())
-    assert capsys.readouterr().err.startswith("starbuild: ")

@@ -12,8 +12,8 @@ from starbuild.sources import feeds, staging
 from starbuild.sources.files import Location
 from starbuild.streaming import counts, journeys, star
 from starbuild.streaming.ingest import LogIngest
-from starbuild.streaming.runner import StreamJob
-from tests.builders import event, line, ms, write_files, write_table
+from starbuild.streaming.runner import StreamJob, replay_events
+from tests.builders import event, events, line, ms, write_files, write_table
 from tests.comparing import assert_matches_sql, query, rows_of
 from tests.stops import stopping
 
@@ -82,6 +82,13 @@ def test_the_live_fact_keeps_its_ids_unique_through_stops(spark, inbox, odd_dir)
     assert fact.select("songplay_id").distinct().count() == fact.count()
 
 
+def test_a_log_cannot_be_replayed_into_the_same_tables_twice(spark, tmp_path):
+    log = events(spark, event())
+    replay_events(star.CurrentUsers(spark, str(tmp_path)), log)
+    with pytest.raises(ValueError, match="fed before"):
+        replay_events(star.CurrentUsers(spark, str(tmp_path)), log)
+
+
 def test_a_late_play_joins_two_spells_across_the_start_of_a_week(spark, inbox):
     job = journeys.ListeningSpells(spark)
     inbox.drop([event(ts=ms("2024-12-29 23:40")), event(ts=ms("2024-12-30 00:40"))])
