@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.events import TRACK
 from starbuild.functions.numbers import sum_or_zero
 from starbuild.operators.listening import STEP, one_step_back, session_tracks
-from starbuild.operators.skew import skew_join
+from starbuild.operators.skew import RepeatedJoin, skew_join
 from starbuild.sources import staging
 from starbuild.workspace import materialize
 
@@ -16,42 +19,52 @@ from starbuild.workspace import materialize
 CROWDED = 8
 
 
-class PlayGraph:
+class PlayGraph(ExitStack):
     """Weighted edges between different tracks, stored in space linear in the plays.
 
     Where many tracks share a place of a session, each links to every track of the next place.
     Those edges are not listed: the place acts as a hub that sums what its tracks send, and hands
-    the sum to each track of the next place.
+    the sum to each track of the next place. Use it in a `with` block, which frees its caches.
     """
 
     def __init__(self, steps: DataFrame, crowded: int):
+        super().__init__()
         sources = steps.withColumnRenamed("track", "source")
         targets = one_step_back(steps).withColumnRenamed("track", "target")
         hubs = materialize(steps.groupBy(*STEP).count().where(F.col("count") > crowded))
-        self._has_hubs = not hubs.isEmpty()
         listed = skew_join(targets, skew_join(sources, hubs, STEP, "left_anti"), STEP)
         edges = listed.where("source != target").select("source", "target", F.lit(1).alias("n"))
-        if self._has_hubs:
-            self._inlets = materialize(skew_join(sources, hubs, STEP, "left_semi"))
-            self._outlets = materialize(skew_join(targets, hubs, STEP, "left_semi"))
+        self._spokes = {}
+        if not hubs.isEmpty():
+            inlets = materialize(skew_join(sources, hubs, STEP, "left_semi"))
+            outlets = materialize(skew_join(targets, hubs, STEP, "left_semi"))
+            self._spokes = {"source": inlets, "target": outlets}
             # A hub also hands a track its own share. A negative loop takes that back.
-            loops = self._inlets.withColumn("target", F.col("source"))
-            loops = loops.join(self._outlets, [*STEP, "target"])
+            loops = inlets.withColumn("target", F.col("source")).join(outlets, [*STEP, "target"])
             edges = edges.union(loops.select("source", "target", F.lit(-1)))
         self._edges = materialize(edges.groupBy("source", "target").agg(F.sum("n").alias("weight")))
 
-    def send(self, amounts: DataFrame, backwards: bool = False) -> DataFrame:
-        """Send each (track, amount) along every unit of edge weight; return what arrives where."""
-        start, end = ("target", "source") if backwards else ("source", "target")
-        amounts = amounts.withColumnRenamed("track", start)
-        arrivals = skew_join(self._edges, amounts, [start]).select(
-            F.col(end).alias("track"), (F.col("weight") * F.col("amount")).alias("amount")
-        )
-        if not self._has_hubs:
-            return arrivals
-        sides = {"source": self._inlets, "target": self._outlets}
-        gathered = skew_join(sides[start], amounts, [start]).groupBy(*STEP).sum("amount")
-        return arrivals.union(skew_join(sides[end], gathered, STEP).drop(*STEP))
+    def sender(self, start: str, end: str) -> Callable[[DataFrame], DataFrame]:
+        """A function that sends each (track, amount) along every unit of edge weight.
+
+        Amounts go from `source` to `target` or the other way; it returns what arrives where.
+        """
+        over_edges = self.enter_context(RepeatedJoin(self._edges, [start]))
+        if self._spokes:
+            into_hubs = self.enter_context(RepeatedJoin(self._spokes[start], [start]))
+            out_of_hubs = self.enter_context(RepeatedJoin(self._spokes[end], STEP))
+
+        def send(amounts: DataFrame) -> DataFrame:
+            amounts = amounts.select(F.col("track").alias(start), "amount")
+            arrivals = over_edges.join(amounts).select(
+                F.col(end).alias("track"), (F.col("weight") * F.col("amount")).alias("amount")
+            )
+            if not self._spokes:
+                return arrivals
+            gathered = into_hubs.join(amounts).groupBy(*STEP).sum("amount")
+            return arrivals.union(out_of_hubs.join(gathered).drop(*STEP))
+
+        return send
 
 
 def track_ranks(
@@ -62,23 +75,23 @@ def track_ranks(
     tracks = plays.select(*TRACK).distinct().withColumn("track", F.monotonically_increasing_id())
     tracks = materialize(tracks)
     n_tracks = max(tracks.count(), 1)
-    graph = PlayGraph(materialize(skew_join(plays, tracks, TRACK).drop(*TRACK)), crowded)
-
-    outgoing = graph.send(tracks.select("track", F.lit(1).alias("amount")), backwards=True)
-    senders = outgoing.groupBy("track").agg(F.sum("amount").alias("out_weight"))
-    state = materialize(senders.withColumn("received", F.lit(0.0)))
-    score = F.lit(1 / n_tracks)
-    for _ in range(iterations):
-        shares = state.where("out_weight > 0").withColumn("amount", score / F.col("out_weight"))
-        arrivals = graph.send(shares.select("track", "amount"))
-        state = materialize(
-            arrivals.unionByName(state.drop("received"), allowMissingColumns=True)
-            .groupBy("track")
-            .agg(F.max("out_weight").alias("out_weight"), sum_or_zero("amount").alias("received"))
-        )
-        travelled = state.agg(sum_or_zero("received")).first()[0]
-        # Whatever did not travel along an edge, dead ends included, is shared out evenly.
-        score = (1 - damping * travelled) / n_tracks + damping * F.coalesce("received", F.lit(0.0))
+    with PlayGraph(materialize(skew_join(plays, tracks, TRACK).drop(*TRACK)), crowded) as graph:
+        backward, forward = graph.sender("target", "source"), graph.sender("source", "target")
+        outgoing = backward(tracks.withColumn("amount", F.lit(1)))
+        senders = outgoing.groupBy("track").agg(F.sum("amount").alias("out_weight"))
+        state = materialize(senders.withColumn("received", F.lit(0.0)))
+        score = F.lit(1 / n_tracks)
+        for _ in range(iterations):
+            shares = state.where("out_weight > 0").withColumn("amount", score / F.col("out_weight"))
+            both = forward(shares).unionByName(state.drop("received"), allowMissingColumns=True)
+            state = materialize(
+                both.groupBy("track").agg(
+                    F.max("out_weight").alias("out_weight"), sum_or_zero("amount").alias("received")
+                )
+            )
+            # Whatever did not travel along an edge, dead ends included, is shared out evenly.
+            travelled = damping * state.agg(sum_or_zero("received")).first()[0]
+            score = (1 - travelled) / n_tracks + damping * F.coalesce("received", F.lit(0.0))
     return tracks.join(state, "track", "left").select(*TRACK, score.alias("score"))
 
 

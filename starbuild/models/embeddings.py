@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starbuild.functions.events import TRACK
 from starbuild.functions.numbers import truncating_div
 from starbuild.operators.listening import session_tracks
-from starbuild.operators.skew import Salting, skew_join
+from starbuild.operators.skew import RepeatedJoin, skew_join
 from starbuild.sources import staging
 from starbuild.workspace import materialize
 
@@ -56,16 +56,16 @@ def track_vectors(events: DataFrame, min_plays: int = 5, iterations: int = 4) ->
     weight = (1 / F.sqrt("n_plays")).alias("weight")
     links = skew_join(plays, tracks, TRACK).select("track", stretch.alias("stretch"), weight)
     links = materialize(links)
-    by_track, by_stretch = (Salting.of(links, [key]) for key in ("track", "stretch"))
 
     def from_stretches(linked: DataFrame) -> DataFrame:
         return _centred(materialize(_unit_length(_sum_by(linked, "track"))))
 
     noise = [f"hash(stretch, {axis}) / 2147483648D AS {v}" for axis, v in enumerate(_AXES)]
     vectors = from_stretches(links.selectExpr("track", *noise))
-    for _ in range(iterations - 1):
-        stretches = _sum_by(by_track.join(links, vectors), "stretch", "weight", "count(*)")
-        vectors = from_stretches(by_stretch.join(links, stretches))
+    with RepeatedJoin(links, ["track"]) as by_track, RepeatedJoin(links, ["stretch"]) as by_stretch:
+        for _ in range(iterations - 1):
+            stretches = _sum_by(by_track.join(vectors), "stretch", "weight", "count(*)")
+            vectors = from_stretches(by_stretch.join(stretches))
     return tracks.join(vectors, "track").select(*TRACK, "n_plays", F.array(*_AXES).alias("vector"))
 
 

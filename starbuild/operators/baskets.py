@@ -63,24 +63,36 @@ def _look_up(
 def frequent_sets(memberships: DataFrame, min_baskets: int, crowded: int = CROWDED) -> DataFrame:
     """(members, n_baskets) of every set of two or more members that enough baskets contain.
 
-    Sets grow one member at a time, as in Eclat (Zaki, 2000): two frequent sets that differ only
-    in their last member combine in the baskets that hold both. Baskets are never gathered into
-    lists, so their size is not limited by a task's memory.
+    Sets grow one member at a time, as in Eclat (Zaki, 2000): two frequent sets that grew from the
+    same one combine in the baskets that hold both. Baskets are never gathered into lists, so their
+    size is not limited by a task's memory, and a set travels through the joins as a mere id.
     """
-    occurrences = memberships.select("basket", F.array("member").alias("members"))
-    levels = []
-    while True:
-        counts = occurrences.groupBy("members").agg(F.count("*").alias("n_baskets"))
-        level = materialize(counts.where(F.col("n_baskets") >= min_baskets))
-        levels.append(level)
-        # A frequent set of k + 1 members has k + 1 frequent subsets of k members.
-        if level.count() <= len(levels):
-            return reduce(DataFrame.union, levels).where(F.size("members") > 1)
-        frequent = skew_join(occurrences, level.select("members"), ["members"], "left_semi")
-        stem = F.slice("members", 1, len(levels) - 1).alias("stem")
-        extensions = frequent.select(
-            F.struct("basket", stem).alias("basket"), F.element_at("members", -1).alias("member")
-        )
-        occurrences = shared_baskets(materialize(extensions), min_baskets, crowded).select(
-            "basket.basket", F.concat("basket.stem", F.array(*_PAIR)).alias("members")
-        )
+    sets = _frequent(memberships, ["member"], min_baskets).withColumn("members", F.array("member"))
+    sets = materialize(sets)
+    held = skew_join(memberships, sets.select("member", "id"), ["member"])
+    held = held.select("basket", F.lit(0).alias("parent"), "id")
+    levels = [sets]
+    # A frequent set of k + 1 members has k + 1 frequent subsets of k members.
+    while sets.count() > len(levels):
+        siblings = held.select(F.struct("basket", "parent"), "id").toDF(*_MEMBERSHIP)
+        unions = shared_baskets(materialize(siblings), min_baskets, crowded)
+        unions = materialize(unions.select("basket.basket", *_PAIR))
+        sets = materialize(_with_members(_frequent(unions, _PAIR, min_baskets), sets))
+        held = skew_join(unions, sets.select(*_PAIR, "id"), _PAIR)
+        held = held.withColumnRenamed("first", "parent")
+        levels.append(sets)
+    found = reduce(DataFrame.union, [level.select("members", "n_baskets") for level in levels])
+    return found.where(F.size("members") > 1)
+
+
+def _frequent(occurrences: DataFrame, key: list[str], min_baskets: int) -> DataFrame:
+    counts = occurrences.groupBy(*key).agg(F.count("*").alias("n_baskets"))
+    enough = counts.where(F.col("n_baskets") >= min_baskets)
+    return enough.withColumn("id", F.monotonically_increasing_id())
+
+
+def _with_members(unions: DataFrame, parts: DataFrame) -> DataFrame:
+    for side in _PAIR:
+        unions = unions.join(parts.select("id", "members").toDF(side, f"of_{side}"), side)
+    members = F.sort_array(F.array_union("of_first", "of_second"))
+    return unions.withColumn("members", members).drop("of_first", "of_second")

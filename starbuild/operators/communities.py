@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbuild.functions.numbers import hash_bucket, sum_or_zero
-from starbuild.operators.skew import Salting
+from starbuild.operators.skew import RepeatedJoin
 from starbuild.workspace import materialize
 
 # If all members moved at once, two neighbours could swap labels forever. One in five waits.
@@ -25,21 +25,24 @@ def communities(
 
     A community is named after its smallest member; a member without links is alone.
     """
-    by_basket, by_member = (Salting.of(memberships, [key]) for key in ("basket", "member"))
-    sized = by_basket.join(memberships, memberships.groupBy("basket").count())
-    degrees = sized.groupBy("member").agg(F.sum(F.col("count") - 1).alias("degree"))
-    state = materialize(degrees.withColumn("label", hash_bucket("member", n_labels)))
-    state = state.withColumn("gain", F.lit(float("inf")))
-    for number in range(max_passes):
-        totals = state.groupBy("label").agg(F.sum("degree"), sum_or_zero("gain")).collect()
-        all_degrees = sum(degree for _, degree, _ in totals)
-        if all_degrees == 0 or 2 * sum(gain for *_, gain in totals) < min_gain * all_degrees:
-            break
-        weights = {label: degree for label, degree, _ in totals}
-        labelled = by_member.join(memberships, state.select("member", "label", "degree"))
-        offers = labelled.groupBy("basket", F.col("label").alias("offer")).count()
-        label_degrees = [float(weights.get(label, 0)) for label in range(n_labels)]
-        state = materialize(_best_labels(by_basket.join(labelled, offers), label_degrees, number))
+    with (
+        RepeatedJoin(memberships, ["basket"]) as by_basket,
+        RepeatedJoin(memberships, ["member"]) as by_member,
+    ):
+        sized = by_basket.join(memberships.groupBy("basket").count())
+        degrees = sized.groupBy("member").agg(
+            F.sum(F.col("count") - 1).alias("degree"), F.count("*").alias("n_baskets")
+        )
+        state = materialize(degrees.withColumn("label", hash_bucket("member", n_labels)))
+        state = state.withColumn("gain", F.lit(float("inf")))
+        for number in range(max_passes):
+            label_degrees, gain = _label_totals(state, n_labels)
+            if not any(label_degrees) or 2 * gain < min_gain * sum(label_degrees):
+                break
+            labelled = by_member.join(state.select("member", "label"))
+            offers = labelled.groupBy("basket", F.col("label").alias("offer")).count()
+            met = by_basket.join(offers).groupBy("member", "offer").agg(F.sum("count").alias("met"))
+            state = materialize(_best_labels(met.join(state, "member"), label_degrees, number))
     linked = F.col("degree") > 0
     names = state.where(linked).groupBy("label").agg(F.min("member").alias("name"))
     # One row per label.
@@ -48,18 +51,24 @@ def communities(
     return named.select("member", "degree", community.alias("community"))
 
 
+def _label_totals(state: DataFrame, n_labels: int) -> tuple[list[float], float]:
+    """The summed degree of each label, and the summed gain of all members in the last pass."""
+    totals = state.groupBy("label").agg(F.sum("degree"), sum_or_zero("gain")).collect()
+    degrees = {label: float(degree) for label, degree, _ in totals}
+    return [degrees.get(label, 0.0) for label in range(n_labels)], sum(row[2] for row in totals)
+
+
 def _best_labels(offered: DataFrame, label_degrees: list[float], pass_number: int) -> DataFrame:
     """Each member's next label, and the `gain` in links beyond chance that its best one offers."""
     own = (F.col("offer") == F.col("label")).cast("int")
-    links = offered.groupBy("member", "degree", "label", "offer").agg(
-        F.sum(F.col("count") - own).alias("links")
-    )
+    # In each of its baskets a member also meets itself, which is no link.
+    links = F.col("met") - own * F.col("n_baskets")
     others_degree = F.lit(label_degrees)[F.col("offer")] - own * F.col("degree")
-    surplus = F.col("links") - F.col("degree") * others_degree / sum(label_degrees)
-    choices = links.groupBy("member", "degree", "label").agg(
+    surplus = links - F.col("degree") * others_degree / sum(label_degrees)
+    choices = offered.groupBy("member", "degree", "n_baskets", "label").agg(
         F.max(F.struct(surplus, own, "offer"))["offer"].alias("best"),
         (F.max(surplus) - F.sum(own * surplus)).alias("gain"),
     )
     waits = F.pmod(F.xxhash64("member", F.lit(pass_number)), F.lit(_WAITING_ONE_IN)) == 0
     label = F.when(waits, F.col("label")).otherwise(F.col("best"))
-    return choices.select("member", "degree", label.alias("label"), "gain")
+    return choices.select("member", "degree", "n_baskets", label.alias("label"), "gain")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbuild.schemas import BIGINT, struct
-from starbuild.session import parallelism, small_frame
+from starbuild.session import parallelism, small_frame, will_broadcast
 
 ROWS_PER_SALT = 100_000
 PAIRED_ROWS_PER_SALT = 64
@@ -94,6 +94,43 @@ def skew_join(
     return Salting.of(rows if sample_from is None else sample_from, keys).join(rows, partners, how)
 
 
+class RepeatedJoin:
+    """A `skew_join` of the same stored rows with new partners in every pass of an iteration.
+
+    If both sides are too large to broadcast, the rows are sampled, salted, shuffled and sorted
+    once and cached that way, so that later passes move only the partners. Leaving the `with` block
+    frees the cache; a part of it that is lost earlier is rebuilt from the stored rows.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, list(keys)
+        self._salting: Salting | None = None
+        self._arranged: DataFrame | None = None
+
+    def __enter__(self) -> RepeatedJoin:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._arranged is not None:
+            self._arranged.unpersist()
+
+    def join(self, partners: DataFrame) -> DataFrame:
+        if will_broadcast(self._rows) or will_broadcast(partners):
+            return self._rows.join(partners, self._keys)
+        if self._arranged is None:
+            self._arrange()
+        copies = self._salting.replicate(partners)
+        return self._arranged.join(copies, self._salting.join_keys).drop("_salt")
+
+    def _arrange(self) -> None:
+        self._salting = Salting.of(self._rows, self._keys)
+        keys, n_tasks = self._salting.join_keys, parallelism(self._rows.sparkSession)
+        spread = self._salting.split(self._rows).repartition(n_tasks, *keys)
+        self._arranged = spread.sortWithinPartitions(*keys).persist()
+        # The planner knows how a cache is partitioned only once it is filled.
+        self._arranged.count()
+
+
 def pair_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join in which both sides may repeat a key, so that few rows can mean much work.
 
@@ -102,9 +139,3 @@ def pair_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> Data
     salting = Salting.of(rows, keys, PAIRED_ROWS_PER_SALT)
     spread = salting.split(rows).repartition(parallelism(rows.sparkSession), *salting.join_keys)
     return spread.join(salting.replicate(partners), salting.join_keys).drop("_salt")
-
-
-def will_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -7,7 +7,7 @@ was; after the note, whoever opens the table next carries the change through.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,14 +43,21 @@ class JournaledTable(Table):
         if not self.has_batch(batch):
             self._commit("append", self._arranged(rows), batch)
 
-    def merge(self, rows: DataFrame, combine: Transform, batch: str | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Transform,
+        batch: str | None = None,
+        partitions: Sequence[Sequence] | None = None,
+    ) -> None:
         """Upsert: the partitions of `rows` become `combine` of their stored and the new rows.
 
         `combine` must leave each row in its partition, and no partition without a row. Name the
-        `batch` if applying it twice would change the result, as it does for counts.
+        `batch` if applying it twice would change the result, as it does for counts. A caller that
+        knows the `partitions` of the rows saves computing them twice.
         """
         if batch is None or not self.has_batch(batch):
-            stored = self.read_partitions(self.partitions_of(rows))
+            stored = self.read_partitions(partitions or self.partitions_of(rows))
             self._commit("replace", self._arranged(combine(stored.unionByName(rows))), batch)
 
     def rewrite_partitions(self, rows: DataFrame, into_files: Transform | None = None) -> None:

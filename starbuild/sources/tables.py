@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.schemas import SONGS, STAR, Layout
-from starbuild.session import parallelism, small_frame
+from starbuild.session import parallelism, small_frame, will_broadcast
 from starbuild.sources.files import Location
 from starbuild.workspace import output_folder
 
@@ -67,9 +67,12 @@ class Table:
 
         Appending these is an insert that can be repeated, even after a half-finished attempt.
         """
-        stored = self.read_partitions(self.partitions_of(rows))
-        same = [rows[name].eqNullSafe(stored[name]) for name in self.layout.columns]
-        return rows.join(stored, same, "left_anti")
+        new, old = rows.alias("new"), self.read_partitions(self.partitions_of(rows)).alias("old")
+        same = [F.expr(f"new.`{name}` <=> old.`{name}`") for name in self.layout.columns]
+        if will_broadcast(new) and not will_broadcast(old):
+            # An anti-join cannot broadcast its left side and would shuffle all stored rows.
+            old = old.join(new, same, "left_semi")
+        return new.join(old, same, "left_anti")
 
     def files(self) -> DataFrame:
         """One row per data file: its partition columns, `file` and `bytes`."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import HOUR_MS, instant, month_start, utc_date, week_start
@@ -24,6 +24,7 @@ from starbuild.schemas import (
     extended,
     struct,
 )
+from starbuild.session import will_broadcast
 from starbuild.sources import staging
 from starbuild.streaming.runner import StreamJob, replay_events
 
@@ -113,8 +114,8 @@ def stream_hourly_plays(spark: SparkSession, data_dir: str, output: str | None =
 class TrendingSongs(StreamJob):
     """Keeps the top tracks of 24-hour windows that start every six hours.
 
-    Each batch appends its counts per six-hour slot. The ranking is then redone from those counts
-    for the weeks in which a window changed, so late plays count where they belong.
+    Each batch appends its counts per six-hour slot. Counts only grow, so a window's new leaders
+    are among its old ones and the batch's tracks, and only the latter need adding up again.
     """
 
     name = "trending_songs"
@@ -129,17 +130,20 @@ class TrendingSongs(StreamJob):
         counts = rows.groupBy("slot", *TRACK).agg(F.count("*").alias("n_plays"))
         slots.append_once(batch, counts.withColumn("week", week_start("slot")))
 
-        weeks = [week for (week,) in trending.partitions_of(_in_windows(rows.select("slot")))]
+        changed = _in_windows(rows.select("slot").distinct())
         # A week's last windows reach into the slots of the next week.
-        reach = _in_windows(rows.select("slot")).select(_this_and_next_week().alias("week"))
-        windows = (
-            _in_windows(slots.read_partitions(slots.partitions_of(reach)))
-            .where(F.col("week").isin(weeks))
+        weeks = changed.selectExpr("string(week)", "string(week + 7)").distinct().collect()
+        stored = slots.read_partitions({(week,) for pair in weeks for week in pair})
+        tracks = rows.select(*TRACK).distinct()
+        if will_broadcast(tracks):
+            stored = stored.join(tracks, list(TRACK), "left_semi")
+        totals = (
+            _in_windows(stored)
+            .where(F.col("week").isin([week for week, _ in weeks]))
             .groupBy("week", instant("window").alias("window_start"), *TRACK)
             .agg(F.sum("n_plays").alias("n_plays"))
         )
-        order = [F.desc("n_plays"), *TRACK]
-        trending.replace_partitions(top_rows(windows, ["window_start"], order, TRENDING_SIZE))
+        trending.merge(_leaders(totals), _newest_leaders, partitions=[pair[:1] for pair in weeks])
 
     def result(self) -> DataFrame:
         return self.table(TRENDING).read().drop("week")
@@ -152,8 +156,13 @@ def _in_windows(slots: DataFrame) -> DataFrame:
     return windows.withColumn("week", week_start("window"))
 
 
-def _this_and_next_week() -> Column:
-    return F.explode(F.array("week", F.date_add("week", 7)))
+def _leaders(totals: DataFrame) -> DataFrame:
+    return top_rows(totals, ["window_start"], [F.desc("n_plays"), *TRACK], TRENDING_SIZE)
+
+
+def _newest_leaders(old_and_new: DataFrame) -> DataFrame:
+    entries = old_and_new.groupBy("week", "window_start", *TRACK)
+    return _leaders(entries.agg(F.max("n_plays").alias("n_plays")))
 
 
 def stream_trending_songs(

@@ -15,7 +15,7 @@ from starbuild.operators import ordering
 from starbuild.operators.baskets import frequent_sets, shared_baskets
 from starbuild.operators.communities import communities
 from starbuild.operators.components import connected_components
-from starbuild.operators.skew import Salting, pair_join
+from starbuild.operators.skew import RepeatedJoin, Salting, pair_join
 from tests.builders import frame
 from tests.comparing import in_order, rows_of
 
@@ -42,6 +42,17 @@ def test_a_join_that_keeps_unmatched_partners_cannot_be_salted(spark):
         Salting(("id",), {}).join(rows, rows, "full")
 
 
+def test_a_repeated_join_moves_only_the_partners(spark, without_broadcasts, capsys):
+    rows = spark.range(600_000).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    with RepeatedJoin(rows, ["key"]) as repeated:
+        for n_partners in (2, 10):
+            joined = repeated.join(spark.range(n_partners).toDF("key"))
+            assert joined.count() == 300_000 + n_partners / 2
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "_salt" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_a_pair_join_spreads_the_pairs_of_one_key_over_tasks(spark):
     rows = spark.range(2000).select(F.lit(1).alias("key"), "id")
     pairs = pair_join(rows, rows.toDF("key", "other").where("other < 10"), ["key"])

@@ -72,6 +72,15 @@ def test_rows_with_nulls_are_recognised_as_stored(spark, reopen):
     assert table.missing(offered).isEmpty()
 
 
+def test_a_few_rows_are_looked_up_without_shuffling_a_large_table(spark, reopen, capsys):
+    table = reopen()
+    table.append(spark.range(400_000).selectExpr("1 AS part", "sha(string(id)) AS key", "id AS n"))
+    missing = table.missing(counts(spark, [*OLD, (1, None, 7)]))
+    missing.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert rows_of(missing) == [(1, None, 7)]
+
+
 def test_a_named_batch_is_applied_once_across_runs(spark, reopen):
     for _ in range(2):
         reopen().append_once("first", counts(spark, [(1, "a", 2)]))
