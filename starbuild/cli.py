@@ -7,6 +7,8 @@ from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from starbuild import commands
 from starbuild.streaming.live import STREAM_JOBS
 
@@ -18,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starbuild").setLevel(logging.INFO)
     try:
         result = arguments.command(arguments)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if result is None:
         return

@@ -62,6 +62,11 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return parsed.withColumn("verdict", verdict)
 
 
+def field_texts(body: Column) -> Column:
+    """The top-level fields as a map to their values as text; null unless the line is one object."""
+    return _parse(body, MapType(STRING, STRING))[0]
+
+
 def field_kinds(body: Column, integer: str = "integer", fraction: str = "fraction") -> Column:
     """The (field, kind) of every top-level field; null unless the line is one object.
 
@@ -85,5 +90,4 @@ def field_kinds(body: Column, integer: str = "integer", fraction: str = "fractio
     # Values are read as text, in which every exponent comes with a decimal point. An apostrophe
     # put in front of every string keeps "1" apart from 1.
     marked = F.regexp_replace(body, _JSON_STRING, "\"'$1\"")
-    fields = F.map_entries(_parse(marked, MapType(STRING, STRING))[0])
-    return F.transform(fields, describe)
+    return F.transform(F.map_entries(field_texts(marked)), describe)

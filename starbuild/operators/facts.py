@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starbuild.functions.clock import calendar_fields, whole_second
 from starbuild.functions.events import TRACK
+from starbuild.functions.text import present
 from starbuild.operators.skew import skew_join
 from starbuild.schemas import SONGPLAYS
 from starbuild.workspace import materialize
@@ -41,8 +42,8 @@ def match_titles(rows: DataFrame, songs: DataFrame, *columns: str) -> DataFrame:
 
     A shared title repeats the row once per song. A row without a match stays, with nulls.
     """
-    partners = songs.select(F.col("title").alias("song"), *columns)
-    return skew_join(rows, partners, ["song"], "left")
+    partners = songs.where(present("title")).select(F.col("title").alias("song"), *columns)
+    return skew_join(rows, partners, ["song"], "left", fans_out=True)
 
 
 def songplays(plays: DataFrame, songs: DataFrame, **extra: str) -> DataFrame:

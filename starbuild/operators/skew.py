@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,15 +35,26 @@ class Salting:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_salt: int = ROWS_PER_SALT,
+        multiplied_by: DataFrame | None = None,
     ) -> Salting:
+        """Find the hot keys. With `multiplied_by`, a row counts once for each partner in there."""
         fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-        limit = rows_per_salt * fraction
-        hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-        counts = hashes.groupBy("key").count().where(F.col("count") > limit)
-        hottest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        most = 4 * parallelism(rows.sparkSession)
-        return cls(tuple(keys), {key: min(ceil(count / limit), most) for key, count in hottest})
+        key = F.xxhash64(*keys).alias("key")
+        sampled = rows.select(key).sample(fraction, seed=0)
+        sizes = sampled.groupBy("key").agg((F.count("*") / fraction).alias("n_rows"))
+        work = F.col("n_rows")
+        if multiplied_by is not None:
+            repeated = multiplied_by.groupBy(key).count().where(F.col("count") > 1)
+            sizes = sizes.join(repeated, "key", "left")
+            work *= F.coalesce("count", F.lit(1))
+        most = F.lit(4 * parallelism(rows.sparkSession))
+        n_salts = F.ceil(F.least(work / rows_per_salt, "n_rows", most))
+        hottest = sizes.where(work > rows_per_salt).orderBy(work.desc()).limit(MAX_HOT_KEYS)
+        return cls(tuple(keys), dict(hottest.select("key", n_salts).collect()))
 
     @property
     def join_keys(self) -> list[str]:
@@ -81,17 +91,24 @@ def skew_join(
     partners: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
+    *,
     sample_from: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """Join on columns of the same name and type, where `rows` may have hot keys.
 
     Partners small enough for Spark to broadcast need no shuffle, and so no salt. Otherwise the key
-    columns of `rows` are computed a second time for the sample. Where that is costly,
-    `sample_from` names cheaper rows with the same keys, such as the input of an earlier join.
+    columns of `rows` are computed a second time for the sample.
+
+    Args:
+        sample_from: cheaper rows with the same keys, such as the input of an earlier join.
+        fans_out: whether a key can have so many partners that few rows already make it hot.
     """
     if will_broadcast(partners):
         return rows.join(partners, list(keys), how)
-    return Salting.of(rows if sample_from is None else sample_from, keys).join(rows, partners, how)
+    sampled = rows if sample_from is None else sample_from
+    salting = Salting.of(sampled, keys, multiplied_by=partners if fans_out else None)
+    return salting.join(rows, partners, how)
 
 
 class RepeatedJoin:

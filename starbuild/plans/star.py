@@ -167,8 +167,8 @@ def widened(plays: DataFrame, song_records: DataFrame) -> DataFrame:
     )
     narrow = plays.select("sessionId", "userId", "level", "ts", "song")
     with_people = skew_join(narrow, materialize(people), ["userId"], "left")
-    titled = materialize(songs).withColumn("song", F.col("title"))
-    rows = skew_join(with_people, titled, ["song"], "left", sample_from=narrow)
+    titled = materialize(songs.where(present("title"))).withColumn("song", F.col("title"))
+    rows = skew_join(with_people, titled, ["song"], "left", sample_from=narrow, fans_out=True)
     calendar = calendar_fields(whole_second("ts"))
     return rows.select(
         F.col("sessionId").alias("session_id"),

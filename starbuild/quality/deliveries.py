@@ -12,9 +12,11 @@ from starbuild.functions.json_lines import (
     MALFORMED,
     MISTYPED,
     field_kinds,
+    field_texts,
     parse_lines,
 )
 from starbuild.functions.paths import file_day, matches
+from starbuild.functions.text import present
 from starbuild.operators.summaries import stack
 from starbuild.schemas import LOG_RECORD, SONG_RECORD
 from starbuild.sources import feeds, staging
@@ -103,3 +105,19 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     file names. `expected` is false where the declared schema has no place for it.
     """
     return field_history(staging.log_lines(spark, data_dir), LOG_RECORD)
+
+
+def undeclared_values(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Replace each `body` by one (field, value) row per non-null field that the schema lacks."""
+    entries = F.explode_outer(field_texts(F.col("body"))).alias("field", "value")
+    values = lines.select(*lines.drop("body").columns, entries)
+    return values.where(~F.col("field").isin(schema.fieldNames()) & present("value"))
+
+
+def log_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the logged values that a load drops because the schema has no field for them.
+
+    One row per line and undeclared field, by `path` and `line_no`; a value that is not text is
+    given as JSON. It lets a new field be analysed before the tables have a column for it.
+    """
+    return undeclared_values(staging.log_lines(spark, data_dir), LOG_RECORD)

@@ -19,6 +19,7 @@ def stopping(owner: type, method: str, call: int = 1) -> Iterator[None]:
             raise RuntimeError("stopped on purpose")
         return original(*args, **kwargs)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, method, interrupted)
-        yield
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield

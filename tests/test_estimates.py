@@ -40,7 +40,8 @@ def test_audiences_of_periods(spark, data_dir):
 
 
 def test_a_daily_summary_stays_small_for_many_listeners(spark):
-    plays = spark.range(500_000).selectExpr("'NextSong' AS page", "string(id) AS userId", "0L AS ts")
+    users = spark.range(500_000)
+    plays = users.selectExpr("'NextSong' AS page", "string(id) AS userId", "0L AS ts")
     days = sketches.daily_audiences(plays)
     assert len(days.first().audience) < 20_000
     for period in sketches.audiences_by_period(days).collect():
@@ -78,7 +79,7 @@ def test_heavy_titles(spark, data_dir):
 
 def test_a_heavy_title_survives_a_long_tail_that_comes_after_it(spark):
     song = F.when(F.col("id") < 1000, "early").otherwise(F.col("id").cast("string"))
-    plays = spark.range(0, 200_000, 1, 2).select(F.lit("NextSong").alias("page"), song.alias("song"))
+    plays = spark.range(0, 200_000, 1, 2).withColumns({"page": F.lit("NextSong"), "song": song})
     exact = dict(rows_of(plays.groupBy("song").count()))
     assert_heavy_titles(rows_of(sketches.heavy_titles(plays)), exact)
 

@@ -74,7 +74,11 @@ def test_agent_details_come_from_the_first_brackets(spark):
 @pytest.mark.parametrize(
     ("pattern", "fitting", "others"),
     [
-        ("a/*/*.json", ["a/b/c.json"], ["a/c.json", "a/b/c/d.json", "a/b/c.json.tmp", "a/b/cxjson"]),
+        (
+            "a/*/*.json",
+            ["a/b/c.json"],
+            ["a/c.json", "a/b/c/d.json", "a/b/c.json.tmp", "a/b/cxjson"],
+        ),
         ("a?[0-3][!x]", ["ab2y"], ["a/2y", "ab4y", "ab2x", "ab2/"]),
         ("{2024,2025}/a+b", ["2024/a+b", "2025/a+b"], ["2026/a+b", "2024/aab", "2024/a+b\n"]),
     ],

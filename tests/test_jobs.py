@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
+from pathlib import Path
+
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.crosscheck import statement_file
@@ -38,19 +43,58 @@ def without_free_columns(name: str, result: DataFrame) -> DataFrame:
     return result
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_agrees_with_its_sql(spark, name):
-    data_dir = data_folder("sf0.01")
+def compare_with_sql(spark: SparkSession, data_dir: str, name: str) -> None:
     result = without_free_columns(name, JOBS[name](spark, data_dir))
     assert_matches_sql(result, JOBS[name], data_dir)
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_agrees_with_its_sql_on_odd_rows(spark, odd_dir, without_broadcasts, name):
-    result = without_free_columns(name, JOBS[name](spark, odd_dir))
-    assert_matches_sql(result, JOBS[name], odd_dir)
+def side_by_side(request, run: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """Start `run` for the `name` of every selected test of a class, several at a time.
+
+    On small input a job mostly waits for its plans, and alone would leave the cores idle.
+    """
+    selected = [test for test in request.session.items if test.cls is request.cls]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOrdinaryRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark):
+        yield from side_by_side(request, partial(compare_with_sql, spark, data_folder("sf0.01")))
+
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_job_agrees_with_its_sql(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestOddRows:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def comparisons(request, spark, odd_dir):
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        yield from side_by_side(request, partial(compare_with_sql, session, odd_dir))
+
+    @pytest.mark.parametrize("name", EXACT_JOBS)
+    def test_job_agrees_with_its_sql_without_broadcasts(self, comparisons, name):
+        comparisons[name].result()
+
+
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, empty_dir):
+        yield from side_by_side(request, lambda name: JOBS[name](spark, empty_dir).collect())
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_job_runs(self, results, name):
+        assert len(results[name].result()) == FIXED_ROW_COUNTS.get(name, 0)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROW_COUNTS.get(name, 0)
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []

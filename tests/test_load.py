@@ -131,7 +131,8 @@ def test_a_development_subset_loads_with_the_same_matches(spark, tmp_path):
     dev_subset(spark, data_dir, root)
     songs, logs = f"{root}/{feeds.SONG_FILES}", f"{root}/{feeds.MONTHLY_LOG_FILES}"
     fact = StarLoad(spark, LoadConfig(f"{root}/out", songs, logs)).run()["songplays"]
-    assert query(data_dir, "SELECT count(*) FROM fact WHERE sessionId % 20 = 0") == [(fact.count(),)]
+    sampled = "SELECT count(*) FROM fact WHERE sessionId % 20 = 0"
+    assert query(data_dir, sampled) == [(fact.count(),)]
 
 
 def test_the_example_configuration_has_a_local_and_a_cluster_profile():

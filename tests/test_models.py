@@ -170,7 +170,8 @@ def test_predictions_rank_users_by_what_they_went_on_to_do(spark, data_dir, mode
 @pytest.mark.parametrize("model", [*OUTCOMES, recommend.recommendations])
 def test_nothing_after_the_cutoff_reaches_a_model(spark, model):
     log = staging.events(spark, data_folder("sf0.01"))
-    whole, cut = (model(rows, CUTOFF).drop("churned", "upgraded") for rows in (log, log.where(PAST)))
+    outcomes = ("churned", "upgraded")
+    whole, cut = (model(rows, CUTOFF).drop(*outcomes) for rows in (log, log.where(PAST)))
     assert rows_of(whole) == rows_of(cut)
 
 
@@ -222,8 +223,8 @@ def test_each_kind_of_abnormal_account_is_flagged_and_a_keen_listener_is_not(spa
         *plays("shared", fortnight),
         *plays("shared", fortnight, device="tv"),
         *[row for n in range(6) for row in plays("passed on", [n * DAY_MS], device=str(n))],
-        *[event(userId="club", ts=ts, userAgent=f"App/{ts // DAY_MS % 6}") for ts in fortnight],
-        *[event(userId="updating", ts=ts, userAgent=f"App/{ts // DAY_MS // 2}") for ts in fortnight],
+        *[event(userId="club", ts=n * DAY_MS, userAgent=f"App/{n % 6}") for n in range(14)],
+        *[event(userId="updating", ts=n * DAY_MS, userAgent=f"App/{n // 2}") for n in range(14)],
         *plays("sleepless", range(0, DAY_MS, HOUR_MS)),
         *plays("racing", range(0, HOUR_MS, 20_000)),
         *plays("looping", range(0, 8 * HOUR_MS, 4 * MINUTE_MS), song="same"),
@@ -242,6 +243,35 @@ def test_each_kind_of_abnormal_account_is_flagged_and_a_keen_listener_is_not(spa
     ]
 
 
+def test_account_signs_equal_plain_counts_on_odd_rows(spark, odd_dir):
+    counted = """
+        WITH once AS (
+            SELECT DISTINCT userId, sessionId, itemInSession, instant, event_date AS day, artist,
+                   song, nullif(userAgent, '') AS agent, date_trunc('hour', instant) AS hour
+            FROM user_plays
+        ),
+        spans AS (SELECT userId, agent, min(day) AS a, max(day) AS z FROM once GROUP BY ALL),
+        rated AS (
+            SELECT *,
+                   count(DISTINCT agent) OVER (
+                       PARTITION BY userId, time_bucket('5 minutes', instant)
+                   ) AS n_agents,
+                   (SELECT count(s.agent) FROM spans AS s
+                    WHERE s.userId = once.userId AND a <= day AND day < z) AS n_installed,
+                   count(DISTINCT hour) OVER (PARTITION BY userId, day) AS n_hours,
+                   count(*) OVER (PARTITION BY userId, hour) AS n_in_hour,
+                   count(*) FILTER (artist <> '' AND song <> '') OVER (
+                       PARTITION BY userId, day, artist, song
+                   ) AS n_loops
+            FROM once
+        )
+        SELECT userId, count(*), count(DISTINCT day) FILTER (n_agents > 1),
+               greatest(max(n_installed), 1), max(n_hours), max(n_in_hour), max(n_loops)
+        FROM rated GROUP BY ALL"""
+    found = abnormal.account_signs(staging.events(spark, odd_dir)).drop("n_devices")
+    assert_same_rows(rows_of(found), query(odd_dir, counted))
+
+
 def test_few_ordinary_accounts_are_flagged(spark, large_dir):
     found = abnormal.abnormal_listener_detection(spark, large_dir).toPandas()
     assert 0 < found["is_abnormal"].mean() < 0.01
@@ -254,7 +284,8 @@ def test_a_steady_weekly_pattern_is_continued(spark):
     days = [date(2024, 12, 1) + timedelta(days=n) for n in range(25)]
     played = [event(ts=ms(str(day)), file_date=day) for day in days for _ in range(n_plays(day))]
     played.append(event(artist="Clock ahead", ts=ms("2025-06-01")))
-    found = rows_of(forecast.daily_forecast(events(spark, *played), horizon_days=7).drop("low", "high"))
+    week = forecast.daily_forecast(events(spark, *played), horizon_days=7)
+    found = rows_of(week.drop("low", "high"))
     coming = [days[-1] + timedelta(days=n) for n in range(1, 8)]
     assert found == [
         *[("Clock ahead", day, 0) for day in coming],
@@ -262,6 +293,14 @@ def test_a_steady_weekly_pattern_is_continued(spark):
     ]
 
 
+def test_every_artist_of_odd_rows_gets_a_finite_range_for_each_day(spark, odd_dir):
+    found = forecast.artist_plays_forecast(spark, odd_dir).toPandas()
+    played = "SELECT DISTINCT artist, 28 FROM plays WHERE artist <> '' AND ts IS NOT NULL"
+    assert found.groupby("artist").size().to_dict() == dict(query(odd_dir, played))
+    assert np.isfinite(found[["low", "plays", "high"]]).all(axis=None)
+    assert found.eval("0 <= low <= plays <= high").all()
+
+
 def test_the_forecast_beats_simple_rules_on_held_out_weeks(spark, large_dir):
     known = staging.events(spark, large_dir).where(F.col("file_date") < CUTOFF)
     found = forecast.daily_forecast(known).toPandas()
@@ -274,6 +313,7 @@ def test_the_forecast_beats_simple_rules_on_held_out_weeks(spark, large_dir):
 
     actual, four_weeks_ago = observed(0), observed(28)
     recent_mean = four_weeks_ago.groupby(found["artist"]).transform("mean")
-    own, *simple = (((f - actual) ** 2).mean() for f in (found["plays"], four_weeks_ago, recent_mean))
+    forecasts = (found["plays"], four_weeks_ago, recent_mean)
+    own, *simple = (((expected - actual) ** 2).mean() for expected in forecasts)
     assert own < min(simple)
     assert actual.between(found["low"], found["high"]).mean() > 0.9

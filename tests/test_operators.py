@@ -30,6 +30,13 @@ def test_a_salted_join_equals_the_plain_one(spark, without_broadcasts, how):
     assert rows_of(salting.join(rows, partners, how)) == rows_of(rows.join(partners, "key", how))
 
 
+def test_a_key_with_many_partners_is_hot_with_few_rows(spark):
+    rows = frame(spark, "key string", zip(["shared"] * 10 + ["rare"] * 2 + ["plain"] * 10))
+    partners = frame(spark, "key string", zip(["shared"] * 8 + ["rare"] * 500 + ["plain"]))
+    salting = Salting.of(rows, ["key"], rows_per_salt=20, multiplied_by=partners)
+    assert sorted(salting.salts.values()) == [2, 4]
+
+
 def test_salting_parts_even_identical_rows(spark):
     rows = spark.range(0, 8000, numPartitions=40).select(F.lit("hot").alias("key"))
     salted = Salting.of(rows, ["key"], rows_per_salt=500).split(rows)

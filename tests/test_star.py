@@ -77,9 +77,9 @@ def test_the_sql_load_fills_its_tables_like_the_dataframe_code(spark, odd_dir, t
     warehouse.load_plays()
 
     songs = dimensions.songs(records)
-    without_artist = records.where("song_id IS NOT NULL AND artist_id IS NULL").select(*songs.columns)
+    without_artist = records.where("song_id IS NOT NULL AND artist_id IS NULL")
     expected = {
-        "dim_song": songs.union(without_artist.distinct()),
+        "dim_song": songs.union(without_artist.select(*songs.columns).distinct()),
         "dim_artist": dimensions.artists(records),
         "dim_user": dimensions.users(plays),
         "dim_time": dimensions.time(plays),

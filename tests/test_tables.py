@@ -101,7 +101,9 @@ def test_replacing_a_table_forgets_its_batches(spark, reopen):
     assert not reopen().has_batch("first")
 
 
-@pytest.mark.parametrize(("step", "call"), [("write_note", 1), *[("move_to", n) for n in (1, 2, 4)]])
+@pytest.mark.parametrize(
+    ("step", "call"), [("write_note", 1), ("move_to", 1), ("move_to", 2), ("move_to", 4)]
+)
 def test_an_append_survives_a_stop_at_any_step(spark, reopen, step, call):
     new = [(1, "x", 1), (2, "y", 1), (3, "z", 1)]
     with stopping(Location, step, call):
