@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import month_start, week_start
-from starbuild.functions.events import TRACK, count_listeners
+from starbuild.functions.events import TRACK, count_listeners, has_time
 from starbuild.functions.text import filled, present, states
 from starbuild.operators import dimensions
 from starbuild.operators.listening import track_plays
@@ -19,7 +19,7 @@ from starbuild.workspace import materialize
 def song_chart(events: DataFrame, size: int = 20) -> DataFrame:
     """Each week's top tracks, with their position in the previous week's full order."""
     entry = ["week_start", *TRACK]
-    plays = track_plays(events).where(present("ts")).withColumn("week_start", week_start("ts"))
+    plays = track_plays(events).where(has_time()).withColumn("week_start", week_start("ts"))
     counts = plays.groupBy(*entry).agg((-F.count("*")).alias("minus_plays"))
     ordered = along_order(
         counts, ["week_start"], ["minus_plays", *TRACK], n_ahead=sum_before(F.lit(1))
@@ -53,7 +53,7 @@ def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_chart(events: DataFrame, song_records: DataFrame, size: int = 10) -> DataFrame:
     """Each month's catalogue artists with the most fact rows; tied artists share a rank."""
-    plays = dimensions.plays(events).where(present("ts", "song"))
+    plays = dimensions.plays(events).where(has_time() & present("song"))
     plays = plays.select(month_start("ts").alias("month_start"), "song", "userId")
     titles = dimensions.songs(song_records).groupBy(F.col("title").alias("song"), "artist_id").agg(
         F.count("*").alias("n_songs")

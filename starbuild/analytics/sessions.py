@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import SECOND_MS, instant
-from starbuild.functions.events import TRACK, is_play, listener
+from starbuild.functions.events import TRACK, has_time, is_play, listener
 from starbuild.functions.text import filled, present
 from starbuild.operators import dimensions
 from starbuild.operators.listening import STEP, one_step_back, session_tracks
@@ -20,7 +20,7 @@ def sessions(events: DataFrame) -> DataFrame:
     """One row per session: who, when, how much, and its first and last page."""
     place = F.struct("ts", "itemInSession", "page")
     visitors = (
-        events.where(present("sessionId", "ts"))
+        events.where(present("sessionId") & has_time())
         .groupBy(F.col("sessionId").alias("session_id"), listener().alias("user_id"))
         .agg(
             F.min(place).alias("first"),
@@ -53,7 +53,7 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skip_rates(events: DataFrame) -> DataFrame:
     """Per track, how often the session's next play began before half of it was over."""
-    timed = dimensions.plays(events).where(present("sessionId", "ts"))
+    timed = dimensions.plays(events).where(present("sessionId") & has_time())
     plays = timed.select("sessionId", "ts", *TRACK, "length").distinct()
     followed = along_time(plays, ["sessionId"], next_ts=min_after("ts"))
     measured = followed.where(present("next_ts") & (F.col("length") > 0) & filled(*TRACK))

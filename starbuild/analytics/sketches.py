@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import month_start, utc_date
+from starbuild.functions.events import has_time
 from starbuild.functions.text import filled, present
 from starbuild.operators import dimensions
 from starbuild.operators.listening import user_plays
@@ -88,7 +89,7 @@ def length_quantiles(events: DataFrame) -> DataFrame:
     shares = [percent / 100 for percent in PERCENTS]
     groups = (
         dimensions.plays(events)
-        .where(present("ts", "length"))
+        .where(has_time() & present("length"))
         .groupBy(month_start("ts").alias("month_start"), "level")
         .agg(
             F.count("*").alias("n_plays"),

@@ -14,8 +14,8 @@ from starbuild.functions.clock import (
     utc_date,
     whole_second,
 )
-from starbuild.functions.events import count_listeners, is_play, sum_seconds
-from starbuild.functions.text import agent_detail, present
+from starbuild.functions.events import count_listeners, has_time, is_play, sum_seconds
+from starbuild.functions.text import agent_detail
 from starbuild.operators import dimensions
 from starbuild.operators.ordering import along_time, sum_before
 from starbuild.sources import staging
@@ -28,7 +28,7 @@ def weekly_rhythm(events: DataFrame) -> DataFrame:
     calendar = calendar_fields(whole_second("ts"))
     slots = (
         dimensions.plays(events)
-        .where(present("ts"))
+        .where(has_time())
         .groupBy(calendar["weekday"].alias("weekday"), calendar["hour"].alias("hour"), "level")
         .agg(F.count("*").alias("n_plays"), count_listeners().alias("n_listeners"))
     )
@@ -106,15 +106,13 @@ def daily_peaks(events: DataFrame) -> DataFrame:
 
     Every play adds one at its start and takes one away at its end; the load is the running sum.
     """
-    plays = dimensions.plays(events).where(present("ts") & (F.col("length") >= 1))
+    plays = dimensions.plays(events).where(has_time() & (F.col("length") >= 1))
     # A play that outlasts every timestamp simply never ends.
     seconds = F.floor(F.least("length", F.lit(2 * LATEST_MS / SECOND_MS)))
-    end = F.try_add("ts", seconds * SECOND_MS)
+    end = F.col("ts") + seconds * SECOND_MS
     edges = plays.select(F.stack(F.lit(2), "ts", F.lit(1), end, F.lit(-1)).alias("ts", "step"))
-    instants = (
-        edges.where(present("ts"))
-        .groupBy("ts")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("n_started"))
+    instants = edges.groupBy("ts").agg(
+        F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("n_started")
     )
     running = along_time(instants, [], load_before=sum_before("change"))
     load = (F.col("load_before") + F.col("change")).alias("load")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starbuild.functions.clock import LATEST_MS
 from starbuild.functions.numbers import sum_or_zero
 from starbuild.functions.text import empty_to_null
 
@@ -24,6 +25,11 @@ def is_play() -> Column:
     return F.col("page") == PLAY_PAGE
 
 
+def has_time() -> Column:
+    """Whether `ts` is known. A value that no timestamp can hold is a placeholder, not a time."""
+    return F.col("ts").between(-LATEST_MS, LATEST_MS)
+
+
 def listener() -> Column:
     """The user id, or null for the empty id that all logged-out visitors share."""
     return empty_to_null("userId")

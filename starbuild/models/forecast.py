@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import utc_date
+from starbuild.functions.events import has_time
 from starbuild.functions.numbers import sum_or_zero
 from starbuild.functions.text import filled, present
 from starbuild.operators import dimensions
@@ -43,7 +44,7 @@ def daily_forecast(events: DataFrame, horizon_days: int = 28) -> DataFrame:
     first_day, last_day = events.agg(F.min("file_date"), F.max("file_date")).first()
     last_day = last_day or date.today()
     n_days = min(HISTORY_DAYS, (last_day - (first_day or last_day)).days + 1)
-    plays = dimensions.plays(events).where(filled("artist") & present("ts"))
+    plays = dimensions.plays(events).where(filled("artist") & has_time())
     age = F.datediff(F.lit(last_day), utc_date("ts"))
     # Plays outside the history get a null age, so that their artists are still forecast.
     aged = plays.withColumn("age", F.when(age.between(0, n_days - 1), age))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbuild.functions.events import TRACK, is_play
+from starbuild.functions.events import TRACK, has_time, is_play
 from starbuild.functions.text import filled, present
 
 # A place in a session. Sessions can be shared, so a place can hold several tracks.
@@ -14,7 +14,7 @@ STEP = ("sessionId", "itemInSession")
 
 def user_events(events: DataFrame) -> DataFrame:
     """Events with a known time of users who are logged in."""
-    return events.where(filled("userId") & present("ts"))
+    return events.where(filled("userId") & has_time())
 
 
 def user_plays(events: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import instant
-from starbuild.functions.events import FREE, PAID
+from starbuild.functions.events import FREE, PAID, has_time
 from starbuild.functions.numbers import hash_bucket
-from starbuild.functions.text import filled, present
+from starbuild.functions.text import filled
 from starbuild.operators import dimensions
 from starbuild.operators.ordering import along_time, max_before, min_after, sum_before
 from starbuild.schemas import (
@@ -161,7 +161,7 @@ def songs_history(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def level_periods(events: DataFrame) -> DataFrame:
     """Each user's unbroken periods on the free and the paid level; paid wins a tie in time."""
-    usable = events.where(filled("userId") & present("ts") & F.col("level").isin(FREE, PAID))
+    usable = events.where(filled("userId") & has_time() & F.col("level").isin(FREE, PAID))
     moments = usable.groupBy(F.col("userId").alias("user_id"), "ts").agg(
         F.bool_or(F.col("level") == PAID).alias("paid")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import DAY_MS, utc_date
-from starbuild.functions.events import FREE, PAID, is_play
+from starbuild.functions.events import FREE, PAID, has_time, is_play
 from starbuild.functions.numbers import sum_or_zero
 from starbuild.functions.text import filled, present
 from starbuild.schemas import BIGINT, Layout
@@ -102,7 +102,7 @@ def delivery_delays(events: DataFrame) -> DataFrame:
     """
     delay = F.datediff("file_date", "event_date")
     delays = (
-        events.where(present("ts"))
+        events.where(has_time())
         .withColumn("event_date", utc_date("ts"))
         .groupBy("event_date")
         .agg(
@@ -121,7 +121,9 @@ def delivery_delays(events: DataFrame) -> DataFrame:
             (F.max(item) - F.count_distinct(item) + 1).alias("n_holes"),
         )
     )
-    losses = sessions.groupBy("event_date").agg(sum_or_zero("n_holes").alias("n_lost"))
+    # A few absurd positions must not overflow the sum and fail the whole report.
+    n_lost = F.least(sum_or_zero(F.col("n_holes").cast("decimal(28)")), F.lit(2**63 - 1))
+    losses = sessions.groupBy("event_date").agg(n_lost.cast(BIGINT).alias("n_lost"))
     return delays.join(losses, "event_date", "left").fillna({"n_lost": 0})
 
 

@@ -1,7 +1,8 @@
 """Restore a delivery that was archived as (path, line_no, body) rows to its JSON files.
 
-A restored delivery is a folder of numbered volumes, each with the delivery's own folder tree. A
-long file is cut across several volumes, so that no single task has to write all of it.
+A restored delivery is a folder of volumes, each with the delivery's own folder tree. A long file is
+cut across several volumes, so that no single task has to write all of it. The files of a volume
+all lie at one depth, so a name can be both a file and a folder, as it can in an object store.
 """
 
 from __future__ import annotations
@@ -10,14 +11,15 @@ import re
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbuild.functions.numbers import floor_div
+from starbuild.functions.numbers import truncating_div
 from starbuild.session import parallelism
 from starbuild.sources.feeds import MONTHLY_LOG_FILES, SONG_FILES
 from starbuild.sources.files import Location
@@ -25,6 +27,9 @@ from starbuild.workspace import new_folder
 
 LINES_PER_VOLUME = 250_000
 
+# Put around a name that readers would treat specially, and dropped again when it is read.
+_PAD = "~"
+
 
 def restore(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> str:
     """Write the files into a new temporary folder on shared storage and return that folder."""
@@ -33,12 +38,11 @@ def restore(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> str:
     for pattern in (SONG_FILES, MONTHLY_LOG_FILES):
         # With one empty file, an archive that lacks the feed reads as empty instead of failing.
         (root / in_volumes(pattern).replace("*", "none")).write_bytes(b"")
-    file = F.concat_ws("/", floor_div("line_no", lines_per_volume), _escape(F.col("path")))
     ordered = (
-        lines.withColumn("file", file)
-        .repartition(parallelism(spark), "file")
-        .sortWithinPartitions("file", "line_no")
-        .select("file", F.concat("body", F.lit("\n")).cast("binary").alias("line"))
+        lines.withColumn("part", truncating_div("line_no", lines_per_volume))
+        .repartition(parallelism(spark), "path", "part")
+        .sortWithinPartitions("path", "line_no")
+        .select("path", "part", F.concat("body", F.lit("\n")).cast("binary").alias("line"))
     )
     written = ordered.mapInArrow(_file_writer(root.qualified()), "file string")
     written.write.format("noop").mode("append").save()
@@ -57,33 +61,37 @@ def in_volumes(pattern: str) -> str:
 
 def with_archived_paths(rows: DataFrame, depth: int = 1) -> DataFrame:
     """Give restored files their archived `path` back. The volume is its folder number `depth`."""
-    in_volume = F.regexp_replace("path", rf"\A(?:[^/]*/){{{depth}}}", "")
-    return rows.withColumn("path", F.url_decode(in_volume))
-
-
-def _escape(path: Column) -> Column:
-    """Percent-encode whatever could leave the folder, hide a file or act as a wildcard."""
-    escaped = F.replace(F.url_encode(path), F.lit("%2F"), F.lit("/"))
-    for found, code in ((r"\*", "%2A"), (r"(?<![^/])\.", "%2E"), ("(?<![^/])_", "%5F")):
-        escaped = F.regexp_replace(escaped, found, code)
-    return escaped
+    in_volume = F.substr("path", F.length(F.substring_index("path", "/", depth)) + 2)
+    return rows.withColumn("path", F.url_decode(F.replace(in_volume, F.lit(_PAD))))
 
 
 def _file_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Writes sorted (path, part, line) rows. Being nested, it needs no package on the executors."""
     uri = re.sub(r"^s3[an]:", "s3:", root)
 
+    def harmless(name: str) -> str:
+        """A name that cannot leave the folder, hide, act as a wildcard or look compressed."""
+        escaped = quote(name).replace(_PAD, "%7E")
+        prefix = "" if escaped[:1].isalnum() else _PAD
+        suffix = _PAD if "." in name and not name.endswith(".json") else ""
+        return prefix + escaped + suffix
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
+        for batch in batches:
+            for file, lines in batch.to_pandas().groupby(["path", "part"], sort=False)["line"]:
+                yield file, b"".join(lines)
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = FileSystem.from_uri(uri)
-        lines = (line for batch in batches for line in zip(*batch.to_pydict().values()))
-        for file, content in groupby(lines, key=itemgetter(0)):
-            target = f"{base}/{file}"
-            folder = target.rpartition("/")[0]
+        for (path, part), content in groupby(chunks(batches), key=itemgetter(0)):
+            *folders, name = map(harmless, path.split("/"))
+            folder = "/".join([base, f"{len(folders)}-{part}", *folders])
             # Readers skip names that start with a dot, so a lost task leaves no half file.
             unfinished = f"{folder}/.{uuid4().hex}"
             storage.create_dir(folder)
-            with storage.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
-                stream.writelines(line for _, line in content)
-            storage.move(unfinished, target)
+            with storage.open_output_stream(unfinished) as stream:
+                stream.writelines(chunk for _, chunk in content)
+            storage.move(unfinished, f"{folder}/{name}")
         yield from ()
 
     return write_files

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import HOUR_MS, instant, month_start, utc_date, week_start
-from starbuild.functions.events import TRACK, sum_seconds
+from starbuild.functions.events import TRACK, has_time, sum_seconds
 from starbuild.functions.numbers import floor_to
 from starbuild.functions.text import present
 from starbuild.operators import dimensions
@@ -74,7 +74,7 @@ class HourlyPlays(StreamJob):
     def select(self, stream: DataFrame) -> DataFrame:
         delay = F.datediff("file_date", utc_date("ts"))
         on_time = delay.between(0, ALLOWED_DELAY_DAYS).eqNullSafe(True)
-        plays = dimensions.plays(stream).where(present("ts"))
+        plays = dimensions.plays(stream).where(has_time())
         return plays.select(
             "ts",
             "level",
@@ -122,7 +122,7 @@ class TrendingSongs(StreamJob):
     fields = ("page", "ts", *TRACK)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        plays = track_plays(stream).where(present("ts"))
+        plays = track_plays(stream).where(has_time())
         return plays.select(floor_to("ts", SLOT_MS).alias("slot"), *TRACK)
 
     def apply(self, rows: DataFrame, batch: str) -> None:

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 
-from tests.builders import line, ms, write_staging
+from tests.builders import event, line, ms, song, write_staging
 
 # U+FF5E sorts before the emoji by code point, but after it in UTF-16.
 TITLES = ["Dawn", "dawn", " Dawn ", "Da  wn", "Da wn", "Dusk", "Dusk!", "Été", "Ete", "～", "🎶", "a"]
@@ -125,3 +125,26 @@ def write_odd_staging(folder: Path, seed: int = 1) -> str:
             for number, body in enumerate(log_lines, start=1)
         ],
     )
+
+
+def write_extreme_staging(folder: Path) -> str:
+    """Ordinary rows next to the largest and smallest values that each numeric field can hold."""
+    limits = (2**63 - 1, -(2**63))
+    times = (*limits, -(10**15), ms("2024-12-10") * 1000, ms("2024-12-10"))
+    logged = [event(ts=ts, page=page) for ts in times for page in ("NextSong", *PAGES[:2])]
+    logged += [event(sessionId=a, itemInSession=b) for a in limits for b in limits]
+    logged += [event(length=value, registration=value) for value in (1e300, -1e300, -0.0)]
+    records = [song(), *(song(year=year, duration=1e300, artist_latitude=1e300) for year in limits)]
+    return write_staging(
+        folder,
+        staging_events=logged,
+        staging_songs=records,
+        song_files=[
+            {"path": f"song_data/A/B/C/{number}.json", "body": line(record)}
+            for number, record in enumerate(records)
+        ],
+        log_lines=[
+            {"path": "log_data/2024/12/a.json", "line_no": number, "body": line(record)}
+            for number, record in enumerate(logged, start=1)
+        ],
+    )

@@ -65,6 +65,8 @@ def test_a_long_file_is_restored_in_order_across_volumes(spark):
 
 def test_awkward_paths_stay_inside_the_folder_and_come_back_unchanged(spark):
     paths = ["../../x.json", "a/.b/_c.json", "a/*/[1]{2}?.json", "a:b/c d+e/%2F ü.json"]
-    root = archive.restore(frame(spark, ARCHIVE, [(path, 1, path) for path in paths]))
+    paths += ["/a/", "a/~/plain.json.gz"]
+    archived = [(path, 1, path) for path in [*paths, "a", ""]]
+    root = archive.restore(frame(spark, ARCHIVE, archived))
     lines = archive.with_archived_paths(feeds.read_lines(spark, root, archive.in_volumes("*/*/*")))
     assert rows_of(lines) == sorted(zip(paths, paths))

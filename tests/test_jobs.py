@@ -1,4 +1,4 @@
-"""Every job against its independent SQL statement, on ordinary, odd and empty input."""
+"""Every job against its independent SQL statement, and on empty and extreme input."""
 
 from __future__ import annotations
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starbuild.crosscheck import statement_file
 from starbuild.registry import jobs
 from tests.comparing import assert_matches_sql, data_folder
+from tests.odd_data import write_extreme_staging
 
 JOBS = jobs()
 EXACT_JOBS = [name for name, job in JOBS.items() if statement_file(job).exists()]
@@ -95,6 +96,18 @@ class TestEmptyTables:
         assert len(results[name].result()) == FIXED_ROW_COUNTS.get(name, 0)
 
 
+class TestExtremeValues:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, tmp_path_factory):
+        data_dir = write_extreme_staging(tmp_path_factory.mktemp("extreme"))
+        yield from side_by_side(request, lambda name: JOBS[name](spark, data_dir).toArrow())
+
+    @pytest.mark.parametrize("name", JOBS)
+    def test_no_value_stops_the_job(self, results, name):
+        results[name].result()
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
