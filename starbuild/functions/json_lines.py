@@ -25,8 +25,6 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
-_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-
 
 def _envelope(line: Column, kind: DataType) -> Column:
     text = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
@@ -78,16 +76,17 @@ def field_kinds(body: Column, integer: str = "integer", fraction: str = "fractio
         value = entry["value"]
         kind = (
             F.when(value.isNull(), "null")
-            .when(value.startswith("'"), "string")
+            .when(value.startswith(" "), "string")
             .when(value.startswith("{"), "object")
             .when(value.startswith("["), "array")
             .when(value.isin("true", "false"), "boolean")
             .when(value.contains("."), fraction)
             .otherwise(integer)
         )
-        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field"), kind.alias("kind"))
+        field = F.replace(F.substr(entry["key"], F.lit(2)), F.lit('" '), F.lit('"'))
+        return F.struct(field.alias("field"), kind.alias("kind"))
 
-    # Values are read as text, in which every exponent comes with a decimal point. An apostrophe
-    # put in front of every string keeps "1" apart from 1.
-    marked = F.regexp_replace(body, _JSON_STRING, "\"'$1\"")
+    # Values are read as text, in which every exponent comes with a decimal point. A space after
+    # every quote keeps "1" apart from 1, and means nothing where the quote ends a string.
+    marked = F.replace(body, F.lit('"'), F.lit('" '))
     return F.transform(F.map_entries(field_texts(marked)), describe)

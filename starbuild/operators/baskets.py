@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starbuild.operators.ordering import top_rows
 from starbuild.operators.skew import pair_join, skew_join
+from starbuild.session import parallelism
 from starbuild.workspace import materialize
 
 # A basket up to this size gives each of its members a bounded number of partners.
@@ -29,15 +30,17 @@ def shared_baskets(memberships: DataFrame, min_shared: int, crowded: int = CROWD
     still meet in the smallest of them, and only for pairs that have met are the held-back baskets
     looked up. So the result is exact, yet the largest baskets are never paired up at all.
     """
-    sizes = memberships.groupBy("basket").count().where(F.col("count") > crowded)
+    sizes = materialize(memberships.groupBy("basket").count().where(F.col("count") > crowded))
     if sizes.isEmpty():
-        return _meetings(memberships)
-    in_crowds = skew_join(memberships, materialize(sizes), ["basket"])
+        # Nothing needs salting, and both sides of the join can share one shuffle.
+        spread = memberships.repartition(parallelism(memberships.sparkSession), "basket")
+        return _meetings(spread, salted=False)
+    in_crowds = skew_join(memberships, sizes, ["basket"])
     largest_first = [F.desc("count"), "basket"]
     held_back = top_rows(in_crowds, ["member"], largest_first, min_shared - 1)
     held_back = materialize(held_back.select(*_MEMBERSHIP))
     shown = materialize(memberships.join(held_back, _MEMBERSHIP, "left_anti"))
-    meetings = _meetings(shown)
+    meetings = _meetings(shown, salted=True)
     pairs = materialize(meetings.select(*_PAIR).distinct())
     found = [
         meetings,
@@ -47,9 +50,10 @@ def shared_baskets(memberships: DataFrame, min_shared: int, crowded: int = CROWD
     return reduce(DataFrame.unionByName, found)
 
 
-def _meetings(memberships: DataFrame) -> DataFrame:
+def _meetings(memberships: DataFrame, salted: bool) -> DataFrame:
     firsts, seconds = (memberships.withColumnRenamed("member", side) for side in _PAIR)
-    return pair_join(firsts, seconds, ["basket"]).where(F.col("first") < F.col("second"))
+    met = pair_join(firsts, seconds, ["basket"]) if salted else firsts.join(seconds, "basket")
+    return met.where(F.col("first") < F.col("second"))
 
 
 def _look_up(

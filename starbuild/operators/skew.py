@@ -24,6 +24,7 @@ PAIRED_ROWS_PER_SALT = 64
 MAX_HOT_KEYS = 1000
 
 _SAMPLED_ROWS_PER_SALT = 100
+_PAIRED_SAMPLE = 0.05
 
 
 @dataclass(frozen=True)
@@ -40,9 +41,13 @@ class Salting:
         keys: Sequence[str],
         rows_per_salt: int = ROWS_PER_SALT,
         multiplied_by: DataFrame | None = None,
+        max_fraction: float = 1.0,
     ) -> Salting:
-        """Find the hot keys. With `multiplied_by`, a row counts once for each partner in there."""
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+        """Find the hot keys in a sample of at most `max_fraction` of the rows.
+
+        With `multiplied_by`, a row counts once for each partner that it has in there.
+        """
+        fraction = min(max_fraction, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
         key = F.xxhash64(*keys).alias("key")
         sampled = rows.select(key).sample(fraction, seed=0)
         sizes = sampled.groupBy("key").agg((F.count("*") / fraction).alias("n_rows"))
@@ -153,6 +158,6 @@ def pair_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> Data
 
     Keys are salted early, and the number of tasks does not shrink with the size of the input.
     """
-    salting = Salting.of(rows, keys, PAIRED_ROWS_PER_SALT)
+    salting = Salting.of(rows, keys, PAIRED_ROWS_PER_SALT, max_fraction=_PAIRED_SAMPLE)
     spread = salting.split(rows).repartition(parallelism(rows.sparkSession), *salting.join_keys)
     return spread.join(salting.replicate(partners), salting.join_keys).drop("_salt")

@@ -36,12 +36,16 @@ def before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy(*keys).agg(*sides)
 
 
-def column_statistics(rows: DataFrame) -> DataFrame:
-    """One row of typed statistics per column, from a single pass that shuffles only totals."""
-    # Ids and times are huge next to their spread, which costs a standard deviation many digits.
-    # Measuring them from any one of their values instead of from zero keeps the digits.
-    wide = [field.name for field in rows.schema if field.dataType in (BIGINT, DOUBLE)]
-    origins = dict(zip(wide, rows.select(*wide).first() or ())) if wide else {}
+def column_statistics(rows: DataFrame, example: DataFrame | None = None) -> DataFrame:
+    """One row of typed statistics per column, from a single pass that shuffles only totals.
+
+    Ids and times are huge next to their spread, which costs a standard deviation many digits.
+    Measuring them from the values of any one row keeps the digits. If even one of the rows is
+    costly to compute, `example` names cheaper rows with such values.
+    """
+    example = rows if example is None else example
+    wide = [field.name for field in example.schema if field.dataType in (BIGINT, DOUBLE)]
+    origins = dict(zip(wide, example.select(*wide).first() or ())) if wide else {}
     columns = [_statistics(field, origins.get(field.name) or 0) for field in rows.schema]
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 

@@ -28,10 +28,10 @@ def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack("dataset", {name: column_statistics(rows) for name, rows in datasets.items()})
 
 
-def star_statistics(tables: Mapping[str, DataFrame]) -> DataFrame:
+def star_statistics(tables: Mapping[str, DataFrame], **examples: DataFrame) -> DataFrame:
     """Statistics of the tables' numeric and text columns, apart from the generated id."""
     statistics = {
-        name: column_statistics(rows.drop("start_time", "songplay_id"))
+        name: column_statistics(rows.drop("start_time", "songplay_id"), examples.get(name))
         for name, rows in tables.items()
     }
     return stack("table_name", statistics)
@@ -43,5 +43,6 @@ def profile_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per table and numeric or text column, with the same statistics as `profile_staging`, so
     that the two can be held side by side.
     """
-    tables = star_tables(staging.events(spark, data_dir), staging.song_records(spark, data_dir))
-    return star_statistics(tables)
+    events = staging.events(spark, data_dir)
+    tables = star_tables(events, staging.song_records(spark, data_dir))
+    return star_statistics(tables, songplays=events.select("sessionId").toDF("session_id"))

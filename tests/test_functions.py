@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -140,3 +141,10 @@ def test_field_kinds_go_by_how_a_value_is_written(spark):
     body = F.concat(F.lit('{"f": '), "value", F.lit("}"))
     found = evaluate(spark, "string", list(cases), field_kinds(body))
     assert found == {value: [{"field": "f", "kind": kind}] for value, kind in cases.items()}
+
+
+def test_field_names_keep_their_quotes_and_spaces(spark):
+    names = ['a" b', ' "', "", "\\"]
+    body = json.dumps(dict.fromkeys(names, 1))
+    found = evaluate(spark, "string", [body], field_kinds(F.col("value")))
+    assert [entry["field"] for entry in found[body]] == names
