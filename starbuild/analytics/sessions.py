@@ -1,4 +1,4 @@
-"""What happens inside sessions: how they run, which songs are skipped and which come next."""
+"""What happens inside sessions: how they run and which songs are skipped."""
 
 from __future__ import annotations
 
@@ -9,11 +9,8 @@ from starbuild.functions.clock import SECOND_MS, instant
 from starbuild.functions.events import TRACK, has_time, is_play, listener
 from starbuild.functions.text import filled, present
 from starbuild.operators import dimensions
-from starbuild.operators.listening import STEP, one_step_back, session_tracks
-from starbuild.operators.ordering import along_time, min_after, top_rows
-from starbuild.operators.skew import pair_join
+from starbuild.operators.ordering import along_time, min_after
 from starbuild.sources import staging
-from starbuild.workspace import materialize
 
 
 def sessions(events: DataFrame) -> DataFrame:
@@ -71,29 +68,3 @@ def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     song's length had passed. One row per track with a measured play.
     """
     return skip_rates(staging.events(spark, data_dir))
-
-
-def likely_successors(events: DataFrame, size: int = 3) -> DataFrame:
-    """For each track, the tracks that most often take the very next place in a session."""
-    following = {"artist": "next_artist", "song": "next_song"}
-    steps = materialize(session_tracks(events))
-    transitions = (
-        pair_join(steps, one_step_back(steps).withColumnsRenamed(following), STEP)
-        .groupBy(*TRACK, *following.values())
-        .agg(F.count("*").alias("n_transitions"))
-    )
-    totals = transitions.groupBy(*TRACK).agg(F.sum("n_transitions").alias("total"))
-    top = top_rows(transitions, TRACK, [F.desc("n_transitions"), *following.values()], size)
-    probability = (F.col("n_transitions") / F.col("total")).alias("probability")
-    return top.join(totals, list(TRACK)).select(
-        *TRACK, "position", *following.values(), "n_transitions", probability
-    )
-
-
-def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each track, the three tracks most often played right after it.
-
-    Only neighbouring positions of a session count, so a lost event makes no false transition.
-    `probability` is the share of all transitions from the track; it can drive an autoplay.
-    """
-    return likely_successors(staging.events(spark, data_dir))

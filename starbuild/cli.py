@@ -72,6 +72,8 @@ def _parser() -> ArgumentParser:
     compact = add(commands.compact, *stored)
     compact.add_argument("--file-mb", type=int, default=128, help="file size to aim for")
 
+    add(commands.rollup, profile, tables)
+
     stream = add(commands.stream, *stored)
     stream.add_argument("job", choices=STREAM_JOBS)
     stream.add_argument("--logs", metavar="PATTERN", help="log files")

@@ -14,6 +14,7 @@ from starbuild.operators.summaries import row_counts, stack
 from starbuild.plans import deliveries
 from starbuild.plans.fact_table import FactTable
 from starbuild.plans.load import StarLoad
+from starbuild.plans.rollup import refresh_rollup
 from starbuild.quality.changes import compare_stars
 from starbuild.quality.deliveries import audit_lines
 from starbuild.quality.profile import star_statistics
@@ -71,6 +72,12 @@ def compact(arguments: Namespace) -> DataFrame:
     return fact.month_sizes().orderBy(*SONGPLAYS.partition_by)
 
 
+def rollup(arguments: Namespace) -> None:
+    """Bring the daily summary of the fact up to date."""
+    spark, config = _open(arguments)
+    print(f"months refreshed: {len(refresh_rollup(spark, config.output))}")
+
+
 def stream(arguments: Namespace) -> DataFrame:
     """Keep a streaming job's tables current from arriving log files."""
     spark, config = _open(arguments)

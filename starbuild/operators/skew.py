@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from starbuild.schemas import BIGINT, struct
 from starbuild.session import parallelism, small_frame, will_broadcast
 
+# How many rows of one key a task takes before the key is split, and the setting that changes it.
 ROWS_PER_SALT = 100_000
+ROWS_PER_SALT_SETTING = "spark.starbuild.rowsPerSalt"
 PAIRED_ROWS_PER_SALT = 64
 
 # A key that is not among the hottest thousand holds less than a thousandth of the rows.
@@ -39,7 +41,7 @@ class Salting:
         cls,
         rows: DataFrame,
         keys: Sequence[str],
-        rows_per_salt: int = ROWS_PER_SALT,
+        rows_per_salt: int | None = None,
         multiplied_by: DataFrame | None = None,
         max_fraction: float = 1.0,
     ) -> Salting:
@@ -47,6 +49,9 @@ class Salting:
 
         With `multiplied_by`, a row counts once for each partner that it has in there.
         """
+        spark = rows.sparkSession
+        if rows_per_salt is None:
+            rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
         fraction = min(max_fraction, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
         key = F.xxhash64(*keys).alias("key")
         sampled = rows.select(key).sample(fraction, seed=0)
@@ -56,7 +61,7 @@ class Salting:
             repeated = multiplied_by.groupBy(key).count().where(F.col("count") > 1)
             sizes = sizes.join(repeated, "key", "left")
             work *= F.coalesce("count", F.lit(1))
-        most = F.lit(4 * parallelism(rows.sparkSession))
+        most = F.lit(4 * parallelism(spark))
         n_salts = F.ceil(F.least(work / rows_per_salt, "n_rows", most))
         hottest = sizes.where(work > rows_per_salt).orderBy(work.desc()).limit(MAX_HOT_KEYS)
         return cls(tuple(keys), dict(hottest.select("key", n_salts).collect()))

@@ -27,9 +27,9 @@ log = logging.getLogger(__name__)
 class StarLoad:
     """One run of a load. Each feed is parsed at most once, and only if a table needs it.
 
-    A finished table is stamped with the load's id. A later run with the same `load_id` keeps the
-    stamped tables and writes the others; a run with a new id replaces them all. The stamp lies in
-    the table's own folder, so it is gone as soon as anybody starts to overwrite the table.
+    A finished table is stamped with the load's id and input locations. A later run with the same
+    ones keeps the stamped tables and writes the others; any other run replaces them all. The stamp
+    lies in the table's own folder, so it is gone as soon as anybody starts to overwrite the table.
     """
 
     def __init__(self, spark: SparkSession, config: LoadConfig, load_id: str | None = None):
@@ -37,6 +37,7 @@ class StarLoad:
         self.config = config
         self.load_id = load_id or uuid4().hex
         self.delivery = Delivery(spark, config)
+        self._identity = {"id": self.load_id, "songs": config.songs, "logs": config.logs}
 
     def run(self, layouts: Sequence[Layout] = STAR) -> dict[str, DataFrame]:
         """Write the tables that this load has not finished yet; return all of them as stored."""
@@ -47,7 +48,7 @@ class StarLoad:
         for layout in unfinished:
             started = monotonic()
             self.write(layout, self._rows(layout))
-            self._stamp(layout).write_note({"load_id": self.load_id, "run": run_number})
+            self._stamp(layout).write_note({"load": self._identity, "run": run_number})
             log.info("%s: written in %.1f s", layout.name, monotonic() - started)
         return {layout.name: self._stored(layout) for layout in layouts}
 
@@ -59,8 +60,7 @@ class StarLoad:
 
     def written_in_run(self, layout: Layout) -> int | None:
         """Which run of this load finished the table, counted from 1; None if none did."""
-        stamp = self._stamp(layout).read_note()
-        return stamp["run"] if stamp and stamp["load_id"] == self.load_id else None
+        return self._noted_run(self._stamp(layout))
 
     def status(self) -> DataFrame:
         """(table_name, n_rows, written_in_run) of the five stored tables."""
@@ -105,11 +105,15 @@ class StarLoad:
 
     def _register_run(self) -> int:
         latest = Location(self.spark, self.config.output) / "_LATEST_RUN"
-        previous = latest.read_note()
-        number = previous["run"] + 1 if previous and previous["load_id"] == self.load_id else 1
-        latest.write_note({"load_id": self.load_id, "run": number})
+        number = (self._noted_run(latest) or 0) + 1
+        latest.write_note({"load": self._identity, "run": number})
         return number
 
+    def _noted_run(self, location: Location) -> int | None:
+        """The run that wrote the note, if it was a run of this load."""
+        note = location.read_note()
+        return note["run"] if note and note.get("load") == self._identity else None
+
 
 def archived_delivery(spark: SparkSession, data_dir: str, output: str | None = None) -> LoadConfig:
     """Restore both archived feeds of a staging area, and configure a load that reads them."""

@@ -19,6 +19,7 @@ from starbuild.functions.paths import file_day, matches
 from starbuild.functions.text import present
 from starbuild.operators.summaries import stack
 from starbuild.schemas import LOG_RECORD, SONG_RECORD
+from starbuild.session import on_all_cores
 from starbuild.sources import feeds, staging
 
 
@@ -42,7 +43,8 @@ def ingest_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     blank, malformed (not one JSON object), mistyped (no fitting number in a numeric field) or good,
     so the report shows all that a load leaves out.
     """
-    songs, logs = staging.song_lines(spark, data_dir), staging.log_lines(spark, data_dir)
+    songs = on_all_cores(staging.song_lines(spark, data_dir))
+    logs = on_all_cores(staging.log_lines(spark, data_dir))
     audits = {
         "song_data": audit_lines(songs, SONG_RECORD, feeds.SONG_FILES),
         "log_data": audit_lines(logs, LOG_RECORD, feeds.MONTHLY_LOG_FILES),
@@ -74,8 +76,8 @@ def infer_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     record is enough to break a declared type.
     """
     types = {
-        "song_data": field_types(staging.song_lines(spark, data_dir)),
-        "log_data": field_types(staging.log_lines(spark, data_dir)),
+        "song_data": field_types(on_all_cores(staging.song_lines(spark, data_dir))),
+        "log_data": field_types(on_all_cores(staging.log_lines(spark, data_dir))),
     }
     return stack("feed", types)
 
@@ -104,7 +106,7 @@ def log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per field and kind of JSON value, with its lines and the first and last day in their
     file names. `expected` is false where the declared schema has no place for it.
     """
-    return field_history(staging.log_lines(spark, data_dir), LOG_RECORD)
+    return field_history(on_all_cores(staging.log_lines(spark, data_dir)), LOG_RECORD)
 
 
 def undeclared_values(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -120,4 +122,4 @@ def log_extra_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per line and undeclared field, by `path` and `line_no`; a value that is not text is
     given as JSON. It lets a new field be analysed before the tables have a column for it.
     """
-    return undeclared_values(staging.log_lines(spark, data_dir), LOG_RECORD)
+    return undeclared_values(on_all_cores(staging.log_lines(spark, data_dir)), LOG_RECORD)

@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources come from `spark-submit`."""
@@ -32,7 +34,20 @@ def parallelism(spark: SparkSession) -> int:
 def will_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a small input before work that costs far more than a shuffle, such as parsing.
+
+    Parquet is read a row group at a time. An input with a row group for every core is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

@@ -23,6 +23,10 @@ SONG_FILES = "song_data/*/*/*/*"
 MONTHLY_LOG_FILES = "log_data/*/*/*.json"
 FLAT_LOG_FILES = "log_data/*.json"
 
+# A stream remembers files for this long, and skips any that is so much older than the newest.
+# Spark's default of a week would lose late files that keep their modification time.
+MAX_FILE_AGE = "365d"
+
 _BAD_LINE = struct(path=STRING, verdict=STRING, body=STRING)
 BAD_SONG_LINES = Layout("bad_song_lines", _BAD_LINE)
 BAD_LOG_LINES = Layout("bad_log_lines", _BAD_LINE)
@@ -54,7 +58,7 @@ def stream_lines(
     spark: SparkSession, root: str, pattern: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Like `read_lines`, as a stream of the files that arrive."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
     return _lines(reader, Location(spark, root), pattern)
 
 

@@ -75,13 +75,16 @@ class Table:
         return new.join(old, same, "left_anti")
 
     def files(self) -> DataFrame:
-        """One row per data file: its partition columns, `file` and `bytes`."""
-        rows = self.spark.read.schema(self.layout.schema).parquet(str(self.location))
-        return rows.select(
-            *self.layout.partition_by,
-            F.col("_metadata.file_name").alias("file"),
-            F.col("_metadata.file_size").alias("bytes"),
-        ).distinct()
+        """Each data file's number- or date-valued partition, `file` and `bytes`. None is opened."""
+        partitions = [
+            F.regexp_extract("path", f".*/{name}=([^/]*)/", 1)
+            .try_cast(self.layout.schema[name].dataType)
+            .alias(name)
+            for name in self.layout.partition_by
+        ]
+        name, size = F.substring_index("path", "/", -1), F.col("length")
+        listed = self.spark.read.format("binaryFile").load(str(self.location))
+        return listed.select(*partitions, name.alias("file"), size.alias("bytes"))
 
     def _folder(self, values: Sequence) -> Location:
         folder = self.location

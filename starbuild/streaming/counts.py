@@ -130,20 +130,21 @@ class TrendingSongs(StreamJob):
         counts = rows.groupBy("slot", *TRACK).agg(F.count("*").alias("n_plays"))
         slots.append_once(batch, counts.withColumn("week", week_start("slot")))
 
-        changed = _in_windows(rows.select("slot").distinct())
+        changed = _in_windows(rows.select("slot")).select("week").distinct()
         # A week's last windows reach into the slots of the next week.
-        weeks = changed.selectExpr("string(week)", "string(week + 7)").distinct().collect()
-        stored = slots.read_partitions({(week,) for pair in weeks for week in pair})
+        next_weeks = dict(changed.selectExpr("string(week)", "string(week + 7)").collect())
+        weeks = list(next_weeks)
+        stored = slots.read_partitions((week,) for week in {*weeks, *next_weeks.values()})
         tracks = rows.select(*TRACK).distinct()
         if will_broadcast(tracks):
             stored = stored.join(tracks, list(TRACK), "left_semi")
         totals = (
             _in_windows(stored)
-            .where(F.col("week").isin([week for week, _ in weeks]))
+            .where(F.col("week").isin(weeks))
             .groupBy("week", instant("window").alias("window_start"), *TRACK)
             .agg(F.sum("n_plays").alias("n_plays"))
         )
-        trending.merge(_leaders(totals), _newest_leaders, partitions=[pair[:1] for pair in weeks])
+        trending.merge(_leaders(totals), _newest_leaders, partitions=[(week,) for week in weeks])
 
     def result(self) -> DataFrame:
         return self.table(TRENDING).read().drop("week")

@@ -35,6 +35,7 @@ def test_the_command_line_loads_and_inspects_the_tables(command, config, tmp_pat
     assert "|songplays|song_id|string|NULL|1|" in command("check", *where)
     assert "|songs|year|2|999.5|" in command("profile", *where)
     assert "|songs|2|0|0|1|0|2|" in command("links", *where)
+    assert "monthsrefreshed:2" in command("rollup", *where)
     titles = "SELECT title FROM songplays JOIN songs USING (song_id)"
     assert "|Dawn|" in command("sql", titles, *where)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.crosscheck import statement_file
+from starbuild.operators.skew import ROWS_PER_SALT_SETTING
 from starbuild.registry import jobs
 from tests.comparing import assert_matches_sql, data_folder
 from tests.odd_data import write_extreme_staging
@@ -73,15 +74,20 @@ class TestOrdinaryRows:
 
 
 class TestOddRows:
+    """Run as on large data: nothing is broadcast, keys are salted and shuffles stay divided."""
+
     @pytest.fixture(scope="class")
     @staticmethod
     def comparisons(request, spark, odd_dir):
         session = spark.newSession()
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", "3")
+        session.conf.set(ROWS_PER_SALT_SETTING, "8")
         yield from side_by_side(request, partial(compare_with_sql, session, odd_dir))
 
     @pytest.mark.parametrize("name", EXACT_JOBS)
-    def test_job_agrees_with_its_sql_without_broadcasts(self, comparisons, name):
+    def test_job_agrees_with_its_sql(self, comparisons, name):
         comparisons[name].result()
 
 

@@ -93,6 +93,11 @@ def test_a_restart_keeps_finished_tables_and_redoes_the_rest(spark, config, n_fi
     assert list(map(data_files, finished)) == before
 
 
+def test_a_load_id_does_not_resume_a_load_of_other_files(spark, config):
+    StarLoad(spark, replace(config, logs=config.logs.replace("*/*/", "2025/*/")), "tonight").run()
+    assert counted(StarLoad(spark, config, "tonight").run()) == COUNTS
+
+
 def test_time_files_are_sorted_and_do_not_overlap(spark, tmp_path):
     dim_time(spark, data_folder("sf0.001"), str(tmp_path))
     files = [pq.ParquetFile(tmp_path / name).read() for name in data_files(tmp_path)]

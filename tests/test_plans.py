@@ -9,9 +9,11 @@ import pytest
 
 from starbuild.analytics.charts import top_songs_by_state
 from starbuild.analytics.flow import song_pagerank, track_ranks
+from starbuild.analytics.transitions import likely_successors, next_song_transitions
 from starbuild.catalogue.misspellings import title_suggestions
 from starbuild.operators import dimensions, facts
 from starbuild.schemas import LOG_RECORD
+from starbuild.session import on_all_cores
 from starbuild.sources import feeds, staging
 from tests.builders import event, events, song, song_records, write_files
 from tests.comparing import assert_matches_sql, rows_of
@@ -65,6 +67,11 @@ def test_a_good_line_is_parsed_once(spark, tmp_path, plan):
     assert plan(plays).count("StructField(userAgent") == 1
 
 
+def test_only_a_small_input_is_shuffled_to_reach_all_cores(spark, plan):
+    assert "Exchange" in plan(on_all_cores(spark.range(0, 1000, numPartitions=1)))
+    assert "Exchange" not in plan(on_all_cores(spark.range(10**12)))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_dir, plan):
     assert "row_number(), 5, Partial" in plan(top_songs_by_state(spark, odd_dir))
 
@@ -75,6 +82,20 @@ def test_ranks_are_the_same_through_hubs_and_through_listed_edges(spark, odd_dir
     assert_matches_sql(ranks, song_pagerank, odd_dir)
 
 
+@pytest.mark.parametrize("crowded", [0, 3])
+def test_successors_are_the_same_with_places_held_back(spark, odd_dir, crowded):
+    found = likely_successors(staging.events(spark, odd_dir), crowded=crowded)
+    assert_matches_sql(found, next_song_transitions, odd_dir)
+
+
+def test_two_giant_places_of_a_session_are_not_paired_up(spark):
+    one_play = events(spark, event()).drop("itemInSession", "song")
+    numbered = one_play.selectExpr("*", "explode(sequence(100000L, 199999L)) AS n")
+    plays = numbered.selectExpr("*", "n % 2 AS itemInSession", "string(n) AS song")
+    lists = likely_successors(plays).groupBy("next_song", "n_transitions", "probability").count()
+    assert rows_of(lists) == [(f"10000{digit}", 1, 1 / 50_000, 50_000) for digit in (1, 3, 5)]
+
+
 def edit_distance(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):

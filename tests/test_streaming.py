@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -116,3 +118,13 @@ def test_a_running_ingest_takes_new_files_and_ignores_unfinished_ones(spark, tmp
         ("log_data/2024/12/a.json", 1, 1, 0, 5),
         ("log_data/2025/01/b.json", 0, 0, 1, None),
     ]
+
+
+def test_a_file_that_was_written_weeks_before_it_arrives_is_ingested(spark, tmp_path):
+    job = LogIngest(spark)
+    for name, age in (("fresh.json", timedelta(0)), ("late.json", timedelta(days=45))):
+        root = write_files(tmp_path, {name: [line(event())]})
+        written = (datetime.now() - age).timestamp()
+        os.utime(tmp_path / name, (written, written))
+        job.start(feeds.stream_lines(spark, root, "*.json")).awaitTermination()
+    assert rows_of(job.result().select("path", "n_good")) == [("fresh.json", 1), ("late.json", 1)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starbuild.operators import dimensions, facts
 from starbuild.plans.dimension_upkeep import CURRENT_SONGS, insert_new_rows, merge_songs
 from starbuild.plans.fact_table import REPAIRABLE_SONGPLAYS, FactTable
+from starbuild.plans.rollup import DAILY_SONG_PLAYS, daily_song_plays, refresh_rollup
 from starbuild.schemas import USERS
 from starbuild.sources import staging
 from starbuild.sources.files import Location
@@ -124,6 +125,23 @@ def test_a_stop_during_compaction_loses_and_doubles_nothing(spark, fact, songs,
     assert files_of(fact, "year=2024/month=11") == november
 
 
+def test_the_rollup_follows_the_fact_and_redoes_only_what_changed(spark, fact, songs, tmp_path):
+    def refreshed() -> set:
+        months = refresh_rollup(spark, str(tmp_path))
+        stored = Table(spark, str(tmp_path), DAILY_SONG_PLAYS).read()
+        assert rows_of(stored) == rows_of(daily_song_plays(fact.read()).select(*stored.columns))
+        return months
+
+    assert refreshed() == {(2024, 11), (2024, 12), (None, None)}
+    assert refreshed() == set()
+    fact.append_batch("late", facts.songplays(events(spark, NOVEMBER), songs))
+    with stopping(Location, "write_note"):
+        refreshed()
+    assert refreshed() == {(2024, 11)}
+    fact.rebuild_month(2024, 12, events(spark), songs)
+    assert refreshed() == {(2024, 12)}
+
+
 def test_a_dimension_batch_applied_again_inserts_nothing(spark, tmp_path):
     table = Table(spark, str(tmp_path), USERS)
     table.create()
