@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starbuild.operators.skew import skew_join
-from starbuild.workspace import materialize
+from starbuild.workspace import StepTable
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where(F.col("node") != F.col("root")).distinct())
+    step = StepTable(edges.sparkSession)
+    links = step.replace(links.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = step.replace(_small_star(step.replace(_large_star(links))))
     return links
 
 

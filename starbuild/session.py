@@ -37,13 +37,13 @@ def will_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
+def on_all_cores(rows: DataFrame, row_group_bytes: int = _ROW_GROUP_BYTES) -> DataFrame:
     """Deal out a small input before work that costs far more than a shuffle, such as parsing.
 
     Parquet is read a row group at a time. An input with a row group for every core is left alone.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _estimated_bytes(rows) < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(cores) if _estimated_bytes(rows) < cores * row_group_bytes else rows
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starbuild.sources.files import Location
+from starbuild.sources.files import Location, Workbench
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +37,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this cuts the lineage, survives the loss of executors, and tells the planner
     the true size of the rows.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "step")
+    return _stored(rows, new_folder(rows.sparkSession, "step"))
+
+
+class StepTable:
+    """The state of an iteration. Each pass is materialized, and the one before it is removed."""
+
+    def __init__(self, spark: SparkSession):
+        self._parent = Location(spark, new_folder(spark, "steps"))
+        self._current: Workbench | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the next state, which may be computed from the current one, and read it back."""
+        previous, self._current = self._current, Workbench(self._parent)
+        stored = _stored(rows, str(self._current))
+        if previous is not None:
+            previous.remove()
+        return stored
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
