@@ -19,8 +19,12 @@ from starbuild.llm.shingles import count_parts, home_part, shared_postings, summ
 from starbuild.llm.verification import TILE_TOKENS, spanning_links
 from starbuild.operators.components import connected_components
 from starbuild.operators.skew import skew_join
+from starbuild.session import setting
 from starbuild.workspace import materialize
 
+# Every step ends in a stored table, so its shuffle files can go at once, not at the next collection.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SAME_SET = ["n_shingles", "print_a", "print_b"]
 _SETS = "doc_id long, size long, rarity float, tokens array<long>, signatures array<long>"
 
@@ -57,9 +61,11 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     classes = summaries.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     classes = materialize(classes.groupBy(*_SAME_SET).agg(F.min("doc_id").alias("node")))
 
-    sets = materialize(_candidate_sets(docs, summaries, classes, similarity))
-    links = spanning_links(sets, similarity.percent, similarity.tile_tokens)
-    rooted = classes.join(connected_components(links), "node", "left")
+    with setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
+        sets = materialize(_candidate_sets(docs, summaries, classes, similarity))
+        links = spanning_links(sets, similarity.percent, similarity.tile_tokens)
+        roots = connected_components(links)
+    rooted = classes.join(roots, "node", "left")
     members = skew_join(summaries.select("doc_id", *_SAME_SET), rooted, _SAME_SET, "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node", "doc_id"))
     return members.select("doc_id", "n_shingles", component.alias("component_id"))
