@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import partial
+from string import punctuation
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +66,9 @@ def _scan_blocks(
     """The blocks in which documents end, each with the places of those ends in its file."""
     for batch in batches:
         for row, (file, length, offset) in enumerate(zip(*batch.to_pydict().values())):
-            storage, path = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", file))
+            # Hadoop leaves letters beyond ASCII unescaped, which pyarrow refuses.
+            uri = quote(re.sub(r"^s3[an]:", "s3:", file), safe=punctuation)
+            storage, path = FileSystem.from_uri(uri)
             n_tokens = min(block_tokens, length - offset)
             with storage.open_input_file(path) as stream:
                 content = stream.read_at(n_tokens * dtype.itemsize, offset * dtype.itemsize)
