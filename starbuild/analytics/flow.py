@@ -13,7 +13,7 @@ from starbuild.functions.numbers import sum_or_zero
 from starbuild.operators.listening import STEP, one_step_back, session_tracks
 from starbuild.operators.skew import RepeatedJoin, skew_join
 from starbuild.sources import staging
-from starbuild.workspace import materialize
+from starbuild.workspace import StepTable, materialize
 
 # The most tracks at one place of a session for which edges are still listed one by one.
 CROWDED = 8
@@ -79,12 +79,13 @@ def track_ranks(
         backward, forward = graph.sender("target", "source"), graph.sender("source", "target")
         outgoing = backward(tracks.withColumn("amount", F.lit(1)))
         senders = outgoing.groupBy("track").agg(F.sum("amount").alias("out_weight"))
-        state = materialize(senders.withColumn("received", F.lit(0.0)))
+        step = StepTable(events.sparkSession)
+        state = step.replace(senders.withColumn("received", F.lit(0.0)))
         score = F.lit(1 / n_tracks)
         for _ in range(iterations):
             shares = state.where("out_weight > 0").withColumn("amount", score / F.col("out_weight"))
             both = forward(shares).unionByName(state.drop("received"), allowMissingColumns=True)
-            state = materialize(
+            state = step.replace(
                 both.groupBy("track").agg(
                     F.max("out_weight").alias("out_weight"), sum_or_zero("amount").alias("received")
                 )

@@ -16,7 +16,7 @@ from starbuild.functions.numbers import truncating_div
 from starbuild.operators.listening import session_tracks
 from starbuild.operators.skew import RepeatedJoin, skew_join
 from starbuild.sources import staging
-from starbuild.workspace import materialize
+from starbuild.workspace import StepTable, materialize
 
 DIMENSIONS = 32
 STRETCH_ITEMS = 16
@@ -55,10 +55,10 @@ def track_vectors(events: DataFrame, min_plays: int = 5, iterations: int = 4) ->
     # Hits turn up everywhere, so they say less about a stretch than rare tracks do.
     weight = (1 / F.sqrt("n_plays")).alias("weight")
     links = skew_join(plays, tracks, TRACK).select("track", stretch.alias("stretch"), weight)
-    links = materialize(links)
+    links, step = materialize(links), StepTable(events.sparkSession)
 
     def from_stretches(linked: DataFrame) -> DataFrame:
-        return _centred(materialize(_unit_length(_sum_by(linked, "track"))))
+        return _centred(step.replace(_unit_length(_sum_by(linked, "track"))))
 
     noise = [f"hash(stretch, {axis}) / 2147483648D AS {v}" for axis, v in enumerate(_AXES)]
     vectors = from_stretches(links.selectExpr("track", *noise))

@@ -44,7 +44,7 @@ def restore(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> str:
         .sortWithinPartitions("path", "line_no")
         .select("path", "part", F.concat("body", F.lit("\n")).cast("binary").alias("line"))
     )
-    written = ordered.mapInArrow(_file_writer(root.qualified()), "file string")
+    written = ordered.mapInArrow(_file_writer(root.unmounted()), "file string")
     written.write.format("noop").mode("append").save()
     return str(root)
 

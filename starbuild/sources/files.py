@@ -8,19 +8,23 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Readers skip files and folders whose names begin like this.
+HIDDEN = ("_", ".")
+
 
 class Location:
     """A path or URI, resolved with the session's Hadoop settings and credentials."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, parent: Location | None = None):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
+        self._parent = parent
 
     def __str__(self) -> str:
         return self.uri
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{name}")
+        return Location(self.spark, f"{self.uri}/{name}", self)
 
     @cached_property
     def _path(self):
@@ -28,7 +32,9 @@ class Location:
 
     @cached_property
     def _fs(self):
-        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if self._parent is not None:
+            return self._parent._fs
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     @property
     def name(self) -> str:
@@ -38,15 +44,29 @@ class Location:
         """The absolute, percent-encoded URI, spelled as in Spark's `_metadata.file_path`."""
         return self._fs.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
 
+    def unmounted(self) -> str:
+        """The ASCII URI of an existing path behind any mount table, for clients other than Hadoop."""
+        return self._fs.resolvePath(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def matches_a_file(self) -> bool:
+        """Whether this location, read as a pattern, fits a file that readers do not skip."""
+        found = self._fs.globStatus(self._path) or ()
+        return any(it.isFile() and not it.getPath().getName().startswith(HIDDEN) for it in found)
+
     def children(self) -> list[Location]:
         """What lies directly in this folder; nothing if the folder is missing."""
         if not self.exists():
             return []
         return [self / entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
 
+    def matching(self, pattern: str) -> list[Location]:
+        """What lies directly in this folder and has a name that fits the pattern."""
+        found = self._fs.globStatus((self / pattern)._path) or ()
+        return [self / entry.getPath().getName() for entry in found]
+
     def make_folder(self) -> None:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"cannot create {self}")
@@ -89,7 +109,7 @@ class Workbench(Location):
     """A fresh, uniquely named folder. It is the only kind of location that can be removed."""
 
     def __init__(self, parent: Location):
-        super().__init__(parent.spark, f"{parent}/work-{uuid4().hex}")
+        super().__init__(parent.spark, f"{parent}/work-{uuid4().hex}", parent)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)

@@ -13,7 +13,7 @@ from starbuild.functions.numbers import truncating_div
 from starbuild.schemas import Layout
 from starbuild.sources.files import Location
 from starbuild.sources.journal import JournaledTable
-from starbuild.workspace import new_folder, output_folder
+from starbuild.workspace import new_folder, output_folder, scratch
 
 REPLAY_WAVES = 3
 
@@ -68,7 +68,8 @@ class StreamJob(ABC):
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         rows.persist()
         try:
-            self.apply(rows, f"{query_id}-{batch_id}")
+            with scratch(self.spark):
+                self.apply(rows, f"{query_id}-{batch_id}")
         finally:
             rows.unpersist()
 

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starbuild.sources.files import Location, Workbench
 
+_scratch: ContextVar[Workbench | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -22,10 +27,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An empty folder in the shared one, which lasts until the application ends."""
+    """An empty folder in the shared one, until the application or a `scratch` block ends."""
+    if enclosing := _scratch.get():
+        folder = Workbench(enclosing)
+        folder.make_folder()
+        return str(folder)
     return str(Location(spark, shared_folder(spark)).new_temporary_folder(f"starbuild-{label}"))
 
 
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block at its end, so that a stream piles none up."""
+    folder = Workbench(Location(spark, shared_folder(spark)))
+    outer = _scratch.set(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        folder.remove()
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job stores its tables: the caller's choice, or a temporary folder for a trial."""
     return output or new_folder(spark, "output")
