@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -23,9 +25,9 @@ SONG_FILES = "song_data/*/*/*/*"
 MONTHLY_LOG_FILES = "log_data/*/*/*.json"
 FLAT_LOG_FILES = "log_data/*.json"
 
-# A stream remembers files for this long, and skips any that is so much older than the newest.
-# Spark's default of a week would lose late files that keep their modification time.
-MAX_FILE_AGE = "365d"
+# A stream skips files that are this much older than the newest, by default a week. No file may be
+# lost to its modification time, so the age spans all times.
+_ANY_AGE = f"{2**63 - 1}ms"
 
 _BAD_LINE = struct(path=STRING, verdict=STRING, body=STRING)
 BAD_SONG_LINES = Layout("bad_song_lines", _BAD_LINE)
@@ -40,26 +42,40 @@ def read_lines(spark: SparkSession, root: str, *patterns: str) -> DataFrame:
     parts = []
     for pattern in patterns:
         try:
-            parts.append(_lines(spark.read, Location(spark, root), pattern))
+            parts.append(_files(spark.read.format("text"), Location(spark, root), pattern))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-    if not any(map(_has_files, parts)):
+    lines = reduce(DataFrame.union, parts) if parts else None
+    # One line proves that a file fits. Only without any are the folders searched for empty files.
+    empty_files = ((Location(spark, root) / pattern).matches_a_file() for pattern in patterns)
+    if lines is None or lines.isEmpty() and not any(empty_files):
         raise FileNotFoundError(f"no files in {root} fit {' or '.join(patterns)}")
-    return reduce(DataFrame.union, parts)
+    return lines
 
 
-def _has_files(lines: DataFrame) -> bool:
-    # Counted inside the JVM: `inputFiles()` would fetch millions of names one call at a time.
-    return len(lines._jdf.inputFiles()) > 0
+def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """The `path` of every file with content that fits the pattern. None of them is opened."""
+    return _files(spark.read.format("binaryFile"), Location(spark, root), pattern).select("path")
+
+
+def read_listed_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """Like `read_lines`, for exactly these files."""
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{path}") for path in paths]
+    return _with_paths(spark.read.text(literal), Location(spark, root))
+
+
+def file_uri(spark: SparkSession, root: str) -> Column:
+    """What a file is known by, whichever pattern found it: its `path` below the absolute root."""
+    return F.concat(F.lit(unquote(Location(spark, root).qualified()).rstrip("/") + "/"), "path")
 
 
 def stream_lines(
     spark: SparkSession, root: str, pattern: str, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Like `read_lines`, as a stream of the files that arrive."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
-    return _lines(reader, Location(spark, root), pattern)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return _files(reader.format("text"), Location(spark, root), pattern)
 
 
 def read_all_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -67,19 +83,20 @@ def read_all_lines(spark: SparkSession, root: str) -> DataFrame:
     return _with_paths(spark.read.text(root, recursiveFileLookup=True), Location(spark, root))
 
 
-def _lines(reader: DataFrameReader | DataStreamReader, root: Location, pattern: str) -> DataFrame:
+def _files(reader: DataFrameReader | DataStreamReader, root: Location, pattern: str) -> DataFrame:
     # Only folders are globbed, which leaves listing the files to the executors. That also finds
     # deeper and shallower files; the filter on the path prunes them before they are opened.
     folders, _, name = pattern.rpartition("/")
-    lines = reader.text(str(root / folders), pathGlobFilter=name, recursiveFileLookup=True)
-    return _with_paths(lines, root).where(matches("path", pattern))
+    found = reader.load(str(root / folders), pathGlobFilter=name, recursiveFileLookup=True)
+    return _with_paths(found, root).where(matches("path", pattern))
 
 
-def _with_paths(lines: DataFrame, root: Location) -> DataFrame:
+def _with_paths(read: DataFrame, root: Location) -> DataFrame:
     prefix = root.qualified().rstrip("/") + "/"
     encoded = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return lines.select(path.alias("path"), F.col("value").alias("body"))
+    body = [F.col("value").alias("body")] if "value" in read.columns else []
+    return read.select(path.alias("path"), *body)
 
 
 def typed_lines(
