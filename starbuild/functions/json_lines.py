@@ -2,17 +2,22 @@
 
 Spark's JSON reader is forgiving: it turns an array into several rows and ignores whatever follows
 the first object, so two records glued together by a lost line break would silently become one.
-Here a line is parsed as the content of an array inside a small envelope. It is one JSON object
-exactly if the envelope can be read to its end and the array holds a single object.
+Here a line is parsed as the start of an array that ends with a seal. It is one JSON object exactly
+if that array holds an object and then the seal. The seal and the array have a random name, so a
+line can neither close the array itself nor open another in its place.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from starbuild.schemas import BOOLEAN, STRING, struct
+from starbuild.schemas import STRING, extended, struct
 
 GOOD = "good"
 BLANK = "blank"
@@ -25,20 +30,74 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+_SEAL = f"seal{uuid4().hex[:16]}"
 
-def _envelope(line: Column, kind: DataType) -> Column:
-    text = F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}'))
-    return F.from_json(text, struct(values=ArrayType(kind), closed=BOOLEAN, error=STRING), _STRICT)
+# A string, a single bracket or separator, or a run of anything else.
+_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\[\]{},:]|[^\[\]{},:"]++'
+# Control characters, which JSON allows only as escapes.
+_NEXT_FIELD, _NEXT_VALUE = "\x1e", "\x1f"
 
 
 def _sole_object(envelope: Column) -> Column:
-    sound = envelope["closed"] & envelope["error"].isNull() & (F.size(envelope["values"]) == 1)
-    return F.when(sound, envelope["values"][0])
+    values = envelope[_SEAL]
+    sound = envelope["error"].isNull() & F.get(values, 1)[_SEAL].isNotNull()
+    return F.when(sound, values[0])
 
 
 def _parse(line: Column, kind: DataType) -> Column:
     """An array of one element: the line as a struct or map, or null if it is not one."""
-    return F.transform(F.array(_envelope(line, kind)), _sole_object)
+    sealed = extended(kind, **{_SEAL: STRING}) if isinstance(kind, StructType) else kind
+    text = F.concat(F.lit(f'{{"{_SEAL}":['), line, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    envelope = F.from_json(text, struct(**{_SEAL: ArrayType(sealed)}, error=STRING), _STRICT)
+    return F.transform(F.array(envelope), _sole_object)
+
+
+def _record(line: Column, schema: StructType) -> Column:
+    """Like `_parse`, but undoing Spark's respelling in text fields, which turns 1.50 into 1.5.
+
+    Only the rare line with a text that could have come about in that way is read a second time.
+    """
+    texts = [field.name for field in schema if field.dataType == STRING]
+
+    def restored(record: Column) -> Column:
+        def with_texts(written: Column) -> Column:
+            sources = {name: written if name in texts else record for name in schema.fieldNames()}
+            return F.struct(*(source[name].alias(name) for name, source in sources.items()))
+
+        is_suspect = reduce(or_, (_may_be_respelt(record[name]) for name in texts), F.lit(False))
+        mended = F.transform(F.array(_written_values(line)), with_texts)[0]
+        return F.when(is_suspect, mended).otherwise(record.dropFields(_SEAL))
+
+    return F.transform(_parse(line, schema), restored)
+
+
+def _may_be_respelt(text: Column) -> Column:
+    is_fraction = text.between("-", ":") & text.contains(".")
+    return is_fraction | (text == "0") | text.startswith("{") | text.startswith("[")
+
+
+def _written_values(line: Column) -> Column:
+    """A map of an object's fields to their decoded strings or the source of their other values."""
+
+    def mark(seen: Column, token: Column) -> Column:
+        depth = seen["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        is_outer = (F.greatest(depth, seen["depth"]) == 1) & (F.length(token) == 1)
+        shown = F.when(is_outer, F.translate(token, "{},:", _NEXT_FIELD * 3 + _NEXT_VALUE))
+        text = F.concat(seen["text"], F.coalesce(shown, token))
+        return F.struct(depth.alias("depth"), text.alias("text"))
+
+    def quoted(field: Column) -> Column:
+        value = F.btrim(F.substring_index(field, _NEXT_VALUE, -1), F.lit(" \t\r\n"))
+        as_string = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+        value = F.when(value.rlike('^["n]'), value).otherwise(as_string)
+        return F.concat_ws(":", F.substring_index(field, _NEXT_VALUE, 1), value)
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
+    marked = F.aggregate(F.regexp_extract_all(line, F.lit(_TOKEN), 0), start, mark)["text"]
+    fields = F.filter(F.split(marked, _NEXT_FIELD), lambda field: field.contains(_NEXT_VALUE))
+    # Of a repeated field a record takes the last, but a map the first.
+    members = F.array_join(F.reverse(F.transform(fields, quoted)), ",")
+    return F.from_json(F.concat(F.lit("{"), members, F.lit("}")), MapType(STRING, STRING))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -46,7 +105,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
     A line is mistyped if it is an object with anything but a fitting number or null in a numeric
     field. Missing fields are null, unknown ones are ignored, and any other value in a text field
-    becomes its JSON text.
+    becomes its JSON text as written.
     """
     body = F.col("body")
     verdict = (
@@ -56,7 +115,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .otherwise(MISTYPED)
     )
     # Filters cannot move below a generator, so a good line is parsed once whatever follows.
-    parsed = lines.withColumn("record", F.explode_outer(_parse(body, schema)))
+    parsed = lines.withColumn("record", F.explode_outer(_record(body, schema)))
     return parsed.withColumn("verdict", verdict)
 
 

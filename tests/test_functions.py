@@ -112,6 +112,7 @@ def test_only_a_single_well_typed_object_is_a_good_line(spark):
         "mistyped": ['{"n": "1"}', '{"n": 1.0}', '{"n": 9223372036854775808}', '{"x": "NaN"}'],
         "malformed": ["null", "[{}]", "{}{}", "{},{}", "{} x", "{}]}", "{'n': 1}", '{"x": NaN}'],
     }
+    cases["malformed"] += ['{"n":1}],"y":[1', '{"n":1}],"closed":true} junk', '{}],"values":[{}']
     expected = {body: verdict for verdict, bodies in cases.items() for body in bodies}
     parsed = parse_lines(frame(spark, "body string", zip(expected)), struct(n=BIGINT, x=DOUBLE))
     assert dict(rows_of(parsed.select("body", "verdict"))) == expected
@@ -120,10 +121,18 @@ def test_only_a_single_well_typed_object_is_a_good_line(spark):
 
 def test_other_values_in_text_fields_become_their_json_text(spark):
     cases = {"7": "7", "true": "true", '{"a":[1]}': '{"a":[1]}', '"\\u00fc\\/"': "ü/", '""': ""}
+    as_written = ["12345678.0", "1.50", "1e3", "-0", "0", '{"s": 1.0, "b":["},:\\"", 1E2]}', "[ ]"]
+    cases |= {value: value for value in as_written} | {'"1.50"': "1.50", '"[\\u00fc"': "[ü"}
     lines = frame(spark, "value string, body string", [(v, f'{{"s": {v}}}') for v in cases])
     assert dict(rows_of(parse_lines(lines, struct(s=STRING)).select("value", "record.s"))) == cases
 
 
+def test_a_respelt_number_leaves_the_other_fields_of_its_line_alone(spark):
+    body = ' {"s": 1, "x": {"s": 2}, "\\u0073" :\t2.50 , "t": "a, \\"b\\": {", "u": null, "n": 1.50} '
+    parsed = parse_lines(frame(spark, "body string", [(body,)]), struct(s=STRING, t=STRING, u=STRING, n=DOUBLE))
+    assert rows_of(parsed.select("record.*")) == [("2.50", 'a, "b": {', None, 1.5)]
+
+
 def test_field_kinds_go_by_how_a_value_is_written(spark):
     cases = {
         "1": "integer",
