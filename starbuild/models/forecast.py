@@ -13,14 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import utc_date
-from starbuild.functions.events import has_time
-from starbuild.functions.numbers import sum_or_zero
-from starbuild.functions.text import filled, present
+from starbuild.functions.text import filled
 from starbuild.operators import dimensions
 from starbuild.sources import staging
 from starbuild.workspace import materialize
 
-HISTORY_DAYS = 84
 HALF_LIFE_DAYS = 21
 
 # The half-width of the forecast range, in standard deviations.
@@ -38,34 +35,35 @@ def _weekday_factors(totals: dict[int, int], n_days: int) -> list[float]:
 def daily_forecast(events: DataFrame, horizon_days: int = 28) -> DataFrame:
     """(artist, forecast_date, plays, low, high) for the days after the latest delivery.
 
-    The delivery date anchors the forecast because the clocks of some events run ahead. The range
-    is that of a Poisson count, widened by how much the artist's days scattered in the past.
+    Every play counts, the older the less. The deliveries set the calendar, because clocks can be
+    wrong: a play without a time or with one outside them counts on the day of its delivery. The
+    range is that of a Poisson count, widened by how much the artist's days scattered in the past
+    and by how little is known of the level, so it never shrinks to nothing.
     """
     first_day, last_day = events.agg(F.min("file_date"), F.max("file_date")).first()
     last_day = last_day or date.today()
-    n_days = min(HISTORY_DAYS, (last_day - (first_day or last_day)).days + 1)
-    plays = dimensions.plays(events).where(filled("artist") & has_time())
-    age = F.datediff(F.lit(last_day), utc_date("ts"))
-    # Plays outside the history get a null age, so that their artists are still forecast.
-    aged = plays.withColumn("age", F.when(age.between(0, n_days - 1), age))
-    days = materialize(aged.groupBy("artist", "age").count())
+    n_days = (last_day - (first_day or last_day)).days + 1
+    logged, delivered = (F.datediff(F.lit(last_day), day) for day in (utc_date("ts"), "file_date"))
+    age = F.when(logged.between(0, n_days - 1), logged).otherwise(delivered).alias("age")
+    days = materialize(dimensions.plays(events).where(filled("artist")).groupBy("artist", age).count())
 
     factors = _weekday_factors(dict(days.groupBy("age").sum("count").collect()), n_days)
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
     weighted_exposure = sum(decay**day * factors[day % 7] for day in range(n_days))
     exposure = sum(factors[day % 7] for day in range(n_days))
 
-    count = F.when(present("age"), F.col("count").cast("double"))
+    count = F.col("count").cast("double")
     squares = F.sum(count * count / F.get(F.lit(factors), F.col("age") % 7))
     pearson = squares * exposure / F.sum(count) - F.sum(count)
     artists = days.groupBy("artist").agg(
-        (sum_or_zero(count * F.pow(decay, "age")) / weighted_exposure).alias("level"),
+        (F.sum(count * F.pow(decay, "age")) / weighted_exposure).alias("level"),
         F.greatest(pearson / max(n_days - 1, 1), F.lit(1.0)).alias("dispersion"),
     )
 
     ahead = artists.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
     expected = F.col("level") * F.lit(factors)[F.pmod(-F.col("step"), F.lit(7))]
-    margin = _RANGE * F.sqrt(F.col("dispersion") * expected)
+    level_variance = (expected + 1 / weighted_exposure) / weighted_exposure
+    margin = _RANGE * F.sqrt(F.col("dispersion") * expected + level_variance)
     return ahead.select(
         "artist",
         F.date_add(F.lit(last_day), "step").alias("forecast_date"),

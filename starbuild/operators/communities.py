@@ -2,73 +2,85 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbuild.functions.numbers import hash_bucket, sum_or_zero
-from starbuild.operators.skew import RepeatedJoin
-from starbuild.workspace import materialize
+from starbuild.functions.numbers import sum_or_zero
+from starbuild.operators.ordering import top_rows
+from starbuild.operators.skew import RepeatedJoin, skew_join
+from starbuild.workspace import StepTable, materialize, scratch
+
+# How many of its most common labels a basket proposes to its members in one pass.
+PROPOSALS = 16
 
 # If all members moved at once, two neighbours could swap labels forever. One in five waits.
 _WAITING_ONE_IN = 5
 
 
-def communities(
-    memberships: DataFrame, n_labels: int = 64, max_passes: int = 15, min_gain: float = 0.01
-) -> DataFrame:
+def communities(memberships: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """(member, degree, community) from distinct (basket, member) rows.
 
-    Two members are linked once for every basket that holds both. Members start with one of
-    `n_labels` hashed labels and repeatedly take the label that adds most modularity (Barber and
-    Clark, 2009). A member's links to a label are sums of the label counts of its baskets, so a
-    pass costs at most `n_labels` rows per membership, however large a basket is.
+    Two members are linked once for every basket that holds both. Each starts with a label of its
+    own and repeatedly takes the proposed label that adds most modularity (Barber and Clark, 2009),
+    until a pass adds less than `min_gain` of it. Labels only travel along links, so a community
+    lies within one component. Links to a label are sums of the label counts of a member's baskets,
+    so a pass costs a bounded number of rows per membership, however large a basket is.
 
     A community is named after its smallest member; a member without links is alone.
     """
+    spark = memberships.sparkSession
+    step = StepTable(spark)
     with (
         RepeatedJoin(memberships, ["basket"]) as by_basket,
         RepeatedJoin(memberships, ["member"]) as by_member,
     ):
         sized = by_basket.join(memberships.groupBy("basket").count())
-        degrees = sized.groupBy("member").agg(
-            F.sum(F.col("count") - 1).alias("degree"), F.count("*").alias("n_baskets")
-        )
-        state = materialize(degrees.withColumn("label", hash_bucket("member", n_labels)))
-        state = state.withColumn("gain", F.lit(float("inf")))
-        for number in range(max_passes):
-            label_degrees, gain = _label_totals(state, n_labels)
-            if not any(label_degrees) or 2 * gain < min_gain * sum(label_degrees):
+        degrees = sized.groupBy("member").agg(F.sum(F.col("count") - 1).alias("degree"))
+        state = step.replace(degrees.withColumn("label", F.xxhash64("member")))
+        total = float(state.agg(sum_or_zero("degree")).first()[0])
+        modularity = float("-inf")
+        for number in count() if total else ():
+            with scratch(spark):
+                options = _options(state, by_member, by_basket, total)
+                state = step.replace(_best_labels(options, number))
+            before, modularity = modularity, state.agg(F.sum("held")).first()[0] / total
+            if modularity - before <= min_gain * abs(modularity):
                 break
-            labelled = by_member.join(state.select("member", "label"))
-            offers = labelled.groupBy("basket", F.col("label").alias("offer")).count()
-            met = by_basket.join(offers).groupBy("member", "offer").agg(F.sum("count").alias("met"))
-            state = materialize(_best_labels(met.join(state, "member"), label_degrees, number))
-    linked = F.col("degree") > 0
-    names = state.where(linked).groupBy("label").agg(F.min("member").alias("name"))
-    # One row per label.
-    named = state.join(F.broadcast(names), "label", "left")
-    community = F.when(linked, F.col("name")).otherwise(F.col("member"))
-    return named.select("member", "degree", community.alias("community"))
+    names = state.groupBy("label").agg(F.min("member").alias("community"))
+    return skew_join(state, names, ["label"]).select("member", "degree", "community")
 
 
-def _label_totals(state: DataFrame, n_labels: int) -> tuple[list[float], float]:
-    """The summed degree of each label, and the summed gain of all members in the last pass."""
-    totals = state.groupBy("label").agg(F.sum("degree"), sum_or_zero("gain")).collect()
-    degrees = {label: float(degree) for label, degree, _ in totals}
-    return [degrees.get(label, 0.0) for label in range(n_labels)], sum(row[2] for row in totals)
+def _options(
+    state: DataFrame, by_member: RepeatedJoin, by_basket: RepeatedJoin, total: float
+) -> DataFrame:
+    """Each member's own and proposed labels, with its `surplus` of links to them beyond chance."""
+    labelled = by_member.join(state.select("member", F.col("label").alias("offer")))
+    tallies = materialize(labelled.groupBy("basket", "offer").count())
+    proposed = by_basket.join(top_rows(tallies, ["basket"], [F.desc("count"), "offer"], PROPOSALS))
+    # In each of its baskets a member also meets itself, which is no link.
+    own = skew_join(labelled, tallies, ["basket", "offer"]).withColumn("own", F.col("count") - 1)
+    met = own.unionByName(proposed, allowMissingColumns=True).groupBy("member", "offer")
+    links = met.agg(F.coalesce(F.sum("own"), F.sum("count")).alias("links"))
+    labels = state.groupBy(F.col("label").alias("offer"))
+    labels = labels.agg(F.sum("degree").alias("label_degree"), F.count("*").alias("n_members"))
+    options = skew_join(links.join(state, "member"), labels, ["offer"], sample_from=tallies)
+    options = options.withColumn("is_own", F.col("offer") == F.col("label"))
+    others = F.col("label_degree") - F.when(F.col("is_own"), F.col("degree")).otherwise(0)
+    return options.withColumn("surplus", F.col("links") - F.col("degree") * (others / total))
 
 
-def _best_labels(offered: DataFrame, label_degrees: list[float], pass_number: int) -> DataFrame:
-    """Each member's next label, and the `gain` in links beyond chance that its best one offers."""
-    own = (F.col("offer") == F.col("label")).cast("int")
-    # In each of its baskets a member also meets itself, which is no link.
-    links = F.col("met") - own * F.col("n_baskets")
-    others_degree = F.lit(label_degrees)[F.col("offer")] - own * F.col("degree")
-    surplus = links - F.col("degree") * others_degree / sum(label_degrees)
-    choices = offered.groupBy("member", "degree", "n_baskets", "label").agg(
-        F.max(F.struct(surplus, own, "offer"))["offer"].alias("best"),
-        (F.max(surplus) - F.sum(own * surplus)).alias("gain"),
+def _best_labels(options: DataFrame, pass_number: int) -> DataFrame:
+    """Each member's next label, and the surplus that it `held` with the last one."""
+    choices = options.groupBy("member", "degree", "label").agg(
+        F.max(F.struct("surplus", "is_own", "offer", "n_members")).alias("best"),
+        F.max(F.when(F.col("is_own"), F.col("surplus"))).alias("held"),
+        F.bool_or(F.col("is_own") & (F.col("n_members") == 1)).alias("is_alone"),
     )
-    waits = F.pmod(F.xxhash64("member", F.lit(pass_number)), F.lit(_WAITING_ONE_IN)) == 0
-    label = F.when(waits, F.col("label")).otherwise(F.col("best"))
-    return choices.select("member", "degree", "n_baskets", label.alias("label"), "gain")
+    rests = F.pmod(F.xxhash64("member", F.lit(pass_number)), F.lit(_WAITING_ONE_IN)) == 0
+    # Members that are alone need not rest: between two of them, only the lower label gives way.
+    stands_firm = (F.col("best.n_members") == 1) & (F.col("best.offer") < F.col("label"))
+    waits = F.when(F.col("is_alone"), stands_firm).otherwise(rests)
+    label = F.when(waits, F.col("label")).otherwise(F.col("best.offer"))
+    return choices.select("member", "degree", label.alias("label"), "held")

@@ -317,3 +317,12 @@ def test_the_forecast_beats_simple_rules_on_held_out_weeks(spark, large_dir):
     own, *simple = (((expected - actual) ** 2).mean() for expected in forecasts)
     assert own < min(simple)
     assert actual.between(found["low"], found["high"]).mean() > 0.9
+
+
+def test_old_and_misdated_plays_count_in_the_forecast(spark):
+    today = [event(), event(artist="Wrong clock", ts=5), event(artist="No clock", ts=None)]
+    long_ago = event(artist="Silent", ts=ms("2024-09-01"), file_date=date(2024, 9, 1))
+    found = forecast.daily_forecast(events(spark, *today, long_ago), horizon_days=1).collect()
+    plays = {row.artist: row.plays for row in found}
+    assert 0 < plays["Silent"] < plays["Vela"] == plays["Wrong clock"] == plays["No clock"]
+    assert all(row.high > row.plays for row in found)

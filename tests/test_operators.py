@@ -189,3 +189,10 @@ def test_communities_separate_two_loosely_linked_groups(spark):
     baskets = dict(enumerate([left] * 5 + [right] * 5 + [[5, 10], [99]]))
     expected = [(m, 25 + (m in (5, 10)), min(group)) for group in (left, right) for m in group]
     assert rows_of(communities(memberships(spark, baskets))) == [*expected, (99, 0, 99)]
+
+
+def test_unconnected_groups_never_share_a_community(spark):
+    groups = {n: list(range(10 * n, 10 * n + 2 + n % 4)) for n in range(300)}
+    groups[300] = list(range(10_000, 30_000))
+    expected = [(member, len(group) - 1, group[0]) for group in groups.values() for member in group]
+    assert rows_of(communities(memberships(spark, groups))) == expected
