@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from starbuild.functions.clock import instant
 from starbuild.functions.events import FREE, PAID, has_time
-from starbuild.functions.numbers import hash_bucket
 from starbuild.functions.text import filled
 from starbuild.operators import dimensions
 from starbuild.operators.ordering import along_time, max_before, min_after, sum_before
@@ -26,18 +25,11 @@ from starbuild.schemas import (
 )
 from starbuild.session import small_frame
 from starbuild.sources import staging
-from starbuild.sources.journal import JournaledTable
 from starbuild.sources.tables import Table, store
+from starbuild.sources.upserts import UpsertTable
 from starbuild.workspace import materialize, output_folder
 
-# Folders by a hash of the song id: a song stays in its folder when its year or artist changes.
-CURRENT_SONGS = Layout(
-    "current_songs",
-    extended(SONGS.schema, updated_on=DATE, is_new=BOOLEAN, bucket=INT),
-    partition_by=("bucket",),
-    sort_by=("song_id",),
-)
-SONG_BUCKETS = 16
+CURRENT_SONGS = Layout("current_songs", extended(SONGS.schema, updated_on=DATE, is_new=BOOLEAN))
 
 # Of several records of a song from one day, the greatest in these fields wins; null is least.
 _SONG_DETAILS = ("year", "duration", "title", "artist_id")
@@ -81,7 +73,11 @@ def dims_incremental_load(
     return small_frame(spark, report, _INSERT_REPORT)
 
 
-def merge_songs(table: JournaledTable, song_records: DataFrame) -> None:
+def current_songs(spark: SparkSession, output: str) -> UpsertTable:
+    return UpsertTable(spark, output, CURRENT_SONGS, _latest_version)
+
+
+def merge_songs(table: UpsertTable, song_records: DataFrame) -> None:
     """Upsert song records. Those with a null `file_date` are the first catalogue.
 
     The winner per song is a maximum, so deliveries can come in any order and more than once.
@@ -90,17 +86,16 @@ def merge_songs(table: JournaledTable, song_records: DataFrame) -> None:
         *SONGS.columns,
         F.col("file_date").alias("updated_on"),
         F.col("file_date").isNotNull().alias("is_new"),
-        hash_bucket("song_id", SONG_BUCKETS).alias("bucket"),
     )
-    table.merge(versions, _latest_version)
+    table.upsert(versions)
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:
     precedence = F.struct("updated_on", *_SONG_DETAILS)
-    songs = versions.groupBy("bucket", "song_id").agg(
+    songs = versions.groupBy("song_id").agg(
         F.max(precedence).alias("winner"), F.bool_and("is_new").alias("is_new")
     )
-    return songs.select("bucket", "song_id", "winner.*", "is_new")
+    return songs.select("song_id", "winner.*", "is_new")
 
 
 def _undated(song_records: DataFrame) -> DataFrame:
@@ -113,11 +108,11 @@ def songs_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     The latest delivery wins with its whole record, nulls included. `updated_on` is that delivery's
     day, null for the first catalogue, and `is_new` marks songs that the first catalogue lacked.
     """
-    table = JournaledTable(spark, output_folder(spark, output), CURRENT_SONGS)
+    table = current_songs(spark, output_folder(spark, output))
     merge_songs(table, _undated(staging.song_records(spark, data_dir)))
     for _, delivery in staging.monthly_deliveries(staging.song_updates(spark, data_dir)):
         merge_songs(table, delivery)
-    return table.read().drop("bucket")
+    return table.read()
 
 
 def song_versions(song_records: DataFrame) -> DataFrame:

@@ -36,6 +36,8 @@ class Layout:
             a write, so that a small folder gets few files and a large one many writers.
         blank_partitions: text partition columns that can be empty but never null. Spark puts
             both values into the same folder, so readers have to be told which one it holds.
+        tiny_folders: whether folders are so many and small that they, not the bytes, take the time
+            of a write. Every core then writes; otherwise adaptive execution sizes the files.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     blank_partitions: tuple[str, ...] = ()
+    tiny_folders: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -96,6 +99,7 @@ SONGS = Layout(
     partition_by=("year", "artist_id"),
     sort_by=("song_id", "title"),
     blank_partitions=("artist_id",),
+    tiny_folders=True,
 )
 
 ARTISTS = Layout(

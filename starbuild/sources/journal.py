@@ -13,7 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from starbuild.schemas import Layout
-from starbuild.sources.files import Location, Workbench
+from starbuild.sources.files import HIDDEN, Location, Workbench
 from starbuild.sources.tables import Table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -60,12 +60,15 @@ class JournaledTable(Table):
             stored = self.read_partitions(partitions or self.partitions_of(rows))
             self._commit("replace", self._arranged(combine(stored.unionByName(rows))), batch)
 
-    def rewrite_partitions(self, rows: DataFrame, into_files: Transform | None = None) -> None:
+    def rewrite_partitions(
+        self, rows: DataFrame, into_files: Transform | None = None, emptied: Sequence[Sequence] = ()
+    ) -> None:
         """Replace the partitions that occur in the rows, which may be read from this table.
 
-        `into_files` decides how the rows are divided among the tasks that write them.
+        `into_files` decides how the rows are divided among the tasks that write them. The
+        `emptied` partitions lose their rows in the same change.
         """
-        self._commit("replace", self._arranged(rows), into_files=into_files)
+        self._commit("replace", self._arranged(rows), into_files=into_files, emptied=emptied)
 
     def _receipt(self, batch: str) -> Location:
         return self.journal / f"applied-{quote(batch, safe='')}"
@@ -76,6 +79,7 @@ class JournaledTable(Table):
         rows: DataFrame,
         batch: str | None = None,
         into_files: Transform | None = None,
+        emptied: Sequence[Sequence] = (),
     ) -> None:
         if action == "replace" and not self.layout.partition_by:
             raise ValueError(f"{self.layout.name} has no partitions to replace")
@@ -83,6 +87,7 @@ class JournaledTable(Table):
         self._write(rows, staged, "errorifexists")
         self._before_commit(self._read([staged], base=staged))
         change = {"action": action, "rows": staged.name, "batch": batch or staged.name}
+        change["emptied"] = list(emptied)
         self._pending.write_note(change)
         self._publish(change, into_files)
         staged.remove()
@@ -90,6 +95,9 @@ class JournaledTable(Table):
     def _before_commit(self, staged: DataFrame) -> None:
         """A subclass's last look at the rows of a change that may still come to nothing."""
 
+    def _with_change(self, batch: str) -> None:
+        """A subclass's own part of a committed change. After a stop it may be called again."""
+
     def _publish(self, change: dict, into_files: Transform | None = None) -> None:
         staged = self.journal / change["rows"]
         if change["action"] == "append":
@@ -98,13 +106,44 @@ class JournaledTable(Table):
             rows = self._read([staged], base=staged)
             rows = into_files(rows) if into_files else rows
             self._write(rows, self.location, "overwrite", scope="dynamic")
+        for partition in change.get("emptied", ()):
+            self.clear_partition(partition)
+        self._with_change(change["batch"])
         self._pending.move_to(self._receipt(change["batch"]))
 
 
+class RewritableTable(Table):
+    """A table without partitions that can be replaced by rows that were read from it.
+
+    Replacing it clears its folder, so the new rows and their note lie beside it. Opening the table
+    restores it from them if a stop left it incomplete, and otherwise leaves it as it is.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layout: Layout):
+        super().__init__(spark, root, layout)
+        self.journal = Location(spark, root) / "_journal" / layout.name
+        self._pending = self.journal / "pending"
+        if interrupted := self._pending.read_note():
+            if not self.is_complete():
+                self._replace_from(self.journal / interrupted["rows"])
+            self._pending.write_note({})
+
+    def rewrite(self, rows: DataFrame) -> None:
+        staged = Workbench(self.journal)
+        self._write(rows, staged, "errorifexists")
+        self._pending.write_note({"rows": staged.name})
+        self._replace_from(staged)
+        self._pending.write_note({})
+        staged.remove()
+
+    def _replace_from(self, staged: Location) -> None:
+        self.replace(self._read([staged], base=staged))
+
+
 def _move_data(source: Location, target: Location) -> None:
     """Move data files into the same subfolders of the target. Spark names each file uniquely."""
     for entry in source.children():
-        if entry.name.startswith(("_", ".")):
+        if entry.name.startswith(HIDDEN):
             continue
         destination = target / entry.name
         if not destination.exists():

@@ -62,12 +62,14 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self._write(self._arranged(rows), self.location, "append")
 
-    def missing(self, rows: DataFrame) -> DataFrame:
+    def missing(self, rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
         """The rows that the table does not hold yet; nulls equal each other.
 
         Appending these is an insert that can be repeated, even after a half-finished attempt.
+        They are looked for `among` some stored rows, by default those of their own partitions.
         """
-        new, old = rows.alias("new"), self.read_partitions(self.partitions_of(rows)).alias("old")
+        among = self.read_partitions(self.partitions_of(rows)) if among is None else among
+        new, old = rows.alias("new"), among.alias("old")
         same = [F.expr(f"new.`{name}` <=> old.`{name}`") for name in self.layout.columns]
         if will_broadcast(new) and not will_broadcast(old):
             # An anti-join cannot broadcast its left side and would shuffle all stored rows.
@@ -105,9 +107,9 @@ class Table:
         rows = rows.select(*self.layout.columns)
         if not self.layout.sort_by:
             return rows
-        # A fixed task count, because every folder costs time however few bytes it gets.
         order = self.layout.partition_by + self.layout.sort_by
-        return rows.repartitionByRange(parallelism(self.spark), *order).sortWithinPartitions(*order)
+        n_tasks = [parallelism(self.spark)] if self.layout.tiny_folders else []
+        return rows.repartitionByRange(*n_tasks, *order).sortWithinPartitions(*order)
 
     def _write(self, rows: DataFrame, target: Location, mode: str, scope: str = "static") -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", scope)
@@ -128,6 +130,13 @@ def read_star(
     return {layout.name: Table(spark, output, layout).read() for layout in layouts}
 
 
+def require_tables(spark: SparkSession, output: str, *layouts: Layout) -> None:
+    """Keep a change to stored tables from reporting success on a mistyped folder."""
+    for layout in layouts:
+        if not Table(spark, output, layout).location.exists():
+            raise FileNotFoundError(f"there is no {layout.name} table in {output}")
+
+
 def require_songs(spark: SparkSession, output: str) -> Table:
     """The songs table, which has to be whole before plays are matched against it."""
     songs = Table(spark, output, SONGS)

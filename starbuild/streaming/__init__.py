@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current from the live log.
 
 Events can be weeks late and none may be lost, so no job uses a watermark. Anything that grows
-with the log is therefore kept in partitioned tables instead of Spark's state store, and a batch
-reads and rewrites only the partitions that its rows belong to.
+with the log is therefore kept in partitioned tables instead of Spark's state store. A batch appends
+to them, and reads only the hours that its rows can reach.
 """

@@ -27,6 +27,8 @@ from starbuild.schemas import (
 from starbuild.session import will_broadcast
 from starbuild.sources import staging
 from starbuild.streaming.runner import StreamJob, replay_events
+from starbuild.streaming.state import by_day, stored_near
+from starbuild.workspace import materialize
 
 ALLOWED_DELAY_DAYS = 2
 
@@ -48,11 +50,11 @@ SLOT_MS = 6 * HOUR_MS
 SLOTS_PER_WINDOW = 4
 TRENDING_SIZE = 3
 
-SLOT_COUNTS = Layout(
-    "slot_counts",
-    struct(slot=BIGINT, artist=STRING, song=STRING, n_plays=BIGINT, week=DATE),
-    partition_by=("week",),
-)
+# How far apart the starts of a window's first and last slot lie.
+_REACH_MS = (SLOTS_PER_WINDOW - 1) * SLOT_MS
+
+# The `ts` of a count is the start of its slot.
+SLOT_COUNTS = by_day("slot_counts", struct(ts=BIGINT, artist=STRING, song=STRING, n_plays=BIGINT))
 TRENDING = Layout(
     "trending",
     struct(
@@ -123,28 +125,26 @@ class TrendingSongs(StreamJob):
 
     def select(self, stream: DataFrame) -> DataFrame:
         plays = track_plays(stream).where(has_time())
-        return plays.select(floor_to("ts", SLOT_MS).alias("slot"), *TRACK)
+        return plays.select(floor_to("ts", SLOT_MS).alias("ts"), *TRACK)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         slots, trending = self.table(SLOT_COUNTS), self.table(TRENDING)
-        counts = rows.groupBy("slot", *TRACK).agg(F.count("*").alias("n_plays"))
-        slots.append_once(batch, counts.withColumn("week", week_start("slot")))
-
-        changed = _in_windows(rows.select("slot")).select("week").distinct()
-        # A week's last windows reach into the slots of the next week.
-        next_weeks = dict(changed.selectExpr("string(week)", "string(week + 7)").collect())
-        weeks = list(next_weeks)
-        stored = slots.read_partitions((week,) for week in {*weeks, *next_weeks.values()})
+        counts = rows.groupBy("ts", *TRACK).agg(F.count("*").alias("n_plays"))
+        slots.append_once(batch, counts.withColumn("day", utc_date("ts")))
+
+        changed = materialize(_in_windows(rows.select("ts")).drop("ts").distinct())
+        stored = stored_near(slots, rows, before_ms=_REACH_MS, after_ms=_REACH_MS)
         tracks = rows.select(*TRACK).distinct()
         if will_broadcast(tracks):
             stored = stored.join(tracks, list(TRACK), "left_semi")
         totals = (
             _in_windows(stored)
-            .where(F.col("week").isin(weeks))
+            .join(changed, "window", "left_semi")
             .groupBy("week", instant("window").alias("window_start"), *TRACK)
             .agg(F.sum("n_plays").alias("n_plays"))
         )
-        trending.merge(_leaders(totals), _newest_leaders, partitions=[(week,) for week in weeks])
+        weeks = trending.partitions_of(changed)
+        trending.merge(_leaders(totals), _newest_leaders, partitions=weeks)
 
     def result(self) -> DataFrame:
         return self.table(TRENDING).read().drop("week")
@@ -152,9 +152,8 @@ class TrendingSongs(StreamJob):
 
 def _in_windows(slots: DataFrame) -> DataFrame:
     """Repeat each row for every `window` that covers its slot, with the `week` of its start."""
-    earliest = F.col("slot") - (SLOTS_PER_WINDOW - 1) * SLOT_MS
-    windows = slots.withColumn("window", F.explode(F.sequence(earliest, "slot", F.lit(SLOT_MS))))
-    return windows.withColumn("week", week_start("window"))
+    starts = F.sequence(F.col("ts") - _REACH_MS, "ts", F.lit(SLOT_MS))
+    return slots.withColumn("window", F.explode(starts)).withColumn("week", week_start("window"))
 
 
 def _leaders(totals: DataFrame) -> DataFrame:

@@ -5,37 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starbuild.functions.clock import HOUR_MS, MINUTE_MS, instant, week_start
+from starbuild.functions.clock import HOUR_MS, MINUTE_MS, instant, utc_date
 from starbuild.functions.events import PLAY_PAGE, SUBMIT_UPGRADE_PAGE, TRACK, is_play, sum_seconds
 from starbuild.functions.numbers import floor_to
 from starbuild.operators.listening import user_events, user_plays
 from starbuild.operators.skew import skew_join
-from starbuild.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, Layout, struct
+from starbuild.schemas import BIGINT, DOUBLE, STRING, TIMESTAMP, Layout, struct
 from starbuild.sources import staging
+from starbuild.sources.upserts import UpsertTable
 from starbuild.streaming.runner import StreamJob, replay_events
+from starbuild.streaming.state import by_day, stored_near
 
 IDLE_MS = 30 * MINUTE_MS
 
-# Spells cut at the start of each week, so that a late play changes the folder of its week alone.
+# Spells as far as single batches saw them. A late play is a new piece, which readers join on.
 SPELL_PIECES = Layout(
     "spell_pieces",
-    struct(
-        user_id=STRING, first_ts=BIGINT, last_ts=BIGINT, n_plays=BIGINT, seconds=DOUBLE, week=DATE
-    ),
-    partition_by=("week",),
-    sort_by=("user_id", "first_ts"),
+    struct(user_id=STRING, first_ts=BIGINT, last_ts=BIGINT, n_plays=BIGINT, seconds=DOUBLE),
 )
 
 LOOKBACK_MS = HOUR_MS
 
-SEEN_PLAYS = Layout(
-    "seen_plays",
-    struct(user_id=STRING, ts=BIGINT, artist=STRING, song=STRING, week=DATE),
-    partition_by=("week",),
-)
-SEEN_UPGRADES = Layout(
-    "seen_upgrades", struct(user_id=STRING, ts=BIGINT, week=DATE), partition_by=("week",)
-)
+SEEN_PLAYS = by_day("seen_plays", struct(user_id=STRING, ts=BIGINT, artist=STRING, song=STRING))
+SEEN_UPGRADES = by_day("seen_upgrades", struct(user_id=STRING, ts=BIGINT))
 UPGRADE_PLAYS = Layout(
     "upgrade_plays",
     struct(user_id=STRING, upgraded_at=TIMESTAMP, played_at=TIMESTAMP, artist=STRING, song=STRING),
@@ -55,19 +47,17 @@ class ListeningSpells(StreamJob):
         # Plays of one half hour are always one spell. Merging them first leaves even the busiest
         # user 48 rows a day, which the windows below can take.
         half_hour = floor_to("ts", IDLE_MS).alias("half_hour")
-        pieces = rows.groupBy("user_id", week_start("ts").alias("week"), half_hour).agg(
+        pieces = rows.groupBy("user_id", half_hour).agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.count("*").alias("n_plays"),
             sum_seconds().alias("seconds"),
         )
-        self.table(SPELL_PIECES).merge(
-            pieces.drop("half_hour"), lambda both: _join_pieces(both, "user_id", "week"), batch
-        )
+        self._spells().upsert(pieces, batch)
 
     def result(self) -> DataFrame:
         """Whole spells, including those that are still open."""
-        return _join_pieces(self.table(SPELL_PIECES).read(), "user_id").select(
+        return self._spells().read().select(
             "user_id",
             instant("first_ts").alias("first_play"),
             instant("last_ts").alias("last_play"),
@@ -75,14 +65,17 @@ class ListeningSpells(StreamJob):
             "seconds",
         )
 
+    def _spells(self) -> UpsertTable:
+        return UpsertTable(self.spark, self.output, SPELL_PIECES, _join_pieces)
 
-def _join_pieces(pieces: DataFrame, *within: str) -> DataFrame:
-    """Merge pieces that overlap or lie no more than the idle time apart."""
-    in_order = Window.partitionBy(*within).orderBy("first_ts")
+
+def _join_pieces(pieces: DataFrame) -> DataFrame:
+    """Merge a user's pieces that overlap or lie no more than the idle time apart."""
+    in_order = Window.partitionBy("user_id").orderBy("first_ts")
     heard_until = F.max("last_ts").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     marked = pieces.withColumn("opens", F.col("first_ts") - heard_until > IDLE_MS)
     numbered = marked.withColumn("spell", F.count_if("opens").over(in_order))
-    spells = numbered.groupBy(*within, "spell").agg(
+    spells = numbered.groupBy("user_id", "spell").agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.sum("n_plays").alias("n_plays"),
@@ -113,14 +106,14 @@ class PlaysBeforeUpgrade(StreamJob):
 
     def select(self, stream: DataFrame) -> DataFrame:
         events = user_events(stream).where(F.col("page").isin(PLAY_PAGE, SUBMIT_UPGRADE_PAGE))
-        user_id, week = F.col("userId").alias("user_id"), week_start("ts").alias("week")
-        return events.select("page", user_id, "ts", *TRACK, week)
+        user_id, day = F.col("userId").alias("user_id"), utc_date("ts").alias("day")
+        return events.select("page", user_id, "ts", *TRACK, day)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         plays = rows.where(is_play()).select(*SEEN_PLAYS.columns)
         upgrades = rows.where(~is_play()).select(*SEEN_UPGRADES.columns)
-        seen_plays = self._seen_near(SEEN_PLAYS, upgrades, -LOOKBACK_MS)
-        seen_upgrades = self._seen_near(SEEN_UPGRADES, plays, LOOKBACK_MS)
+        seen_plays = stored_near(self.table(SEEN_PLAYS), upgrades, before_ms=LOOKBACK_MS)
+        seen_upgrades = stored_near(self.table(SEEN_UPGRADES), plays, after_ms=LOOKBACK_MS)
         pairs = _pairs(plays, upgrades.union(seen_upgrades)).union(_pairs(seen_plays, upgrades))
         # The pairs go first: until they are stored, this batch must not count as seen.
         self.table(UPGRADE_PLAYS).append_once(batch, pairs)
@@ -130,12 +123,6 @@ class PlaysBeforeUpgrade(StreamJob):
     def result(self) -> DataFrame:
         return self.table(UPGRADE_PLAYS).read()
 
-    def _seen_near(self, layout: Layout, rows: DataFrame, reach_ms: int) -> DataFrame:
-        """The stored rows of the weeks that lie within reach of the given rows."""
-        table = self.table(layout)
-        weeks = F.explode(F.array("week", week_start(F.col("ts") + reach_ms)))
-        return table.read_partitions(table.partitions_of(rows.select(weeks.alias("week"))))
-
 
 def _pairs(plays: DataFrame, upgrades: DataFrame) -> DataFrame:
     """An interval join as an equi-join: an upgrade meets the plays of two clock hours only."""

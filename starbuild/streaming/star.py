@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbuild.functions.clock import instant, week_start
+from starbuild.functions.clock import instant, utc_date
 from starbuild.functions.events import TRACK
-from starbuild.functions.numbers import hash_bucket
 from starbuild.operators import dimensions, facts
 from starbuild.operators.listening import user_plays
 from starbuild.plans.fact_table import FactTable
-from starbuild.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, USERS, Layout, extended, struct
+from starbuild.schemas import BIGINT, STRING, TIMESTAMP, USERS, Layout, extended, struct
 from starbuild.sources import staging
+from starbuild.sources.upserts import UpsertTable
 from starbuild.streaming.runner import StreamJob, replay_events
+from starbuild.streaming.state import by_day, stored_near
 
-# Copies of a play have the same time, so a copy can only lie in the folder of the same week.
-UNIQUE_PLAYS = Layout(
+# Copies of a play have the same time, so only the hours of a batch are searched for them.
+UNIQUE_PLAYS = by_day(
     "unique_plays",
     struct(
         session_id=BIGINT,
@@ -25,18 +26,13 @@ UNIQUE_PLAYS = Layout(
         user_id=STRING,
         artist=STRING,
         song=STRING,
-        week=DATE,
     ),
-    partition_by=("week",),
 )
 
 CURRENT_USERS = Layout(
     "current_users",
-    extended(USERS.schema, first_seen=TIMESTAMP, last_seen=TIMESTAMP, n_plays=BIGINT, bucket=INT),
-    partition_by=("bucket",),
-    sort_by=("user_id",),
+    extended(USERS.schema, first_seen=TIMESTAMP, last_seen=TIMESTAMP, n_plays=BIGINT),
 )
-USER_BUCKETS = 16
 
 _PLAY_IDENTITY = ("sessionId", "itemInSession", "ts", "userId", *TRACK)
 _USER_DETAILS = ("userId", "firstName", "lastName", "gender", "level")
@@ -79,15 +75,18 @@ class UniquePlays(StreamJob):
     fields = ("page", *_PLAY_IDENTITY)
 
     def select(self, stream: DataFrame) -> DataFrame:
-        plays = dimensions.plays(stream).select(*_PLAY_IDENTITY, week_start("ts"))
+        plays = dimensions.plays(stream).select(*_PLAY_IDENTITY, utc_date("ts"))
         return plays.toDF(*UNIQUE_PLAYS.columns)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         table = self.table(UNIQUE_PLAYS)
-        table.append(table.missing(rows.distinct()))
+        stored = stored_near(table, rows)
+        if not rows.where(F.isnull("day")).isEmpty():
+            stored = stored.union(table.read_partitions([(None,)]))
+        table.append(table.missing(rows.distinct(), among=stored))
 
     def result(self) -> DataFrame:
-        return self.table(UNIQUE_PLAYS).read().drop("week")
+        return self.table(UNIQUE_PLAYS).read().drop("day")
 
 
 def stream_dedup_plays(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -107,24 +106,26 @@ class CurrentUsers(StreamJob):
 
     def select(self, stream: DataFrame) -> DataFrame:
         seen, one = instant("ts"), F.lit(1).cast(BIGINT)
-        bucket = hash_bucket("userId", USER_BUCKETS)
-        sightings = user_plays(stream).select(*_USER_DETAILS, seen, seen, one, bucket)
+        sightings = user_plays(stream).select(*_USER_DETAILS, seen, seen, one)
         return sightings.toDF(*CURRENT_USERS.columns)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.table(CURRENT_USERS).merge(rows, _latest_details, batch)
+        self._users().upsert(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.table(CURRENT_USERS).read().drop("bucket")
+        return self._users().read()
+
+    def _users(self) -> UpsertTable:
+        return UpsertTable(self.spark, self.output, CURRENT_USERS, _latest_details)
 
 
 def _latest_details(sightings: DataFrame) -> DataFrame:
-    users = sightings.groupBy("bucket", "user_id").agg(
+    users = sightings.groupBy("user_id").agg(
         F.max(F.struct("last_seen", "level", "last_name", "first_name", "gender")).alias("latest"),
         F.min("first_seen").alias("first_seen"),
         F.sum("n_plays").alias("n_plays"),
     )
-    return users.select("bucket", "user_id", "latest.*", "first_seen", "n_plays")
+    return users.select("user_id", "latest.*", "first_seen", "n_plays")
 
 
 def stream_users_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

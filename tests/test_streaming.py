@@ -10,12 +10,17 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from starbuild.functions.clock import DAY_MS, MINUTE_MS, utc_date
+from starbuild.schemas import BIGINT, struct
 from starbuild.sources import feeds, staging
 from starbuild.sources.files import Location
+from starbuild.sources.tables import Table
 from starbuild.streaming import counts, journeys, star
 from starbuild.streaming.ingest import LogIngest
 from starbuild.streaming.runner import StreamJob, replay_events
-from tests.builders import event, events, line, ms, write_files, write_table
+from starbuild.streaming.state import by_day, stored_near
+from starbuild.workspace import shared_folder
+from tests.builders import event, events, frame, line, ms, write_files, write_table
 from tests.comparing import assert_matches_sql, query, rows_of
 from tests.stops import stopping
 
@@ -120,11 +125,55 @@ def test_a_running_ingest_takes_new_files_and_ignores_unfinished_ones(spark, tmp
     ]
 
 
-def test_a_file_that_was_written_weeks_before_it_arrives_is_ingested(spark, tmp_path):
-    job = LogIngest(spark)
-    for name, age in (("fresh.json", timedelta(0)), ("late.json", timedelta(days=45))):
+def test_a_file_is_ingested_once_whatever_its_modification_time(spark, tmp_path):
+    job, ages = LogIngest(spark), {"a.json": 0, "b.json": 45, "c.json": -3650, "d.json": 3650}
+    for name, age in ages.items():
         root = write_files(tmp_path, {name: [line(event())]})
-        written = (datetime.now() - age).timestamp()
+        written = (datetime.now() - timedelta(days=age)).timestamp()
         os.utime(tmp_path / name, (written, written))
         job.start(feeds.stream_lines(spark, root, "*.json")).awaitTermination()
-    assert rows_of(job.result().select("path", "n_good")) == [("fresh.json", 1), ("late.json", 1)]
+    assert rows_of(job.result().select("path", "n_good")) == [(name, 1) for name in ages]
+
+
+@pytest.mark.parametrize(
+    ("kind", "days"),
+    [
+        (star.UniquePlays, {11}),
+        (counts.TrendingSongs, {10, 11}),
+        (journeys.PlaysBeforeUpgrade, {10, 11}),
+        (journeys.ListeningSpells, set()),
+    ],
+)
+def test_a_late_row_opens_only_the_days_within_its_reach(spark, inbox, monkeypatch, kind, days):
+    def visit(day: int) -> list[dict]:
+        moment = ms(f"2024-12-{day:02} 00:30")
+        return [event(ts=moment), event(ts=moment, page="Submit Upgrade")]
+
+    job, opened, read = kind(spark), set(), Table._read
+
+    def watched(table, folders, base=None):
+        rows = read(table, folders, base)
+        if base is None and table.layout is not counts.TRENDING:
+            opened.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    inbox.drop([row for day in range(9, 16) for row in visit(day)])
+    inbox.run(job)
+    scratch_before = set(map(str, Location(spark, shared_folder(spark)).children()))
+    monkeypatch.setattr(Table, "_read", watched)
+    inbox.drop(visit(11))
+    inbox.run(job)
+    assert opened == {f"day=2024-12-{day}" for day in days}
+    assert set(map(str, Location(spark, shared_folder(spark)).children())) == scratch_before
+
+
+def test_the_hours_of_a_batch_reach_the_scan_however_many_they_are(spark, tmp_path, capsys):
+    table = Table(spark, str(tmp_path), by_day("seen", struct(ts=BIGINT)))
+    every_minute = spark.range(0, 6 * DAY_MS, MINUTE_MS).toDF("ts")
+    table.replace(every_minute.withColumn("day", utc_date("ts")))
+    near = stored_near(table, frame(spark, "ts long", [(DAY_MS,), (None,)]), before_ms=MINUTE_MS)
+    assert rows_of(near.select("ts")) == [(DAY_MS - MINUTE_MS,), (DAY_MS,)]
+    near.explain("formatted")
+    assert f"LessThanOrEqual(ts,{DAY_MS})" in capsys.readouterr().out
+    scattered = every_minute.where(f"ts % {97 * MINUTE_MS} = 0")
+    assert scattered.subtract(stored_near(table, scattered).select("ts")).isEmpty()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,8 @@ from starbuild.schemas import BIGINT, INT, SONGS, STRING, Layout, struct
 from starbuild.sources.files import Location
 from starbuild.sources.journal import JournaledTable
 from starbuild.sources.tables import Table
-from starbuild.workspace import materialize, shared_folder
+from starbuild.sources.upserts import MIN_FOLDED, UpsertTable
+from starbuild.workspace import StepTable, materialize, scratch, shared_folder
 from tests.builders import data_files, frame
 from tests.comparing import in_order, rows_of
 from tests.stops import stopping
@@ -143,3 +145,46 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert rows_of(stored) == OLD
     assert all(folder in file for file in stored.inputFiles())
+
+
+def test_steps_and_scratch_blocks_remove_their_own_tables_only(spark):
+    def is_stored(rows) -> bool:
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    kept, step = materialize(spark.range(3)), StepTable(spark)
+    with scratch(spark):
+        passing = materialize(kept)
+        first = step.replace(passing)
+        second = step.replace(first)
+    assert list(map(is_stored, (kept, passing, first, second))) == [True, False, False, True]
+
+
+def test_small_upserts_leave_a_large_table_alone_and_are_folded(spark, tmp_path):
+    def ones(n_keys: int):
+        return spark.range(n_keys).selectExpr("1 AS part", "sha(string(id)) AS key", "1L AS n")
+
+    table = UpsertTable(spark, str(tmp_path), COUNTS, add_up)
+    table.upsert(ones(100_000))
+    large, written = data_files(tmp_path), {}
+    for _ in range(2 * MIN_FOLDED):
+        table.upsert(ones(200))
+        small = data_files(tmp_path).keys() - large.keys()
+        written |= {name: pq.read_metadata(tmp_path / name).num_rows for name in small}
+        assert sum(written[name] > 0 for name in small) <= MIN_FOLDED
+    assert large.items() <= data_files(tmp_path).items()
+    assert sum(written.values()) <= 200 * (2 * MIN_FOLDED + 2)
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 99_800), (1 + 2 * MIN_FOLDED, 200)]
+
+
+def test_a_stop_amid_folding_counts_nothing_twice(spark, tmp_path):
+    def upsert(batch: int) -> UpsertTable:
+        table = UpsertTable(spark, str(tmp_path), COUNTS, add_up)
+        table.upsert(counts(spark, OLD), f"batch {batch}")
+        return table
+
+    for batch in range(MIN_FOLDED):
+        upsert(batch)
+    with stopping(Table, "clear_partition", 2):
+        upsert(MIN_FOLDED)
+    upsert(0)
+    assert rows_of(upsert(MIN_FOLDED).read()) == [(*row[:2], MIN_FOLDED + 1) for row in OLD]
