@@ -65,6 +65,10 @@ def _parser() -> ArgumentParser:
     append.add_argument("logs", metavar="PATTERN", help="the new log files")
     append.add_argument("--quarantine", metavar="FOLDER", help="where to store bad lines")
 
+    catch_up = add(commands.catch_up, *stored)
+    catch_up.add_argument("--logs", metavar="PATTERN", help="all log files, old and new")
+    catch_up.add_argument("--quarantine", metavar="FOLDER", help="where to store bad lines")
+
     reload_month = add(commands.reload_month, *loading)
     reload_month.add_argument("year", type=int)
     reload_month.add_argument("month", type=int)
@@ -72,6 +76,12 @@ def _parser() -> ArgumentParser:
     compact = add(commands.compact, *stored)
     compact.add_argument("--file-mb", type=int, default=128, help="file size to aim for")
 
+    purge = add(commands.purge, *stored)
+    purge.add_argument("keep_from", type=date.fromisoformat, help="the first day to keep")
+
+    erase = add(commands.erase, *stored)
+    erase.add_argument("requests", metavar="TABLE", help="a Parquet table with a userId column")
+
     add(commands.rollup, profile, tables)
 
     stream = add(commands.stream, *stored)

@@ -11,7 +11,7 @@ from starbuild import registry
 from starbuild.config import LoadConfig, read_config
 from starbuild.functions.paths import split_pattern
 from starbuild.operators.summaries import row_counts, stack
-from starbuild.plans import deliveries
+from starbuild.plans import deliveries, removal
 from starbuild.plans.fact_table import FactTable
 from starbuild.plans.load import StarLoad
 from starbuild.plans.rollup import refresh_rollup
@@ -19,10 +19,18 @@ from starbuild.quality.changes import compare_stars
 from starbuild.quality.deliveries import audit_lines
 from starbuild.quality.profile import star_statistics
 from starbuild.quality.star import check_stored_star, link_integrity
-from starbuild.schemas import LOG_RECORD, LOG_TABLES, SONG_RECORD, SONG_TABLES, SONGPLAYS, STAR
+from starbuild.schemas import (
+    LOG_RECORD,
+    LOG_TABLES,
+    SONG_RECORD,
+    SONG_TABLES,
+    SONGPLAYS,
+    STAR,
+    USERS,
+)
 from starbuild.session import build_session
 from starbuild.sources import feeds
-from starbuild.sources.tables import Table, read_star
+from starbuild.sources.tables import read_star, require_tables
 from starbuild.streaming import live
 
 PARTS = {"all": STAR, "songs": SONG_TABLES, "logs": LOG_TABLES}
@@ -55,6 +63,13 @@ def append(arguments: Namespace) -> DataFrame:
     return row_counts(read_star(spark, config.output, LOG_TABLES))
 
 
+def catch_up(arguments: Namespace) -> DataFrame:
+    """Add the log files that users, time and songplays have not taken yet."""
+    spark, config = _open(arguments)
+    print(f"new log files: {deliveries.catch_up(spark, config)}")
+    return row_counts(read_star(spark, config.output, LOG_TABLES))
+
+
 def reload_month(arguments: Namespace) -> DataFrame:
     """Rebuild one month of the fact from the log files."""
     spark, config = _open(arguments)
@@ -65,13 +80,26 @@ def reload_month(arguments: Namespace) -> DataFrame:
 def compact(arguments: Namespace) -> DataFrame:
     """Merge the small files in the fact's month folders."""
     spark, config = _open(arguments)
-    if not Table(spark, config.output, SONGPLAYS).location.exists():
-        raise FileNotFoundError(f"there is no songplays table in {config.output}")
+    require_tables(spark, config.output, SONGPLAYS)
     fact = FactTable(spark, config.output)
     fact.compact(arguments.file_mb * 1024 * 1024)
     return fact.month_sizes().orderBy(*SONGPLAYS.partition_by)
 
 
+def purge(arguments: Namespace) -> DataFrame:
+    """Delete the plays before a day, and the time and users rows that only they needed."""
+    spark, config = _open(arguments)
+    removal.purge_before(spark, config.output, arguments.keep_from)
+    return row_counts(read_star(spark, config.output, LOG_TABLES))
+
+
+def erase(arguments: Namespace) -> DataFrame:
+    """Remove the personal data of the requested users from users and songplays."""
+    spark, config = _open(arguments)
+    removal.erase_users(spark.read.parquet(arguments.requests), config.output)
+    return row_counts(read_star(spark, config.output, [USERS, SONGPLAYS]))
+
+
 def rollup(arguments: Namespace) -> None:
     """Bring the daily summary of the fact up to date."""
     spark, config = _open(arguments)
@@ -81,7 +109,7 @@ def rollup(arguments: Namespace) -> None:
 def stream(arguments: Namespace) -> DataFrame:
     """Keep a streaming job's tables current from arriving log files."""
     spark, config = _open(arguments)
-    job = live.open_job(spark, arguments.job, config.output)
+    job = live.open_job(spark, arguments.job, config)
     live.follow_logs(job, config, arguments.every).awaitTermination()
     return job.result()
 

@@ -10,6 +10,7 @@ from starbuild.functions.events import TRACK
 from starbuild.functions.text import present
 from starbuild.operators.skew import skew_join
 from starbuild.schemas import SONGPLAYS
+from starbuild.session import will_broadcast
 from starbuild.workspace import materialize
 
 # Fact columns that are copied from a log field.
@@ -42,8 +43,7 @@ def match_titles(rows: DataFrame, songs: DataFrame, *columns: str) -> DataFrame:
 
     A shared title repeats the row once per song. A row without a match stays, with nulls.
     """
-    partners = songs.where(present("title")).select(F.col("title").alias("song"), *columns)
-    return skew_join(rows, partners, ["song"], "left", fans_out=True)
+    return skew_join(rows, _titled(songs, *columns), ["song"], "left", fans_out=True)
 
 
 def songplays(plays: DataFrame, songs: DataFrame, **extra: str) -> DataFrame:
@@ -61,6 +61,18 @@ def songplays(plays: DataFrame, songs: DataFrame, **extra: str) -> DataFrame:
     return matched.withColumns(added).select(*SONGPLAYS.columns, *extra)
 
 
+def songplays_to_store(plays: DataFrame, songs: DataFrame, **extra: str) -> DataFrame:
+    """`songplays` in tasks that write few files per month.
+
+    Log files follow the calendar, and a broadcast join keeps that. A shuffled one scatters every
+    month over all tasks, so the months are gathered again, large ones in several parts.
+    """
+    fact = songplays(plays, songs, **extra)
+    if will_broadcast(_titled(songs, "song_id", "artist_id")):
+        return fact
+    return fact.hint("rebalance", *SONGPLAYS.partition_by)
+
+
 def strict_songplays(plays: DataFrame, song_records: DataFrame) -> DataFrame:
     """The distinct plays whose title and artist name both agree with a song record."""
     tracks = song_records.select(
@@ -70,6 +82,10 @@ def strict_songplays(plays: DataFrame, song_records: DataFrame) -> DataFrame:
     return matched.select(*STRICT_COLUMNS).distinct()
 
 
+def _titled(songs: DataFrame, *columns: str) -> DataFrame:
+    return songs.where(present("title")).select(F.col("title").alias("song"), *columns)
+
+
 def _described(plays: DataFrame, *keys: str, **extra: str) -> DataFrame:
     """Only what the fact needs of a play, so that nothing else travels through the join."""
     fields = {key: key for key in keys} | _COPIED | extra

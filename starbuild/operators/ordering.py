@@ -103,11 +103,16 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps, in ascending order, shuffling them only once."""
     # The number of the reading task breaks ties, so that many identical rows can be parted.
     ranges = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task")
+    return number_as_they_lie(ranges.drop("_task").sortWithinPartitions(*order), name)
+
+
+def number_as_they_lie(rows: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 1 without gaps, one partition after the other, without a shuffle."""
     places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = materialize(ranges.drop("_task").sortWithinPartitions(*order).withColumns(places))
+    sliced = materialize(rows.withColumns(places))
     slices = sliced.groupBy("_slice").agg(F.count("*").alias("n"), F.max("_place").alias("last"))
     shift = F.sum("n").over(Window.orderBy("_slice")) - F.col("last")
-    # One row per shuffle partition, whatever the size of the data.
+    # One row per partition, whatever the size of the data.
     shifts = F.broadcast(slices.select("_slice", shift.alias("_shift")))
     number = F.col("_place") + F.col("_shift")
     return sliced.join(shifts, "_slice").select(number.alias(name), *rows.columns)

@@ -3,48 +3,91 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import islice
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.config import LoadConfig
-from starbuild.functions.clock import month_filter
+from starbuild.functions.clock import calendar_fields, month_filter, whole_second
+from starbuild.functions.paths import split_pattern
 from starbuild.operators import dimensions, facts
+from starbuild.operators.skew import skew_join
 from starbuild.plans.dimension_upkeep import insert_new_rows
 from starbuild.plans.fact_table import FactTable
 from starbuild.schemas import TIME, USERS
 from starbuild.sources import feeds, staging
 from starbuild.sources.delivery import Delivery
-from starbuild.sources.tables import Table, require_songs
+from starbuild.sources.journal import JournaledTable, RewritableTable
+from starbuild.sources.tables import require_songs
+from starbuild.workspace import materialize, scratch
+
+FILES_PER_BATCH = 10_000
 
 
 def append_logs(spark: SparkSession, config: LoadConfig, batch: str) -> None:
-    """Add new log files to users, time and songplays, exactly once per `batch` name.
+    """Add the configured log files to users, time and songplays, exactly once per `batch` name.
 
-    The dimensions go first, so the fact never refers to a row that they lack. A batch that the
-    fact already holds is skipped before any file is read.
+    A batch that the fact already holds is skipped before any file is read.
     """
     songs = require_songs(spark, config.output)
-    fact = FactTable(spark, config.output)
+    fact, delivery = FactTable(spark, config.output), Delivery(spark, config)
     if not fact.has_batch(batch):
-        plays = Delivery(spark, config).plays
-        _extend_dimensions(plays, config.output)
-        fact.append_batch(batch, facts.songplays(plays, facts.title_index(songs.read())))
+        _extend_dimensions(delivery.plays, config.output)
+        rows = facts.songplays(delivery.plays, facts.title_index(songs.read()))
+        fact.append_batch(batch, rows, delivery.log_files)
+
+
+def catch_up(
+    spark: SparkSession, config: LoadConfig, files_per_batch: int = FILES_PER_BATCH
+) -> int:
+    """Add every log file that the stored star has not taken yet; return how many there were.
+
+    Only these files are opened, so without any nothing changes. A run that stops is repeated.
+    """
+    stored_songs = require_songs(spark, config.output)
+    root, pattern = split_pattern(config.location("logs"))
+    listed = feeds.list_files(spark, root, pattern).withColumn("file", feeds.file_uri(spark, root))
+    whole = FactTable(spark, config.output).taken_files().where(F.isnull("month"))
+    new = materialize(listed.join(whole, "file", "left_anti")).orderBy("path").toLocalIterator()
+    n_files, songs = 0, None
+    while paths := [file.path for file in islice(new, files_per_batch)]:
+        songs = songs or facts.title_index(stored_songs.read())
+        with scratch(spark):
+            lines = feeds.read_listed_lines(spark, root, paths)
+            extend_star(Delivery(spark, config, lines), songs, uuid4().hex)
+        n_files += len(paths)
+    return n_files
+
+
+def extend_star(delivery: Delivery, songs: DataFrame, batch: str) -> None:
+    """Add the plays of a delivery, but for those that the fact has from the same files."""
+    fact = FactTable(delivery.spark, delivery.config.output)
+    files = materialize(delivery.log_files)
+    taken = materialize(fact.taken_files().join(files, "file", "left_semi"))
+    whole = taken.where(F.isnull("month"))
+    plays = delivery.plays.withColumns(calendar_fields(whole_second("ts")))
+    plays = skew_join(plays, whole.select("file"), ["file"], "left_anti")
+    plays = skew_join(plays, taken, taken.columns, "left_anti")
+    _extend_dimensions(plays, delivery.config.output)
+    fact.append_batch(batch, facts.songplays(plays, songs), files.join(whole, "file", "left_anti"))
 
 
 def reload_month(spark: SparkSession, config: LoadConfig, year: int, month: int) -> None:
     """Rebuild one month of the fact from log files, which must hold all plays of that month."""
-    songs = require_songs(spark, config.output)
-    plays = Delivery(spark, config).plays.where(month_filter("ts", year, month))
+    songs, delivery = require_songs(spark, config.output), Delivery(spark, config)
+    plays = delivery.plays.where(month_filter("ts", year, month))
     _extend_dimensions(plays, config.output)
-    fact = FactTable(spark, config.output)
-    fact.rebuild_month(year, month, plays, facts.title_index(songs.read()))
+    fact, files = FactTable(spark, config.output), plays.select("file").distinct()
+    fact.rebuild_month(year, month, plays, facts.title_index(songs.read()), files)
 
 
 def _extend_dimensions(plays: DataFrame, output: str) -> None:
+    """This goes before any change to the fact, which then never refers to a missing row."""
     spark = plays.sparkSession
-    insert_new_rows(Table(spark, output, USERS), dimensions.users(plays))
-    insert_new_rows(Table(spark, output, TIME), dimensions.time(plays))
+    insert_new_rows(RewritableTable(spark, output, USERS), dimensions.users(plays))
+    insert_new_rows(JournaledTable(spark, output, TIME), dimensions.time(plays))
 
 
 def stage_delivery(
@@ -52,8 +95,8 @@ def stage_delivery(
 ) -> dict[str, DataFrame]:
     """Parse the configured feeds into the staging area `config.output`; return the rows by table.
 
-    Log files replace the days in their names and leave other days alone. Song files replace the
-    catalogue, or with an `update_day` become the catalogue updates of that day.
+    A log file adds to the day in its name, replacing only what was staged from it before. Song
+    files replace the catalogue, or with an `update_day` become the catalogue updates of that day.
     """
     delivery, staged = Delivery(spark, config), {}
     if config.songs and update_day:

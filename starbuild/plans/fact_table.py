@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import month_filter
 from starbuild.functions.text import present
 from starbuild.operators import dimensions, facts
+from starbuild.operators.ordering import number_as_they_lie
 from starbuild.operators.skew import skew_join
 from starbuild.schemas import BIGINT, BOOLEAN, INT, SONGPLAYS, STRING, Layout, struct
 from starbuild.session import small_frame
+from starbuild.sources.files import Location
 from starbuild.sources.journal import JournaledTable
-from starbuild.workspace import materialize
+from starbuild.workspace import materialize, scratch
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -21,23 +26,58 @@ REPAIRABLE_SONGPLAYS = SONGPLAYS.with_columns(
     item_in_session=BIGINT, song=STRING, backfilled=BOOLEAN
 )
 
+# A log file whose plays the fact holds: all of them, or with a year and month only that month's.
+TAKEN_FILE = struct(file=STRING, year=INT, month=INT)
+
 
 class FactTable(JournaledTable):
-    """The songplays table. No change repeats an id, and a stop loses and doubles no row."""
+    """The songplays table. No change repeats an id, and a stop loses and doubles no row.
+
+    It also records which log files it has taken. The record lies in the table's folder and changes
+    together with the rows, so replacing the table forgets it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout = SONGPLAYS):
         super().__init__(spark, root, layout)
 
-    def append_batch(self, batch: str, rows: DataFrame) -> None:
+    def taken_files(self) -> DataFrame:
+        """The record of log files. Without one, nobody can tell which files are new to the rows."""
+        if self._taken.exists():
+            reader = self.spark.read.schema(TAKEN_FILE)
+            return reader.parquet(str(self._taken), recursiveFileLookup=True)
+        if not self.read().isEmpty():
+            raise ValueError(f"{self.location} has no record of its log files; load the logs again")
+        return small_frame(self.spark, [], TAKEN_FILE)
+
+    def replace_from_files(self, rows: DataFrame, files: DataFrame) -> None:
+        """Replace the table by the fact rows of these log files."""
+        batch = uuid4().hex
+        self.replace(rows)
+        self._announce(batch, files)
+        self._with_change(batch)
+
+    def append_batch(self, batch: str, rows: DataFrame, files: DataFrame | None = None) -> None:
         """Append fact rows once per batch name. Each goes to the month in which it was played."""
         if not self.has_batch(batch):
-            self.append_once(batch, self._with_new_ids(rows))
-
-    def rebuild_month(self, year: int, month: int, plays: DataFrame, songs: DataFrame) -> None:
+            with scratch(self.spark):
+                self._announce(batch, files)
+                self.append_once(batch, self._with_new_ids(rows))
+
+    def rebuild_month(
+        self,
+        year: int,
+        month: int,
+        plays: DataFrame,
+        songs: DataFrame,
+        files: DataFrame | None = None,
+    ) -> None:
         """Replace one month by the fact rows of those plays that started in it."""
-        of_month = plays.where(month_filter("ts", year, month))
+        of_month, batch = plays.where(month_filter("ts", year, month)), uuid4().hex
         if not of_month.isEmpty():
-            self.rewrite_partitions(self._with_new_ids(facts.songplays(of_month, songs)))
+            if files is not None:
+                self._announce(batch, files.withColumns({"year": F.lit(year), "month": F.lit(month)}))
+            with scratch(self.spark):
+                self._commit("replace", self._with_new_ids(facts.songplays(of_month, songs)), batch)
         elif not self.read_partitions([(year, month)]).isEmpty():
             self.clear_partition((year, month))
 
@@ -82,7 +122,28 @@ class FactTable(JournaledTable):
             self.rewrite_partitions(rows, lambda staged: _one_task_per_file(staged, plan, n_tasks))
 
     def _with_new_ids(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("songplay_id", F.col("songplay_id") + self._next_id())
+        """The rows, gathered by month and numbered without gaps, so that ids never run out."""
+        gathered = rows.drop("songplay_id").hint("rebalance", *self.layout.partition_by)
+        numbered = number_as_they_lie(gathered, "songplay_id")
+        return numbered.withColumn("songplay_id", F.col("songplay_id") + (self._next_id() - 1))
+
+    @property
+    def _taken(self) -> Location:
+        return self.journal / "taken"
+
+    def _announcement(self, batch: str) -> Location:
+        return self.journal / f"files-{sha256(batch.encode()).hexdigest()}"
+
+    def _announce(self, batch: str, files: DataFrame | None) -> None:
+        """List the files of a batch. They join the record only once the batch is committed."""
+        if files is not None:
+            files.write.parquet(str(self._announcement(batch)), mode="overwrite")
+
+    def _with_change(self, batch: str) -> None:
+        files = self._announcement(batch)
+        if files.exists():
+            # The first list becomes the folder itself, so that there never is an empty record.
+            files.move_to(self._taken / files.name if self._taken.exists() else self._taken)
 
     def _next_id(self) -> int:
         """An id above all stored ones. The note spares every batch but the first a table scan."""

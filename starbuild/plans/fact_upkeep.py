@@ -13,7 +13,7 @@ from starbuild.operators.summaries import before_and_after, stack
 from starbuild.plans.fact_table import REPAIRABLE_SONGPLAYS, FactTable
 from starbuild.schemas import DATE, LOG_TABLES, SONGPLAYS, TIME, USERS
 from starbuild.sources import staging
-from starbuild.sources.tables import Table
+from starbuild.sources.tables import Table, read_star
 from starbuild.workspace import materialize, output_folder
 
 # A fact that remembers which monthly delivery each row came with.
@@ -27,8 +27,12 @@ def replace_log_tables(plays: DataFrame, songs: DataFrame, output: str) -> DataF
     spark = plays.sparkSession
     Table(spark, output, USERS).replace(dimensions.users(plays))
     Table(spark, output, TIME).replace(dimensions.time(plays))
-    Table(spark, output, SONGPLAYS).replace(facts.songplays(plays, songs))
-    stored = {layout.name: Table(spark, output, layout).read() for layout in LOG_TABLES}
+    Table(spark, output, SONGPLAYS).replace(facts.songplays_to_store(plays, songs))
+    return monthly_row_counts(spark, output)
+
+
+def monthly_row_counts(spark: SparkSession, output: str) -> DataFrame:
+    stored = read_star(spark, output, LOG_TABLES)
     return stack("table_name", stored).groupBy("table_name", *_MONTH).count()
 
 
@@ -81,7 +85,7 @@ def songplays_month_reload(
     plays, songs = staging.plays(spark, data_dir), materialize(staging.songs(spark, data_dir))
     fact = FactTable(spark, output_folder(spark, output))
     on_time = plays.where(F.col("file_date") <= F.last_day(F.lit(date(year, month, 1))))
-    fact.replace(facts.songplays(on_time, songs))
+    fact.replace(facts.songplays_to_store(on_time, songs))
     before = materialize(fact.read().groupBy(*_MONTH).count())
     fact.rebuild_month(year, month, plays, songs)
     return before_and_after(before, fact.read().groupBy(*_MONTH).count())
@@ -96,7 +100,7 @@ def songplays_backfill_songs(
     song with the played title, so it adds no rows and keeps every `songplay_id`.
     """
     plays, songs = staging.plays(spark, data_dir), staging.songs(spark, data_dir)
-    rows = facts.songplays(plays, songs, item_in_session="itemInSession", song="song")
+    rows = facts.songplays_to_store(plays, songs, item_in_session="itemInSession", song="song")
     fact = FactTable(spark, output_folder(spark, output), REPAIRABLE_SONGPLAYS)
     fact.replace(rows.withColumn("backfilled", F.lit(False)))
     fact.backfill(staging.song_updates(spark, data_dir))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starbuild.config import LoadConfig
 from starbuild.operators import dimensions, facts
 from starbuild.operators.summaries import row_counts, stack
+from starbuild.plans.fact_table import FactTable
 from starbuild.schemas import INT, LOG_TABLES, SONG_TABLES, SONGPLAYS, SONGS, STAR, Layout
 from starbuild.sources import archive, feeds, staging
 from starbuild.sources.delivery import Delivery
@@ -56,7 +57,11 @@ class StarLoad:
         return Table(self.spark, self.config.output, layout)
 
     def write(self, layout: Layout, rows: DataFrame) -> None:
-        self.table(layout).replace(rows)
+        if layout is SONGPLAYS:
+            fact = FactTable(self.spark, self.config.output)
+            fact.replace_from_files(rows, self.delivery.log_files)
+        else:
+            self.table(layout).replace(rows)
 
     def written_in_run(self, layout: Layout) -> int | None:
         """Which run of this load finished the table, counted from 1; None if none did."""
@@ -86,7 +91,7 @@ class StarLoad:
             "artists": lambda: dimensions.artists(self.delivery.song_records),
             "users": lambda: dimensions.users(self.delivery.plays),
             "time": lambda: dimensions.time(self.delivery.plays),
-            "songplays": lambda: facts.songplays(
+            "songplays": lambda: facts.songplays_to_store(
                 self.delivery.plays, facts.title_index(self._stored_songs)
             ),
         }

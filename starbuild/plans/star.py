@@ -71,7 +71,7 @@ def fact_songplays(spark: SparkSession, data_dir: str, output: str | None = None
     the artist is, or one row with null ids. Resent plays are not merged. `year` and `month` are
     those of `start_time`, and `songplay_id` is unique but has gaps.
     """
-    fact = facts.songplays(staging.plays(spark, data_dir), staging.songs(spark, data_dir))
+    fact = facts.songplays_to_store(staging.plays(spark, data_dir), staging.songs(spark, data_dir))
     return store(fact, SONGPLAYS, output)
 
 

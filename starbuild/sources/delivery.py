@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starbuild.config import LoadConfig
 from starbuild.functions.events import is_play
-from starbuild.functions.json_lines import GOOD
 from starbuild.functions.paths import split_pattern
 from starbuild.operators.facts import PLAY_FIELDS
 from starbuild.schemas import LOG_RECORD, SONG_RECORD, Layout
@@ -25,13 +23,14 @@ class Delivery:
     """The good records of a delivery. Bad lines go to the configured quarantine, if there is one.
 
     Parsing JSON is most of the cost of a load, so a feed is parsed when it is first asked for and
-    then kept as Parquet for all the tables that need it.
+    then kept as Parquet for all the tables that need it. With `log_lines`, the log is just these
+    (path, body) rows of the configured files.
     """
 
-    def __init__(self, spark: SparkSession, config: LoadConfig):
+    def __init__(self, spark: SparkSession, config: LoadConfig, log_lines: DataFrame | None = None):
         self.spark = spark
         self.config = config
-        self._listed: dict[str, DataFrame] = {}
+        self._listed = {} if log_lines is None else {"logs": log_lines}
 
     def lines(self, feed: str) -> DataFrame:
         """The lines of `songs` or `logs`. The files are listed once; finding none is an error."""
@@ -44,23 +43,35 @@ class Delivery:
     def song_records(self) -> DataFrame:
         # Rebalancing packs the content of very many tiny files into a few large ones.
         typed = feeds.typed_lines(self.lines("songs"), SONG_RECORD).hint("rebalance")
-        return self._good_records(typed, feeds.BAD_SONG_LINES)
+        return feeds.good_records(self._stored(typed, feeds.BAD_SONG_LINES))
 
     @cached_property
     def events(self) -> DataFrame:
-        """Log records of all pages with all their fields."""
-        typed = feeds.typed_lines(self.lines("logs"), LOG_RECORD)
-        return self._good_records(typed, feeds.BAD_LOG_LINES)
+        """Log records of all pages with all their fields, and the URI of their `file`."""
+        typed = self._stored(feeds.typed_lines(self.lines("logs"), LOG_RECORD), feeds.BAD_LOG_LINES)
+        return feeds.good_records(typed).withColumn("file", self.log_file)
 
     @cached_property
-    def plays(self) -> DataFrame:
-        """Only the plays, and of these only the fields that the star schema needs."""
+    def _star_lines(self) -> DataFrame:
+        """The typed lines of the log with their `file`, and only the fields that the star needs."""
         typed = feeds.typed_lines(self.lines("logs"), LOG_RECORD, _STAR_FIELDS)
-        wanted = typed.where(is_play() | (F.col("verdict") != GOOD))
-        return self._good_records(wanted, feeds.BAD_LOG_LINES)
+        return self._stored(typed, feeds.BAD_LOG_LINES).withColumn("file", self.log_file)
+
+    @property
+    def plays(self) -> DataFrame:
+        return self._star_lines.where(is_play())
+
+    @property
+    def log_files(self) -> DataFrame:
+        return self._star_lines.select("file").distinct()
+
+    @property
+    def log_file(self) -> Column:
+        """The URI of the log file with a row's `path`."""
+        return feeds.file_uri(self.spark, split_pattern(self.config.location("logs"))[0])
 
-    def _good_records(self, typed: DataFrame, bad_lines: Layout) -> DataFrame:
+    def _stored(self, typed: DataFrame, bad_lines: Layout) -> DataFrame:
         parsed = materialize(typed)
         if self.config.quarantine:
             feeds.quarantine(parsed, Table(self.spark, self.config.quarantine, bad_lines))
-        return feeds.good_records(parsed)
+        return parsed

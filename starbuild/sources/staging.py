@@ -17,19 +17,27 @@ SCHEMAS = {
     "song_updates": extended(SONG_RECORD, file_date=DATE),
     "log_lines": struct(path=STRING, line_no=BIGINT, body=STRING),
     "song_files": struct(path=STRING, body=STRING),
+    "erasure_requests": struct(request_id=BIGINT, userId=STRING, request_date=DATE),
 }
 
 
 def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    schema = SCHEMAS[name]
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").select(*schema.names)
 
 
 def write(rows: DataFrame, folder: str, name: str) -> None:
-    """Replace a staging table. One with a `file_date` keeps the days that the rows do not bring."""
-    columns = SCHEMAS[name].fieldNames()
+    """Replace a staging table, or just the `file_date`s of the rows if it has that column.
+
+    Rows that name their `file` replace only the rows of that file within a day.
+    """
+    columns, folders = SCHEMAS[name].fieldNames(), ["file_date"]
+    if "file" in rows.columns:
+        rows = rows.withColumn("source", F.concat(F.lit("f"), F.md5("file")))
+        columns, folders = [*columns, "source"], [*folders, "source"]
     writer = rows.select(*columns).write.mode("overwrite")
     if "file_date" in columns:
-        writer = writer.partitionBy("file_date").option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
     writer.parquet(f"{folder}/{name}.parquet")
 
 
@@ -58,6 +66,11 @@ def song_updates(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, folder, "song_updates")
 
 
+def erasure_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests of users to have their personal data erased."""
+    return _read(spark, folder, "erasure_requests")
+
+
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Archived log files as unparsed (path, line_no, body)."""
     return _read(spark, folder, "log_lines")

@@ -2,25 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starbuild.config import LoadConfig
 from starbuild.functions.paths import split_pattern
+from starbuild.operators import facts
+from starbuild.plans.deliveries import extend_star
+from starbuild.plans.fact_table import FactTable
 from starbuild.schemas import LOG_RECORD
 from starbuild.sources import feeds
+from starbuild.sources.delivery import Delivery
 from starbuild.sources.tables import require_songs
 from starbuild.streaming.counts import HourlyPlays, TrendingSongs
 from starbuild.streaming.ingest import LogIngest
 from starbuild.streaming.journeys import ListeningSpells, PlaysBeforeUpgrade
 from starbuild.streaming.runner import StreamJob
-from starbuild.streaming.star import CurrentUsers, LiveSongplays, UniquePlays
+from starbuild.streaming.star import CurrentUsers, UniquePlays
+
+
+class LiveStar(StreamJob):
+    """Extends users, time and songplays from a stream of (path, body).
+
+    It shares the fact's record of log files with loads, appends and catch-ups, so a file that any
+    of them has taken adds nothing.
+    """
+
+    name = "songplays"
+    fields = ("path", "body")
+
+    def __init__(self, spark: SparkSession, config: LoadConfig):
+        super().__init__(spark, config.output)
+        self.config = config
+        self.songs = facts.title_index(require_songs(spark, config.output).read())
+        # Refuse to start on a fact without a record, rather than in the first batch.
+        FactTable(spark, config.output).taken_files()
+
+    def select(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
+        extend_star(Delivery(self.spark, self.config, rows), self.songs, batch)
+
+    def result(self) -> DataFrame:
+        return FactTable(self.spark, self.output).read()
+
 
 STREAM_JOBS = {
     job.name: job
     for job in (
         LogIngest,
-        LiveSongplays,
+        LiveStar,
         UniquePlays,
         CurrentUsers,
         HourlyPlays,
@@ -31,20 +63,20 @@ STREAM_JOBS = {
 }
 
 
-def open_job(spark: SparkSession, name: str, output: str) -> StreamJob:
-    """The job of that name, with its tables in the output folder."""
-    if name == LiveSongplays.name:
-        return LiveSongplays(require_songs(spark, output).read(), output)
-    return STREAM_JOBS[name](spark, output)
+def open_job(spark: SparkSession, name: str, config: LoadConfig) -> StreamJob:
+    """The job of that name, with its tables in the configured output folder."""
+    if name == LiveStar.name:
+        return LiveStar(spark, config)
+    return STREAM_JOBS[name](spark, config.output)
 
 
 def follow_logs(job: StreamJob, config: LoadConfig, interval: str | None = None) -> StreamingQuery:
     """Feed the job the log files that it has not seen: every `interval`, or else just once.
 
-    Only `LogIngest` is given the bad lines; all other jobs get the good records.
+    A job that reads the `body` is given all lines; any other gets the good records.
     """
     lines = feeds.stream_lines(job.spark, *split_pattern(config.location("logs")))
-    if isinstance(job, LogIngest):
+    if "body" in job.fields:
         return job.start(lines, interval)
     records = feeds.good_records(feeds.typed_lines(lines, LOG_RECORD))
     return job.start(feeds.dated(records), interval)

@@ -124,6 +124,10 @@ def write_odd_staging(folder: Path, seed: int = 1) -> str:
             {"path": draw.choice(log_paths), "line_no": number, "body": body}
             for number, body in enumerate(log_lines, start=1)
         ],
+        erasure_requests=[
+            {"request_id": number, "userId": user, "request_date": deliveries[0]}
+            for number, user in enumerate(["7", "7", "3", "4 ", "nobody", "", None])
+        ],
     )
 
 

@@ -12,7 +12,7 @@ from starbuild.config import LoadConfig
 from starbuild.plans.load import StarLoad
 from starbuild.schemas import SONG_TABLES
 from starbuild.streaming.live import STREAM_JOBS
-from tests.builders import data_files, event, line, ms, song, write_files
+from tests.builders import data_files, event, line, ms, song, write_files, write_table
 
 
 @pytest.fixture
@@ -55,6 +55,8 @@ def test_the_command_line_runs_jobs_with_settings(spark, command, odd_dir, tmp_p
         "stage data",
         "compact --output nowhere",
         "append today *.json --output nowhere",
+        "catch-up --logs *.json --output nowhere",
+        "purge 2025-01-01 --output nowhere",
         "run nothing data",
         "run dim_time data colour=red",
     ],
@@ -126,6 +128,33 @@ def test_staged_days_add_up_and_can_be_staged_again(command, tmp_path):
     assert "|2001|200.0|year|2024-12-16|NULL|true|" in command("run", "songs_history", area)
 
 
+def test_a_late_file_adds_to_its_staged_day(command, tmp_path):
+    files = {f"2024-12-10-events-0{n}.json": [line(event())] * n for n in (5, 1)}
+    root, area = write_files(tmp_path / "in", files), tmp_path / "staging"
+    for name in (*files, "2024-12-10-events-01.json"):
+        command("stage", area, "--logs", f"{root}/{name}")
+    assert "|2024-12-10|6|" in command("run", "log_volume_alerts", area)
+
+
+def test_a_stream_after_a_load_adds_only_new_files_and_their_users(
+    spark, command, config, loaded_until_december
+):
+    whole = replace(config, output=f"{config.output}-whole")
+    StarLoad(spark, whole).run()
+    command("stream", "songplays", "--logs", config.logs, *loaded_until_december)
+    assert command("diff", whole.output, *loaded_until_december).count("|0|0|") == 5
+    assert "newlogfiles:0" in command("catch-up", "--logs", config.logs, *loaded_until_december)
+
+
+def test_the_command_line_erases_and_purges(spark, command, config, tmp_path):
+    StarLoad(spark, config).run()
+    write_table(tmp_path / "requests.parquet", "erasure_requests", [{"userId": "2"}])
+    printed = command("erase", tmp_path / "requests.parquet", "--output", config.output)
+    assert "|users|1|" in printed and "|songplays|3|" in printed
+    printed = command("purge", "2025-01-01", "--output", config.output)
+    assert "|users|0|" in printed and "|songplays|1|" in printed
+
+
 STREAMED = {
     "log_ingest": "|2024-12-11-events.json|2|1|1|",
     "songplays": "|paid|NULL|NULL|",

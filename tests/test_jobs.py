@@ -39,6 +39,10 @@ def without_free_columns(name: str, result: DataFrame) -> DataFrame:
         n_rows, n_ids = result.agg(F.count("*"), F.count_distinct("songplay_id")).first()
         assert n_ids == n_rows
         return result.drop("songplay_id")
+    if name == "users_erasure":
+        fact = result.where("table_name = 'songplays'")
+        assert fact.select("songplay_id").dropna().distinct().count() == fact.count()
+        return result.drop("songplay_id")
     if name == "songplays_compaction":
         assert all(row.files_before >= row.files_after == 1 for row in result.collect())
         return result.drop("files_before", "files_after")

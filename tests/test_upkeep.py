@@ -10,13 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starbuild.operators import dimensions, facts
-from starbuild.plans.dimension_upkeep import CURRENT_SONGS, insert_new_rows, merge_songs
+from starbuild.plans.dimension_upkeep import current_songs, insert_new_rows, merge_songs
 from starbuild.plans.fact_table import REPAIRABLE_SONGPLAYS, FactTable
 from starbuild.plans.rollup import DAILY_SONG_PLAYS, daily_song_plays, refresh_rollup
 from starbuild.schemas import USERS
 from starbuild.sources import staging
 from starbuild.sources.files import Location
-from starbuild.sources.journal import JournaledTable
 from starbuild.sources.tables import Table
 from tests.builders import data_files, event, events, ms, song, song_records, song_updates
 from tests.comparing import data_folder, rows_of
@@ -56,6 +55,14 @@ def test_appends_keep_stored_rows_and_never_repeat_an_id(spark, fact, songs, tmp
     assert stored.items() <= data_files(fact.location).items()
 
 
+def test_an_append_uses_up_one_id_for_each_row(spark, fact, songs, uncoalesced):
+    (highest,) = rows_of(fact.read().select("songplay_id"))[-1]
+    plays = events(spark, *[NOVEMBER, DECEMBER, UNDATED, DECEMBER] * 10).repartition(7)
+    for batch in "ab":
+        fact.append_batch(batch, facts.songplays(plays, songs))
+    assert rows_of(fact.read().select("songplay_id"))[3:] == [(highest + n,) for n in range(1, 81)]
+
+
 def test_rebuilding_a_month_touches_no_other_and_can_be_repeated(spark, fact, songs):
     november = files_of(fact, "year=2024/month=11")
     for _ in range(2):
@@ -157,8 +164,8 @@ def test_song_deliveries_can_be_merged_in_any_order_and_twice(spark, tmp_path, o
         song(year=2010, file_date=date(2024, 11, 4)),
         song(year=None, artist_id="AR2", file_date=date(2024, 11, 11)),
     ]
-    table = JournaledTable(spark, str(tmp_path), CURRENT_SONGS)
+    table = current_songs(spark, str(tmp_path))
     for number in (*order, order[0]):
         merge_songs(table, song_updates(spark, deliveries[number]))
     expected = ("SO1", "Dawn", "AR2", None, 200.0, date(2024, 11, 11), False)
-    assert rows_of(table.read().drop("bucket")) == [expected]
+    assert rows_of(table.read()) == [expected]
