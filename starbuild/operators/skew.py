@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.schemas import BIGINT, struct
@@ -29,6 +29,10 @@ _SAMPLED_ROWS_PER_SALT = 100
 _PAIRED_SAMPLE = 0.05
 
 
+def configured_rows_per_salt(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+
+
 @dataclass(frozen=True)
 class Salting:
     """Over how many salts each hot key is spread, by the hash of the key."""
@@ -51,7 +55,7 @@ class Salting:
         """
         spark = rows.sparkSession
         if rows_per_salt is None:
-            rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+            rows_per_salt = configured_rows_per_salt(spark)
         fraction = min(max_fraction, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
         key = F.xxhash64(*keys).alias("key")
         sampled = rows.select(key).sample(fraction, seed=0)

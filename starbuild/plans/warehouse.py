@@ -17,6 +17,7 @@ from starbuild.functions.clock import LATEST_MS
 from starbuild.functions.events import PLAY_PAGE
 from starbuild.functions.numbers import sum_or_zero
 from starbuild.operators.facts import STRICT_COLUMNS
+from starbuild.operators.skew import MAX_HOT_KEYS, configured_rows_per_salt
 from starbuild.operators.summaries import stack
 from starbuild.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
 from starbuild.sources import staging
@@ -45,6 +46,7 @@ _CATALOGUE_ROWS = {
     """,
 }
 
+# The plays of a much played track are spread over several salts, and its songs copied to each.
 _DELIVERED_PLAYS = """
     WITH plays AS (
         SELECT *,
@@ -54,6 +56,29 @@ _DELIVERED_PLAYS = """
         WHERE page = :play_page
           AND (:since IS NULL OR file_date >= :since)
           AND (:before IS NULL OR file_date < :before)
+    ),
+    hot_tracks AS (
+        SELECT xxhash64(song, artist) AS track, ceil(count(*) / :rows_per_salt) AS n_salts
+        FROM plays
+        GROUP BY track
+        HAVING n_salts > 1
+        ORDER BY n_salts DESC, track
+        LIMIT :max_hot_tracks
+    ),
+    salted_plays AS (
+        SELECT /*+ BROADCAST(hot_tracks) */ *,
+               pmod(xxhash64(ts, sessionId, userId), coalesce(n_salts, 1)) AS salt
+        FROM plays LEFT JOIN hot_tracks ON track = xxhash64(song, artist)
+    ),
+    salted_tracks AS (
+        SELECT /*+ BROADCAST(hot_tracks) */ song, artist, song_id, artist_id,
+               explode(sequence(0, coalesce(n_salts, 1) - 1)) AS salt
+        FROM (
+            SELECT title AS song, artist_name AS artist, song_id, artist_id
+            FROM staging_songs
+            GROUP BY ALL
+        )
+        LEFT JOIN hot_tracks ON track = xxhash64(song, artist)
     )
 """
 
@@ -79,16 +104,11 @@ _PLAY_ROWS = {
             WHERE start_time IS NOT NULL
             GROUP BY start_time
         )
+        ORDER BY start_time
     """,
-    # Both sides are shuffled for this join alone, which lets adaptive execution split a hot track.
     "fact_songplay": """
         SELECT start_time, userId, level, song_id, artist_id, sessionId, location, userAgent
-        FROM plays
-        JOIN (
-            SELECT title AS song, artist_name AS artist, song_id, artist_id
-            FROM staging_songs
-            GROUP BY ALL
-        ) USING (song, artist)
+        FROM salted_plays JOIN salted_tracks USING (song, artist, salt)
         GROUP BY ALL
     """,
 }
@@ -104,8 +124,22 @@ def _query(table: str) -> str:
     return _CATALOGUE_ROWS.get(table) or _DELIVERED_PLAYS + _PLAY_ROWS[table]
 
 
-def _parameters(since: date | None = None, before: date | None = None) -> dict[str, object]:
-    return {"play_page": PLAY_PAGE, "latest_ms": LATEST_MS, "since": since, "before": before}
+def _parameters(
+    spark: SparkSession, since: date | None = None, before: date | None = None
+) -> dict[str, object]:
+    return {
+        "play_page": PLAY_PAGE,
+        "latest_ms": LATEST_MS,
+        "since": since,
+        "before": before,
+        "rows_per_salt": configured_rows_per_salt(spark),
+        "max_hot_tracks": MAX_HOT_KEYS,
+    }
+
+
+def query_staged(spark: SparkSession, statement: str) -> DataFrame:
+    """Run a statement that may use `plays` and the other relations of the inserts."""
+    return spark.sql(_DELIVERED_PLAYS + statement, _parameters(spark))
 
 
 class Warehouse:
@@ -128,6 +162,11 @@ class Warehouse:
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
+    def use(self) -> None:
+        """Let this session's SQL name the tables without their database, as in `FROM dim_song`."""
+        for table in TABLES:
+            self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} AS TABLE {self.name(table)}")
+
     def load_catalogue(self) -> None:
         """Append the songs and artists of `staging_songs`."""
         for table in _CATALOGUE_ROWS:
@@ -136,7 +175,7 @@ class Warehouse:
     def load_plays(self, since: date | None = None, before: date | None = None) -> None:
         """Append what the log files of a range of days hold; an end that is None is open."""
         for table in _PLAY_ROWS:
-            self._insert(table, _parameters(since, before))
+            self._insert(table, _parameters(self.spark, since, before))
 
     def sizes(self) -> DataFrame:
         """(table_name, n_rows, n_distinct): the difference is what overlapping loads repeated."""
@@ -162,10 +201,12 @@ def etl_sql_load(
     """Fill a new warehouse with the catalogue and two loads of the log; count what it holds.
 
     Log files before the day `second_load` make up the first load. Five rows of (table_name, n_rows,
-    n_distinct); the gap between the counts is what both loads held.
+    n_distinct); the gap between the counts is what both loads held. Afterwards the session's SQL
+    knows the five tables and both staging inputs by their plain names.
     """
     warehouse = Warehouse(spark, database or f"star_{uuid4().hex}")
     warehouse.create(output_folder(spark, output))
+    warehouse.use()
     stage(staging.song_records(spark, data_dir), staging.events(spark, data_dir))
     warehouse.load_catalogue()
     warehouse.load_plays(before=second_load)
@@ -176,7 +217,8 @@ def etl_sql_load(
 def _preview(table: str, spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that one load of the whole staging area would insert into the table."""
     stage(staging.song_records(spark, data_dir), staging.events(spark, data_dir))
-    return spark.sql(_query(table), _parameters()).toDF(*TABLES[table].fieldNames())
+    rows = query_staged(spark, (_CATALOGUE_ROWS | _PLAY_ROWS)[table])
+    return rows.toDF(*TABLES[table].fieldNames())
 
 
 def dim_songs_sql(spark: SparkSession, data_dir: str) -> DataFrame:

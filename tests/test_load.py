@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -10,10 +11,12 @@ import pytest
 
 from starbuild.config import LoadConfig, read_config
 from starbuild.plans.load import StarLoad
-from starbuild.plans.star import dim_time
+from starbuild.plans.star import dim_time, fact_songplays
 from starbuild.plans.subset import dev_subset
+from starbuild.plans.warehouse import dim_time_sql, etl_sql_load
 from starbuild.quality.star import LayoutMismatch, verify_layout
 from starbuild.schemas import LOG_TABLES, SONG_TABLES, SONGPLAYS, SONGS, STAR, TIME
+from starbuild.session import session_with
 from starbuild.sources import feeds
 from starbuild.sources.tables import Table
 from tests.builders import data_files
@@ -70,6 +73,19 @@ def test_a_mistyped_location_does_not_empty_the_tables(spark, config):
     assert data_files(config.output) == before
 
 
+def test_a_pattern_of_the_wrong_depth_does_not_empty_the_tables(spark, config):
+    StarLoad(spark, config).run()
+    before = data_files(config.output)
+    for wrong in (
+        replace(config, songs=config.songs.removesuffix("*/").removesuffix("*/")),
+        replace(config, logs=config.logs.replace("*/*/", "")),
+        replace(config, logs=config.logs.replace("*/*/", "*/*/*/")),
+    ):
+        with pytest.raises(FileNotFoundError, match="no files"):
+            StarLoad(spark, wrong).run()
+    assert data_files(config.output) == before
+
+
 def test_bad_lines_of_both_feeds_can_be_kept(spark, config, tmp_path):
     StarLoad(spark, replace(config, quarantine=str(tmp_path))).run()
     kept = [Table(spark, str(tmp_path), bad) for bad in (feeds.BAD_SONG_LINES, feeds.BAD_LOG_LINES)]
@@ -107,6 +123,24 @@ def test_time_files_are_sorted_and_do_not_overlap(spark, tmp_path):
     assert times == sorted(set(times))
 
 
+def test_many_shuffle_partitions_make_few_files(spark, tmp_path):
+    wide = {"spark.sql.shuffle.partitions": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    dim_time(session_with(spark, wide), data_folder("sf0.01"), str(tmp_path))
+    divided = wide | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    fact_songplays(session_with(spark, divided), data_folder("sf0.01"), str(tmp_path))
+    per_month = Counter(Path(name).parent for name in data_files(tmp_path))
+    assert len(per_month) > 8 and max(per_month.values()) <= 2
+
+
+def test_the_warehouse_is_known_to_sql_by_plain_names(spark):
+    session, data_dir = spark.newSession(), data_folder("sf0.001")
+    for name, n_rows, _ in rows_of(etl_sql_load(session, data_dir)):
+        assert session.sql(f"SELECT * FROM {name}").count() == n_rows > 0
+    assert not session.sql("FROM staging_events JOIN staging_songs ON song = title").isEmpty()
+    times = dim_time_sql(session, data_dir).toArrow()["start_time"].to_pylist()
+    assert times == sorted(times)
+
+
 @pytest.mark.parametrize(
     ("columns", "partitions", "mode", "complaint"),
     [
