@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starbuild.functions.clock import month_start
 from starbuild.functions.events import PAID, TRACK
+from starbuild.functions.text import present
 from starbuild.operators.listening import STEP, track_plays, user_events
 from starbuild.operators.skew import skew_join
 from starbuild.sources import staging
@@ -16,8 +17,11 @@ from starbuild.workspace import materialize
 def payout_shares(events: DataFrame) -> DataFrame:
     """Per month and artist, the share of all paid plays and the share of all subscriptions."""
     paid = track_plays(user_events(events)).where(F.col("level") == PAID)
-    # A resent play must not be paid twice, even if the copy carries a later time.
-    plays = paid.groupBy("userId", *STEP, *TRACK).agg(month_start(F.min("ts")).alias("month_start"))
+    # A resent play must not be paid twice, even if the copy carries a later time. Without a place
+    # in a session, only the very same time shows a row to be a copy.
+    own_time = F.when(~present(*STEP), F.col("ts"))
+    copies = paid.groupBy("userId", *STEP, *TRACK, own_time)
+    plays = copies.agg(month_start(F.min("ts")).alias("month_start"))
     counts = materialize(plays.groupBy("month_start", "userId", "artist").count())
     subscriber = ["month_start", "userId"]
     subscribers = counts.groupBy(*subscriber).agg(F.sum("count").alias("own_plays"))

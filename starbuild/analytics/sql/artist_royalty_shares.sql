@@ -2,7 +2,8 @@ WITH paid AS (
     SELECT userId, artist, date_trunc('month', min(event_date))::DATE AS month_start
     FROM track_plays
     WHERE level = 'paid' AND userId <> '' AND ts IS NOT NULL
-    GROUP BY userId, sessionId, itemInSession, artist, song
+    GROUP BY userId, sessionId, itemInSession, artist, song,
+             CASE WHEN sessionId IS NULL OR itemInSession IS NULL THEN ts END
 ),
 valued AS (
     SELECT *,

@@ -15,6 +15,11 @@ counts AS (
            count(*) FILTER (NOT is_new AND NOT stayed) AS n_returned
     FROM visits
     GROUP BY ALL
+    UNION
+    SELECT week_start + 7, 0, 0, 0, 0
+    FROM weeks
+    WHERE week_start + 7 NOT IN (SELECT week_start FROM weeks)
+      AND week_start < (SELECT max(week_start) FROM weeks)
 )
 SELECT *,
        (SELECT count(*) FROM weeks WHERE weeks.week_start = counts.week_start - 7) - n_retained

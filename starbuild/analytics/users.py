@@ -122,15 +122,17 @@ def weekly_growth(events: DataFrame) -> DataFrame:
         F.count_if(F.col("move").isin(*arrivals)).alias("n_active"),
         *[F.count_if(F.col("move") == move).alias(move) for move in (*arrivals, "n_lapsed")],
     )
-    return counts.where(F.col("n_active") > 0)
+    # The latest row holds only the lapses of a week that has not been logged yet.
+    latest = F.max("week_start").over(Window.partitionBy())
+    return counts.withColumn("latest", latest).where("week_start < latest").drop("latest")
 
 
 def listener_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the weekly change in listeners by who joined, came back and lapsed.
 
-    One row per week with plays, from Monday. Its `n_active` listeners are new, retained from the
-    week before, or returned after a gap; `n_lapsed` played the week before but not now. So the
-    change from the week before is `n_new + n_returned - n_lapsed`.
+    One row per week with plays or lapses, from Monday, up to the last week with plays. Its
+    `n_active` listeners are new, retained from the week before, or returned after a gap; `n_lapsed`
+    played the week before but not now. So the change is `n_new + n_returned - n_lapsed`.
     """
     return weekly_growth(staging.events(spark, data_dir))
 

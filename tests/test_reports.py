@@ -10,8 +10,9 @@ from starbuild.analytics.users import weekly_growth
 from starbuild.functions.clock import DAY_MS
 from starbuild.plans.dimension_upkeep import song_versions
 from starbuild.quality.deliveries import field_history
-from starbuild.quality.events import daily_volumes
+from starbuild.quality.events import daily_volumes, log_dedup_events, log_validation
 from starbuild.schemas import LOG_RECORD
+from starbuild.sources import staging
 from tests.builders import event, events, frame, ms, song, song_updates
 from tests.comparing import assert_same_rows, rows_of
 
@@ -26,6 +27,34 @@ def test_a_busy_subscriber_moves_only_their_own_fee(spark):
     assert_same_rows(rows_of(shares), [("Loop", 9, 1, 0.9, 0.5), ("Vela", 1, 1, 0.1, 0.5)])
 
 
+def test_plays_without_a_session_are_copies_only_at_the_same_time(spark):
+    days = ("2024-11-05", "2024-12-05", "2024-12-06", "2025-01-05", "2025-01-05")
+    played = [event(level="paid", sessionId=None, ts=ms(day)) for day in days]
+    shares = payout_shares(events(spark, *played)).select("month_start", "n_plays")
+    assert [n_plays for _, n_plays in rows_of(shares)] == [1, 2, 1]
+
+
+def test_a_week_in_which_everybody_lapses_has_its_row(spark):
+    played = [event(ts=ms(str(MONDAY)) + 7 * week * DAY_MS) for week in (0, 3)]
+    assert rows_of(weekly_growth(events(spark, *played))) == [
+        (MONDAY, 1, 1, 0, 0, 0),
+        (MONDAY + timedelta(weeks=1), 0, 0, 0, 0, 1),
+        (MONDAY + timedelta(weeks=3), 1, 0, 0, 1, 0),
+    ]
+
+
+def test_validation_and_deduplication_store_whole_records(spark, odd_dir, tmp_path):
+    def stored(name: str):
+        return spark.read.parquet(f"{tmp_path}/{name}_events_table.parquet").select(*log.columns)
+
+    log = staging.events(spark, odd_dir)
+    log_validation(spark, odd_dir, str(tmp_path))
+    assert not stored("clean").isEmpty()
+    assert rows_of(stored("clean").union(stored("quarantined"))) == rows_of(log)
+    assert log_dedup_events(spark, odd_dir, str(tmp_path)).count() == stored("unique").count()
+    assert stored("unique").exceptAll(log).isEmpty()
+
+
 def test_growth_accounts_for_every_listener(spark):
     weeks = {"steady": [0, 1, 2], "back": [0, 2], "once": [1]}
     played = [
