@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbuild.operators.baskets import frequent_sets, shared_baskets
+from starbuild.operators.baskets import CROWDED, frequent_sets, shared_baskets
 from starbuild.operators.communities import communities
+from starbuild.operators.crowds import Crowds, add_crowded_baskets
 from starbuild.operators.listening import session_artists
 from starbuild.operators.ordering import top_rows
 from starbuild.operators.skew import skew_join
@@ -14,15 +15,22 @@ from starbuild.sources import staging
 from starbuild.workspace import materialize
 
 
-def artist_neighbours(events: DataFrame, size: int = 5, min_shared: int = 2) -> DataFrame:
+def artist_neighbours(
+    events: DataFrame, size: int = 5, min_shared: int = 2, crowded: int = CROWDED
+) -> DataFrame:
     """For each artist, the others with the highest Jaccard similarity of their sessions."""
     heard = materialize(session_artists(events))
-    pairs = shared_baskets(heard, min_shared).groupBy("first", "second").count()
-    both_ways = F.stack(F.lit(2), "first", "second", "second", "first")
-    neighbours = materialize(pairs.where(F.col("count") >= min_shared)).select(
-        both_ways.alias("artist", "other_artist"), F.col("count").alias("n_shared")
-    )
-    n_sessions = heard.groupBy("member").count()
+    n_sessions = heard.groupBy("member").agg(F.count("*").alias("n_sessions"))
+    giants = materialize(heard.groupBy("basket").count().where(F.col("count") > crowded))
+    if giants.isEmpty():
+        pairs = _pair_counts(heard, min_shared, crowded)
+    else:
+        crowds = Crowds.of(materialize(skew_join(heard, giants, ["basket"], "left_semi")))
+        met = _pair_counts(materialize(skew_join(heard, giants, ["basket"], "left_anti")), 1, crowded)
+        strangers = _best_strangers(crowds, n_sessions, size, min_shared)
+        candidates = met.union(strangers).groupBy("first", "second").agg(F.max("count").alias("count"))
+        pairs = materialize(add_crowded_baskets(materialize(candidates), crowds, crowds))
+    neighbours = pairs.where(F.col("count") >= min_shared).toDF("artist", "other_artist", "n_shared")
     for side in ("artist", "other_artist"):
         neighbours = skew_join(neighbours, n_sessions.toDF(side, f"n_{side}"), [side])
     n_either = F.col("n_artist") + F.col("n_other_artist") - F.col("n_shared")
@@ -31,6 +39,31 @@ def artist_neighbours(events: DataFrame, size: int = 5, min_shared: int = 2) ->
     return top.select("artist", "position", "other_artist", "n_shared", "similarity")
 
 
+def _pair_counts(memberships: DataFrame, min_shared: int, crowded: int = CROWDED) -> DataFrame:
+    """(first, second, count), both ways round, for members that share enough baskets."""
+    pairs = shared_baskets(memberships, min_shared, crowded).groupBy("first", "second").count()
+    both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("first", "second")
+    return materialize(pairs.where(F.col("count") >= min_shared)).select(both_ways, "count")
+
+
+def _best_strangers(crowds: Crowds, n_sessions: DataFrame, size: int, min_shared: int) -> DataFrame:
+    """(first, second, 0) for whoever could make a list through giant sessions alone.
+
+    Among those who share equally many with an artist, only the ones in the fewest sessions can, with
+    one to spare for the artist itself.
+    """
+    alike = crowds.baskets.select("crowd").distinct().select("crowd", "crowd", "crowd.n_baskets")
+    overlaps = _pair_counts(crowds.baskets.toDF("basket", "member"), min_shared).union(alike)
+    overlaps = overlaps.where(F.col("count") >= min_shared).toDF("own_crowd", "crowd", "count")
+    rarest_first = ["n_sessions", "member"]
+    rarest = top_rows(crowds.members.join(n_sessions, "member"), ["crowd"], rarest_first, size + 1)
+    offered = skew_join(overlaps, materialize(rarest), ["crowd"])
+    best = top_rows(offered, ["own_crowd", "count"], rarest_first, size + 1)
+    best = materialize(best.select("own_crowd", "member").toDF("crowd", "second"))
+    pairs = skew_join(crowds.members, best, ["crowd"]).where(F.col("member") != F.col("second"))
+    return pairs.select("member", "second", F.lit(0))
+
+
 def artist_co_listening(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each artist, the five most often heard with it, relative to their popularity.
 

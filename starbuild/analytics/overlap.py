@@ -18,12 +18,16 @@ from starbuild.workspace import materialize
 BANDS = 128
 MIN_AGREEING_BANDS = 2
 
+# A byte of each lowest hash makes a signature of 256 bytes, which tells an overlap to within about
+# 0.027. Candidates that it puts further than this below the wanted overlap get no closer look.
+_SIGNATURE_SLACK = 0.02
+
 # Theta sketches are exact up to 2^12 listeners; beyond that an overlap is off by about 0.007.
 _SKETCH_BITS = 12
 
 
-def _buckets(listens: DataFrame) -> DataFrame:
-    """(basket, member): each artist's bucket in every band.
+def _bands(listens: DataFrame) -> DataFrame:
+    """Each artist's bucket in every band, as `basket`, and that band's part of its signature.
 
     A band splits the users in two halves and takes an audience's lowest hash in each. A bucket
     thus stands for two different listeners: one who hears everything cannot fill it alone.
@@ -36,8 +40,30 @@ def _buckets(listens: DataFrame) -> DataFrame:
         F.min(F.when(F.col("hash").bitwiseAND(1) == half, F.col("hash"))).alias(f"lowest_{half}")
         for half in (0, 1)
     ]
-    bands = hashed.groupBy("member", "band").agg(*lowest).where(present("lowest_0", "lowest_1"))
-    return bands.select(F.xxhash64("lowest_0", "lowest_1").alias("basket"), "member")
+    halves = ("lowest_0", "lowest_1")
+    basket = F.when(present(*halves), F.xxhash64(*halves)).alias("basket")
+    marks = [F.when(present(it), F.shiftright(F.xxhash64(it), 56).cast("tinyint")) for it in halves]
+    bands = hashed.groupBy("member", "band").agg(*lowest)
+    return bands.select(basket, "member", F.struct("band", F.array(*marks).alias("marks")).alias("part"))
+
+
+def likely_pairs(listens: DataFrame, min_overlap: float) -> DataFrame:
+    """The (first, second) of (member, user) rows that agree in enough bands and signature bytes."""
+    bands = materialize(_bands(listens))
+    buckets = bands.select("basket", "member").where(present("basket"))
+    agreements = shared_baskets(buckets, MIN_AGREEING_BANDS).groupBy("first", "second").count()
+    pairs = candidates = materialize(agreements.where(F.col("count") >= MIN_AGREEING_BANDS))
+    signature = F.flatten(F.array_sort(F.collect_list("part"))["marks"])
+    signatures = materialize(bands.groupBy("member").agg(signature.alias("signature")))
+    for side in ("first", "second"):
+        pairs = skew_join(pairs, signatures.toDF(side, f"of_{side}"), [side], sample_from=candidates)
+    compared = F.zip_with(
+        "of_first", "of_second", lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b))
+    )
+    pairs = pairs.withColumn("agrees", F.array_compact(compared))
+    n_agreeing = F.size(F.array_remove("agrees", False))
+    likely = pairs.where(n_agreeing >= (min_overlap - _SIGNATURE_SLACK) * F.size("agrees"))
+    return materialize(likely.select("first", "second"))
 
 
 def overlapping_audiences(
@@ -56,9 +82,7 @@ def overlapping_audiences(
     audiences = materialize(audiences.withColumn("member", F.monotonically_increasing_id()))
 
     numbered = skew_join(listens, audiences.select("artist", "member"), ["artist"])
-    buckets = materialize(_buckets(numbered.select("member", F.xxhash64("userId").alias("user"))))
-    agreements = shared_baskets(buckets, MIN_AGREEING_BANDS).groupBy("first", "second").count()
-    pairs = materialize(agreements.where(F.col("count") >= MIN_AGREEING_BANDS))
+    pairs = likely_pairs(numbered.select("member", F.xxhash64("userId").alias("user")), min_overlap)
     for side in ("first", "second"):
         details = F.struct("artist", "listeners").alias(f"{side}_artist")
         sketches = audiences.select(

@@ -10,7 +10,9 @@ from starbuild.functions.events import TRACK, has_time, is_play, listener
 from starbuild.functions.text import filled, present
 from starbuild.operators import dimensions
 from starbuild.operators.ordering import along_time, min_after
+from starbuild.operators.skew import skew_join
 from starbuild.sources import staging
+from starbuild.workspace import materialize
 
 
 def sessions(events: DataFrame) -> DataFrame:
@@ -48,11 +50,22 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions(staging.events(spark, data_dir))
 
 
+def with_next_start(plays: DataFrame) -> DataFrame:
+    """Add the `next_ts` at which a session starts a play.
+
+    Only distinct moments are sorted, of which an hour has a bounded number, and joining them back
+    spreads even a session that crowds into one hour over all tasks.
+    """
+    moment = ["sessionId", "ts"]
+    gaps = along_time(plays.select(*moment).distinct(), ["sessionId"], next_ts=min_after("ts"))
+    return skew_join(plays, gaps, moment)
+
+
 def skip_rates(events: DataFrame) -> DataFrame:
     """Per track, how often the session's next play began before half of it was over."""
     timed = dimensions.plays(events).where(present("sessionId") & has_time())
-    plays = timed.select("sessionId", "ts", *TRACK, "length").distinct()
-    followed = along_time(plays, ["sessionId"], next_ts=min_after("ts"))
+    plays = materialize(timed.select("sessionId", "ts", *TRACK, "length").distinct())
+    followed = with_next_start(plays)
     measured = followed.where(present("next_ts") & (F.col("length") > 0) & filled(*TRACK))
     skipped = F.col("next_ts") - F.col("ts") < F.col("length") * (SECOND_MS / 2)
     tracks = measured.groupBy(*TRACK).agg(

@@ -1,17 +1,20 @@
 """Which tracks follow which in sessions.
 
 A place in a session normally holds one track, and so gives one transition. If many listeners share
-a session id, every track of a place is followed by every track of the next. So each track holds
-back its most crowded place. Successors that it has only there all tie at one transition, and of
-these only the first few by name can make its list; for all others the place is simply looked up.
+a session id, every track of a place is followed by every track of the next. Such crowded places are
+never paired track by track. Tracks that are in the same ones count as one, and each such crowd
+holds back its largest place, where all successors tie and only the first few by name can matter.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.events import TRACK
+from starbuild.operators.crowds import Crowds, add_crowded_baskets
 from starbuild.operators.listening import STEP, one_step_back, session_tracks
 from starbuild.operators.ordering import top_rows
 from starbuild.operators.skew import pair_join, skew_join
@@ -21,47 +24,72 @@ from starbuild.workspace import materialize
 # The most tracks that can follow a place before it counts as crowded.
 CROWDED = 32
 
-_NEXT = ("next_artist", "next_song")
-_PAIR = (*TRACK, *_NEXT)
+_PAIR = ("first", "second")
 
 
 def likely_successors(events: DataFrame, size: int = 3, crowded: int = CROWDED) -> DataFrame:
     """For each track, the tracks that most often take the very next place in a session."""
-    steps = materialize(session_tracks(events))
-    following = one_step_back(steps).toDF(*STEP, *_NEXT)
-    crowds = materialize(following.groupBy(*STEP).count().where(F.col("count") > crowded))
-    if crowds.isEmpty():
-        pairs = outgoing = skew_join(steps, following, STEP).groupBy(*_PAIR).count()
+    plays = materialize(session_tracks(events))
+    steps, following = (
+        rows.select(F.struct(*STEP).alias("basket"), F.struct(*TRACK).alias(side))
+        for rows, side in zip((plays, one_step_back(plays)), _PAIR)
+    )
+    places = materialize(following.groupBy("basket").count().where(F.col("count") > crowded))
+    if places.isEmpty():
+        pairs = outgoing = skew_join(steps, following, ["basket"]).groupBy(*_PAIR).count()
     else:
-        pairs, outgoing = _count_around_crowds(steps, following, crowds, size)
-    totals = outgoing.groupBy(*TRACK).agg(F.sum("count").alias("total"))
-    top = top_rows(pairs, TRACK, [F.desc("count"), *_NEXT], size)
-    return top.join(totals, list(TRACK)).select(
-        *TRACK,
+        pairs, outgoing = _count_around_crowds(steps, following, places, size)
+    totals = outgoing.groupBy("first").agg(F.sum("count").alias("total"))
+    return _leaders(pairs, size).join(totals, "first").select(
+        "first.*",
         "position",
-        *_NEXT,
+        *(F.col("second")[name].alias(f"next_{name}") for name in TRACK),
         F.col("count").alias("n_transitions"),
         (F.col("count") / F.col("total")).alias("probability"),
     )
 
 
+def _leaders(pairs: DataFrame, size: int) -> DataFrame:
+    return top_rows(pairs, ["first"], [F.desc("count"), "second"], size)
+
+
+def _add_up(*counts: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, counts).groupBy(*_PAIR).agg(F.sum("count").alias("count"))
+
+
 def _count_around_crowds(
-    steps: DataFrame, following: DataFrame, crowds: DataFrame, size: int
+    steps: DataFrame, following: DataFrame, places: DataFrame, size: int
 ) -> tuple[DataFrame, DataFrame]:
     """Exact counts of the pairs that can make a list, and counts that add up to a track's total."""
-    in_crowds = skew_join(steps, crowds, STEP)
-    held_back = materialize(top_rows(in_crowds, TRACK, [F.desc("count"), *STEP], 1))
-    places = held_back.select(*steps.columns)
-    shown = steps.join(places, steps.columns, "left_anti")
-    listed = materialize(pair_join(shown, following, STEP).groupBy(*_PAIR).count())
-
-    after_crowds = materialize(skew_join(following, crowds, STEP, "left_semi"))
-    first_by_name = skew_join(places, top_rows(after_crowds, STEP, _NEXT, size), STEP)
-    met_elsewhere = skew_join(listed, places, TRACK).join(after_crowds, [*STEP, *_NEXT], "semi")
-    held = first_by_name.select(*_PAIR).union(met_elsewhere.select(*_PAIR)).distinct()
-    pairs = listed.union(held.withColumn("count", F.lit(1))).groupBy(*_PAIR)
-    outgoing = listed.select(*TRACK, "count").union(held_back.select(*TRACK, "count"))
-    return pairs.agg(F.sum("count").alias("count")), outgoing
+    sides = (steps, following)
+    ordinary = (skew_join(rows, places, ["basket"], "left_anti") for rows in sides)
+    listed = materialize(skew_join(*ordinary, ["basket"]).groupBy(*_PAIR).count())
+    before, after = (materialize(skew_join(rows, places, ["basket"])) for rows in sides)
+    firsts = Crowds.of(before.withColumnRenamed("first", "member"))
+    seconds = Crowds.of(after.withColumnRenamed("second", "member"))
+
+    best = materialize(_leaders_of_crowds(firsts, seconds, size).toDF("crowd", "second"))
+    strangers = skew_join(firsts.members, best, ["crowd"]).select("member", "second", F.lit(0))
+    pairs = add_crowded_baskets(materialize(_add_up(listed, strangers)), firsts, seconds)
+    return pairs, listed.drop("second").union(before.select("first", "count"))
+
+
+def _leaders_of_crowds(firsts: Crowds, seconds: Crowds, size: int) -> DataFrame:
+    """(crowd, track) for the tracks that follow a crowd in the most of its places."""
+    by_name = top_rows(seconds.members, ["crowd"], ["member"], size)
+    following = skew_join(seconds.baskets, by_name, ["crowd"]).select("basket", "member")
+    following = materialize(following.toDF("basket", "second"))
+    steps = firsts.baskets.toDF("basket", "first")
+    sized = skew_join(steps, following.groupBy("basket").count(), ["basket"])
+    held_back = top_rows(sized, ["first"], [F.desc("count"), "basket"], 1)
+    held_back = materialize(held_back.select(*steps.columns))
+    shown = steps.join(held_back, steps.columns, "left_anti")
+    listed = materialize(pair_join(shown, following, ["basket"]).groupBy(*_PAIR).count())
+
+    tied = skew_join(held_back, top_rows(following, ["basket"], ["second"], size), ["basket"])
+    met_again = skew_join(listed, held_back, ["first"]).join(following, ["basket", "second"], "semi")
+    held = tied.select(*_PAIR).union(met_again.select(*_PAIR)).distinct()
+    return _leaders(_add_up(listed, held.withColumn("count", F.lit(1))), size).select(*_PAIR)
 
 
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,15 @@
 Titles are not compared pair by pair. As in Pass-Join (Li et al., 2011), a catalogue title is cut
 into three pieces; two edits leave one of them whole and nearly in place. An equi-join on the
 pieces therefore finds every title within the distance, and only those found are measured.
+
+Where many titles of an artist have the same piece, as the parts of a series do, it is taken out of
+both texts and what remains is cut again, now through the part in which those titles differ.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +25,10 @@ from starbuild.workspace import materialize
 
 MAX_DISTANCE = 2
 
+# A piece that more titles than this share is not yet reason enough to measure them.
+CROWDED = 16
+
 _PIECES = MAX_DISTANCE + 1
-_PIECE_KEY = ("artist", "title_length", "piece", "text")
 
 # Where piece i of a title can lie in a played text that is `extra` characters longer: at most i
 # edits fall before the first whole piece, and the others after it.
@@ -34,25 +41,77 @@ _PLACEMENTS = [
 ]
 
 
-def _pieces(rows: DataFrame, text: str, placements: list[list[int]]) -> DataFrame:
-    """Cut out of the text what would be a piece of the title, for each placement."""
+def _pieces(rows: DataFrame, placements: list[list[int]]) -> DataFrame:
+    """For each placement, move what would be a piece of the title from `rest` into the `bucket`.
+
+    The cuts divide what lies between the `head` and `tail` that all titles of the bucket share.
+    """
     placed = rows.withColumn("placement", F.explode(F.lit(placements)))
     extra, piece, shift = (F.col("placement")[index] for index in range(3))
-    title_length = F.length(text) - extra
+    length = F.length("rest") - extra
 
     def edge(number: Column) -> Column:
-        return truncating_div(title_length * number, _PIECES).cast("int")
-
-    start, size = edge(piece) + shift, edge(piece + 1) - edge(piece)
-    return placed.where((title_length >= 0) & (start >= 0)).select(
-        *rows.columns,
-        title_length.alias("title_length"),
-        piece.alias("piece"),
-        F.substr(text, start + 1, size).alias("text"),
+        inner = truncating_div((length - F.col("head") - F.col("tail")) * number, _PIECES)
+        ends = F.when(number == 0, 0).when(number == _PIECES, length)
+        return ends.otherwise(F.col("head") + inner).cast("int")
+
+    start, end = edge(piece) + shift, edge(piece + 1) + shift
+    fits = (length == F.coalesce("length", length)) & (length >= 0)
+    cut = {
+        "bucket": F.xxhash64("bucket", length, piece, F.substr("rest", start + 1, end - start)),
+        "rest": F.concat(F.left("rest", start), F.substr("rest", end + 1)),
+    }
+    placed = placed.where(fits & (start >= 0) & (end <= F.length("rest")))
+    return placed.withColumns(cut).drop("placement", "length", "head", "tail")
+
+
+def _common_start(a: Column, b: Column) -> Column:
+    """How many characters two texts of one length begin with in common."""
+    differs = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x != y)
+    return F.array_position(F.array_append(differs, True), True) - 1
+
+
+def _crowded_buckets(titles: DataFrame, crowded: int) -> DataFrame:
+    """The buckets worth cutting again, with the `length`, `head` and `tail` of their titles."""
+    backwards = F.reverse("rest")
+    buckets = titles.groupBy("bucket").agg(
+        F.count("*").alias("n_titles"),
+        F.array(F.min("rest"), F.max("rest"), F.min(backwards), F.max(backwards)).alias("extremes"),
+    )
+    extremes = F.col("extremes")
+    shapes = buckets.where(F.col("n_titles") > crowded).select(
+        "bucket",
+        F.length(extremes[0]).alias("length"),
+        _common_start(extremes[0], extremes[1]).alias("head"),
+        _common_start(extremes[2], extremes[3]).alias("tail"),
     )
+    return shapes.where(F.col("length") - F.col("head") - F.col("tail") >= _PIECES)
 
 
-def title_suggestions(plays: DataFrame, song_records: DataFrame) -> DataFrame:
+def candidate_titles(tracks: DataFrame, titles: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Pairs of an (artist, song) and an (artist, title) row, among them all within the distance."""
+    whole = {"length": F.lit(None).cast("int"), "head": F.lit(0), "tail": F.lit(0)}
+    tracks, titles = (
+        rows.withColumns({"bucket": F.xxhash64("artist"), "rest": F.col(text), **whole})
+        for rows, text in ((tracks, "song"), (titles, "title"))
+    )
+    found = []
+    while True:
+        tracks = _pieces(tracks, _PLACEMENTS)
+        titles = _pieces(titles, [[0, piece, 0] for piece in range(_PIECES)])
+        buckets = materialize(_crowded_buckets(titles, crowded))
+        settled = skew_join(titles, buckets, ["bucket"], "left_anti")
+        found.append(pair_join(tracks.drop("rest"), settled.drop("rest"), ["artist", "bucket"]))
+        if buckets.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        tracks, titles = (
+            materialize(skew_join(rows, buckets, ["bucket"]).distinct()) for rows in (tracks, titles)
+        )
+
+
+def title_suggestions(
+    plays: DataFrame, song_records: DataFrame, crowded: int = CROWDED
+) -> DataFrame:
     """Played tracks whose title no record has, with the nearest title of the same artist."""
     records = dimensions.identified(song_records).where(present("title"))
     tracks = plays.where(filled(*TRACK)).groupBy(*TRACK).agg(F.count("*").alias("n_plays"))
@@ -61,11 +120,7 @@ def title_suggestions(plays: DataFrame, song_records: DataFrame) -> DataFrame:
     titles = records.groupBy(F.col("artist_name").alias("artist"), "title").agg(
         F.min("song_id").alias("song_id")
     )
-    candidates = pair_join(
-        _pieces(unmatched.select(*TRACK), "song", _PLACEMENTS),
-        _pieces(titles, "title", [[0, piece, 0] for piece in range(_PIECES)]),
-        _PIECE_KEY,
-    )
+    candidates = candidate_titles(unmatched.select(*TRACK), titles, crowded)
     nearest = (
         candidates.withColumn("distance", F.levenshtein("song", "title", MAX_DISTANCE))
         .where(F.col("distance") >= 0)

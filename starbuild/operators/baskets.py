@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starbuild.operators.ordering import top_rows
 from starbuild.operators.skew import pair_join, skew_join
 from starbuild.session import parallelism
-from starbuild.workspace import materialize
+from starbuild.workspace import StepTable, materialize
 
 # A basket up to this size gives each of its members a bounded number of partners.
 CROWDED = 256
@@ -75,12 +75,13 @@ def frequent_sets(memberships: DataFrame, min_baskets: int, crowded: int = CROWD
     sets = materialize(sets)
     held = skew_join(memberships, sets.select("member", "id"), ["member"])
     held = held.select("basket", F.lit(0).alias("parent"), "id")
-    levels = [sets]
+    levels, step = [sets], StepTable(memberships.sparkSession)
     # A frequent set of k + 1 members has k + 1 frequent subsets of k members.
     while sets.count() > len(levels):
         siblings = held.select(F.struct("basket", "parent"), "id").toDF(*_MEMBERSHIP)
-        unions = shared_baskets(materialize(siblings), min_baskets, crowded)
-        unions = materialize(unions.select("basket.basket", *_PAIR))
+        # The pairs are formed twice, to be counted and to be filtered, so only survivors are stored.
+        unions = shared_baskets(step.replace(siblings), min_baskets, crowded)
+        unions = unions.select("basket.basket", *_PAIR)
         sets = materialize(_with_members(_frequent(unions, _PAIR, min_baskets), sets))
         held = skew_join(unions, sets.select(*_PAIR, "id"), _PAIR)
         held = held.withColumnRenamed("first", "parent")
