@@ -15,14 +15,21 @@ from pyspark.sql import functions as F
 
 from starbuild.llm import corpus
 from starbuild.llm.prefixes import CLASS_STARTS, least_overlap, signatures
-from starbuild.llm.shingles import count_parts, home_part, shared_postings, summarise_sets, unpack
-from starbuild.llm.verification import TILE_TOKENS, spanning_links
+from starbuild.llm.shingles import (
+    TOKENS_PER_TASK,
+    count_parts,
+    home_part,
+    shared_postings,
+    summarise_sets,
+    unpack,
+)
+from starbuild.llm.verification import TILE_TOKENS, all_links, spanning_links
 from starbuild.operators.components import connected_components
 from starbuild.operators.skew import skew_join
 from starbuild.session import setting
 from starbuild.workspace import materialize
 
-# Every step ends in a stored table, so its shuffle files can go at once, not at the next collection.
+# Each step ends in a stored table, so its shuffle files can go without waiting to be collected.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SAME_SET = ["n_shingles", "print_a", "print_b"]
@@ -39,36 +46,58 @@ class Similarity:
     words: int = 5
     percent: int = 80
     class_starts: tuple[int, ...] = CLASS_STARTS
+    tokens_per_task: int = TOKENS_PER_TASK
     tile_tokens: int = TILE_TOKENS
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("a shingle needs a word, and the similarity lies from 1 to 100 percent")
+            raise ValueError("a shingle needs a word, and the percentage lies from 1 to 100")
 
 
-def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """(doc_id, n_shingles, component_id): the smallest id that each document reaches by links.
+class JaccardJoin:
+    """The self-join of (doc_id, text) rows. Making it reads the texts and stores their signatures.
+
+    Documents with the same set of shingles form a class, which its smallest id represents.
 
     Words are runs of anything but ASCII white space, with A to Z lowered. A text shorter than a
     shingle is one shingle. A null or blank text has none and links to nothing. Long texts count
     whole, and a similarity that equals the threshold links. Rows that share an id are one document,
-    with the greatest of their texts; a row without an id has a null component. An empty table gives
-    no rows, and other columns are ignored.
+    with the greatest of their texts; a row without an id has a null class and component. An empty
+    table gives no rows, and other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs = corpus.one_row_per_id(docs, "doc_id", "text")
-    summaries = materialize(summarise_sets(docs, similarity.words))
-    classes = summaries.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    classes = materialize(classes.groupBy(*_SAME_SET).agg(F.min("doc_id").alias("node")))
-
-    with setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
-        sets = materialize(_candidate_sets(docs, summaries, classes, similarity))
-        links = spanning_links(sets, similarity.percent, similarity.tile_tokens)
-        roots = connected_components(links)
-    rooted = classes.join(roots, "node", "left")
-    members = skew_join(summaries.select("doc_id", *_SAME_SET), rooted, _SAME_SET, "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "node", "doc_id"))
-    return members.select("doc_id", "n_shingles", component.alias("component_id"))
+
+    def __init__(self, docs: DataFrame, similarity: Similarity = Similarity()):
+        self._spark, self._similarity = docs.sparkSession, similarity
+        docs = docs.select(F.col("doc_id").cast("long"), "text")
+        docs = corpus.one_row_per_id(docs, "doc_id", "text")
+        self._summaries = summaries = materialize(summarise_sets(docs, similarity.words))
+        worded = summaries.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+        self._classes = materialize(worded.groupBy(*_SAME_SET).agg(F.min("doc_id").alias("node")))
+        with setting(self._spark, _FREE_SHUFFLES, "true"):
+            self._sets = materialize(_candidate_sets(docs, summaries, self._classes, similarity))
+
+    def pairs(self) -> DataFrame:
+        """(doc_id, other_id, similarity) of every two linked classes, the smaller id first."""
+        return all_links(self._sets, self._similarity.percent, self._similarity.tile_tokens)
+
+    def components(self) -> DataFrame:
+        """Every document's `n_shingles`, the smallest id that its links reach, and its class.
+
+        This needs only some of the pairs, so it stays linear in a large group of near copies.
+        """
+        percent, tile_tokens = self._similarity.percent, self._similarity.tile_tokens
+        with setting(self._spark, _FREE_SHUFFLES, "true"):
+            links = spanning_links(self._sets, percent, tile_tokens)
+            roots = connected_components(links.drop("similarity"))
+        rooted = self._classes.join(roots, "node", "left")
+        members = skew_join(self._summaries.select("doc_id", *_SAME_SET), rooted, _SAME_SET, "left")
+        has_id = F.col("doc_id").isNotNull()
+        return members.select(
+            "doc_id",
+            "n_shingles",
+            F.when(has_id, F.coalesce("root", "node", "doc_id")).alias("component_id"),
+            F.when(has_id, F.coalesce("node", "doc_id")).alias("class_id"),
+        )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -76,7 +105,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without words or without an id are like no other, and stay.
     """
-    components = similarity_components(docs, similarity)
+    components = JaccardJoin(docs, similarity).components()
     copies = components.where(F.col("component_id") != F.col("doc_id")).select("doc_id")
     rows = corpus.boxed(corpus.one_row_per_id(docs, "doc_id", "text"), doc_id=F.col("doc_id"))
     return rows.join(materialize(copies), "doc_id", "left_anti").select("row.*")
@@ -84,14 +113,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose four-word shingles agree by 85 percent or more."""
-    return similarity_components(corpus.documents(spark, data_dir), Similarity(words=4, percent=85))
+    similarity = Similarity(words=4, percent=85)
+    return JaccardJoin(corpus.documents(spark, data_dir), similarity).components()
 
 
 def _candidate_sets(
     docs: DataFrame, summaries: DataFrame, classes: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """One document of each class of equal sets, if it shares enough tokens to have a link."""
-    n_parts = count_parts(summaries)
+    n_parts = count_parts(summaries, similarity.tokens_per_task)
     postings = shared_postings(docs, summaries, similarity.words, n_parts)
     home = home_part(F.col("node"), n_parts).cast("int")
     owners = classes.select(home.alias("part"), "node", "n_shingles")

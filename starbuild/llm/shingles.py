@@ -34,7 +34,10 @@ from starbuild.session import parallelism
 
 # Frequencies are exact below this number of documents; no step tells higher ones apart.
 VERY_FREQUENT = 1024
+
+# Counting takes a task about 100 bytes of memory for each token, and packing about half of that.
 TOKENS_PER_TASK = 1_500_000
+_TOKENS_PER_PACKING = 750_000
 
 # The most frequent tokens skip the counting, where each would fill one task. This many are
 # broadcast, which is 8 MB; any further ones are counted like the rest, with the same result.
@@ -62,7 +65,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def summarise_sets(docs: DataFrame, width: int) -> DataFrame:
-    """Each `doc_id` with `n_shingles`, a 128-bit fingerprint of its set, and hints at hot tokens."""
+    """Each `doc_id` with `n_shingles`, a 128-bit print of its set, and hints at hot tokens."""
     fields = "n_shingles long, print_a long, print_b long, hot array<long>, hot_n array<long>"
     summary = over_texts(partial(_summarise, width), fields, F.col("text"))
     return docs.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
@@ -83,10 +86,10 @@ def shared_postings(docs: DataFrame, summaries: DataFrame, width: int, n_parts:
     return by_token.mapInArrow(partial(_keep_shared, n_parts), POSTINGS)
 
 
-def count_parts(summaries: DataFrame) -> int:
+def count_parts(summaries: DataFrame, tokens_per_task: int) -> int:
     """Into how many parts the tokens must be dealt for a task to hold one."""
     n_tokens = summaries.agg(F.sum("n_shingles")).first()[0] or 0
-    return max(parallelism(summaries.sparkSession), -(-n_tokens // TOKENS_PER_TASK))
+    return max(parallelism(summaries.sparkSession), -(-n_tokens // tokens_per_task))
 
 
 def home_part(doc_id, n_parts: int):
@@ -146,7 +149,7 @@ def _post(
             parts[is_hot] = home_part(doc_ids[is_hot], n_parts)
             waiting.append((parts, doc_ids, tokens, is_hot * np.uint16(VERY_FREQUENT)))
             n_waiting += len(tokens)
-            if n_waiting >= TOKENS_PER_TASK // 2:
+            if n_waiting >= _TOKENS_PER_PACKING:
                 yield _pack(*map(np.concatenate, zip(*waiting)))
                 waiting, n_waiting = [], 0
     if waiting:

@@ -1,6 +1,7 @@
 WITH
 worded AS (
-    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
 words AS (
@@ -16,9 +17,9 @@ lines AS (
 grams AS (
     SELECT doc_id, n, place AS start, array_to_string(ahead[1:n], ' ') AS gram
     FROM (
-        SELECT *, list(word) OVER following AS ahead, unnest(range(2, 11)) AS n
+        SELECT *, list(word) OVER next AS ahead, unnest(range(2, 11)) AS n
         FROM words
-        WINDOW following AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
+        WINDOW next AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 9 FOLLOWING)
     )
     WHERE len(ahead) >= n
 ),
@@ -49,7 +50,8 @@ measured AS (
            coalesce(found['lines'], 0)::BIGINT AS n_dup_lines,
            coalesce(found['repeats'], 0)::BIGINT AS n_repeat_words,
            n_words < 10 OR 100 * n_repeat_words > 20 * n_words AS base_failed,
-           [coalesce(found[name], 0) FOR name IN string_split('line 2 3 4 5 6 7 8 9 10', ' ')] AS chars
+           [coalesce(found[name], 0) FOR name IN string_split('line 2 3 4 5 6 7 8 9 10', ' ')]
+               AS chars
     FROM worded
     LEFT JOIN (
         SELECT doc_id, map_from_entries(list((name, amount))) AS found FROM amounts GROUP BY doc_id

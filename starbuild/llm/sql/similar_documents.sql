@@ -8,12 +8,14 @@ worded AS (
     FROM documents
 ),
 windows AS (
-    SELECT doc_id, string_agg(word, ' ') OVER following AS shingle
+    SELECT doc_id, string_agg(word, ' ') OVER next AS shingle
     FROM (SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded)
-    WINDOW following AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING)
-    QUALIFY place = 1 OR count(*) OVER following = 4
+    WINDOW next AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 3 FOLLOWING)
+    QUALIFY place = 1 OR count(*) OVER next = 4
+),
+members AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM (SELECT DISTINCT * FROM windows)
 ),
-members AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM (SELECT DISTINCT * FROM windows)),
 links AS (
     SELECT a.doc_id, b.doc_id AS other_id
     FROM members AS a JOIN members AS b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
@@ -25,6 +27,10 @@ reached (doc_id, other_id) AS (
     UNION
     SELECT reached.doc_id, links.other_id FROM reached JOIN links ON reached.other_id = links.doc_id
 )
-SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, coalesce(class_id, doc_id) AS class_id
 FROM (SELECT doc_id, min(other_id) AS component_id FROM reached GROUP BY doc_id)
-LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
+LEFT JOIN (
+    SELECT doc_id, size, min(doc_id) OVER (PARTITION BY list_sort(list(shingle))) AS class_id
+    FROM members
+    GROUP BY doc_id, size
+) USING (doc_id)

@@ -9,10 +9,12 @@ other, in tiles of bounded size. No link is lost that would join two components.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starbuild.llm.arrays import from_lists
@@ -24,17 +26,38 @@ TILE_TOKENS = 400_000
 _TOKENS_PER_ROW = 256
 _MATRIX_COLUMNS = 2048
 
+_LINKS = "doc_id long, other_id long, similarity double"
+
 
 def spanning_links(sets: DataFrame, percent: int, tile_tokens: int = TILE_TOKENS) -> DataFrame:
-    """Pairs (doc_id, other_id) of similar sets that connect whatever all such pairs would.
+    """Enough similar pairs (doc_id, other_id, similarity) to connect whatever all of them would.
 
     Args:
         sets: stored rows of `doc_id`, `size`, the shared `tokens`, their `signatures`, and
             `rarity`, which is lowest for the most typical set of a group.
     """
     checked = materialize(_against_pivots(sets, percent))
-    to_pivots = checked.where("linked").select("doc_id", F.col("pivot").alias("other_id"))
-    return to_pivots.union(_among_members(sets, checked, percent, tile_tokens))
+    # Members are labelled with the best pivot that they link to, so equal labels are connected.
+    best = F.min(F.struct("pivot_rarity", "pivot"))["pivot"]
+    labels = checked.where("linked").groupBy("doc_id").agg(best.alias("label"))
+    members = checked.join(labels, "doc_id", "left")
+    members = members.withColumn("label", F.coalesce("label", "doc_id"))
+    tiles = _tiles(sets, members, percent, tile_tokens)
+    links = tiles.applyInArrow(lambda tile: _link_tile(tile, percent, _spanning_pairs), _LINKS)
+    return links.union(_links_to_pivots(checked))
+
+
+def all_links(sets: DataFrame, percent: int, tile_tokens: int = TILE_TOKENS) -> DataFrame:
+    """Every similar pair once, the smaller id first. No member is spared for being connected."""
+    checked = materialize(_against_pivots(sets, percent))
+    tiles = _tiles(sets, checked.withColumn("label", F.col("doc_id")), percent, tile_tokens)
+    links = tiles.applyInArrow(lambda tile: _link_tile(tile, percent, _every_pair), _LINKS)
+    ends = {"doc_id": F.least("doc_id", "other_id"), "other_id": F.greatest("doc_id", "other_id")}
+    return links.union(_links_to_pivots(checked)).withColumns(ends).distinct()
+
+
+def _links_to_pivots(checked: DataFrame) -> DataFrame:
+    return checked.where("linked").select("doc_id", "pivot", "similarity")
 
 
 def _are_similar(overlap, size, other_size, percent: int):
@@ -61,15 +84,14 @@ def _against_pivots(sets: DataFrame, percent: int) -> DataFrame:
         "doc_id",
         "size",
         F.size("tokens").cast("long").alias("n_shared"),
-        (1 - overlap / (size + pivot_size - overlap)).alias("distance"),
+        (overlap / (size + pivot_size - overlap)).alias("similarity"),
         _are_similar(overlap, size, pivot_size, percent).alias("linked"),
     )
 
 
-def _among_members(
-    sets: DataFrame, checked: DataFrame, percent: int, tile_tokens: int
-) -> DataFrame:
-    members = materialize(_in_parties(checked, tile_tokens))
+def _tiles(sets: DataFrame, members: DataFrame, percent: int, tile_tokens: int) -> GroupedData:
+    """Groups of sets on two sides, in which all members of a circle meet that could still link."""
+    members = materialize(_in_parties(members, tile_tokens))
     meetings = materialize(_meetings(members, percent, tile_tokens))
 
     def side(own: str, other: str) -> DataFrame:
@@ -86,20 +108,12 @@ def _among_members(
         return present.select("doc_id", "label", tile, F.lit(own == "left").alias("is_left"))
 
     seated = side("left", "right").union(side("right", "left"))
-    tiles = seated.join(sets.select("doc_id", "size", "tokens"), "doc_id").groupBy("tile")
-    return tiles.applyInArrow(lambda tile: _link_tile(tile, percent), "doc_id long, other_id long")
-
+    return seated.join(sets.select("doc_id", "size", "tokens"), "doc_id").groupBy("tile")
 
-def _in_parties(checked: DataFrame, tile_tokens: int) -> DataFrame:
-    """Label members with the best pivot that they link to, so that equal labels are connected.
 
-    In each circle, a label with many members is a party of its own, and the rest share one.
-    """
-    best = F.min(F.struct("pivot_rarity", "pivot"))["pivot"]
-    labels = checked.where("linked").groupBy("doc_id").agg(best.alias("label"))
-    members = checked.join(labels, "doc_id", "left").withColumns(
-        {"label": F.coalesce("label", "doc_id"), "weight": F.col("n_shared") + _TOKENS_PER_ROW}
-    )
+def _in_parties(members: DataFrame, tile_tokens: int) -> DataFrame:
+    """In each circle, a label with many members is a party of its own, and the rest share one."""
+    members = members.withColumn("weight", F.col("n_shared") + _TOKENS_PER_ROW)
     weights = members.groupBy("pivot", "label").agg(F.sum("weight").alias("label_weight"))
     large = weights.where(F.col("label_weight") > tile_tokens // 4)
     members = skew_join(members, large, ["pivot", "label"], "left")
@@ -114,11 +128,12 @@ def _meetings(members: DataFrame, percent: int, tile_tokens: int) -> DataFrame:
     parties = members.groupBy("pivot", "party").agg(
         F.ceil(F.sum("weight") / tile_tokens).alias("n_parts"),
         (F.min("label") != F.max("label")).alias("is_mixed"),
-        F.min("distance").alias("nearest"),
-        F.max("distance").alias("farthest"),
+        F.min("similarity").alias("lowest"),
+        F.max("similarity").alias("highest"),
         F.max(margin).alias("margin"),
     )
-    gap = F.greatest("a.nearest", "b.nearest") - F.least("a.farthest", "b.farthest")
+    # Two sets are at least as far apart as their similarities to the pivot.
+    gap = F.greatest("a.lowest", "b.lowest") - F.least("a.highest", "b.highest")
     left, right = F.col("a.party"), F.col("b.party")
     return (
         parties.alias("a")
@@ -130,22 +145,38 @@ def _meetings(members: DataFrame, percent: int, tile_tokens: int) -> DataFrame:
     )
 
 
-def _link_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """One link for each two labels of a tile that its similar pairs connect."""
+def _link_tile(tile: pa.Table, percent: int, choose: Callable) -> pa.Table:
     is_left = tile["is_left"].to_numpy()
     left, right = tile.filter(is_left), tile.filter(~is_left)
-    sizes = left["size"].to_numpy()[:, None], right["size"].to_numpy()
-    similar = _are_similar(_overlaps(left["tokens"], right["tokens"]), *sizes, percent)
-    labels = np.concatenate([left["label"].to_numpy(), right["label"].to_numpy()])
-    right_labels, rows, columns = labels[len(left) :], [], []
+    overlaps = _overlaps(left["tokens"], right["tokens"])
+    left_sizes, right_sizes = left["size"].to_numpy(), right["size"].to_numpy()
+    similar = _are_similar(overlaps, left_sizes[:, None], right_sizes, percent)
+    rows, columns = choose(similar, left["label"].to_numpy(), right["label"].to_numpy())
+    shared = overlaps[rows, columns]
+    return pa.table(
+        {
+            "doc_id": left["doc_id"].to_numpy()[rows],
+            "other_id": right["doc_id"].to_numpy()[columns],
+            "similarity": shared / (left_sizes[rows] + right_sizes[columns] - shared),
+        }
+    )
+
+
+def _every_pair(similar: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple:
+    return np.nonzero(similar & (left[:, None] != right))
+
+
+def _spanning_pairs(similar: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple:
+    """The rows and columns of just enough similar pairs to connect the labels that any connect."""
+    labels, rows, columns = np.concatenate([left, right]), [], []
+    right = labels[len(left) :]
     for row in np.flatnonzero(similar.any(axis=1)):
-        partners = np.flatnonzero(similar[row] & (right_labels != labels[row]))
-        joined, first = np.unique(right_labels[partners], return_index=True)
+        partners = np.flatnonzero(similar[row] & (right != labels[row]))
+        joined, first = np.unique(right[partners], return_index=True)
         labels[np.isin(labels, joined)] = labels[row]
         rows += [row] * len(first)
         columns += partners[first].tolist()
-    ends = left["doc_id"].to_numpy()[rows], right["doc_id"].to_numpy()[columns]
-    return pa.table(ends, names=["doc_id", "other_id"])
+    return rows, columns
 
 
 def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:

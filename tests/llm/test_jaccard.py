@@ -9,12 +9,7 @@ import numpy as np
 import pytest
 
 from starbuild.llm import verification
-from starbuild.llm.jaccard import (
-    Similarity,
-    drop_near_duplicates,
-    similar_documents,
-    similarity_components,
-)
+from starbuild.llm.jaccard import JaccardJoin, Similarity, drop_near_duplicates, similar_documents
 from starbuild.llm.prefixes import signatures
 from tests.builders import frame
 from tests.comparing import rows_of
@@ -27,18 +22,25 @@ from tests.llm.builders import (
 )
 
 
-def by_all_pairs(texts: list[str | None], similarity: Similarity) -> list[tuple]:
+def by_all_pairs(texts: list[str | None], similarity: Similarity) -> tuple[list, list]:
+    """The rows of the components and of the pairs."""
+
     def shingles(text: str | None) -> set:
         words = (text or "").encode().lower().split()
         n_windows = max(len(words) - similarity.words + 1, bool(words))
         return {tuple(words[at : at + similarity.words]) for at in range(n_windows)}
 
-    sets, components = list(map(shingles, texts)), list(range(len(texts)))
+    sets, components, pairs = list(map(shingles, texts)), list(range(len(texts))), []
+    classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
-        if a and components[i] != components[j] and 100 * len(a & b) >= similarity.percent * len(a | b):
+        n_shared = len(a & b)
+        n_either = len(a) + len(b) - n_shared
+        if n_shared and 100 * n_shared >= similarity.percent * n_either:
             low, high = sorted((components[i], components[j]))
             components = [low if component == high else component for component in components]
-    return [(number, len(sets[number]), component) for number, component in enumerate(components)]
+            if (classes[i], classes[j]) == (i, j):
+                pairs.append((i, j, n_shared / n_either))
+    return list(zip(range(len(sets)), map(len, sets), components, classes)), pairs
 
 
 def drifting_copies(seed: int, n_texts: int) -> list[str]:
@@ -90,13 +92,15 @@ def test_combinations_grow_linearly_and_two_frequent_tokens_make_no_candidate():
     ],
     ids=["small tiles", "only triples", "defaults"],
 )
-def test_components_equal_those_of_all_pairs(cluster, similarity):
+def test_components_and_pairs_equal_those_of_comparing_all(cluster, similarity):
     long = prose(9, 60_000)
     texts = [*drifting_copies(1, 400), *ODD_TEXTS, *ODD_TEXTS, long, f"{prose(8, 3_000)} {long}"]
     texts.append(f"{long[:200_000]} {prose(7, 30_000)}")
-    expected = by_all_pairs(texts, similarity)
-    assert 30 < len({component for *_, component in expected}) < 330
-    assert rows_of(similarity_components(documents(cluster, texts), similarity)) == expected
+    components, pairs = by_all_pairs(texts, similarity)
+    assert 30 < len({row[2] for row in components}) < 330
+    join = JaccardJoin(documents(cluster, texts), similarity)
+    assert rows_of(join.components()) == components
+    assert rows_of(join.pairs()) == pairs
 
 
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
@@ -110,14 +114,15 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     monkeypatch.setattr(verification, "materialize", measured)
     words = prose(1, 150).split()
     texts = [" ".join([*words[: n % 150], f"own{n}", *words[n % 150 :]]) for n in range(4000)]
-    components = similarity_components(documents(spark, texts + [texts[5]] * 2000))
+    components = JaccardJoin(documents(spark, texts + [texts[5]] * 2000)).components()
     assert rows_of(components.groupBy("component_id").count()) == [(0, 6000)]
     assert max(sizes) < 4 * len(texts)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     five, four = "a b c d e", "A b c d"
-    rows = [(7, five), (7, five), (-3, four), (9, "a b c"), (9, None), (None, five), (4, ""), (5, "")]
+    rows = [(7, five), (7, five), (-3, four), (9, "a b c"), (9, None), (None, five)]
+    rows += [(4, ""), (5, "")]
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows), "component_id")
     kept = drop_near_duplicates(docs, Similarity(words=1))
     assert kept.columns == docs.columns
@@ -126,7 +131,7 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert similarity_components(documents(spark, [])).isEmpty()
+    assert JaccardJoin(documents(spark, [])).components().isEmpty()
 
 
 def test_the_query_agrees_with_its_sql(spark, corpus_dir):
