@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 from string import punctuation
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,10 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starbuild.functions.paths import split_pattern
 from starbuild.llm.arrays import as_lists
 from starbuild.session import parallelism
+from starbuild.sources.files import Location
 from starbuild.workspace import materialize
 
 BLOCK_TOKENS = 1 << 22
@@ -43,12 +45,14 @@ def count_tokens(
 
     Args:
         files: a file, folder or pattern. Tasks read byte ranges of the files through pyarrow, so
-            its file systems must reach them: a shared mount, HDFS, S3 or GCS.
+            they must lie on a shared disk, HDFS, S3 or GCS, or behind a Hadoop mount of those.
         dtype: the NumPy type of an id in the files.
     """
     limits = np.iinfo(dtype)
     if not limits.min <= separator <= limits.max:
         raise ValueError(f"{separator} is not an id of type {dtype}")
+    root, pattern = split_pattern(files.rstrip("/"))
+    files = f"{unquote(Location(spark, root).unmounted()).rstrip('/')}/{pattern}"
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(files)
     length = F.expr(f"length div {np.dtype(dtype).itemsize}").alias("length")
     sized = listed.select(F.col("_metadata.file_path").alias("file"), length).where("length > 0")

@@ -29,7 +29,7 @@ def write_tokens(file: Path, lengths: list[int], dtype: str, tail: int = 0) -> l
     return expected
 
 
-def counted(spark, folder: Path, **options) -> list[tuple]:
+def counted(spark, folder: Path | str, **options) -> list[tuple]:
     rows = rows_of(count_tokens(spark, str(folder), END, **options))
     return sorted((unquote(file.rpartition("/")[2]), *rest) for file, *rest in rows)
 
@@ -54,6 +54,13 @@ def test_a_very_long_document_and_half_a_token(spark, tmp_path):
     assert counted(spark, tmp_path, block_tokens=100_000) == expected
 
 
+def test_files_behind_a_mount_are_read(spark, tmp_path):
+    expected = write_tokens(tmp_path / "tokens" / "a.bin", [4, 2], "<u2")
+    session = spark.newSession()
+    session.conf.set("fs.viewfs.mounttable.corpus.link./in", tmp_path.as_uri())
+    assert counted(session, "viewfs://corpus/in/tokens/*.bin") == expected
+
+
 def test_an_empty_folder_gives_no_rows(spark, tmp_path):
     assert counted(spark, tmp_path) == []
 
