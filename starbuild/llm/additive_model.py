@@ -42,7 +42,7 @@ class AdditiveModel:
 
 
 def fit(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> AdditiveModel:
-    """Fit to labels of 0 and 1: single features first, then the pairs that explain most of the rest.
+    """Fit to labels of 0 and 1: single features first, then the pairs that gain most.
 
     Unless both labels occur, the model is the smoothed share of ones, which is 0.5 without rows.
     """

@@ -31,6 +31,16 @@ def in_fold(fold: int, n_folds: int) -> Column:
     return remainder.eqNullSafe(fold)
 
 
+def bounded_sample(rows: DataFrame, key: str, max_rows: int, seed: int = 0) -> DataFrame:
+    """At most `max_rows` rows with distinct keys, in the order of a seeded hash of the key.
+
+    The rows are first thinned to about twice as many, so that many tasks send no more than a few.
+    """
+    draw = F.xxhash64(key, F.lit(seed)) / 2.0**64 + 0.5
+    thinned = rows.where(draw * rows.count() <= 2 * max_rows + 50)
+    return thinned.orderBy(draw, key).limit(max_rows)
+
+
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The given columns beside `row`, a struct that keeps the caller's columns out of their way."""
     named = (column.alias(name) for name, column in columns.items())

@@ -93,7 +93,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _letter_hash(char: str) -> int:
-    """0 outside words; otherwise a hash that ignores case and is odd for letters, even for marks."""
+    """0 outside words; else a hash that ignores case and is odd for letters, even for marks."""
     kind = unicodedata.category(char)[0]
     return mix(ord(char.lower()[0])) & ~1 | (kind == "L") if kind in "LM" else 0
 
@@ -134,7 +134,7 @@ def _document_profiles(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.nda
     """(text, rank, n-gram) for the `size` most frequent n-grams of each text."""
     distinct, counts = runs(np.sort(grams))
     text = (distinct >> 32).astype(np.int64)
-    # Text and count fit 32 bits together, as a chunk has few texts and either few bytes or one text.
+    # Text and count fit 32 bits together: a chunk has few texts, and few bytes unless only one.
     most = counts.max(initial=0)
     ranked = np.sort(((text + 1) * most - counts).astype(np.uint64) << 32 | distinct & _GRAM_MASK)
     ranks = places(np.bincount(text))

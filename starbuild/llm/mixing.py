@@ -67,11 +67,11 @@ def mix_sources(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -
     or left together. An empty table gives no rows. The three added columns replace any of the
     same name.
     """
-    size = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
+    size = (F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens).cast("long")
     lang, source = (F.coalesce(F.col(name).cast("string"), F.lit(UNKNOWN)) for name in LEVELS[1:])
     domain = _look_up(recipe.domains, source, recipe.default_domain)
     rows = corpus.boxed(
-        docs, domain=domain, lang=lang, source=source, id=F.col("doc_id"), n_tokens=size.cast("long")
+        docs, domain=domain, lang=lang, source=source, id=F.col("doc_id"), n_tokens=size
     )
     sizes = materialize(rows.drop("row")).where(F.col("n_tokens") > 0)
     leaves = sizes.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("available"))

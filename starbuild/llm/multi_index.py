@@ -38,7 +38,7 @@ class Codebooks:
         """All cells, by the sum of the distances from the query's halves to their two centroids.
 
         The distance is the negated inner product. With both codebooks sorted by it, the heap holds
-        only the frontier of the visited corner of the grid, so the first cells cost next to nothing.
+        only the frontier of the visited corner of the grid, so the first cells cost little.
         """
         first, second = np.hsplit(query, 2)
         rows, row_distances = _by_distance(self.first, first)

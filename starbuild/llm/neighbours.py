@@ -79,7 +79,7 @@ class VectorIndex:
 
     def search(self, queries: DataFrame, k: int, n_entries: int) -> DataFrame:
         """The best `k` of the nearest `n_entries` entries or more, for (vec_id, vector) queries."""
-        layout = self.layout
+        layout, width = self.layout, self.layout.width
         n_blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
         route = partial(_route, layout, max(n_entries, k + 1))
         probes = queries.select("vec_id", "vector").mapInArrow(
@@ -90,7 +90,7 @@ class VectorIndex:
         entries = self.entries.withColumn("shard", shard("cell", F.xxhash64("vec_id")))
         entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         tasks = probes.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
-        found = tasks.applyInArrow(lambda asked, held: _rerank(asked, held, layout.width, k), _FOUND)
+        found = tasks.applyInArrow(lambda asked, held: _rerank(asked, held, width, k), _FOUND)
         return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
     def entries_for_recall(self, queries: DataFrame, k: int, recall: float) -> int:
@@ -99,7 +99,7 @@ class VectorIndex:
         It is measured against an exhaustive search for at most `CALIBRATION_QUERIES` queries, so
         well clustered vectors get a short list and evenly spread ones a long one.
         """
-        sample = materialize(_sample(queries, CALIBRATION_QUERIES))
+        sample = materialize(corpus.bounded_sample(queries, "vec_id", CALIBRATION_QUERIES))
         truth = self.search(sample, k, len(self)).groupBy(F.col("query_id").alias("vec_id"))
         cases = truth.agg(F.collect_list("cell").alias("cells")).join(sample, "vec_id").toArrow()
         depths, reached = [], np.zeros(self.layout.codebooks.n_cells, np.int64)
@@ -116,7 +116,8 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
     )
     is_finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
-    rows = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
+    is_zero = F.forall("vector", lambda x: x == 0)
+    rows = rows.where(F.col("vec_id").isNotNull() & is_finite & ~is_zero)
     return corpus.one_row_per_id(rows, "vec_id", "vector")
 
 
@@ -125,8 +126,9 @@ def build_index(
 ) -> VectorIndex:
     """Fit the codebooks on a bounded sample of `usable_vectors`, and put every one in its cell."""
     n_rows, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    width = 2 * ((longest or 1) + 1 >> 1)
-    sample = _matrix(_sample(vectors, max(1, sample_components // width)).toArrow()["vector"], width)
+    width = longest + longest % 2 if n_rows else 2
+    sample = corpus.bounded_sample(vectors, "vec_id", max(1, sample_components // width))
+    sample = _matrix(sample.toArrow()["vector"], width)
     n_centroids = min(isqrt(n_rows // ROWS_PER_CELL) + 1, MAX_CENTROIDS)
     codebooks = Codebooks.fit(sample if n_rows else np.zeros((1, width)), n_centroids)
     cell = F.arrow_udf(lambda lists: pa.array(codebooks.cells(_matrix(lists, width))), "long")
@@ -165,10 +167,6 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
 
 
-def _sample(vectors: DataFrame, n_rows: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_rows)
-
-
 def _matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Vectors as rows, padded with zeros. Components beyond the width would only meet zeros."""
     values, lengths = from_lists(lists)
@@ -208,13 +206,13 @@ def _rerank(probes: pa.Table, entries: pa.Table, width: int, k: int) -> pa.Table
     can_win = copies.groupby(copies).cumcount().to_numpy() <= k
     vectors = vectors[can_win]
     ids, cells = entries["vec_id"].to_numpy()[can_win], entries["cell"].to_numpy()[can_win]
-    found = []
+    found, largest = [], np.abs(vectors).max(initial=0)
     for start in range(0, max(len(probes), 1), _QUERIES_AT_ONCE):
         block = probes.slice(start, _QUERIES_AT_ONCE)
         query_ids, queries = block["query_id"].to_numpy(), _matrix(block["query"], width)
         products = _products_in_cells(queries, block["cells"], vectors, cells)
         products[query_ids[:, None] == ids] = -np.inf
-        asker, entry = _shortlist(products, k, np.abs(queries).sum(1) * np.abs(vectors).max(initial=0))
+        asker, entry = _shortlist(products, k, np.abs(queries).sum(axis=1) * largest)
         # Added up in one fixed order, so that a score does not depend on the shape of the block.
         scores = sum(queries[asker, axis] * vectors[entry, axis] for axis in range(width))
         best = np.lexsort((ids[entry], -scores, asker))[places(np.bincount(asker)) < k]

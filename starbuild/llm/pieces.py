@@ -139,8 +139,8 @@ def _encode_texts(
 def _decode_ids(vocabulary: Vocabulary, lists: pa.ListArray) -> pa.BinaryArray:
     ids = lists.flatten().fill_null(-1).to_numpy()
     ids = np.where((ids >= 0) & (ids < len(vocabulary.surfaces)), ids, vocabulary.unknown)
-    surfaces = as_lists(vocabulary.surfaces.take(ids), lists.value_lengths().fill_null(0).to_numpy())
-    texts = pc.binary_join(surfaces, b"")
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    texts = pc.binary_join(as_lists(vocabulary.surfaces.take(ids), lengths), b"")
     bare = pc.binary_replace_slice(texts, 0, len(vocabulary.prefix), b"")
     texts = pc.if_else(pc.starts_with(texts, vocabulary.prefix), bare, texts)
     return pc.if_else(lists.is_null(), None, texts)

@@ -11,6 +11,7 @@ from starbuild.llm import additive_model, corpus
 from starbuild.llm.additive_model import AdditiveModel, Boosting
 from starbuild.llm.arrays import GOLDEN, as_lists, from_lists, occurrences, share, within
 from starbuild.llm.texts import Chunk, map_chars, over_texts
+from starbuild.workspace import materialize
 
 MAX_TRAINING_ROWS = 30_000
 THRESHOLD = 0.5
@@ -47,11 +48,10 @@ def train_quality_model(
     labels takes the lowest, and repeated rows count once. Without any label every score is 0.5.
     Other columns of either table are ignored.
     """
-    draw = F.xxhash64("doc_id", F.lit(seed))
     marked = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     marked = marked.groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
-    marked = marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = F.broadcast(marked.orderBy(draw, "doc_id").limit(max_rows))
+    marked = materialize(marked.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    chosen = F.broadcast(corpus.bounded_sample(marked, "doc_id", max_rows, seed))
     features = over_texts(_feature_lists, "array<double>", F.col("text")).alias("features")
     examples = docs.select("doc_id", "text").join(chosen, "doc_id")
     examples = examples.select("doc_id", "label", features).groupBy("doc_id", "label")

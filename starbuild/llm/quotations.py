@@ -26,7 +26,6 @@ _QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
 # "On Monday, A wrote:" counts as part of the quotation when a deeper level follows it.
 _ATTRIBUTION = r"(?md)^([ \t>]*+).*\b(?:wrote|writes|schrieb|a écrit|escribió) ?:\s*\n(?=\1 ?>)"
 _PASSAGE_END = r"\n|(?<=[.!?])\s|(?<=[。！？])"
-_RESULTS = ("message", "conversation", "position", "depth", "reply_to", "quote_level", "text", "chat")
 
 
 def link_conversations(
@@ -80,7 +79,8 @@ def link_conversations(
         "reply_to": F.col("parent"),
         "chat": F.format_string(template, "role", F.coalesce("text", F.lit(""))),
     }
-    return corpus.unboxed(numbered.join(places, "message", "left").withColumns(results), *_RESULTS)
+    placed = numbered.join(places, "message", "left").withColumns(results)
+    return corpus.unboxed(placed, "text", "message", "quote_level", *results)
 
 
 def _own_text(text: Column) -> Column:

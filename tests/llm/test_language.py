@@ -35,7 +35,7 @@ def profile_by_hand(texts: list[str], size: int) -> list[str]:
         return value >> 35
 
     words = [f" {word} " for text in texts for word in re.findall(r"[^\W\d_]+", text.lower())]
-    grams = (word[at : at + n] for word in words for n in (1, 2, 3, 4) for at in range(len(word) - n + 1))
+    grams = (w[at : at + n] for w in words for n in (1, 2, 3, 4) for at in range(len(w) - n + 1))
     counts = Counter(gram for gram in grams if gram != " ")
     return sorted(counts, key=lambda gram: (-counts[gram], len(gram), hashed(gram)))[:size]
 
@@ -43,7 +43,8 @@ def profile_by_hand(texts: list[str], size: int) -> list[str]:
 def test_distances_equal_counting_by_hand(spark):
     rows = [(prose(n, 80, parts), lang) for lang, parts in SYLLABLES.items() for n in (1, 2, 2)]
     odd_rows = [(None, "dd"), ("12 !", "dd"), (prose(1, 900, "xy zw"), None)]
-    profiles = learn_profiles(with_clashing_columns(frame(spark, LABELLED, rows + odd_rows)), size=60)
+    labelled = with_clashing_columns(frame(spark, LABELLED, rows + odd_rows))
+    profiles = learn_profiles(labelled, size=60)
     known = {
         lang: profile_by_hand([text for text, its in rows if its == lang], 60) for lang in SYLLABLES
     }
@@ -56,8 +57,8 @@ def test_distances_equal_counting_by_hand(spark):
         )
         return lang, 1 - distance / (60 * len(own))
 
-    texts = [prose(n, n, parts).title() for parts in SYLLABLES.values() for n in (1, 5, 300)] + ["q"]
-    texts.append(f"{prose(1, 2_000, SYLLABLES['aa'])} {prose(1, 40_000, SYLLABLES['cc'])}")
+    texts = [prose(n, n, parts).title() for parts in SYLLABLES.values() for n in (1, 5, 300)]
+    texts += ["q", f"{prose(1, 2_000, SYLLABLES['aa'])} {prose(1, 40_000, SYLLABLES['cc'])}"]
     assert_same_rows(identified(spark, texts, profiles, size=25), map(by_hand, texts))
 
 

@@ -49,7 +49,8 @@ def test_each_leaf_takes_the_prefix_of_its_seeded_epochs(cluster):
 
     expected = []
     for epoch in range(4):
-        for _, doc_id in rows_of(docs.select(F.xxhash64(F.lit(5), F.lit(epoch), "doc_id"), "doc_id")):
+        order = docs.select(F.xxhash64(F.lit(5), F.lit(epoch), "doc_id"), "doc_id")
+        for _, doc_id in rows_of(order):
             if budgets[sources[doc_id]] > 0:
                 budgets[sources[doc_id]] -= sizes[doc_id]
                 expected.append((doc_id, epoch))
@@ -76,6 +77,7 @@ def test_a_negative_weight_is_refused():
 
 
 def test_the_query_meets_its_domain_weights(spark):
-    tokens = dict(rows_of(mixed_documents(spark, data_folder("sf0.1")).groupBy("domain").sum("n_tokens")))
+    mixed = mixed_documents(spark, data_folder("sf0.1"))
+    tokens = dict(rows_of(mixed.groupBy("domain").sum("n_tokens")))
     shares = {domain: n / sum(tokens.values()) for domain, n in tokens.items()}
     assert shares == pytest.approx({"web": 0.5, "reference": 0.3, "books": 0.2}, abs=0.01)

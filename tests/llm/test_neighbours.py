@@ -74,7 +74,7 @@ def test_a_vector_in_half_of_the_rows_spans_shards_and_ties_go_to_small_ids(clus
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [nan, 1.0], [inf, 1.0], [-inf, 1.0]]
-    usable = [(10, [1.0, 2.0, 1.0]), (11, [-1.0]), (12, [0.0, 1.0]), (12, [0.0, 1.0]), (None, [9.0])]
+    usable = [(10, [1.0, 2.0, 1.0]), (11, [-1.0]), *[(12, [0.0, 1.0])] * 2, (None, [9.0])]
     rows = with_clashing_columns(frame(spark, EMBEDDINGS, [*enumerate(unusable), *usable]))
     found = nearest_neighbours(rows, rows.where("vec_id <= 10"), 20)
     assert rows_of(found) == [(10, 1, 12, 2.0), (10, 2, 11, -1.0)]

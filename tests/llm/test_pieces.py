@@ -34,7 +34,7 @@ def ids_of(docs, vocabulary, **options) -> list:
     return [ids for _, ids in rows_of(encode(docs, vocabulary, **options).select("doc_id", "ids"))]
 
 
-def merged_by_hand(text: str, ids: dict, scores: dict, keys: list[int], dropout: float) -> list[int]:
+def merged_by_hand(text: str, ids: dict, scores: dict, keys: list, dropout: float) -> list[int]:
     """Always make the best merge that its hash does not drop."""
     cuts = list(range(len(text) + 1))
     while True:

@@ -34,7 +34,7 @@ def model(spark):
     docs = documents(spark, [(prose if n % 2 else spam)(n, 40 + n) for n in range(120)] + [None])
     odd_labels = [(1, None), (3, 7), (None, 1), (999, 0), (5, 1), (120, 0)]
     labels = frame(spark, LABELS, [(n, n % 2) for n in range(120)] + odd_labels)
-    return train_quality_model(with_clashing_columns(docs.union(docs)), with_clashing_columns(labels))
+    return train_quality_model(*map(with_clashing_columns, (docs.union(docs), labels)))
 
 
 def test_pairs_learn_what_single_features_cannot():

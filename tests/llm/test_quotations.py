@@ -42,7 +42,8 @@ def test_quotes_in_every_style_lead_to_their_origin(spark):
         "Lunch is at noon.",
         "On Monday, Ada wrote:\r\n> the build FAILS on\r\n> Fridays.  Does anybody\r\n> know why?"
         "\r\n\r\nThe disk fills up.",
-        "Which disk?\n\nBo wrote:\n> Ada wrote:\n>> Does anybody know why?\n>\n> The disk fills up.",
+        "Which disk?\n\nBo wrote:\n> Ada wrote:\n>> Does anybody know why?\n>\n"
+        "> The disk fills up.",
         "I do.\n  >Does anybody know why?\nIt is 2 > 1, as she wrote:\nthe clock.",
         "> A message that was lost.\n> > Which disk?\nThe second.",
         "> A long line from a book that nobody sent. Which disk?\nWell said.",
@@ -85,7 +86,8 @@ def test_of_equal_messages_the_latest_earlier_one_is_answered(spark):
 
 def test_nulls_repeats_and_other_columns_run_without_python(spark, capsys):
     rows = [(None, None, None), (1, "system", ""), (2, "assistant", "Hi."), (2, "assistant", "Hi.")]
-    chats = link_conversations(with_clashing_columns(frame(spark, MESSAGES, rows), "chat"), ["sent"])
+    messages = with_clashing_columns(frame(spark, MESSAGES, rows), "chat")
+    chats = link_conversations(messages, ["sent"])
     assert rows_of(chats.select("conversation", "text", "chat", "parent")) == [
         (1, None, "<|im_start|>user\n<|im_end|>\n", "mine"),
         (2, "", "<|im_start|>system\n<|im_end|>\n", "mine"),

@@ -32,7 +32,7 @@ def by_hand(text: str | None) -> tuple:
         copied = {at + i for at, gram in enumerate(grams) if at > first[gram] for i in range(n)}
         chars.append(sum(len(words[at]) for at in copied))
         if n == 5:
-            repeated = {at + i for at, gram in enumerate(grams) if times[gram] > 1 for i in range(n)}
+            repeated = {at + i for at, it in enumerate(grams) if times[it] > 1 for i in range(n)}
     shares = [amount / max(n_chars, 1) for amount in chars]
     failed = len(words) < 10 or 5 * len(repeated) > len(words)
     kept = not failed and all(map(float.__le__, shares, Rules().limits().values()))

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import zlib
+from itertools import accumulate
 from random import Random
 
 import pandas as pd
 from pyspark.sql import functions as F
 
-from starbuild.llm.sharding import assign_shards, document_shards, text_bytes, with_slots, write_shards
+from starbuild.llm.sharding import (
+    assign_shards,
+    document_shards,
+    text_bytes,
+    with_slots,
+    write_shards,
+)
 from tests.builders import data_files, frame
 from tests.comparing import data_folder, rows_of
 from tests.llm.builders import DOCUMENTS, documents, with_clashing_columns
@@ -21,7 +28,8 @@ def tree_by_hand(points: list[tuple], whole: list[float], first: int, n_leaves:
     widths = [extent / full for extent, full in zip(extents(points), whole)]
     ordered = sorted(points, key=lambda point: point[2 + widths.index(max(widths))])
     n_low, total = n_leaves // 2, sum(point[1] for point in points)
-    misses = [abs(sum(p[1] for p in ordered[:n]) - total * n_low / n_leaves) for n in range(len(points))]
+    below = accumulate((point[1] for point in ordered), initial=0)
+    misses = [abs(weight - total * n_low / n_leaves) for weight in below]
     cut = misses.index(min(misses))
     low = tree_by_hand(ordered[:cut], whole, first, n_low)
     return low + tree_by_hand(ordered[cut:], whole, first + n_low, n_leaves - n_low)
