@@ -26,11 +26,13 @@ def artist_neighbours(
         pairs = _pair_counts(heard, min_shared, crowded)
     else:
         crowds = Crowds.of(materialize(skew_join(heard, giants, ["basket"], "left_semi")))
-        met = _pair_counts(materialize(skew_join(heard, giants, ["basket"], "left_anti")), 1, crowded)
+        ordinary = materialize(skew_join(heard, giants, ["basket"], "left_anti"))
         strangers = _best_strangers(crowds, n_sessions, size, min_shared)
-        candidates = met.union(strangers).groupBy("first", "second").agg(F.max("count").alias("count"))
+        candidates = _pair_counts(ordinary, 1, crowded).union(strangers)
+        candidates = candidates.groupBy("first", "second").agg(F.max("count").alias("count"))
         pairs = materialize(add_crowded_baskets(materialize(candidates), crowds, crowds))
-    neighbours = pairs.where(F.col("count") >= min_shared).toDF("artist", "other_artist", "n_shared")
+    neighbours = pairs.toDF("artist", "other_artist", "n_shared")
+    neighbours = neighbours.where(F.col("n_shared") >= min_shared)
     for side in ("artist", "other_artist"):
         neighbours = skew_join(neighbours, n_sessions.toDF(side, f"n_{side}"), [side])
     n_either = F.col("n_artist") + F.col("n_other_artist") - F.col("n_shared")
@@ -49,8 +51,8 @@ def _pair_counts(memberships: DataFrame, min_shared: int, crowded: int = CROWDED
 def _best_strangers(crowds: Crowds, n_sessions: DataFrame, size: int, min_shared: int) -> DataFrame:
     """(first, second, 0) for whoever could make a list through giant sessions alone.
 
-    Among those who share equally many with an artist, only the ones in the fewest sessions can, with
-    one to spare for the artist itself.
+    Among those who share equally many with an artist, only the ones in the fewest sessions can,
+    with one to spare for the artist itself.
     """
     alike = crowds.baskets.select("crowd").distinct().select("crowd", "crowd", "crowd.n_baskets")
     overlaps = _pair_counts(crowds.baskets.toDF("basket", "member"), min_shared).union(alike)

@@ -43,8 +43,8 @@ def _bands(listens: DataFrame) -> DataFrame:
     halves = ("lowest_0", "lowest_1")
     basket = F.when(present(*halves), F.xxhash64(*halves)).alias("basket")
     marks = [F.when(present(it), F.shiftright(F.xxhash64(it), 56).cast("tinyint")) for it in halves]
-    bands = hashed.groupBy("member", "band").agg(*lowest)
-    return bands.select(basket, "member", F.struct("band", F.array(*marks).alias("marks")).alias("part"))
+    part = F.struct("band", F.array(*marks).alias("marks")).alias("part")
+    return hashed.groupBy("member", "band").agg(*lowest).select(basket, "member", part)
 
 
 def likely_pairs(listens: DataFrame, min_overlap: float) -> DataFrame:
@@ -56,7 +56,8 @@ def likely_pairs(listens: DataFrame, min_overlap: float) -> DataFrame:
     signature = F.flatten(F.array_sort(F.collect_list("part"))["marks"])
     signatures = materialize(bands.groupBy("member").agg(signature.alias("signature")))
     for side in ("first", "second"):
-        pairs = skew_join(pairs, signatures.toDF(side, f"of_{side}"), [side], sample_from=candidates)
+        signed = signatures.toDF(side, f"of_{side}")
+        pairs = skew_join(pairs, signed, [side], sample_from=candidates)
     compared = F.zip_with(
         "of_first", "of_second", lambda a, b: F.when(F.coalesce(a, b).isNotNull(), a.eqNullSafe(b))
     )

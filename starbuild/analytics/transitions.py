@@ -87,8 +87,8 @@ def _leaders_of_crowds(firsts: Crowds, seconds: Crowds, size: int) -> DataFrame:
     listed = materialize(pair_join(shown, following, ["basket"]).groupBy(*_PAIR).count())
 
     tied = skew_join(held_back, top_rows(following, ["basket"], ["second"], size), ["basket"])
-    met_again = skew_join(listed, held_back, ["first"]).join(following, ["basket", "second"], "semi")
-    held = tied.select(*_PAIR).union(met_again.select(*_PAIR)).distinct()
+    again = skew_join(listed, held_back, ["first"]).join(following, ["basket", "second"], "semi")
+    held = tied.select(*_PAIR).union(again.select(*_PAIR)).distinct()
     return _leaders(_add_up(listed, held.withColumn("count", F.lit(1))), size).select(*_PAIR)
 
 

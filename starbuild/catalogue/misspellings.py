@@ -105,7 +105,8 @@ def candidate_titles(tracks: DataFrame, titles: DataFrame, crowded: int = CROWDE
         if buckets.isEmpty():
             return reduce(DataFrame.unionByName, found)
         tracks, titles = (
-            materialize(skew_join(rows, buckets, ["bucket"]).distinct()) for rows in (tracks, titles)
+            materialize(skew_join(rows, buckets, ["bucket"]).distinct())
+            for rows in (tracks, titles)
         )
 
 

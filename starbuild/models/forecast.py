@@ -45,7 +45,8 @@ def daily_forecast(events: DataFrame, horizon_days: int = 28) -> DataFrame:
     n_days = (last_day - (first_day or last_day)).days + 1
     logged, delivered = (F.datediff(F.lit(last_day), day) for day in (utc_date("ts"), "file_date"))
     age = F.when(logged.between(0, n_days - 1), logged).otherwise(delivered).alias("age")
-    days = materialize(dimensions.plays(events).where(filled("artist")).groupBy("artist", age).count())
+    plays = dimensions.plays(events).where(filled("artist"))
+    days = materialize(plays.groupBy("artist", age).count())
 
     factors = _weekday_factors(dict(days.groupBy("age").sum("count").collect()), n_days)
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)

@@ -79,7 +79,7 @@ def frequent_sets(memberships: DataFrame, min_baskets: int, crowded: int = CROWD
     # A frequent set of k + 1 members has k + 1 frequent subsets of k members.
     while sets.count() > len(levels):
         siblings = held.select(F.struct("basket", "parent"), "id").toDF(*_MEMBERSHIP)
-        # The pairs are formed twice, to be counted and to be filtered, so only survivors are stored.
+        # Pairs are formed once to be counted and again to be kept, so only survivors are stored.
         unions = shared_baskets(step.replace(siblings), min_baskets, crowded)
         unions = unions.select("basket.basket", *_PAIR)
         sets = materialize(_with_members(_frequent(unions, _PAIR, min_baskets), sets))

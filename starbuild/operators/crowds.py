@@ -49,7 +49,8 @@ def add_crowded_baskets(pairs: DataFrame, firsts: Crowds, seconds: Crowds) -> Da
 
     # The crowd with fewer baskets lists them, and the other is asked for each.
     first_has_fewer = F.col(both[0]) <= F.col(both[1])
-    shared = look_up(asked.where(first_has_fewer), 0).union(look_up(asked.where(~first_has_fewer), 1))
+    shared = look_up(asked.where(first_has_fewer), 0)
+    shared = shared.union(look_up(asked.where(~first_has_fewer), 1))
     overlaps = materialize(shared.groupBy(*both).agg(F.count("*").alias("overlap")))
     total = F.col("count") + F.coalesce("overlap", F.lit(0))
     return skew_join(marked, overlaps, both, "left").select("first", "second", total.alias("count"))

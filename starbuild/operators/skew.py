@@ -8,6 +8,7 @@ sample decides where rows are joined, never which: the result is that of the pla
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -79,7 +80,8 @@ class Salting:
         if not self.salts:
             return rows
         # The task number parts identical rows. Unlike a random number it is the same on a retry.
-        spread = F.xxhash64(*rows.columns, F.spark_partition_id())
+        hashable = [name for name, kind in rows.dtypes if not re.search("map<|variant", kind)]
+        spread = F.xxhash64(*hashable, F.spark_partition_id())
         return self._with_salts(rows).select(*rows.columns, F.pmod(spread, "_salts").alias("_salt"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ class FactTable(JournaledTable):
         of_month, batch = plays.where(month_filter("ts", year, month)), uuid4().hex
         if not of_month.isEmpty():
             if files is not None:
-                self._announce(batch, files.withColumns({"year": F.lit(year), "month": F.lit(month)}))
+                files = files.withColumns({"year": F.lit(year), "month": F.lit(month)})
+            self._announce(batch, files)
             with scratch(self.spark):
                 self._commit("replace", self._with_new_ids(facts.songplays(of_month, songs)), batch)
         elif not self.read_partitions([(year, month)]).isEmpty():

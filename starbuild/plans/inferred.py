@@ -35,7 +35,8 @@ def store_inferred(lines: DataFrame, table: str, quarantine: Table) -> DataFrame
     judged = parse_lines(lines, struct(**{NO_FIELDS: STRING})).drop("record")
     judged = materialize(judged.where(F.col("verdict") != BLANK))
     feeds.quarantine(judged, quarantine)
-    objects, folder = judged.where(F.col("verdict") == GOOD).select("body"), new_folder(spark, "json")
+    objects = judged.where(F.col("verdict") == GOOD).select("body")
+    folder = new_folder(spark, "json")
     # Only Spark's reader of JSON files keeps the spelling of values, and it needs sound lines.
     objects.write.mode("append").text(folder)
     reader = spark.read.schema(inferred_schema(objects))
@@ -45,7 +46,7 @@ def store_inferred(lines: DataFrame, table: str, quarantine: Table) -> DataFrame
 
 
 def inferred_schema(objects: DataFrame) -> T.StructType:
-    """The type that holds every `body`. Tasks merge their own types first, so one row each moves."""
+    """The type that holds every `body`. Each task merges its own, and sends on one row."""
     (merged,) = objects.agg(F.schema_of_variant_agg(F.parse_json("body"))).first()
     ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", merged)
     return _storable(struct() if ddl == "VOID" else T.DataType.fromDDL(ddl))
@@ -100,7 +101,8 @@ def read_json_inferred(spark: SparkSession, data_dir: str, output: str | None =
         ("log_data", staging.log_lines, feeds.MONTHLY_LOG_FILES, feeds.BAD_LOG_LINES),
     ):
         root = archive.restore(archived(spark, data_dir))
-        lines = archive.with_archived_paths(feeds.read_lines(exact, root, archive.in_volumes(pattern)))
+        restored = feeds.read_lines(exact, root, archive.in_volumes(pattern))
+        lines = archive.with_archived_paths(restored)
         table, quarantine = f"{output}/{feed}_table.parquet", Table(exact, output, bad_lines)
         counts[feed] = value_counts(store_inferred(lines, table, quarantine))
     # The counts have ordinary names, so they are handed back in the caller's own session.

@@ -45,7 +45,7 @@ class Location:
         return self._fs.makeQualified(self._path).toUri().toString().replace(":///", ":/", 1)
 
     def unmounted(self) -> str:
-        """The ASCII URI of an existing path behind any mount table, for clients other than Hadoop."""
+        """The ASCII URI of an existing path behind any mount, for clients other than Hadoop."""
         return self._fs.resolvePath(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:

@@ -34,7 +34,8 @@ def stored_near(table: Table, rows: DataFrame, before_ms: int = 0, after_ms: int
     numbers = F.sequence(F.unix_date(utc_date(first)), F.unix_date(utc_date(last)))
     days = F.transform(numbers, lambda number: F.date_from_unix_date(number).cast("string"))
     hours = rows.where(has_time()).groupBy(floor_div("ts", HOUR_MS))
-    hours = sorted(hours.agg(first.alias("first"), last.alias("last"), days.alias("days")).collect())
+    hours = hours.agg(first.alias("first"), last.alias("last"), days.alias("days")).collect()
+    hours.sort()
     stored = table.read_partitions({(day,) for hour in hours for day in hour.days})
     if not hours:
         return stored

@@ -115,8 +115,8 @@ def test_cutting_crowded_pieces_again_misses_no_title(spark, tmp_path):
 
 
 def test_the_titles_of_a_long_series_have_few_candidates_each(spark):
-    number = "left(sha(string(id)), 8)"
-    titles = spark.range(5000).selectExpr("'Vela' AS artist", f"'Concerto in D no. ' || {number} title")
+    title = "'Concerto in D no. ' || left(sha(string(id)), 8) AS title"
+    titles = spark.range(5000).selectExpr("'Vela' AS artist", title)
     tracks = titles.selectExpr("artist", "replace(title, 'no. ', 'No ') AS song")
     candidates = candidate_titles(tracks, titles).select("song", "title").toPandas()
     assert len(candidates) < 30 * 5000

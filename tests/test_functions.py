@@ -128,8 +128,10 @@ def test_other_values_in_text_fields_become_their_json_text(spark):
 
 
 def test_a_respelt_number_leaves_the_other_fields_of_its_line_alone(spark):
-    body = ' {"s": 1, "x": {"s": 2}, "\\u0073" :\t2.50 , "t": "a, \\"b\\": {", "u": null, "n": 1.50} '
-    parsed = parse_lines(frame(spark, "body string", [(body,)]), struct(s=STRING, t=STRING, u=STRING, n=DOUBLE))
+    body = ' {"s": 1, "x": {"s": 2}, "\\u0073" :\t2.50 , '
+    body += '"t": "a, \\"b\\": {", "u": null, "n": 1.50} '
+    schema = struct(s=STRING, t=STRING, u=STRING, n=DOUBLE)
+    parsed = parse_lines(frame(spark, "body string", [(body,)]), schema)
     assert rows_of(parsed.select("record.*")) == [("2.50", 'a, "b": {', None, 1.5)]
 
 

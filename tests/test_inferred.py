@@ -28,8 +28,8 @@ def scalars(name: str, values: list) -> list[tuple]:
 
 def test_both_feeds_are_typed_as_in_plain_python(spark):
     data_dir, expected = data_folder("sf0.01"), []
-    objects = "SELECT feed, list(object) FROM raw_lines WHERE selected AND object NOTNULL GROUP BY 1"
-    for feed, lines in query(data_dir, objects):
+    objects = "FROM raw_lines WHERE selected AND object IS NOT NULL"
+    for feed, lines in query(data_dir, f"SELECT feed, list(object) {objects} GROUP BY feed"):
         counts = Counter(scalars("", list(map(json.loads, lines))))
         expected += [(feed, *value, n) for value, n in counts.items()]
     assert rows_of(read_json_inferred(spark, data_dir)) == in_order(expected)
@@ -41,11 +41,13 @@ def test_awkward_names_and_mixed_values_are_kept_as_written(spark, tmp_path):
     lines = [
         json.dumps(dict.fromkeys(names, True)),
         '{"id": 1, "ID": "1", "mixed": 1.50, "none": null, "hollow": {}}',
-        '{"id": 3, "id": 2e0, "mixed": {"a": [1, 2]}, "deep": [{"x": [7, 7]}, null, {"y": "\\u00fc"}]}',
+        '{"id": 3, "id": 2e0, "mixed": {"a": [1, 2]}, '
+        '"deep": [{"x": [7, 7]}, null, {"y": "\\u00fc"}]}',
         '[{"id": "not an object"}]',
         " ",
     ]
-    archived = [{"path": "log_data/1/2/a.json", "line_no": n, "body": it} for n, it in enumerate(lines)]
+    path = "log_data/1/2/a.json"
+    archived = [{"path": path, "line_no": n, "body": body} for n, body in enumerate(lines)]
     output = str(tmp_path / "out")
     counts = read_json_inferred(spark, write_staging(tmp_path, log_lines=archived), output)
     assert rows_of(counts.drop("feed")) == in_order(
@@ -63,4 +65,4 @@ def test_awkward_names_and_mixed_values_are_kept_as_written(spark, tmp_path):
     stored = session_with(spark, EXACT_NAMES).read.parquet(f"{output}/log_data_table.parquet")
     assert stored.count() == 3 and {"none", "hollow"} < set(stored.columns)
     set_aside = spark.read.parquet(f"{output}/bad_log_lines_table.parquet")
-    assert rows_of(set_aside.select("path", "body")) == [("log_data/1/2/a.json", lines[3])]
+    assert rows_of(set_aside.select("path", "body")) == [(path, lines[3])]

@@ -20,7 +20,10 @@ from tests.comparing import rows_of
 from tests.stops import stopping
 
 LATE_FILES = {
-    "log_data/2025/01/late [1] {ü}+%41.json": [line(event(userId="3")), line(event(ts=ms("2025-01-09")))],
+    "log_data/2025/01/late [1] {ü}+%41.json": [
+        line(event(userId="3")),
+        line(event(ts=ms("2025-01-09"))),
+    ],
     "log_data/2025/01/quiet.json": [line(event(page="Home"))],
 }
 
@@ -47,7 +50,8 @@ def assert_as_after_one_load(session, lake: LoadConfig, config: LoadConfig) -> N
     stored = read_star(session, lake.output)
     for name, rows in whole.items():
         assert rows_of(stored[name].drop("songplay_id")) == rows_of(rows.drop("songplay_id"))
-    assert stored["songplays"].select("songplay_id").distinct().count() == whole["songplays"].count()
+    ids = rows_of(stored["songplays"].select("songplay_id"))
+    assert len(set(ids)) == len(ids)
 
 
 def test_catching_up_takes_each_file_once(session, lake, config):
@@ -87,6 +91,7 @@ def test_a_fact_without_a_record_of_its_files_is_not_extended(session, lake):
 
 def test_archived_files_are_restored_through_a_mount(session, lake, monkeypatch):
     monkeypatch.setattr("starbuild.workspace.shared_folder", lambda _: f"{lake.output}-shared")
-    root = archive.restore(frame(session, "path string, line_no long, body string", [("a", 1, "{}")]))
+    archived = frame(session, "path string, line_no long, body string", [("a", 1, "{}")])
+    root = archive.restore(archived)
     assert root.startswith("viewfs:")
     assert rows_of(feeds.read_lines(session, root, "*/a").select("body")) == [("{}",)]

@@ -38,7 +38,7 @@ def test_a_key_with_many_partners_is_hot_with_few_rows(spark):
 
 
 def test_salting_parts_even_identical_rows(spark):
-    rows = spark.range(0, 8000, numPartitions=40).select(F.lit("hot").alias("key"))
+    rows = spark.range(0, 8000, numPartitions=40).selectExpr("'hot' AS key", "map(1, 2) AS other")
     salted = Salting.of(rows, ["key"], rows_per_salt=500).split(rows)
     assert max(count for _, count in rows_of(salted.groupBy("_salt").count())) <= 8000 / 5
 
