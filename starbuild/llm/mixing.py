@@ -47,10 +47,10 @@ class Recipe:
 # Half crawled text, and in each domain as much English as three other languages together.
 DEFAULT_RECIPE = Recipe(
     domains={
-        **dict.fromkeys(["src1", "src2", "src3", "src4", "src5"], "reference"),
+        **dict.fromkeys(["src1", "src2", "src3", "src4", "src5"], "wiki"),
         **dict.fromkeys(["src6", "src7", "src8"], "books"),
     },
-    weights={"web": 5, "reference": 3, "books": 2, "web/en": 3, "reference/en": 3, "books/en": 3},
+    weights={"web": 5, "wiki": 3, "books": 2, "web/en": 3, "wiki/en": 3, "books/en": 3},
 )
 
 

@@ -80,4 +80,4 @@ def test_the_query_meets_its_domain_weights(spark):
     mixed = mixed_documents(spark, data_folder("sf0.1"))
     tokens = dict(rows_of(mixed.groupBy("domain").sum("n_tokens")))
     shares = {domain: n / sum(tokens.values()) for domain, n in tokens.items()}
-    assert shares == pytest.approx({"web": 0.5, "reference": 0.3, "books": 0.2}, abs=0.01)
+    assert shares == pytest.approx({"web": 0.5, "wiki": 0.3, "books": 0.2}, abs=0.01)
