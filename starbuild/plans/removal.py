@@ -115,7 +115,7 @@ def _blanked(rows: DataFrame, asked: DataFrame) -> DataFrame:
 
 def _names_any(folder: Location, asked: DataFrame) -> bool:
     """A copy that was never finished cannot be read, so it has to count as naming them."""
-    if not (folder / "_SUCCESS").exists():
+    if (folder / "_temporary").exists():
         return True
     reader = asked.sparkSession.read.schema(struct(user_id=STRING))
     rows = reader.parquet(str(folder), recursiveFileLookup=True)
