@@ -5,7 +5,8 @@ into three pieces; two edits leave one of them whole and nearly in place. An equ
 pieces therefore finds every title within the distance, and only those found are measured.
 
 Where many titles of an artist have the same piece, as the parts of a series do, it is taken out of
-both texts and what remains is cut again, now through the part in which those titles differ.
+both texts and what remains is cut again, now through the part in which those titles differ. In a
+series very many titles lie within two edits, so those are only sought where one edit finds none.
 """
 
 from __future__ import annotations
@@ -28,20 +29,22 @@ MAX_DISTANCE = 2
 # A piece that more titles than this share is not yet reason enough to measure them.
 CROWDED = 16
 
-_PIECES = MAX_DISTANCE + 1
 
-# Where piece i of a title can lie in a played text that is `extra` characters longer: at most i
-# edits fall before the first whole piece, and the others after it.
-_PLACEMENTS = [
-    [extra, piece, shift]
-    for extra in range(-MAX_DISTANCE, MAX_DISTANCE + 1)
-    for piece in range(_PIECES)
-    for shift in range(-piece, piece + 1)
-    if abs(extra - shift) <= MAX_DISTANCE - piece
-]
+def _placements(distance: int) -> list[list[int]]:
+    """Each [extra, piece, shift]: where a title's piece can lie in a text that is so much longer.
+
+    At most i edits fall before the first whole piece, if that is piece i, and the others after it.
+    """
+    return [
+        [extra, piece, shift]
+        for extra in range(-distance, distance + 1)
+        for piece in range(distance + 1)
+        for shift in range(-piece, piece + 1)
+        if abs(extra - shift) <= distance - piece
+    ]
 
 
-def _pieces(rows: DataFrame, placements: list[list[int]]) -> DataFrame:
+def _pieces(rows: DataFrame, n_pieces: int, placements: list[list[int]]) -> DataFrame:
     """For each placement, move what would be a piece of the title from `rest` into the `bucket`.
 
     The cuts divide what lies between the `head` and `tail` that all titles of the bucket share.
@@ -51,8 +54,8 @@ def _pieces(rows: DataFrame, placements: list[list[int]]) -> DataFrame:
     length = F.length("rest") - extra
 
     def edge(number: Column) -> Column:
-        inner = truncating_div((length - F.col("head") - F.col("tail")) * number, _PIECES)
-        ends = F.when(number == 0, 0).when(number == _PIECES, length)
+        inner = truncating_div((length - F.col("head") - F.col("tail")) * number, n_pieces)
+        ends = F.when(number == 0, 0).when(number == n_pieces, length)
         return ends.otherwise(F.col("head") + inner).cast("int")
 
     start, end = edge(piece) + shift, edge(piece + 1) + shift
@@ -71,7 +74,7 @@ def _common_start(a: Column, b: Column) -> Column:
     return F.array_position(F.array_append(differs, True), True) - 1
 
 
-def _crowded_buckets(titles: DataFrame, crowded: int) -> DataFrame:
+def _crowded_buckets(titles: DataFrame, n_pieces: int, crowded: int) -> DataFrame:
     """The buckets worth cutting again, with the `length`, `head` and `tail` of their titles."""
     backwards = F.reverse("rest")
     buckets = titles.groupBy("bucket").agg(
@@ -85,21 +88,23 @@ def _crowded_buckets(titles: DataFrame, crowded: int) -> DataFrame:
         _common_start(extremes[0], extremes[1]).alias("head"),
         _common_start(extremes[2], extremes[3]).alias("tail"),
     )
-    return shapes.where(F.col("length") - F.col("head") - F.col("tail") >= _PIECES)
+    return shapes.where(F.col("length") - F.col("head") - F.col("tail") >= n_pieces)
 
 
-def candidate_titles(tracks: DataFrame, titles: DataFrame, crowded: int = CROWDED) -> DataFrame:
+def candidate_titles(
+    tracks: DataFrame, titles: DataFrame, distance: int, crowded: int = CROWDED
+) -> DataFrame:
     """Pairs of an (artist, song) and an (artist, title) row, among them all within the distance."""
     whole = {"length": F.lit(None).cast("int"), "head": F.lit(0), "tail": F.lit(0)}
     tracks, titles = (
         rows.withColumns({"bucket": F.xxhash64("artist"), "rest": F.col(text), **whole})
         for rows, text in ((tracks, "song"), (titles, "title"))
     )
-    found = []
+    found, n_pieces = [], distance + 1
     while True:
-        tracks = _pieces(tracks, _PLACEMENTS)
-        titles = _pieces(titles, [[0, piece, 0] for piece in range(_PIECES)])
-        buckets = materialize(_crowded_buckets(titles, crowded))
+        tracks = _pieces(tracks, n_pieces, _placements(distance))
+        titles = _pieces(titles, n_pieces, [[0, piece, 0] for piece in range(n_pieces)])
+        buckets = materialize(_crowded_buckets(titles, n_pieces, crowded))
         settled = skew_join(titles, buckets, ["bucket"], "left_anti")
         found.append(pair_join(tracks.drop("rest"), settled.drop("rest"), ["artist", "bucket"]))
         if buckets.isEmpty():
@@ -118,17 +123,20 @@ def title_suggestions(
     tracks = plays.where(filled(*TRACK)).groupBy(*TRACK).agg(F.count("*").alias("n_plays"))
     known = records.select(F.col("title").alias("song")).distinct()
     unmatched = materialize(skew_join(tracks, known, ["song"], "left_anti"))
-    titles = records.groupBy(F.col("artist_name").alias("artist"), "title").agg(
-        F.min("song_id").alias("song_id")
-    )
-    candidates = candidate_titles(unmatched.select(*TRACK), titles, crowded)
-    nearest = (
-        candidates.withColumn("distance", F.levenshtein("song", "title", MAX_DISTANCE))
-        .where(F.col("distance") >= 0)
-        .groupBy(*TRACK)
-        .agg(F.min(F.struct("distance", "title", "song_id")).alias("best"))
-    )
-    return unmatched.join(nearest, list(TRACK), "left").select(
+    titles = records.groupBy(F.col("artist_name").alias("artist"), "title")
+    titles = materialize(titles.agg(F.min("song_id").alias("song_id")))
+    waiting, found = unmatched.select(*TRACK), []
+    for distance in range(1, MAX_DISTANCE + 1):
+        nearest = materialize(
+            candidate_titles(waiting, titles, distance, crowded)
+            .withColumn("distance", F.levenshtein("song", "title", distance))
+            .where(F.col("distance") >= 0)
+            .groupBy(*TRACK)
+            .agg(F.min(F.struct("distance", "title", "song_id")).alias("best"))
+        )
+        waiting = waiting.join(nearest, list(TRACK), "left_anti")
+        found.append(nearest)
+    return unmatched.join(reduce(DataFrame.union, found), list(TRACK), "left").select(
         *TRACK,
         "n_plays",
         F.col("best.title").alias("suggested_title"),

@@ -15,6 +15,7 @@ from starbuild.analytics.overlap import likely_pairs
 from starbuild.analytics.sessions import with_next_start
 from starbuild.analytics.transitions import likely_successors
 from starbuild.catalogue.misspellings import (
+    CROWDED,
     candidate_titles,
     title_suggestions,
     unmatched_title_suggestions,
@@ -118,12 +119,20 @@ def test_the_titles_of_a_long_series_have_few_candidates_each(spark):
     title = "'Concerto in D no. ' || left(sha(string(id)), 8) AS title"
     titles = spark.range(5000).selectExpr("'Vela' AS artist", title)
     tracks = titles.selectExpr("artist", "replace(title, 'no. ', 'No ') AS song")
-    candidates = candidate_titles(tracks, titles).select("song", "title").toPandas()
+    candidates = candidate_titles(tracks, titles, 2).select("song", "title").toPandas()
     assert len(candidates) < 30 * 5000
     is_source = candidates["song"].str[-8:] == candidates["title"].str[-8:]
     assert candidates["song"][is_source].nunique() == 5000
 
 
+@pytest.mark.parametrize("n_titles", [5000, 10_000])
+def test_numbered_titles_have_a_bounded_number_of_candidates_each(spark, n_titles):
+    numbers = spark.range(10_000, 10_000 + n_titles)
+    titles = numbers.selectExpr("'Vela' AS artist", "'Concerto in D no. ' || id AS title")
+    tracks = titles.selectExpr("artist", "replace(title, 'no. 1', 'no. 2') AS song")
+    assert n_titles <= candidate_titles(tracks, titles, 1).count() <= CROWDED * n_titles
+
+
 def test_signatures_screen_out_audiences_that_overlap_little(spark):
     # Thirty audiences that overlap by a ninth, and one that is the first over again.
     rows = [(a, user + 1000 * (a % 30) * (user >= 60)) for a in range(31) for user in range(300)]
