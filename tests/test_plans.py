@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,7 @@ from starbuild.operators import dimensions, facts
 from starbuild.schemas import LOG_RECORD
 from starbuild.session import on_all_cores
 from starbuild.sources import feeds, staging
+from starbuild.workspace import shared_folder
 from tests.builders import event, events, song, song_records, write_files
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -82,6 +84,17 @@ def test_ranks_are_the_same_through_hubs_and_through_listed_edges(spark, odd_dir
     assert_matches_sql(ranks, song_pagerank, odd_dir)
 
 
+def test_more_iterations_leave_no_more_tables(spark, odd_dir):
+    def n_tables() -> int:
+        return len(list(Path(shared_folder(spark).removeprefix("file:")).rglob("_SUCCESS")))
+
+    counts = [n_tables()]
+    for iterations in (1, 4):
+        track_ranks(staging.events(spark, odd_dir), iterations=iterations)
+        counts.append(n_tables())
+    assert counts[2] - counts[1] == counts[1] - counts[0]
+
+
 @pytest.mark.parametrize("crowded", [0, 3])
 def test_successors_are_the_same_with_places_held_back(spark, odd_dir, crowded):
     found = likely_successors(staging.events(spark, odd_dir), crowded=crowded)
