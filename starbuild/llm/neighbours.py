@@ -22,6 +22,8 @@ from starbuild.llm import corpus
 from starbuild.llm.arrays import as_lists, from_lists, offsets_of, places, runs
 from starbuild.llm.multi_index import Codebooks
 from starbuild.operators.ordering import top_rows
+from starbuild.operators.skew import skew_join
+from starbuild.session import on_all_cores, parallelism
 from starbuild.workspace import materialize
 
 # The codebooks are fitted on as many sampled vectors as have this many components in all.
@@ -29,12 +31,15 @@ SAMPLE_COMPONENTS = 2_000_000
 MAX_CENTROIDS = 512
 ROWS_PER_CELL = 16
 
+# Shards are smaller than the first number, down to the second, only to give every core one.
 SHARD_ROWS = 8192
+_MIN_SHARD_ROWS = 1024
 QUERIES_PER_BLOCK = 8192
 CALIBRATION_QUERIES = 200
 TARGET_RECALL = 0.97
 
 _QUERIES_AT_ONCE = 256
+_PROBES = "shard long, query_id long, query array<double>, cells array<long>"
 _FOUND = "query_id long, vec_id long, score double, cell long"
 
 
@@ -80,16 +85,22 @@ class VectorIndex:
     def search(self, queries: DataFrame, k: int, n_entries: int) -> DataFrame:
         """The best `k` of the nearest `n_entries` entries or more, for (vec_id, vector) queries."""
         layout, width = self.layout, self.layout.width
-        n_blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
         route = partial(_route, layout, max(n_entries, k + 1))
-        probes = queries.select("vec_id", "vector").mapInArrow(
-            route, "shard long, query_id long, query array<double>, cells array<long>"
-        )
-        probes = probes.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
+        probes = on_all_cores(queries.select("vec_id", "vector")).mapInArrow(route, _PROBES)
+        probes = materialize(probes)
+        # A shard is copied for each block of the queries that ask for it, and not at all for none.
+        n_blocks = F.ceil(F.count("*") / QUERIES_PER_BLOCK).alias("n_blocks")
+        loads = materialize(probes.groupBy("shard").agg(n_blocks))
+        own_block = F.pmod(F.xxhash64("query_id"), "n_blocks")
+        every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
         shard = F.arrow_udf(lambda *parts: pa.array(layout.shards(*map(np.asarray, parts))), "long")
         entries = self.entries.withColumn("shard", shard("cell", F.xxhash64("vec_id")))
-        entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-        tasks = probes.groupBy("shard", "block").cogroup(entries.groupBy("shard", "block"))
+        entries = entries.join(loads, "shard").withColumn("block", every_block)
+        probes = skew_join(probes, loads, ["shard"]).withColumn("block", own_block)
+        task = F.struct("shard", "block")
+        asking = probes.select(task.alias("task"), "query_id", "query", "cells").groupBy("task")
+        holding = entries.select(task.alias("task"), "vec_id", "vector", "cell").groupBy("task")
+        tasks = asking.cogroup(holding)
         found = tasks.applyInArrow(lambda asked, held: _rerank(asked, held, width, k), _FOUND)
         return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
@@ -125,6 +136,7 @@ def build_index(
     vectors: DataFrame, shard_rows: int = SHARD_ROWS, sample_components: int = SAMPLE_COMPONENTS
 ) -> VectorIndex:
     """Fit the codebooks on a bounded sample of `usable_vectors`, and put every one in its cell."""
+    spark = vectors.sparkSession
     n_rows, longest = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = longest + longest % 2 if n_rows else 2
     sample = corpus.bounded_sample(vectors, "vec_id", max(1, sample_components // width))
@@ -135,6 +147,7 @@ def build_index(
     entries = materialize(vectors.withColumn("cell", cell("vector")))
     counts, cell_sizes = entries.groupBy("cell").count().toArrow(), np.zeros(codebooks.n_cells, int)
     cell_sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+    shard_rows = min(shard_rows, max(_MIN_SHARD_ROWS, -(-n_rows // parallelism(spark))))
     return VectorIndex(entries, Layout(codebooks, width, cell_sizes, shard_rows))
 
 
