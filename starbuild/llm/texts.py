@@ -117,9 +117,12 @@ def over_texts(
 ) -> Column:
     """A column that `function` computes from chunks of the texts, as bytes, and other columns."""
 
-    def in_chunks(*columns):
-        parts = chunk_slices(columns[0])
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+    def in_chunks(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        # Each result is handed on at once, so a task never holds those of a whole batch.
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for part in chunk_slices(columns[0]):
+                yield function(*(column[part] for column in columns))
 
     return F.arrow_udf(in_chunks, result_type)(text.cast("binary"), *others)
 
