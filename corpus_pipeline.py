@@ -1,8 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, mix and encode a corpus.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the corpus's tables, and
-all but the last return the columns that they were given. Each operator's docstring says what
-becomes of nulls, ties and repeated rows. An empty table stays empty through all stages.
+all but the last return the columns that they were given, whatever their names. Long texts are read
+whole, and an empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -15,29 +15,45 @@ from starbuild.workspace import StepTable
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learnt from `labels` scores below 0.5. Without labels everything stays."""
+    """Drop what a model learnt from `labels` scores below 0.5. Without labels everything stays.
+
+    A null text is scored as an empty one, a score of exactly 0.5 stays, and so do repeated rows.
+    """
     model = quality_classifier.train_quality_model(docs, corpus.table(spark, sf_dir, "labels"))
     return quality_classifier.drop_low_quality(docs, model)
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that repeat themselves, and null ones and others of under ten words."""
+    """Drop texts that repeat themselves, and null or empty ones and others of under ten words.
+
+    A text exactly at a limit stays. Repeated rows stay or go together.
+    """
     return repetition.drop_repetitive(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by 80 percent of their five-word shingles, keep the smallest id, once."""
+    """Of documents linked by 80 percent or more of their five-word shingles, keep the smallest id.
+
+    Of rows that repeat an id, one stays. Rows without words or without an id all stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out plentiful sources and repeat scarce ones; a document used twice has two rows."""
+    """Thin out plentiful sources and repeat scarce ones; a document used twice has two rows.
+
+    Rows without words go, a null language or source is one of its own, and rows that repeat an id
+    are taken or left together.
+    """
     needed = {name: F.col(name) for name in ("doc_id", "text", "lang", "source")}
     return mixing.mix_sources(corpus.boxed(docs, **needed), mixing.DEFAULT_RECIPE).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, n_tokens, ids, lossless) of every row, by the model in `TOKENIZER_DIR`."""
+    """(doc_id, n_tokens, ids, lossless) of every row, by the model in `TOKENIZER_DIR`.
+
+    A null text has null ids and an empty one none. Repeated rows get the same ids.
+    """
     return pieces.encode(docs, pieces.Vocabulary(pieces.default_model_file()))
 
 
