@@ -30,6 +30,8 @@ LANGUAGE_PROFILE_SIZE = 1000
 DOCUMENT_PROFILE_SIZE = 300
 MAX_LANGUAGES = 500
 
+_HEATS = 16
+
 # An n-gram is known by 32 bits: three for its length and the rest for a hash of its characters.
 _HASH_BITS = 29
 _GRAM_MASK = (1 << 32) - 1
@@ -62,7 +64,10 @@ def learn_profiles(
     labelled = labelled.where(F.col("lang").isNotNull())
     parts = labelled.mapInArrow(partial(_count_grams, longest), "lang string, gram long, n long")
     counts = parts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    top = top_rows(counts, ["lang"], [F.desc("n"), "gram"], size)
+    # In two steps, or else the leaders of every task would meet in the one task of a language.
+    top = counts.withColumn("heat", F.pmod("gram", F.lit(_HEATS)))
+    for group in (["lang", "heat"], ["lang"]):
+        top = top_rows(top, group, [F.desc("n"), "gram"], size)
     ranked = F.array_sort(F.collect_list(F.struct("position", "gram")))["gram"]
     profiles = top.groupBy("lang").agg(ranked).orderBy("lang").limit(max_languages + 1).collect()
     if len(profiles) > max_languages:
