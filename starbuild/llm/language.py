@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starbuild.llm import corpus
 from starbuild.llm.arrays import GOLDEN, as_struct, mix, places, runs, share
-from starbuild.llm.texts import Chunk, chunk_slices, map_chars, over_texts
+from starbuild.llm.texts import Chunk, chunk_slices, map_chars, over_texts, segments
 from starbuild.operators.ordering import top_rows
 
 UNDETERMINED = "und"
@@ -128,16 +128,29 @@ def _count_grams(longest: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-            for part in chunk_slices(texts):
-                grams = _grams(*_letters(Chunk(texts[part])), longest)
+            for part in (it for chunk in chunk_slices(texts) for it in segments(texts[chunk])):
+                grams = _grams(*_letters(Chunk(part)), longest)
                 grams, counts = runs(np.sort(grams.astype(np.uint32)))
                 columns = [pa.repeat(lang, len(grams)), grams.astype(np.int64), counts]
                 yield pa.record_batch(columns, names=["lang", "gram", "n"])
 
 
-def _document_profiles(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tally(texts: pa.Array, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct `_grams` of a chunk, their counts, and which texts have a letter."""
+    distinct, counts, has_letter = None, None, False
+    for chunk in map(Chunk, segments(texts)):
+        letters, text = _letters(chunk)
+        has_letter |= chunk.total(text.view(np.int64), letters & 1 == 1) > 0
+        found, times = runs(np.sort(_grams(letters, text, longest)))
+        if distinct is not None:
+            found, merged = np.unique(np.append(distinct, found), return_inverse=True)
+            times = np.bincount(merged, np.append(counts, times)).astype(np.int64)
+        distinct, counts = found, times
+    return distinct, counts, has_letter
+
+
+def _document_profiles(distinct: np.ndarray, counts: np.ndarray, size: int) -> tuple:
     """(text, rank, n-gram) for the `size` most frequent n-grams of each text."""
-    distinct, counts = runs(np.sort(grams))
     text = (distinct >> 32).astype(np.int64)
     # Text and count fit 32 bits together: a chunk has few texts, and few bytes unless only one.
     most = counts.max(initial=0)
@@ -148,16 +161,16 @@ def _document_profiles(grams: np.ndarray, size: int) -> tuple[np.ndarray, np.nda
 
 
 def _identify(profiles: Profiles, size: int, texts: pa.Array) -> pa.StructArray:
-    chunk = Chunk(texts)
-    letters, text_of_letter = _letters(chunk)
-    text, ranks, grams = _document_profiles(_grams(letters, text_of_letter, profiles.longest), size)
+    distinct, counts, has_letter = _tally(texts, profiles.longest)
+    text, ranks, grams = _document_profiles(distinct, counts, size)
     farthest = max(size, profiles.size)
-    distances = np.full((len(profiles.grams) + 1, len(chunk)), np.inf)
+    # Row 0 stands for no language at all.
+    distances = np.full((len(profiles.grams) + 1, len(texts)), np.inf)
     for row, profile in enumerate(profiles.grams.values(), start=1):
         known = pd.Index(profile).get_indexer(grams)
-        distances[row] = chunk.total(text, np.where(known < 0, farthest, np.abs(known - ranks)))
-    has_letter = chunk.total(text_of_letter.view(np.int64), letters & 1 == 1) > 0
+        out_of_place = np.where(known < 0, farthest, np.abs(known - ranks))
+        distances[row] = np.bincount(text, out_of_place, len(texts))
     nearest = np.where(has_letter, distances.argmin(axis=0), 0)
-    scores = 1 - share(distances.min(axis=0), farthest * chunk.total(text))
+    scores = 1 - share(distances.min(axis=0), farthest * np.bincount(text, minlength=len(texts)))
     names = pa.array([UNDETERMINED, *profiles.grams])
     return as_struct(lang_pred=names.take(nearest), score=np.where(nearest > 0, scores, 0.0))

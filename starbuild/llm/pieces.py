@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import partial
 
 import numpy as np
@@ -15,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from starbuild.llm import corpus
 from starbuild.llm.arrays import as_lists, as_struct, mix, offsets_of, piece_sums, places
 from starbuild.llm.merging import ABSORBED, NO_PIECE, MergeTable, merge
-from starbuild.llm.texts import Chunk, map_chars, over_texts
+from starbuild.llm.texts import Chunk, map_chars, over_texts, segments
 
 MODEL_FILE = "piece_bpe_32k.model"
 DROPOUT = 0.1
@@ -56,6 +57,7 @@ class Vocabulary:
                 ids[piece] = piece_id
         self.surfaces = pa.array(surfaces, pa.binary())
         self.char_ids = {piece: piece_id for piece, piece_id in ids.items() if len(piece) == 1}
+        self.joins_words = any(re.search("[^ \n][ \n]", piece) for piece in ids)
         self.merges = MergeTable(ids, {piece: model.get_score(ids[piece]) for piece in ids})
 
 
@@ -119,7 +121,23 @@ def _encode_texts(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and how many each has."""
     prefixed = pc.binary_join_element_wise(vocabulary.prefix, texts, b"")
-    points, lengths = Chunk(pc.if_else(pc.equal(texts, b""), texts, prefixed)).code_points()
+    texts = pc.if_else(pc.equal(texts, b""), texts, prefixed)
+    encoded = []
+    for part in [texts] if vocabulary.joins_words else segments(texts):
+        points, lengths = Chunk(part).code_points()
+        encoded.append(_encode_points(vocabulary, dropout, points, lengths, keys))
+        keys = keys + lengths - 1
+    ids, n_ids = zip(*encoded)
+    return np.concatenate(ids), sum(n_ids)
+
+
+def _encode_points(
+    vocabulary: Vocabulary,
+    dropout: float,
+    points: np.ndarray,
+    lengths: np.ndarray,
+    keys: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
     symbols = map_chars(points, lambda char: vocabulary.char_ids.get(char, NO_PIECE), np.int64)
     separators = offsets_of(lengths)[1:] - 1
     symbols[separators] = NO_PIECE

@@ -61,7 +61,10 @@ def train_quality_model(
 
 
 def quality_score(text: Column, model: AdditiveModel) -> Column:
-    """The probability of label 1, from the whole text alone. Null is scored as the empty text."""
+    """The probability of label 1, from the whole text alone, however long it is.
+
+    Null is scored as the empty text, whose features are all 0. Equal texts get equal scores.
+    """
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probabilities(text_features(texts)))
@@ -72,7 +75,10 @@ def quality_score(text: Column, model: AdditiveModel) -> Column:
 def drop_low_quality(
     docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows whose `text` scores the threshold or more, with all their columns."""
+    """The rows whose `text` scores the threshold or more, with all their columns and repeats.
+
+    No other column is looked at, so nulls and names there do not matter. An empty table stays so.
+    """
     return docs.where(quality_score(F.col("text"), model) >= threshold)
 
 

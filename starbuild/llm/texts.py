@@ -1,11 +1,12 @@
 """Whole texts as NumPy arrays of bytes, code points, words and lines.
 
-A task works through its texts in chunks that fit the processor's cache. A text is never cut: one
-that is longer than a chunk makes a chunk of its own.
+A task works through its texts in chunks that fit the processor's cache. A text that is longer than
+that makes a chunk of its own.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ CHUNK_TEXTS = 1 << 12
 # A word is a run of anything but the space and the controls from tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_WORD_END = re.compile(rb"[^ \n](?=[ \n])")
 _LANE = 8
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(_LANE + 1)], dtype=np.uint64)
 
@@ -112,6 +114,18 @@ def chunk_slices(texts: pa.Array) -> Iterator[slice]:
         start = end
 
 
+def segments(texts: pa.Array) -> Iterator[pa.Array]:
+    """The chunk itself; or, if it is one long text, its consecutive parts, each ending a word."""
+    if len(texts) > 1 or not texts[0].is_valid:
+        yield texts
+        return
+    text, start = texts[0].as_py(), 0
+    while word_end := _WORD_END.search(text, start + CHUNK_BYTES):
+        yield pa.array([text[start : word_end.end()]])
+        start = word_end.end()
+    yield pa.array([text[start:]])
+
+
 def over_texts(
     function: Callable[..., pa.Array], result_type: str, text: Column, *others: Column
 ) -> Column:

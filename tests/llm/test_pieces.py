@@ -84,6 +84,13 @@ def test_segmentations_vary_with_seed_and_key_but_not_with_the_tasks(spark, voca
     assert min(map(len, first)) > len(ids_of(docs, vocabulary, dropout=0)[0])
 
 
+def test_a_long_text_gets_the_same_ids_in_segments_as_in_one_piece(spark, vocabulary, monkeypatch):
+    docs = documents(spark, [prose(1, 120_000).replace(". ", ".   é ")])
+    in_segments = ids_of(docs, vocabulary)
+    monkeypatch.setattr(vocabulary, "joins_words", True)
+    assert ids_of(docs, vocabulary) == in_segments
+
+
 def test_odd_ids_decode_to_something(spark, vocabulary):
     lists = frame(spark, "n int, ids array<int>", enumerate([[1, 2], [None], [-1], [10**6], [258]]))
     texts = [text for _, text in rows_of(lists.select("n", decode(lists.ids, vocabulary)))]
