@@ -21,11 +21,11 @@ DEFAULT_ROLE = "user"
 # A message is the origin of a quotation if it holds this share of the quoted characters.
 MIN_QUOTED_SHARE = 0.5
 
-_MARKS = r"^[ \t>]*"
-_QUOTED_LINE = r"(?md)^[ \t]*>.*\n?"
+_QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
 # "On Monday, A wrote:" counts as part of the quotation when a deeper level follows it.
-_ATTRIBUTION = r"(?md)^([ \t>]*+).*\b(?:wrote|writes|schrieb|a écrit|escribió) ?:\s*\n(?=\1 ?>)"
-_PASSAGE_END = r"\n|(?<=[.!?])\s|(?<=[。！？])"
+_INTRODUCES = r"(?<=\b(?:wrote|writes|schrieb|a écrit|escribió) ?: ?)"
+_ATTRIBUTION = rf"(?md)^([ \t>]*+).*+{_INTRODUCES}\s*\n(?=\1 ?>)"
+_SENTENCE_ENDS = ".!?。！？"
 
 
 def link_conversations(
@@ -92,8 +92,9 @@ def _lines(text: Column) -> Column:
     """(level, body) of every line. The body of a blank one is a line break."""
 
     def parse(line: Column) -> Column:
-        level = F.length(F.translate(F.regexp_extract(line, _MARKS, 0), " \t", ""))
-        body = F.coalesce(F.nullif(F.ltrim(line, F.lit(" \t>")), F.lit("")), F.lit("\n"))
+        level = F.length(F.translate(F.regexp_extract(line, r"\A[ \t>]*+", 0), " \t", ""))
+        body = F.ltrim(line, F.lit(" \t>"))
+        body = F.when(body == "", "\n").otherwise(body)
         return F.struct(level.alias("level"), body.alias("body"))
 
     return F.transform(F.split(text, "\n"), parse)
@@ -104,8 +105,11 @@ def _passages(lines: Column) -> Column:
 
     def of_level(level: Column) -> Column:
         bodies = F.transform(lines, lambda it: F.when(it.level == level, it.body).otherwise("\n"))
-        unwrapped = F.regexp_replace(F.array_join(bodies, " "), _PASSAGE_END, "\n")
-        normalised = F.regexp_replace(F.lower(unwrapped), r"[^\p{L}\p{N}\n]+", "")
+        # Plain replacements do most of the work, since a pattern costs far more for each match.
+        unwrapped = F.replace(F.array_join(bodies, ""), F.lit(" "))
+        for end in _SENTENCE_ENDS:
+            unwrapped = F.replace(unwrapped, F.lit(end), F.lit("\n"))
+        normalised = F.regexp_replace(F.lower(unwrapped), r"[^a-z\n\p{L}\p{N}]++", "")
         passages = F.array_remove(F.array_distinct(F.split(normalised, "\n")), "")
         return F.transform(
             passages,
