@@ -287,15 +287,18 @@ def test_a_steady_weekly_pattern_is_continued(spark):
     week = forecast.daily_forecast(events(spark, *played), horizon_days=7)
     found = rows_of(week.drop("low", "high"))
     coming = [days[-1] + timedelta(days=n) for n in range(1, 8)]
+    # The play with the wrong clock counts on the day of its delivery.
+    weights = {day: 0.5 ** ((days[-1] - day).days / forecast.HALF_LIFE_DAYS) for day in days}
+    share = weights[event()["file_date"]] / sum(weights[day] * n_plays(day) for day in days)
     assert found == [
-        *[("Clock ahead", day, 0) for day in coming],
+        *[("Clock ahead", day, pytest.approx(share * n_plays(day), rel=0.03)) for day in coming],
         *[("Vela", day, pytest.approx(n_plays(day), rel=0.03)) for day in coming],
     ]
 
 
 def test_every_artist_of_odd_rows_gets_a_finite_range_for_each_day(spark, odd_dir):
     found = forecast.artist_plays_forecast(spark, odd_dir).toPandas()
-    played = "SELECT DISTINCT artist, 28 FROM plays WHERE artist <> '' AND ts IS NOT NULL"
+    played = "SELECT DISTINCT artist, 28 FROM plays WHERE artist <> ''"
     assert found.groupby("artist").size().to_dict() == dict(query(odd_dir, played))
     assert np.isfinite(found[["low", "plays", "high"]]).all(axis=None)
     assert found.eval("0 <= low <= plays <= high").all()
