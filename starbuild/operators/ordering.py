@@ -16,10 +16,15 @@ from pyspark.sql.window import WindowSpec
 
 from starbuild.functions.clock import HOUR_MS
 from starbuild.functions.numbers import truncating_div
+from starbuild.operators.skew import Salting, configured_rows_per_salt
 from starbuild.workspace import materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
+# Among very many groups, those of up to about this many rows are left in one piece.
+_UNCUT_ROWS = 2000
+_UNCUT = -1
+
 
 @dataclass(frozen=True)
 class Running:
@@ -78,12 +83,33 @@ def along_order(
     return _scan(sliced, by, order, lambda window: window.rowsBetween(*_BEFORE), outputs)
 
 
+def along_numbers(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    sample_from: DataFrame | None = None,
+    **outputs: Running,
+) -> DataFrame:
+    """`along_order` in one shuffle, where most groups are small and the order begins with a number.
+
+    Only the groups that are hot in a sample are sliced, by the square root of that serial number.
+    So neither a slice nor the list of slices grows faster than the root of the highest number,
+    which must not be null or negative. `sample_from` are cheaper rows with the same groups.
+    """
+    uncut_rows = min(_UNCUT_ROWS, configured_rows_per_salt(rows.sparkSession))
+    hot = Salting.of(rows if sample_from is None else sample_from, by, uncut_rows)
+    is_hot = F.xxhash64(*by).isin(list(hot.salts))
+    sliced = rows.withColumn("_slice", F.when(is_hot, F.floor(F.sqrt(order[0]))).otherwise(_UNCUT))
+    return _scan(sliced, by, order, lambda window: window.rowsBetween(*_BEFORE), outputs, is_hot)
+
+
 def _scan(
     sliced: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
     frame: Callable[[WindowSpec], WindowSpec],
     outputs: dict[str, Running],
+    is_cut: Column | None = None,
 ) -> DataFrame:
     part = [*by, "_slice"]
     summaries, carries, results = [], {}, {}
@@ -95,8 +121,9 @@ def _scan(
         carries[carry] = output.aggregate(carry).over(across)
         inside = summary.over(frame(output.window(part, order)))
         results[name] = output.combine(inside, F.col(carry))
-    carried = sliced.groupBy(*part).agg(*summaries).withColumns(carries)
-    return sliced.join(carried, part).withColumns(results).drop("_slice", *carries)
+    cut, how = (sliced, "inner") if is_cut is None else (sliced.where(is_cut), "left")
+    carried = cut.groupBy(*part).agg(*summaries).withColumns(carries)
+    return sliced.join(carried, part, how).withColumns(results).drop("_slice", *carries)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -196,3 +196,14 @@ def test_unconnected_groups_never_share_a_community(spark):
     groups[300] = list(range(10_000, 30_000))
     expected = [(member, len(group) - 1, group[0]) for group in groups.values() for member in group]
     assert rows_of(communities(memberships(spark, groups))) == expected
+
+
+@pytest.mark.parametrize("n_rows", [0, 300, 30_000])
+def test_a_scan_along_numbers_equals_a_plain_window(spark, without_broadcasts, uncoalesced, n_rows):
+    group = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 100)
+    rows = spark.range(n_rows).withColumn("group", group)
+    scanned = ordering.along_numbers(rows, ["group"], ["id"], before=ordering.sum_before("id"))
+    plain = rows.selectExpr("*", "sum(id) OVER (PARTITION BY `group` ORDER BY id) - id")
+    assert rows_of(scanned.select("id", "group", "before")) == rows_of(plain)
+    placed = scanned.withColumn("task", F.spark_partition_id()).toPandas()
+    assert (placed.groupby(["group", "task"]).size() < 3000).all()
