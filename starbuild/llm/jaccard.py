@@ -80,6 +80,24 @@ class JaccardJoin:
         """(doc_id, other_id, similarity) of every two linked classes, the smaller id first."""
         return all_links(self._sets, self._similarity.percent, self._similarity.tile_tokens)
 
+    def link_counts(self) -> DataFrame:
+        """Every document's `class_id`, and as `n_links` how many other documents it links to.
+
+        Exact copies are counted without pairing them, but the links between classes are listed.
+        A row without words or without an id has no links.
+        """
+        worded = self._summaries.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+        classes = worded.groupBy(*_SAME_SET)
+        classes = classes.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_members"))
+        classes = materialize(classes)
+        ends = F.stack(F.lit(2), "doc_id", "other_id", "other_id", "doc_id").alias("node", "other")
+        links = materialize(self.pairs()).select(ends)
+        sizes = classes.select(F.col("node").alias("other"), "n_members")
+        beyond = skew_join(links, sizes, ["other"]).groupBy("node")
+        counted = classes.join(beyond.agg(F.sum("n_members").alias("n_beyond")), "node", "left")
+        n_links = F.coalesce("n_members", F.lit(1)) - 1 + F.coalesce("n_beyond", F.lit(0))
+        return self._members(counted).select("doc_id", "class_id", n_links.alias("n_links"))
+
     def components(self) -> DataFrame:
         """Every document's `n_shingles`, the smallest id that its links reach, and its class.
 
@@ -89,15 +107,16 @@ class JaccardJoin:
         with setting(self._spark, _FREE_SHUFFLES, "true"):
             links = spanning_links(self._sets, percent, tile_tokens)
             roots = connected_components(links.drop("similarity"))
-        rooted = self._classes.join(roots, "node", "left")
-        members = skew_join(self._summaries.select("doc_id", *_SAME_SET), rooted, _SAME_SET, "left")
-        has_id = F.col("doc_id").isNotNull()
-        return members.select(
-            "doc_id",
-            "n_shingles",
-            F.when(has_id, F.coalesce("root", "node", "doc_id")).alias("component_id"),
-            F.when(has_id, F.coalesce("node", "doc_id")).alias("class_id"),
-        )
+        members = self._members(self._classes.join(roots, "node", "left"))
+        component_id = F.coalesce("root", "class_id").alias("component_id")
+        return members.select("doc_id", "n_shingles", component_id, "class_id")
+
+    def _members(self, classes: DataFrame) -> DataFrame:
+        """Every document with its `class_id` and its class's columns; null without an id."""
+        docs = self._summaries.select("doc_id", *_SAME_SET)
+        docs = docs.withColumn("print_a", F.when(F.col("doc_id").isNotNull(), F.col("print_a")))
+        members = skew_join(docs, classes, _SAME_SET, "left")
+        return members.withColumn("class_id", F.coalesce("node", "doc_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -103,6 +103,17 @@ def test_components_and_pairs_equal_those_of_comparing_all(cluster, similarity):
     assert rows_of(join.pairs()) == pairs
 
 
+def test_link_counts_cover_copies_and_the_members_of_linked_classes(cluster):
+    texts = [*drifting_copies(2, 150), *ODD_TEXTS, *ODD_TEXTS]
+    components, pairs = by_all_pairs(texts, Similarity())
+    classes = [row[3] for row in components]
+    linked = {pair[:2] for pair in pairs} | set(zip(classes, classes))
+    n_links = [sum(tuple(sorted((a, b))) in linked for b in classes) - 1 for a in classes]
+    docs = frame(cluster, "doc_id long, text string", [*enumerate(texts), (None, texts[0])])
+    expected = [(None, None, 0), *zip(range(len(texts)), classes, n_links)]
+    assert pairs and rows_of(JaccardJoin(docs).link_counts()) == expected
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     sizes, store = [], verification.materialize
 
@@ -131,7 +142,8 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert JaccardJoin(documents(spark, [])).components().isEmpty()
+    join = JaccardJoin(documents(spark, []))
+    assert join.components().isEmpty() and join.link_counts().isEmpty()
 
 
 def test_the_query_agrees_with_its_sql(spark, corpus_dir):
