@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starbuild.llm import corpus
 from starbuild.llm.reply_trees import reading_order
-from starbuild.operators.ordering import along_order, max_before, number_rows
+from starbuild.operators.ordering import along_numbers, max_before, number_rows
 from starbuild.workspace import materialize
 
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
@@ -69,8 +69,11 @@ def link_conversations(
         _own_text(F.col("text")).alias("text"),
         _passages(F.col("lines")).alias("passages"),
     )
-    numbered = number_rows(materialize(rows), ["sent", "tie"], "message")
-    replies = materialize(_replies(numbered.select("message", F.inline("passages"))))
+    # Only the keys are sorted to number the messages, so the texts move at most once, at the end.
+    parsed = materialize(rows.withColumn("key", F.monotonically_increasing_id()))
+    numbers = number_rows(parsed.select("key", "sent", "tie"), ["sent", "tie", "key"], "message")
+    numbers = numbers.select("key", "message")
+    replies = materialize(_replies(_traced_quotations(parsed, numbers)))
     places = replies.join(reading_order(replies.select("message", "parent")), "message")
     results = {
         "conversation": F.coalesce("root", "message"),
@@ -79,7 +82,7 @@ def link_conversations(
         "reply_to": F.col("parent"),
         "chat": F.format_string(template, "role", F.coalesce("text", F.lit(""))),
     }
-    placed = numbered.join(places, "message", "left").withColumns(results)
+    placed = parsed.join(numbers.join(places, "message", "left"), "key").withColumns(results)
     return corpus.unboxed(placed, "text", "message", "quote_level", *results)
 
 
@@ -121,18 +124,28 @@ def _passages(lines: Column) -> Column:
     return F.flatten(F.transform(F.array_distinct(lines["level"]), of_level))
 
 
-def _replies(passages: DataFrame) -> DataFrame:
-    """(message, parent, quote_level) for the messages with a quotation that has an origin.
+def _traced_quotations(parsed: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Every quoted passage with its `message` and, as `parent`, the last one that wrote it before.
 
     Quoted and original passages are joined by sorting them together, so a stock phrase in a third
     of all messages is spread over tasks and still gives one match for each quotation.
     """
-    passages = passages.withColumn("is_own", F.col("level") == 0)
-    latest = max_before(F.when(F.col("is_own"), F.col("message")))
-    traced = along_order(passages, ["passage"], ["message", "is_own"], parent=latest)
-    votes = traced.where(~F.col("is_own")).groupBy("message", "level", "parent")
-    votes = votes.agg(F.sum("n_chars").alias("n_chars"))
-    quoted = F.sum("n_chars").over(Window.partitionBy("message", "level"))
+    passages = parsed.join(numbers, "key").select("message", F.inline("passages"))
+    traced = along_numbers(
+        passages.withColumn("is_own", F.col("level") == 0),
+        by=["passage"],
+        order=["message", "is_own"],
+        sample_from=parsed.select(F.explode("passages.passage").alias("passage")),
+        parent=max_before(F.when(F.col("is_own"), F.col("message"))),
+    )
+    return traced.where(~F.col("is_own"))
+
+
+def _replies(quotations: DataFrame) -> DataFrame:
+    """(message, parent, quote_level) for the messages with a quotation that has an origin."""
+    votes = quotations.groupBy("message", "level", "parent").agg(F.sum("n_chars").alias("n_chars"))
+    same_level = Window.partitionBy("message").orderBy("level").rangeBetween(0, 0)
+    quoted = F.sum("n_chars").over(same_level)
     votes = votes.withColumn("share", F.col("n_chars") / quoted)
     origins = votes.where(F.col("parent").isNotNull() & (F.col("share") >= MIN_QUOTED_SHARE))
     best = F.max(F.struct((-F.col("level")).alias("shallow"), "share", "parent", "level"))
