@@ -89,6 +89,11 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--logs", metavar="PATTERN", help="log files")
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; default: once")
 
+    for command in (load, append, catch_up, reload_month, stream):
+        command.add_argument(
+            "--erasures", metavar="TABLE", help="userIds to keep out of users and songplays"
+        )
+
     add(commands.audit, profile, feeds, result)
     add(commands.check, *stored)
     add(commands.links, *stored)

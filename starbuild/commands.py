@@ -35,7 +35,7 @@ from starbuild.streaming import live
 
 PARTS = {"all": STAR, "songs": SONG_TABLES, "logs": LOG_TABLES}
 
-_LOCATIONS = ("songs", "logs", "output", "quarantine")
+_LOCATIONS = ("songs", "logs", "output", "quarantine", "erasures")
 
 
 def _open(arguments: Namespace, needs_output: bool = True) -> tuple[SparkSession, LoadConfig]:

@@ -17,12 +17,15 @@ class LoadConfig:
         output: the folder that holds the five tables.
         songs, logs: file patterns of the two feeds; a trailing slash means all files in a folder.
         quarantine: the folder in which bad lines are stored; they are only left out if it is None.
+        erasures: a Parquet table of the `userId`s to keep out of users and songplays. Their plays
+            are loaded anonymously. Staged records and quarantined lines stay as they came.
     """
 
     output: str
     songs: str | None = None
     logs: str | None = None
     quarantine: str | None = None
+    erasures: str | None = None
 
     def location(self, feed: str) -> str:
         """The file pattern of `songs` or `logs`, for a step that cannot do without that feed."""

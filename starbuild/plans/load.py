@@ -39,6 +39,8 @@ class StarLoad:
         self.load_id = load_id or uuid4().hex
         self.delivery = Delivery(spark, config)
         self._identity = {"id": self.load_id, "songs": config.songs, "logs": config.logs}
+        if config.erasures:
+            self._identity["erasures"] = config.erasures
 
     def run(self, layouts: Sequence[Layout] = STAR) -> dict[str, DataFrame]:
         """Write the tables that this load has not finished yet; return all of them as stored."""
@@ -82,6 +84,8 @@ class StarLoad:
         """Fail on a missing input now, while all tables are still as they were."""
         if SONGPLAYS in layouts and SONGS not in layouts:
             require_songs(self.spark, self.config.output)
+        if any(layout in LOG_TABLES for layout in layouts):
+            self.delivery.erasure_requests()
         for layout in layouts:
             self.delivery.lines("songs" if layout in SONG_TABLES else "logs")
 

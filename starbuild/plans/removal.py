@@ -1,7 +1,8 @@
 """Take data out of the stored star: plays past their retention, and users who asked for it.
 
 Each step is journaled or can be repeated, so a job that stops is simply run again. Neither touches
-the feeds: a load of old log files brings their data back, and has to be followed by these jobs.
+the feeds: a load of old log files brings expired plays back, and erased users too unless its
+configuration names the `erasures`.
 """
 
 from __future__ import annotations
@@ -12,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import midnight_ms
-from starbuild.functions.text import filled
-from starbuild.operators import dimensions, facts
-from starbuild.operators.skew import skew_join
+from starbuild.operators import dimensions, facts, privacy
 from starbuild.operators.summaries import before_and_after, stack
+from starbuild.plans.dimension_upkeep import insert_new_rows
 from starbuild.plans.fact_table import FactTable
 from starbuild.plans.fact_upkeep import monthly_row_counts, replace_log_tables
 from starbuild.schemas import LOG_TABLES, SONGPLAYS, STRING, TIME, USERS, struct
@@ -95,8 +95,7 @@ def erase_users(requests: DataFrame, output: str) -> None:
     require_tables(spark, output, USERS, SONGPLAYS)
     fact = FactTable(spark, output)
     with scratch(spark):
-        asked = requests.where(filled("userId")).select(F.col("userId").alias("user_id"))
-        asked = materialize(asked.distinct().withColumn("asked", F.lit(True)))
+        asked = privacy.requesters(requests)
         listeners = fact.read().select("user_id", *SONGPLAYS.partition_by).distinct()
         if months := fact.partitions_of(listeners.join(asked, "user_id", "left_semi")):
             fact.rewrite_partitions(_blanked(fact.read_partitions(months), asked))
@@ -108,8 +107,7 @@ def erase_users(requests: DataFrame, output: str) -> None:
 
 
 def _blanked(rows: DataFrame, asked: DataFrame) -> DataFrame:
-    blanks = {name: F.when(F.isnull("asked"), F.col(name)) for name in PERSONAL_COLUMNS}
-    rows = skew_join(rows, asked, ["user_id"], "left").withColumns(blanks)
+    rows = privacy.blanked(rows, "user_id", asked, PERSONAL_COLUMNS)
     return rows if will_broadcast(asked) else rows.hint("rebalance", *SONGPLAYS.partition_by)
 
 
@@ -128,10 +126,42 @@ def users_erasure(spark: SparkSession, data_dir: str, output: str | None = None)
     `table_name` says which table a row is from; the other table's columns are null. For stored
     tables, use `starbuild erase`.
     """
-    output, plays = output_folder(spark, output), staging.plays(spark, data_dir)
-    Table(spark, output, USERS).replace(dimensions.users(plays))
-    fact = facts.songplays_to_store(plays, staging.songs(spark, data_dir))
-    Table(spark, output, SONGPLAYS).replace(fact)
+    output = output_folder(spark, output)
+    _store_listening(staging.plays(spark, data_dir), staging.songs(spark, data_dir), output)
     erase_users(staging.erasure_requests(spark, data_dir), output)
     stored = read_star(spark, output, [USERS, SONGPLAYS])
     return stack("table_name", stored).drop(*SONGPLAYS.partition_by)
+
+
+def erasure_suppression(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    erased_on: date = date(2025, 1, 1),
+) -> DataFrame:
+    """Erase users from the stored tables, then add later deliveries without bringing them back.
+
+    Many users go on playing after their request, and old plays arrive late. Such plays are stored
+    anonymously from the start, so no month is rewritten for them. One row per table and month, with
+    its rows, its distinct users and its rows without a user; year and month are null for users and
+    for plays without a time. For JSON files, give any loading command `--erasures`.
+    """
+    output, plays = output_folder(spark, output), staging.plays(spark, data_dir)
+    songs = facts.title_index(staging.songs(spark, data_dir))
+    requests = staging.erasure_requests(spark, data_dir)
+    _store_listening(plays.where(F.col("file_date") < erased_on), songs, output)
+    erase_users(requests, output)
+    later = privacy.anonymous_plays(plays.where(F.col("file_date") >= erased_on), requests)
+    insert_new_rows(RewritableTable(spark, output, USERS), dimensions.users(later))
+    FactTable(spark, output).append_batch(str(erased_on), facts.songplays(later, songs))
+    stored = stack("table_name", read_star(spark, output, [USERS, SONGPLAYS]))
+    return stored.groupBy("table_name", *SONGPLAYS.partition_by).agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_if(F.isnull("user_id")).alias("n_anonymous"),
+    )
+
+
+def _store_listening(plays: DataFrame, songs: DataFrame, output: str) -> None:
+    Table(plays.sparkSession, output, USERS).replace(dimensions.users(plays))
+    Table(plays.sparkSession, output, SONGPLAYS).replace(facts.songplays_to_store(plays, songs))

@@ -10,6 +10,7 @@ from starbuild.config import LoadConfig
 from starbuild.functions.events import is_play
 from starbuild.functions.paths import split_pattern
 from starbuild.operators.facts import PLAY_FIELDS
+from starbuild.operators.privacy import anonymous_plays
 from starbuild.schemas import LOG_RECORD, SONG_RECORD, Layout
 from starbuild.sources import feeds
 from starbuild.sources.tables import Table
@@ -57,9 +58,18 @@ class Delivery:
         typed = feeds.typed_lines(self.lines("logs"), LOG_RECORD, _STAR_FIELDS)
         return self._stored(typed, feeds.BAD_LOG_LINES).withColumn("file", self.log_file)
 
-    @property
+    @cached_property
     def plays(self) -> DataFrame:
-        return self._star_lines.where(is_play())
+        """The plays of the log; those of erased users are anonymous."""
+        plays, requests = self._star_lines.where(is_play()), self.erasure_requests()
+        return plays if requests is None else anonymous_plays(plays, requests)
+
+    def erasure_requests(self) -> DataFrame | None:
+        """The configured requests as they are now. A missing table or column is an error."""
+        if not self.config.erasures:
+            return None
+        requests = self.spark.read.parquet(self.config.erasures)
+        return requests.select(requests["userId"].cast("string"))
 
     @property
     def log_files(self) -> DataFrame:

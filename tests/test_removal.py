@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from starbuild.operators import dimensions
+from starbuild.plans.deliveries import append_logs, catch_up, reload_month
 from starbuild.plans.fact_table import FactTable
 from starbuild.plans.fact_upkeep import replace_log_tables
+from starbuild.plans.load import StarLoad
 from starbuild.plans.removal import erase_users, purge_before
 from starbuild.schemas import LOG_TABLES, USERS
 from starbuild.sources.files import Location
 from starbuild.sources.journal import RewritableTable
 from starbuild.sources.tables import Table, read_star
-from tests.builders import data_files, event, events, frame, ms, song, song_records
+from starbuild.streaming import live
+from tests.builders import (
+    data_files,
+    event,
+    events,
+    frame,
+    line,
+    ms,
+    song,
+    song_records,
+    write_files,
+)
 from tests.comparing import rows_of
 from tests.stops import stopping
 
@@ -105,3 +120,42 @@ def test_a_table_whose_rewrite_broke_off_is_restored(spark, output):
         users.replace(spark.range(1).withColumns(failing))
     assert not users.is_complete()
     assert rows_of(RewritableTable(spark, output, USERS).read().select("user_id")) == [("gone",)]
+
+
+def stream_once(spark, config) -> None:
+    live.follow_logs(live.open_job(spark, "songplays", config), config).awaitTermination()
+
+
+LATER_LOADS = {
+    "load": lambda spark, config: StarLoad(spark, config).run(LOG_TABLES),
+    "append": lambda spark, config: append_logs(
+        spark, replace(config, logs=config.logs.replace("*/*/", "2025/02/")), "february"
+    ),
+    "catch-up": catch_up,
+    "reload-month": lambda spark, config: reload_month(spark, config, 2025, 2),
+    "stream": stream_once,
+}
+
+
+@pytest.mark.parametrize("way", LATER_LOADS)
+def test_no_later_load_brings_an_erased_user_back(spark, config, tmp_path, way):
+    config = replace(config, erasures=str(tmp_path / "requests"))
+    requests = frame(spark, "userId string", zip(["secret", "secret", "", None]))
+    requests.write.parquet(config.erasures)
+    StarLoad(spark, config).run()
+    february = [event(ts=ms("2025-02-03"), **PRIVATE), event(ts=ms("2025-02-04"), userId="")]
+    write_files(tmp_path / "in", {"log_data/2025/02/d.json": list(map(line, february))})
+    LATER_LOADS[way](spark, config)
+    plays = stored(spark, config.output, "songplays", "month", "user_id", F.isnull("session_id"))
+    # Two songs share the title, so each matched play has two rows.
+    december = [(12, "1", False)] * 2
+    assert plays == [(1, "2", False), *[(2, None, True)] * 2, *[(2, "", False)] * 2, *december]
+    assert stored(spark, config.output, "users", "user_id") == [("",), ("1",), ("2",)]
+    files = Path(config.output).rglob("part-*")
+    assert "secret" not in str([pq.ParquetFile(file).read().to_pylist() for file in files])
+
+
+def test_a_load_that_cannot_read_its_erasures_writes_nothing(spark, config, tmp_path):
+    with pytest.raises(AnalysisException, match="mistyped"):
+        StarLoad(spark, replace(config, erasures=str(tmp_path / "mistyped"))).run()
+    assert not Path(config.output).exists()
