@@ -21,7 +21,6 @@ DEFAULT_ROLE = "user"
 # A message is the origin of a quotation if it holds this share of the quoted characters.
 MIN_QUOTED_SHARE = 0.5
 
-_QUOTED_LINE = r"(?md)^[ \t]*+>.*+\n?"
 # "On Monday, A wrote:" counts as part of the quotation when a deeper level follows it.
 _INTRODUCES = r"(?<=\b(?:wrote|writes|schrieb|a écrit|escribió) ?: ?)"
 _ATTRIBUTION = rf"(?md)^([ \t>]*+).*+{_INTRODUCES}\s*\n(?=\1 ?>)"
@@ -53,20 +52,22 @@ def link_conversations(
     whole. Repeated rows stay, each with a number of its own, and ties in `sent` are ordered by a
     hash of role and text. An empty table gives no rows.
     """
-    text = F.regexp_replace(F.regexp_replace("text", r"\r\n?", "\n"), _ATTRIBUTION, "")
+    text = F.col("text")
+    for line_break in ("\r\n", "\r"):
+        text = F.replace(text, F.lit(line_break), F.lit("\n"))
     rows = corpus.boxed(
         messages,
         sent=F.struct(*sent),
         tie=F.xxhash64("role", "text"),
         role=F.coalesce("role", F.lit(DEFAULT_ROLE)),
-        text=text,
+        lines=_lines(F.regexp_replace(text, _ATTRIBUTION, "")),
     )
-    rows = rows.withColumn("lines", _lines(F.col("text"))).select(
+    rows = rows.select(
         F.col("row").dropFields("text").alias("row"),
         "sent",
         "tie",
         "role",
-        _own_text(F.col("text")).alias("text"),
+        _own_text(F.col("lines")).alias("text"),
         _passages(F.col("lines")).alias("passages"),
     )
     # Only the keys are sorted to number the messages, so the texts move at most once, at the end.
@@ -86,21 +87,24 @@ def link_conversations(
     return corpus.unboxed(placed, "text", "message", "quote_level", *results)
 
 
-def _own_text(text: Column) -> Column:
-    closed_up = F.regexp_replace(F.regexp_replace(text, _QUOTED_LINE, ""), r"\n{3,}", "\n\n")
-    return F.btrim(closed_up, F.lit(" \t\n"))
+def _own_text(lines: Column) -> Column:
+    own = F.array_join(F.transform(lines, lambda it: F.when(it.level == 0, it.line)), "\n")
+    return F.btrim(F.regexp_replace(own, r"\n\n\n+", "\n\n"), F.lit(" \t\n"))
 
 
 def _lines(text: Column) -> Column:
-    """(level, body) of every line. The body of a blank one is a line break."""
+    """(line, level, body) of every line. The body of a blank one is a line break."""
 
-    def parse(line: Column) -> Column:
-        level = F.length(F.translate(F.regexp_extract(line, r"\A[ \t>]*+", 0), " \t", ""))
-        body = F.ltrim(line, F.lit(" \t>"))
-        body = F.when(body == "", "\n").otherwise(body)
-        return F.struct(level.alias("level"), body.alias("body"))
+    def cut(line: Column) -> Column:
+        return F.struct(line.alias("line"), F.ltrim(line, F.lit(" \t>")).alias("body"))
 
-    return F.transform(F.split(text, "\n"), parse)
+    def parse(it: Column) -> Column:
+        margin = F.left(it.line, F.octet_length(it.line) - F.octet_length(it.body))
+        level = F.octet_length(margin) - F.octet_length(F.replace(margin, F.lit(">")))
+        body = F.when(it.body == "", "\n").otherwise(it.body)
+        return F.struct(it.line.alias("line"), level.alias("level"), body.alias("body"))
+
+    return F.transform(F.transform(F.split(text, "\n"), cut), parse)
 
 
 def _passages(lines: Column) -> Column:
