@@ -1,66 +1,86 @@
 """Put the messages of reply trees in reading order, however deep or wide a tree is.
 
 Both walks jump to ancestors at doubling distances, so a chain of n replies takes log n passes, and
-no pass gathers a tree in one task.
+no pass gathers a tree in one task. A pass stores only the messages that are deep enough to need it,
+so one long thread does not make all the short ones be written again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbuild.operators.ordering import along_order, sum_before
+from starbuild.operators.ordering import along_numbers, sum_before
 from starbuild.operators.skew import skew_join
-from starbuild.workspace import StepTable
+from starbuild.session import will_broadcast
+from starbuild.workspace import StepTable, materialize, scratch
 
 
 def reading_order(replies: DataFrame) -> DataFrame:
     """(message, root, depth, position) for every (message, parent) row of a forest.
 
     The root, which has no row, is at position 0. Each message is followed by its replies in the
-    order of their numbers, and each of those by its own.
+    order of their numbers, which are not negative, and each of those by its own.
     """
-    sized = replies.join(_subtree_sizes(replies), "message")
-    placed = along_order(sized, ["parent"], ["message"], before=sum_before("size"))
+    sized = replies.join(_walked(_subtree_sizes, replies), "message")
+    placed = along_numbers(sized, ["parent"], ["message"], replies, before=sum_before("size"))
     steps = placed.select(
         "message",
         F.col("parent").alias("root"),
         F.lit(1).alias("depth"),
         (F.col("before") + 1).alias("position"),
     )
-    return _add_up_to_roots(steps)
+    return _walked(_add_up_to_roots, steps)
+
+
+def _walked(walk: Callable[[DataFrame], DataFrame], rows: DataFrame) -> DataFrame:
+    """Store the result of a walk, and remove the tables of its passes."""
+    result = StepTable(rows.sparkSession)
+    with scratch(rows.sparkSession):
+        return result.replace(walk(rows))
 
 
 def _subtree_sizes(replies: DataFrame) -> DataFrame:
-    """After pass k, `size` counts the descendants nearer than 2^k, and `up` is that far above."""
-    table = StepTable(replies.sparkSession)
-    nodes = replies.select("message", F.col("parent").alias("up"), F.lit(1).alias("size"))
-    while not nodes.where(F.col("up").isNotNull()).isEmpty():
-        above = nodes.select(F.col("message").alias("up"), F.col("up").alias("higher"))
-        climbing = skew_join(nodes.where(F.col("up").isNotNull()), above, ["up"])
-        nowhere = F.lit(None).cast("long")
-        parts = (
-            nodes.select("message", nowhere.alias("up"), "size")
-            .union(climbing.select("up", nowhere, "size"))
-            .union(climbing.select("message", "higher", F.lit(0)))
-        )
-        sums = parts.groupBy("message").agg(F.max("up").alias("up"), F.sum("size").alias("size"))
-        nodes = table.replace(sums)
-    return nodes.select("message", "size")
+    """After pass k, `size` counts the descendants nearer than 2^k, and `up` is that far above.
+
+    A message without such an ancestor stops climbing; what later passes hand it is added at last.
+    """
+    climbing = replies.select("message", F.col("parent").alias("up"), F.lit(1).alias("size"))
+    settled = []
+    while not settled or not climbing.isEmpty():
+        above = climbing.select(F.col("message").alias("up"), F.col("up").alias("higher"))
+        onward = skew_join(climbing, above, ["up"], "left").select("message", "higher", "size")
+        handed = climbing.select("up", F.lit(None).cast("long"), "size")
+        sums = onward.union(handed).groupBy("message")
+        sums = materialize(sums.agg(F.max("higher").alias("up"), F.sum("size").alias("size")))
+        settled.append(sums.where(F.col("up").isNull()))
+        climbing = sums.where(F.col("up").isNotNull())
+    return _together(settled).groupBy("message").agg(F.sum("size").alias("size"))
 
 
 def _add_up_to_roots(steps: DataFrame) -> DataFrame:
     """Add up `depth` and `position` along each path, until `root` has no parent."""
-    table = StepTable(steps.sparkSession)
-    steps, reach = table.replace(steps), 1
-    # A path that is shorter than the jump has ended at its root.
-    while not steps.where(F.col("depth") == reach).isEmpty():
-        onward = steps.toDF("root", "next_root", "more_depth", "more_position")
+    steps, reach, ended = materialize(steps), 1, []
+    while not steps.isEmpty():
+        onward = _together([steps, *ended]).toDF("root", "next_root", "more_depth", "more_position")
+        if will_broadcast(steps) and not will_broadcast(onward):
+            # An outer join cannot broadcast the few open paths and would shuffle all ended ones.
+            onward = onward.join(steps, "root", "left_semi")
         longer = skew_join(steps, onward, ["root"], "left").select(
             "message",
             F.coalesce("next_root", "root").alias("root"),
             (F.col("depth") + F.coalesce("more_depth", F.lit(0))).alias("depth"),
             (F.col("position") + F.coalesce("more_position", F.lit(0))).alias("position"),
         )
-        steps, reach = table.replace(longer), 2 * reach
-    return steps
+        longer, reach = materialize(longer), 2 * reach
+        # A path that is shorter than the jump has ended at its root.
+        ended.append(longer.where(F.col("depth") < reach))
+        steps = longer.where(F.col("depth") == reach)
+    return _together([steps, *ended])
+
+
+def _together(parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda upper, lower: upper.union(lower), parts)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from random import Random
 
+from starbuild.llm import reply_trees
 from starbuild.llm.quotations import link_conversations
 from starbuild.llm.reply_trees import reading_order
+from starbuild.session import setting
 from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.builders import prose, with_clashing_columns
@@ -78,6 +80,22 @@ def test_deep_and_wide_trees_are_put_in_reading_order(spark):
     assert rows_of(order) == walked_by_hand(parents)
 
 
+def test_one_long_thread_does_not_multiply_the_work_on_short_ones(spark, monkeypatch):
+    sizes, store = [], reply_trees.materialize
+
+    def measured(rows):
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(reply_trees, "materialize", measured)
+    parents = {n: n - 1 for n in [*range(2, 70), *range(101, 20_000, 2)]}
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "30k"):
+        order = reading_order(frame(spark, "message long, parent long", parents.items()))
+    assert rows_of(order) == walked_by_hand(parents)
+    assert sum(sizes) < 5 * len(parents)
+
+
 def test_of_equal_messages_the_latest_earlier_one_is_answered(spark):
     long = prose(1, 50_000)
     texts = ["> Hello.\nToo early.", "Hello.", "Hello.", "> Hello.\nHello.", long, quote(long)]
