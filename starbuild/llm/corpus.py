@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starbuild.session import on_all_cores
+from starbuild.session import on_all_cores, setting
 
 # Spark cuts no file into smaller parts than this, so a table with less per core leaves some idle.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
@@ -25,6 +27,11 @@ def spread(docs: DataFrame) -> DataFrame:
     return on_all_cores(docs, _SMALLEST_SPLIT)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """For steps that each end in a stored table: their shuffle files go as soon as they finish."""
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of `doc_id` as text leaves that remainder; false for a null id."""
     remainder = F.crc32(F.col("doc_id").cast("string")) % n_folds

@@ -26,12 +26,8 @@ from starbuild.llm.shingles import (
 from starbuild.llm.verification import TILE_TOKENS, all_links, spanning_links
 from starbuild.operators.components import connected_components
 from starbuild.operators.skew import skew_join
-from starbuild.session import setting
 from starbuild.workspace import materialize
 
-# Each step ends in a stored table, so its shuffle files can go without waiting to be collected.
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _SAME_SET = ["n_shingles", "print_a", "print_b"]
 _SETS = "doc_id long, size long, rarity float, tokens array<long>, signatures array<long>"
 
@@ -73,7 +69,7 @@ class JaccardJoin:
         self._summaries = summaries = materialize(summarise_sets(docs, similarity.words))
         worded = summaries.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
         self._classes = materialize(worded.groupBy(*_SAME_SET).agg(F.min("doc_id").alias("node")))
-        with setting(self._spark, _FREE_SHUFFLES, "true"):
+        with corpus.freeing_shuffles(self._spark):
             self._sets = materialize(_candidate_sets(docs, summaries, self._classes, similarity))
 
     def pairs(self) -> DataFrame:
@@ -104,7 +100,7 @@ class JaccardJoin:
         This needs only some of the pairs, so it stays linear in a large group of near copies.
         """
         percent, tile_tokens = self._similarity.percent, self._similarity.tile_tokens
-        with setting(self._spark, _FREE_SHUFFLES, "true"):
+        with corpus.freeing_shuffles(self._spark):
             links = spanning_links(self._sets, percent, tile_tokens)
             roots = connected_components(links.drop("similarity"))
         members = self._members(self._classes.join(roots, "node", "left"))

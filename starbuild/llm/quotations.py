@@ -71,11 +71,12 @@ def link_conversations(
         _passages(F.col("lines")).alias("passages"),
     )
     # Only the keys are sorted to number the messages, so the texts move at most once, at the end.
-    parsed = materialize(rows.withColumn("key", F.monotonically_increasing_id()))
-    numbers = number_rows(parsed.select("key", "sent", "tie"), ["sent", "tie", "key"], "message")
-    numbers = numbers.select("key", "message")
-    replies = materialize(_replies(_traced_quotations(parsed, numbers)))
-    places = replies.join(reading_order(replies.select("message", "parent")), "message")
+    with corpus.freeing_shuffles(messages.sparkSession):
+        parsed = materialize(rows.withColumn("key", F.monotonically_increasing_id()))
+        order = ["sent", "tie", "key"]
+        numbers = number_rows(parsed.select(*order), order, "message").select("key", "message")
+        replies = materialize(_replies(_traced_quotations(parsed, numbers)))
+        places = replies.join(reading_order(replies.select("message", "parent")), "message")
     results = {
         "conversation": F.coalesce("root", "message"),
         "position": F.coalesce("position", F.lit(0)),
