@@ -16,7 +16,7 @@ from pyspark.sql.types import NumericType, StructField
 from starbuild.llm import corpus
 from starbuild.operators.ordering import along_order, sum_before
 from starbuild.operators.skew import skew_join
-from starbuild.workspace import StepTable, materialize
+from starbuild.workspace import StepTable, materialize, output_folder
 
 TARGET_BYTES = 256 * 1024 * 1024
 DIMENSIONS = ("lang", "source", "n_chars")
@@ -73,7 +73,8 @@ def assign_shards(
     points = with_points(sizes).groupBy(*_POINT)
     points = points.agg(F.sum("weight").alias("weight"), F.min("place").alias("place"))
     leaves = _grow_tree(points, n_leaves).select(*_POINT, F.col("node").alias("shard"))
-    return corpus.unboxed(with_points(rows).join(leaves, _POINT), "shard")
+    placed = skew_join(with_points(rows), leaves, _POINT, sample_from=with_points(sizes))
+    return corpus.unboxed(placed, "shard")
 
 
 def with_slots(sharded: DataFrame) -> DataFrame:
@@ -83,34 +84,30 @@ def with_slots(sharded: DataFrame) -> DataFrame:
     return corpus.unboxed(numbered, "slot")
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write one Parquet file for each shard, in the order of `doc_id`, into a new folder."""
-    ordered = sharded.repartition("shard").sortWithinPartitions("shard", "doc_id")
-    ordered.write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, one_file_each: bool = True) -> DataFrame:
+    """Write a Parquet subfolder for each shard into a new folder, and return the rows as stored.
+
+    Every file is in the order of `doc_id`. One file takes one task, so shards far beyond the target
+    bytes need `one_file_each=False`: then each task writes the rows that it has, without a shuffle.
+    """
+    rows = sharded.repartition("shard") if one_file_each else sharded
+    rows.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(folder)
+    return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
-def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:
-    """Plan eight shards of nearly equal bytes; list each document's place and checksum.
+def document_shards(
+    spark: SparkSession, data_dir: str, n_shards: int = 8, output: str | None = None
+) -> DataFrame:
+    """Write eight shards of nearly equal bytes; list each stored document's place and checksum.
 
     A null text has no bytes, so its size is 1 and its checksum 0.
     """
-    manifest = corpus.table(spark, data_dir, "documents").select(
-        "doc_id",
-        "lang",
-        "source",
-        text_bytes().alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
-    )
-    sharded = assign_shards(
-        materialize(manifest),
-        dimensions=["lang", "source", "size"],
-        n_shards=n_shards,
-        size=F.col("size"),
-        group=F.col("text_hash"),
-    )
+    sharded = assign_shards(corpus.table(spark, data_dir, "documents"), n_shards=n_shards)
+    stored = write_shards(sharded, f"{output_folder(spark, output)}/shards", one_file_each=False)
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    manifest = materialize(stored.select("doc_id", text_bytes().alias("size"), checksum, "shard"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return with_slots(sharded).select(
+    return with_slots(manifest).select(
         "doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard
     )
 

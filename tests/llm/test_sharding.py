@@ -85,5 +85,24 @@ def test_odd_rows_are_all_written_once(spark, tmp_path):
     assert len(data_files(tmp_path)) == len(shards)
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert with_slots(assign_shards(documents(spark, []), n_shards=2)).isEmpty()
+def test_the_query_describes_the_files_that_it_wrote(spark, corpus_dir, tmp_path):
+    listed = document_shards(spark, corpus_dir, n_shards=2, output=str(tmp_path))
+    stored = spark.read.parquet(str(tmp_path / "shards"))
+    given = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    assert rows_of(stored.drop("shard")) == rows_of(given)
+    contents = [(row.doc_id, row.shard, (row.text or "").encode()) for row in stored.collect()]
+    expected = [(*place, len(text) + 1, zlib.crc32(text)) for *place, text in contents]
+    assert rows_of(listed.select("doc_id", "shard", "size", "text_crc32")) == sorted(expected)
+
+
+def test_a_huge_shard_is_written_by_many_tasks(cluster, tmp_path):
+    sharded = assign_shards(documents(cluster, [f"text {n}" for n in range(300)]), n_shards=1)
+    stored = write_shards(sharded, str(tmp_path / "shards"), one_file_each=False)
+    per_file = [n for _, n in rows_of(stored.groupBy("_metadata.file_name").count())]
+    assert sum(per_file) == 300 and max(per_file) < 150
+
+
+def test_an_empty_table_gives_no_rows(spark, tmp_path):
+    sharded = assign_shards(documents(spark, []), n_shards=2)
+    assert with_slots(sharded).isEmpty()
+    assert write_shards(sharded, str(tmp_path / "shards"), one_file_each=False).isEmpty()
