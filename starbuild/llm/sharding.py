@@ -15,7 +15,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from starbuild.llm import corpus
 from starbuild.operators.ordering import along_order, sum_before
-from starbuild.operators.skew import skew_join
+from starbuild.operators.skew import Salting, skew_join
 from starbuild.workspace import StepTable, materialize, output_folder
 
 TARGET_BYTES = 256 * 1024 * 1024
@@ -73,7 +73,8 @@ def assign_shards(
     points = with_points(sizes).groupBy(*_POINT)
     points = points.agg(F.sum("weight").alias("weight"), F.min("place").alias("place"))
     leaves = _grow_tree(points, n_leaves).select(*_POINT, F.col("node").alias("shard"))
-    placed = skew_join(with_points(rows), leaves, _POINT, sample_from=with_points(sizes))
+    # There is a point for every distinct text, so the leaves are never broadcast.
+    placed = Salting.of(with_points(sizes), _POINT).join(with_points(rows), leaves.hint("merge"))
     return corpus.unboxed(placed, "shard")
 
 
@@ -84,13 +85,14 @@ def with_slots(sharded: DataFrame) -> DataFrame:
     return corpus.unboxed(numbered, "slot")
 
 
-def write_shards(sharded: DataFrame, folder: str, one_file_each: bool = True) -> DataFrame:
+def write_shards(sharded: DataFrame, folder: str, n_writers: int | None = None) -> DataFrame:
     """Write a Parquet subfolder for each shard into a new folder, and return the rows as stored.
 
-    Every file is in the order of `doc_id`. One file takes one task, so shards far beyond the target
-    bytes need `one_file_each=False`: then each task writes the rows that it has, without a shuffle.
+    Every file is in the order of `doc_id`. By default a shard is one file, written by one task.
+    Shards far beyond the target bytes need `n_writers`: at most so many tasks then write the rows
+    that they have, without a shuffle, each into one file for every shard.
     """
-    rows = sharded.repartition("shard") if one_file_each else sharded
+    rows = sharded.repartition("shard") if n_writers is None else sharded.coalesce(n_writers)
     rows.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(folder)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
@@ -102,8 +104,9 @@ def document_shards(
 
     A null text has no bytes, so its size is 1 and its checksum 0.
     """
-    sharded = assign_shards(corpus.table(spark, data_dir, "documents"), n_shards=n_shards)
-    stored = write_shards(sharded, f"{output_folder(spark, output)}/shards", one_file_each=False)
+    docs, folder = corpus.table(spark, data_dir, "documents"), output_folder(spark, output)
+    n_splits = max(docs.rdd.getNumPartitions(), 1)
+    stored = write_shards(assign_shards(docs, n_shards=n_shards), f"{folder}/shards", n_splits)
     checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
     manifest = materialize(stored.select("doc_id", text_bytes().alias("size"), checksum, "shard"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")

@@ -97,7 +97,7 @@ def test_the_query_describes_the_files_that_it_wrote(spark, corpus_dir, tmp_path
 
 def test_a_huge_shard_is_written_by_many_tasks(cluster, tmp_path):
     sharded = assign_shards(documents(cluster, [f"text {n}" for n in range(300)]), n_shards=1)
-    stored = write_shards(sharded, str(tmp_path / "shards"), one_file_each=False)
+    stored = write_shards(sharded, str(tmp_path / "shards"), n_writers=3)
     per_file = [n for _, n in rows_of(stored.groupBy("_metadata.file_name").count())]
     assert sum(per_file) == 300 and max(per_file) < 150
 
@@ -105,4 +105,4 @@ def test_a_huge_shard_is_written_by_many_tasks(cluster, tmp_path):
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     sharded = assign_shards(documents(spark, []), n_shards=2)
     assert with_slots(sharded).isEmpty()
-    assert write_shards(sharded, str(tmp_path / "shards"), one_file_each=False).isEmpty()
+    assert write_shards(sharded, str(tmp_path / "shards"), n_writers=3).isEmpty()
