@@ -7,7 +7,6 @@ all lie at one depth, so a name can be both a file and a folder, as it can in an
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -15,7 +14,6 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from starbuild.functions.numbers import truncating_div
 from starbuild.session import parallelism
 from starbuild.sources.feeds import MONTHLY_LOG_FILES, SONG_FILES
 from starbuild.sources.files import Location
+from starbuild.sources.task_storage import opener
 from starbuild.workspace import new_folder
 
 LINES_PER_VOLUME = 250_000
@@ -44,7 +43,7 @@ def restore(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> str:
         .sortWithinPartitions("path", "line_no")
         .select("path", "part", F.concat("body", F.lit("\n")).cast("binary").alias("line"))
     )
-    written = ordered.mapInArrow(_file_writer(root.unmounted()), "file string")
+    written = ordered.mapInArrow(_file_writer(root), "file string")
     written.write.format("noop").mode("append").save()
     return str(root)
 
@@ -65,9 +64,10 @@ def with_archived_paths(rows: DataFrame, depth: int = 1) -> DataFrame:
     return rows.withColumn("path", F.url_decode(F.replace(in_volume, F.lit(_PAD))))
 
 
-def _file_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _file_writer(root: Location) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Writes sorted (path, part, line) rows. Being nested, it needs no package on the executors."""
-    uri = re.sub(r"^s3[an]:", "s3:", root)
+    uri = root.unmounted()
+    open_storage = opener(root.spark, uri)
 
     def harmless(name: str) -> str:
         """A name that cannot leave the folder, hide, act as a wildcard or look compressed."""
@@ -82,7 +82,7 @@ def _file_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 yield file, b"".join(lines)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = FileSystem.from_uri(uri)
+        storage, base = open_storage(uri)
         for (path, part), content in groupby(chunks(batches), key=itemgetter(0)):
             *folders, name = map(harmless, path.split("/"))
             folder = "/".join([base, f"{len(folders)}-{part}", *folders])
