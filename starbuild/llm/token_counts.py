@@ -7,15 +7,12 @@ block how many documents ended before it, and where the one that reaches into it
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
-from string import punctuation
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +20,7 @@ from starbuild.functions.paths import split_pattern
 from starbuild.llm.arrays import as_lists
 from starbuild.session import parallelism
 from starbuild.sources.files import Location
+from starbuild.sources.task_storage import Opener, opener
 from starbuild.workspace import materialize
 
 BLOCK_TOKENS = 1 << 22
@@ -59,20 +57,22 @@ def count_tokens(
     offsets = F.sequence(F.lit(0), F.col("length") - 1, F.lit(block_tokens))
     blocks = sized.withColumn("offset", F.explode(offsets))
     blocks = blocks.repartition(parallelism(spark), "file", "offset")
-    scan = partial(_scan_blocks, separator, np.dtype(dtype), block_tokens)
+    scan = partial(_scan_blocks, opener(spark, files), separator, np.dtype(dtype), block_tokens)
     scanned = blocks.mapInArrow(scan, "file string, length long, offset long, ends array<long>")
     return _stitch(materialize(scanned))
 
 
 def _scan_blocks(
-    separator: int, dtype: np.dtype, block_tokens: int, batches: Iterator[pa.RecordBatch]
+    open_storage: Opener,
+    separator: int,
+    dtype: np.dtype,
+    block_tokens: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """The blocks in which documents end, each with the places of those ends in its file."""
     for batch in batches:
         for row, (file, length, offset) in enumerate(zip(*batch.to_pydict().values())):
-            # Hadoop leaves letters beyond ASCII unescaped, which pyarrow refuses.
-            uri = quote(re.sub(r"^s3[an]:", "s3:", file), safe=punctuation)
-            storage, path = FileSystem.from_uri(uri)
+            storage, path = open_storage(file)
             n_tokens = min(block_tokens, length - offset)
             with storage.open_input_file(path) as stream:
                 content = stream.read_at(n_tokens * dtype.itemsize, offset * dtype.itemsize)
