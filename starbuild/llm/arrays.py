@@ -12,6 +12,10 @@ _MULTIPLIERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 ALL_BITS = (1 << 64) - 1
 
+# More keys than this are counted in blocks, by their highest bits, to keep the hash table small.
+_KEYS_AT_ONCE = 1 << 18
+_BLOCK_BITS = 4
+
 
 def mix(values):
     """Scramble unsigned 64-bit values one to one: an array of them, or a single Python integer."""
@@ -45,7 +49,18 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every key, how often it occurs in all and whether this is the first time."""
+    """For every unsigned 64-bit hash, how often it occurs in all and whether this is the first."""
+    if len(keys) <= _KEYS_AT_ONCE:
+        return _occurrences(keys)
+    blocks = (keys >> (64 - _BLOCK_BITS)).astype(np.uint8)
+    times, is_first = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
+    for block in range(1 << _BLOCK_BITS):
+        inside = np.flatnonzero(blocks == block)
+        times[inside], is_first[inside] = _occurrences(keys[inside])
+    return times, is_first
+
+
+def _occurrences(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     codes, _ = pd.factorize(keys)
     # Codes are handed out in order of appearance, so a new key raises their running maximum.
     is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starbuild.llm import additive_model, corpus
 from starbuild.llm.additive_model import AdditiveModel, Boosting
 from starbuild.llm.arrays import GOLDEN, as_lists, from_lists, occurrences, share, within
-from starbuild.llm.texts import Chunk, map_chars, over_texts
+from starbuild.llm.texts import Chunk, map_chars, over_texts, segments
 from starbuild.workspace import materialize
 
 MAX_TRAINING_ROWS = 30_000
@@ -94,8 +94,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """A row of `FEATURES` for each text. None of them knows a language or a word list."""
-    chunk = Chunk(texts)
-    features = {**_char_features(chunk), **_word_features(chunk)}
+    features = {**_char_features(texts), **_word_features(Chunk(texts))}
     return np.column_stack([features[name] for name in FEATURES])
 
 
@@ -109,7 +108,12 @@ def _char_kind(char: str) -> int:
     return (*fits, char in ".?。", char in ",;:、，", True).index(True)
 
 
-def _char_features(chunk: Chunk) -> dict[str, np.ndarray]:
+def _char_features(texts: pa.Array) -> dict[str, np.ndarray]:
+    counts = sum(_char_counts(Chunk(part)) for part in segments(texts))
+    return {f"{kind}_share": share(n, counts.sum(axis=1)) for kind, n in zip(CHAR_KINDS, counts.T)}
+
+
+def _char_counts(chunk: Chunk) -> np.ndarray:
     points, lengths = chunk.code_points()
     n_kinds = len(CHAR_KINDS)
     cells = np.repeat(np.arange(len(chunk)) * n_kinds, lengths)
@@ -117,7 +121,7 @@ def _char_features(chunk: Chunk) -> dict[str, np.ndarray]:
     counts = np.bincount(cells, minlength=len(chunk) * n_kinds).reshape(-1, n_kinds)
     # The line break that closes each text is not part of it.
     counts[:, CHAR_KINDS.index("space")] -= 1
-    return {f"{kind}_share": share(n, lengths - 1) for kind, n in zip(CHAR_KINDS, counts.T)}
+    return counts
 
 
 def _word_features(chunk: Chunk) -> dict[str, np.ndarray]:

@@ -29,7 +29,7 @@ from starbuild.llm.arrays import (
     runs,
     within,
 )
-from starbuild.llm.texts import Chunk, chunk_slices, over_texts
+from starbuild.llm.texts import Chunk, chunk_slices, over_texts, segments
 from starbuild.session import parallelism
 
 # Frequencies are exact below this number of documents; no step tells higher ones apart.
@@ -50,18 +50,9 @@ _POSTING_TYPES = {"doc_id": np.int64, "token": np.uint64, "frequency": np.uint16
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens of all texts in a row, and how many each has."""
-    chunk = Chunk(texts, lower_ascii=True)
-    words = chunk.words()
-    n_words = chunk.total(words.text)
-    n_windows = np.maximum(n_words - width + 1, n_words > 0)
-    text = np.repeat(np.arange(len(chunk)), n_windows)
-    starts, available = offsets_of(n_words)[text] + places(n_windows), n_words[text]
-    hashes = np.append(words.hash, np.zeros(width, np.uint64))
-    tokens = np.zeros(len(starts), np.uint64)
-    for step in range(width):
-        tokens = tokens * GOLDEN + hashes[starts + step] * (step < available)
-    _, is_first = occurrences(within(text, tokens))
-    return mix(tokens[is_first]), chunk.total(text[is_first])
+    tokens, n_windows = _window_hashes(*_word_hashes(texts), width)
+    _, is_first = occurrences(within(np.repeat(np.arange(len(texts)), n_windows), tokens))
+    return mix(tokens[is_first]), piece_sums(is_first, n_windows)
 
 
 def summarise_sets(docs: DataFrame, width: int) -> DataFrame:
@@ -120,40 +111,82 @@ def _pack(parts: np.ndarray, *postings: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lowered words in a row, and how many each text has."""
+    hashes, n_words = [], 0
+    for part in segments(texts):
+        chunk = Chunk(part, lower_ascii=True)
+        words = chunk.words()
+        hashes.append(words.hash)
+        n_words += chunk.total(words.text)
+    return np.concatenate(hashes), n_words
+
+
+def _window_hashes(
+    hashes: np.ndarray, n_words: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The token of every window of words, and how many each text has."""
+    # Zeros after each text fill the one window of a short text, and keep the next text out of it.
+    padded = np.insert(hashes, np.repeat(offsets_of(n_words)[1:], width - 1), 0)
+    tokens = np.zeros(len(padded), np.uint64)
+    for step in range(width):
+        tokens *= GOLDEN
+        tokens[: len(padded) - step] += padded[step:]
+    n_windows = np.maximum(n_words - width + 1, n_words > 0)
+    stretches = np.column_stack([n_windows, n_words + width - 1 - n_windows])
+    return tokens[np.repeat([True, False] * len(n_words), stretches.ravel())], n_windows
+
+
 def _summarise(width: int, texts: pa.Array) -> pa.StructArray:
     tokens, sizes = shingle_sets(texts, width)
-    times, is_first = occurrences(tokens)
-    is_hot = is_first & (times >= _HOT_IN_CHUNK)
-    n_hot = piece_sums(is_hot, sizes)
+    hot, hot_n = _hot_in_chunk(tokens)
+    # The first row carries the hints of the whole chunk.
+    n_hot = [len(hot)] + [0] * (len(texts) - 1)
     return as_struct(
         n_shingles=sizes,
         print_a=piece_sums(tokens, sizes).view(np.int64),
         print_b=piece_sums(mix(tokens), sizes).view(np.int64),
-        hot=as_lists(tokens[is_hot].view(np.int64), n_hot),
-        hot_n=as_lists(times[is_hot], n_hot),
+        hot=as_lists(hot.view(np.int64), n_hot),
+        hot_n=as_lists(hot_n, n_hot),
     )
 
 
+def _hot_in_chunk(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that occur `_HOT_IN_CHUNK` times or more, and how often."""
+    ordered, reach = np.sort(tokens), _HOT_IN_CHUNK - 1
+    hot, n_further = runs(ordered[reach:][ordered[reach:] == ordered[:-reach]])
+    return hot, n_further + reach
+
+
 def _post(
     width: int, n_parts: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send each token to the part that counts it, and a hot one to its document's part instead."""
     hot_tokens = pd.Index(hot.value)
     waiting, n_waiting = [], 0
+    for doc_ids, tokens in _postings(width, batches):
+        is_hot = hot_tokens.get_indexer(tokens) >= 0
+        parts = (tokens % n_parts).view(np.int64)
+        parts[is_hot] = home_part(doc_ids[is_hot], n_parts)
+        waiting.append((parts, doc_ids, tokens, is_hot * np.uint16(VERY_FREQUENT)))
+        n_waiting += len(tokens)
+        if n_waiting >= _TOKENS_PER_PACKING:
+            yield _pack(*map(np.concatenate, zip(*waiting)))
+            waiting, n_waiting = [], 0
+    if waiting:
+        yield _pack(*map(np.concatenate, zip(*waiting)))
+
+
+def _postings(
+    width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Arrays of doc_id and token, none longer than a packing however long a text is."""
     for batch in batches:
         for chunk in chunk_slices(batch["text"]):
             tokens, sizes = shingle_sets(batch["text"][chunk], width)
             doc_ids = np.repeat(batch["doc_id"][chunk].to_numpy(), sizes)
-            is_hot = hot_tokens.get_indexer(tokens) >= 0
-            parts = (tokens % n_parts).view(np.int64)
-            parts[is_hot] = home_part(doc_ids[is_hot], n_parts)
-            waiting.append((parts, doc_ids, tokens, is_hot * np.uint16(VERY_FREQUENT)))
-            n_waiting += len(tokens)
-            if n_waiting >= _TOKENS_PER_PACKING:
-                yield _pack(*map(np.concatenate, zip(*waiting)))
-                waiting, n_waiting = [], 0
-    if waiting:
-        yield _pack(*map(np.concatenate, zip(*waiting)))
+            cuts = range(_TOKENS_PER_PACKING, len(tokens), _TOKENS_PER_PACKING)
+            yield from zip(np.split(doc_ids, cuts), np.split(tokens, cuts))
 
 
 def _keep_shared(n_parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

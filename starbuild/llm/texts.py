@@ -25,6 +25,7 @@ CHUNK_TEXTS = 1 << 12
 WORD = r"[^\x20\x09-\x0D]+"
 
 _WORD_END = re.compile(rb"[^ \n](?=[ \n])")
+_SPANS_AT_ONCE = 1 << 17
 _LANE = 8
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(_LANE + 1)], dtype=np.uint64)
 
@@ -91,7 +92,11 @@ class Chunk:
     def _spans(self, starts: np.ndarray, ends: np.ndarray) -> Spans:
         per_text = np.diff(np.searchsorted(starts, self._offsets))
         text, lengths = np.repeat(np.arange(len(self)), per_text), ends - starts
-        return Spans(text, starts, lengths, self._hashes(starts, lengths))
+        hashes = np.empty(len(starts), np.uint64)
+        for first in range(0, len(starts), _SPANS_AT_ONCE):
+            block = slice(first, first + _SPANS_AT_ONCE)
+            hashes[block] = self._hashes(starts[block], lengths[block])
+        return Spans(text, starts, lengths, hashes)
 
     def _hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Hash spans eight bytes at a time, each lane with its distance from the span's end."""
