@@ -39,6 +39,10 @@ VERY_FREQUENT = 1024
 TOKENS_PER_TASK = 1_500_000
 _TOKENS_PER_PACKING = 750_000
 
+# So many parts get a task each, which spares a sort. More of them, as with terabytes of text, share
+# the session's shuffle partitions and are counted one after the other, with the same result.
+MAX_COUNTING_TASKS = 20_000
+
 # The most frequent tokens skip the counting, where each would fill one task. This many are
 # broadcast, which is 8 MB; any further ones are counted like the rest, with the same result.
 MAX_HOT_TOKENS = 1 << 20
@@ -73,8 +77,12 @@ def shared_postings(docs: DataFrame, summaries: DataFrame, width: int, n_parts:
     hot = hottest.limit(MAX_HOT_TOKENS).select("hot").toArrow()["hot"].to_numpy().view(np.uint64)
     post = partial(_post, width, n_parts, docs.sparkSession.sparkContext.broadcast(hot))
     texts = docs.select("doc_id", F.col("text").cast("binary")).where(F.col("doc_id").isNotNull())
-    by_token = texts.mapInArrow(post, POSTINGS).repartitionById(n_parts, "part")
-    return by_token.mapInArrow(partial(_keep_shared, n_parts), POSTINGS)
+    posted, count = texts.mapInArrow(post, POSTINGS), partial(_keep_shared, n_parts)
+    if n_parts <= max(MAX_COUNTING_TASKS, parallelism(docs.sparkSession)):
+        return posted.repartitionById(n_parts, "part").mapInArrow(count, POSTINGS)
+    return posted.groupBy("part").applyInArrow(
+        lambda part: pa.Table.from_batches(count(part.to_batches())), POSTINGS
+    )
 
 
 def count_parts(summaries: DataFrame, tokens_per_task: int) -> int:

@@ -11,6 +11,7 @@ import pytest
 from starbuild.llm import verification
 from starbuild.llm.jaccard import JaccardJoin, Similarity, drop_near_duplicates, similar_documents
 from starbuild.llm.prefixes import signatures
+from starbuild.llm.shingles import shared_postings, summarise_sets
 from tests.builders import frame
 from tests.comparing import rows_of
 from tests.llm.builders import (
@@ -103,6 +104,14 @@ def test_components_and_pairs_equal_those_of_comparing_all(cluster, similarity):
     assert rows_of(join.pairs()) == pairs
 
 
+def test_very_many_parts_share_a_few_tasks_and_give_the_same_components(cluster, monkeypatch):
+    monkeypatch.setattr("starbuild.llm.shingles.MAX_COUNTING_TASKS", 1)
+    texts, similarity = [*drifting_copies(3, 150), *ODD_TEXTS], Similarity(tokens_per_task=20)
+    docs = documents(cluster, texts)
+    assert shared_postings(docs, summarise_sets(docs, 5), 5, 500).rdd.getNumPartitions() == 3
+    assert rows_of(JaccardJoin(docs, similarity).components()) == by_all_pairs(texts, similarity)[0]
+
+
 def test_link_counts_cover_copies_and_the_members_of_linked_classes(cluster):
     texts = [*drifting_copies(2, 150), *ODD_TEXTS, *ODD_TEXTS]
     components, pairs = by_all_pairs(texts, Similarity())
