@@ -37,7 +37,8 @@ class Delivery:
         """The lines of `songs` or `logs`. The files are listed once; finding none is an error."""
         if feed not in self._listed:
             root, pattern = split_pattern(self.config.location(feed))
-            self._listed[feed] = feeds.read_lines(self.spark, root, pattern)
+            read = feeds.read_tiny_files if feed == "songs" else feeds.read_lines
+            self._listed[feed] = read(self.spark, root, pattern)
         return self._listed[feed]
 
     @cached_property

@@ -17,8 +17,10 @@ from starbuild.functions.clock import utc_date
 from starbuild.functions.json_lines import BLANK, GOOD, parse_lines
 from starbuild.functions.paths import file_day, matches
 from starbuild.schemas import STRING, Layout, struct
+from starbuild.session import listing_tiny_files, setting
 from starbuild.sources.files import Location
 from starbuild.sources.tables import Table
+from starbuild.workspace import materialize
 
 # Where a delivery keeps its files, relative to its root.
 SONG_FILES = "song_data/*/*/*/*"
@@ -29,6 +31,9 @@ FLAT_LOG_FILES = "log_data/*.json"
 # lost to its modification time, so the age spans all times.
 _ANY_AGE = f"{2**63 - 1}ms"
 
+# What opening a tiny file counts as. Spark's default of 4 MB would start a task per 32 files.
+_OPEN_COST = "64k"
+
 _BAD_LINE = struct(path=STRING, verdict=STRING, body=STRING)
 BAD_SONG_LINES = Layout("bad_song_lines", _BAD_LINE)
 BAD_LOG_LINES = Layout("bad_log_lines", _BAD_LINE)
@@ -54,6 +59,12 @@ def read_lines(spark: SparkSession, root: str, *patterns: str) -> DataFrame:
     return lines
 
 
+def read_tiny_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
+    """`read_lines` for a feed with a file per record, whose lines are packed into Parquet."""
+    with listing_tiny_files(spark), setting(spark, "spark.sql.files.openCostInBytes", _OPEN_COST):
+        return materialize(read_lines(spark, root, pattern))
+
+
 def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """The `path` of every file with content that fits the pattern. None of them is opened."""
     return _files(spark.read.format("binaryFile"), Location(spark, root), pattern).select("path")

@@ -6,7 +6,7 @@ from dataclasses import replace
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from starbuild.config import LoadConfig
 from starbuild.plans.deliveries import append_logs, catch_up, reload_month
@@ -95,3 +95,22 @@ def test_archived_files_are_restored_through_a_mount(session, lake, monkeypatch)
     root = archive.restore(archived)
     assert root.startswith("viewfs:")
     assert rows_of(feeds.read_lines(session, root, "*/a").select("body")) == [("{}",)]
+
+
+def test_tiny_files_are_listed_without_asking_for_their_blocks(session, lake, monkeypatch):
+    setting, ignored = "spark.sql.sources.ignoreDataLocality", {}
+
+    def watched(read):
+        def watching(reader, path, *args, **options):
+            for name in ("song_data", "songs_table", "log_data"):
+                if name in str(path):
+                    ignored.setdefault(name, set()).add(session.conf.get(setting))
+            return read(reader, path, *args, **options)
+
+        return watching
+
+    for method in ("load", "parquet"):
+        monkeypatch.setattr(DataFrameReader, method, watched(getattr(DataFrameReader, method)))
+    StarLoad(session, lake).run()
+    assert ignored == {"song_data": {"true"}, "songs_table": {"true"}, "log_data": {"false"}}
+    assert session.conf.get(setting) == "false"
