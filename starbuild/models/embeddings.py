@@ -4,22 +4,31 @@ Sessions are cut into short stretches, each of which starts with a random vector
 the mean of their stretches and stretches the mean of their tracks, a few times over, so tracks
 that keep the same company drift together. Both steps are a join and an aggregation: unlike in
 word2vec, no machine has to hold the vectors of all tracks.
+
+A large log is dealt into blocks of whole stretches. Both steps then run inside a block, which gets
+the vector of each of its tracks once and answers with one sum, however often the track was played.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import ExitStack
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.events import TRACK
 from starbuild.functions.numbers import truncating_div
 from starbuild.operators.listening import session_tracks
-from starbuild.operators.skew import RepeatedJoin, skew_join
+from starbuild.operators.skew import ROWS_PER_SALT, RepeatedJoin, Salting, skew_join
+from starbuild.session import will_broadcast
 from starbuild.sources import staging
 from starbuild.workspace import StepTable, materialize
 
 DIMENSIONS = 32
 STRETCH_ITEMS = 16
+PLAYS_PER_BLOCK = 1_000_000
 
 # Removing nearly all of the mean keeps the vectors apart, and cannot leave a zero vector.
 _CENTRING = 0.99
@@ -27,10 +36,27 @@ _CENTRING = 0.99
 # One column per dimension, so that sums of vectors are plain generated code.
 _AXES = [f"v{axis}" for axis in range(DIMENSIONS)]
 
+# Vectors travel to and from blocks as 32-bit multiples of a unit, which keeps nine digits.
+_UNITS = 2**31 - 2
+
+# Takes the vectors of tracks to rows that add up, by track, to the sum of the track's stretches.
+Spread = Callable[[DataFrame], DataFrame]
 
-def _sum_by(rows: DataFrame, key: str, weight: str = "1", divisor: str = "1") -> DataFrame:
+
+def _sum_by(rows: DataFrame, *keys: str, weight: str = "1", divisor: str = "1") -> DataFrame:
     sums = [F.expr(f"sum({v} * {weight}) / {divisor} AS {v}") for v in _AXES]
-    return rows.groupBy(key).agg(*sums)
+    return rows.groupBy(*keys).agg(*sums)
+
+
+def _packed(rows: DataFrame) -> DataFrame:
+    unit = F.nullif(F.greatest(*map(F.abs, _AXES)), F.lit(0.0)) / _UNITS
+    multiples = F.array(*[F.expr(f"int(rint({v} / unit))") for v in _AXES]).alias("multiples")
+    return rows.withColumn("unit", F.coalesce(unit, F.lit(1.0))).select("track", "unit", multiples)
+
+
+def _unpacked(rows: DataFrame, *keys: str) -> DataFrame:
+    axes = [f"multiples[{axis}] * unit AS {v}" for axis, v in enumerate(_AXES)]
+    return rows.selectExpr(*keys, *axes)
 
 
 def _unit_length(rows: DataFrame) -> DataFrame:
@@ -45,6 +71,58 @@ def _centred(vectors: DataFrame) -> DataFrame:
     return _unit_length(vectors.withColumn("mean", F.lit(mean)).selectExpr("track", *shifted))
 
 
+def _by_joins(links: DataFrame, caches: ExitStack) -> Spread:
+    """For few links or few stretches, where a vector per link is cheap or is added up at once."""
+    by_track = caches.enter_context(RepeatedJoin(links, ["track"]))
+    by_stretch = caches.enter_context(RepeatedJoin(links, ["stretch"]))
+
+    def spread(vectors: DataFrame) -> DataFrame:
+        stretches = _sum_by(by_track.join(vectors), "stretch", weight="weight", divisor="count(*)")
+        return by_stretch.join(stretches).select("track", *_AXES)
+
+    return spread
+
+
+def _in_blocks(links: DataFrame, caches: ExitStack) -> Spread:
+    """For many stretches, each of which is small enough for one task."""
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(cores, -(-links.count() // PLAYS_PER_BLOCK))
+    # Stretches that are led by one artist share tracks, so side by side they need fewer vectors.
+    lead = F.mode("artist", deterministic=True).alias("lead")
+    leads = links.repartition("stretch").groupBy("stretch").agg(lead)
+    placed = leads.repartitionByRange(n_blocks, "lead", "stretch")
+    placed = materialize(placed.select("stretch", F.spark_partition_id().alias("block")))
+    links = links.join(placed, "stretch")
+    blocks = links.select("block", "stretch", "track", "weight").repartitionById(n_blocks, "block")
+    caches.callback(blocks.persist().unpersist)
+    # The planner knows how a cache is partitioned only once it is filled.
+    blocks.count()
+    homes = blocks.select("block", "track").distinct().groupBy("track")
+    homes = materialize(homes.agg(F.collect_list("block").alias("homes")))
+
+    def spread(vectors: DataFrame) -> DataFrame:
+        copies = _packed(vectors).join(homes, "track").withColumn("block", F.explode("homes"))
+        copies = copies.drop("homes").repartitionById(n_blocks, "block")
+        met = blocks.join(copies.hint("shuffle_hash"), ["block", "track"])
+        met = _unpacked(met, "block", "stretch", "weight")
+        stretches = _sum_by(met, "block", "stretch", weight="weight", divisor="count(*)")
+        linked = blocks.join(stretches.hint("shuffle_hash"), ["block", "stretch"])
+        return _unpacked(_packed(_sum_by(linked, "block", "track")).repartition("track"), "track")
+
+    return spread
+
+
+def _spreads(links: DataFrame, caches: ExitStack) -> list[Spread]:
+    """Between them, these cover every stretch once."""
+    if will_broadcast(links):
+        return [_by_joins(links, caches)]
+    giants = list(Salting.of(links, ["stretch"]).salts)
+    if not giants:
+        return [_in_blocks(links, caches)]
+    is_giant = F.xxhash64("stretch").isin(giants)
+    return [_in_blocks(links.where(~is_giant), caches), _by_joins(links.where(is_giant), caches)]
+
+
 def track_vectors(events: DataFrame, min_plays: int = 5, iterations: int = 4) -> DataFrame:
     """(artist, song, n_plays, vector) for tracks with enough plays; vectors have length 1."""
     plays = materialize(session_tracks(events))
@@ -54,18 +132,23 @@ def track_vectors(events: DataFrame, min_plays: int = 5, iterations: int = 4) ->
     stretch = F.xxhash64("sessionId", truncating_div("itemInSession", STRETCH_ITEMS))
     # Hits turn up everywhere, so they say less about a stretch than rare tracks do.
     weight = (1 / F.sqrt("n_plays")).alias("weight")
-    links = skew_join(plays, tracks, TRACK).select("track", stretch.alias("stretch"), weight)
+    links = skew_join(plays, tracks, TRACK).withColumn("artist", F.hash("artist"))
+    links = links.select("track", "artist", stretch.alias("stretch"), weight)
     links, step = materialize(links), StepTable(events.sparkSession)
 
     def from_stretches(linked: DataFrame) -> DataFrame:
         return _centred(step.replace(_unit_length(_sum_by(linked, "track"))))
 
     noise = [f"hash(stretch, {axis}) / 2147483648D AS {v}" for axis, v in enumerate(_AXES)]
-    vectors = from_stretches(links.selectExpr("track", *noise))
-    with RepeatedJoin(links, ["track"]) as by_track, RepeatedJoin(links, ["stretch"]) as by_stretch:
+    # The noise is drawn after the shuffle. A hit, known by its weight, goes to several tasks.
+    salt = F.pmod("stretch", F.ceil(F.pow("weight", -2) / ROWS_PER_SALT))
+    dealt = links.select("track", "stretch", salt.alias("salt")).repartition("track", "salt")
+    vectors = from_stretches(dealt.selectExpr("track", *noise))
+    with ExitStack() as caches:
+        spreads = _spreads(links, caches)
         for _ in range(iterations - 1):
-            stretches = _sum_by(by_track.join(vectors), "stretch", "weight", "count(*)")
-            vectors = from_stretches(by_stretch.join(stretches))
+            parts = [spread(vectors) for spread in spreads]
+            vectors = from_stretches(reduce(DataFrame.union, parts))
     return tracks.join(vectors, "track").select(*TRACK, "n_plays", F.array(*_AXES).alias("vector"))
 
 
