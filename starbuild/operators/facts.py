@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starbuild.functions.clock import calendar_fields, whole_second
+from starbuild.functions.clock import HOUR_MS, calendar_fields, whole_second
 from starbuild.functions.events import TRACK
+from starbuild.functions.numbers import truncating_div
 from starbuild.functions.text import present
 from starbuild.operators.skew import skew_join
-from starbuild.schemas import SONGPLAYS
-from starbuild.session import will_broadcast
+from starbuild.schemas import INT, SONGPLAYS, struct
+from starbuild.session import small_frame, will_broadcast
 from starbuild.workspace import materialize
 
 # Fact columns that are copied from a log field.
@@ -24,6 +25,10 @@ _COPIED = {
 
 PLAY_FIELDS = ("ts", "song", *_COPIED.values())
 
+# How many plays a task matches and writes. Smaller tasks are made only to keep all cores busy.
+PLAYS_PER_TASK = 500_000
+_FEWEST_PLAYS_PER_TASK = 100_000
+
 STRICT_COLUMNS = tuple(
     name for name in SONGPLAYS.columns if name not in ("songplay_id", "year", "month")
 )
@@ -52,25 +57,24 @@ def songplays(plays: DataFrame, songs: DataFrame, **extra: str) -> DataFrame:
     Ids are unique and not negative. They cost no shuffle, but have gaps.
     """
     matched = match_titles(_described(plays, "song", **extra), songs, "song_id", "artist_id")
-    calendar = calendar_fields("start_time")
-    added = {
-        "songplay_id": F.monotonically_increasing_id(),
-        "year": calendar["year"],
-        "month": calendar["month"],
-    }
-    return matched.withColumns(added).select(*SONGPLAYS.columns, *extra)
+    return _fact_rows(matched, *extra)
 
 
 def songplays_to_store(plays: DataFrame, songs: DataFrame, **extra: str) -> DataFrame:
     """`songplays` in tasks that write few files per month.
 
-    Log files follow the calendar, and a broadcast join keeps that. A shuffled one scatters every
-    month over all tasks, so the months are gathered again, large ones in several parts.
+    Log files follow the calendar, and a broadcast join keeps that. A shuffle by title would scatter
+    every month over all tasks. So with a large catalogue the plays are shuffled once, into tasks
+    of one month and bounded size, and each task is sent the songs that its plays name.
     """
-    fact = songplays(plays, songs, **extra)
-    if will_broadcast(_titled(songs, "song_id", "artist_id")):
-        return fact
-    return fact.hint("rebalance", *SONGPLAYS.partition_by)
+    titled = _titled(songs, "song_id", "artist_id")
+    if will_broadcast(titled):
+        return songplays(plays, songs, **extra)
+    rows, n_tasks = _with_monthly_tasks(_described(plays, "song", **extra))
+    keys = ["_task", "song"]
+    named = rows.select(*keys).distinct().join(titled, "song").repartitionById(n_tasks, "_task")
+    matched = rows.repartitionById(n_tasks, "_task").join(named.hint("shuffle_hash"), keys, "left")
+    return _fact_rows(matched, *extra)
 
 
 def strict_songplays(plays: DataFrame, song_records: DataFrame) -> DataFrame:
@@ -82,6 +86,42 @@ def strict_songplays(plays: DataFrame, song_records: DataFrame) -> DataFrame:
     return matched.select(*STRICT_COLUMNS).distinct()
 
 
+def _fact_rows(matched: DataFrame, *extra: str) -> DataFrame:
+    calendar = calendar_fields("start_time")
+    added = {
+        "songplay_id": F.monotonically_increasing_id(),
+        "year": calendar["year"],
+        "month": calendar["month"],
+    }
+    return matched.withColumns(added).select(*SONGPLAYS.columns, *extra)
+
+
+def _with_monthly_tasks(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows with one of their month's tasks as `_task`, and the number of all tasks.
+
+    A row's task follows from its values alone, so it is the same in every scan. An hour of a
+    session stays together, which lets its repeated details compress.
+    """
+    spark, calendar = rows.sparkSession, calendar_fields("start_time")
+    rows = rows.withColumn("_month", calendar["year"] * 12 + calendar["month"])
+    sizes = dict(rows.groupBy("_month").count().collect())
+    per_core = sum(sizes.values()) // spark.sparkContext.defaultParallelism
+    per_task = min(PLAYS_PER_TASK, max(_FEWEST_PLAYS_PER_TASK, per_core))
+    plan, n_tasks = [], 0
+    for month, size in sizes.items():
+        wanted = -(-size // per_task)
+        plan.append((month, n_tasks, wanted))
+        n_tasks += wanted
+    # The plan has one row per month.
+    runs = F.broadcast(small_frame(spark, plan, struct(_of=INT, _first=INT, _n=INT)))
+    planned = rows.join(runs, F.col("_month").eqNullSafe(F.col("_of")), "left")
+    hour = truncating_div(F.unix_millis("start_time"), HOUR_MS)
+    lot = F.when(present("session_id", "start_time"), F.hash("session_id", "user_id", hour))
+    lot = lot.otherwise(F.hash("session_id", "user_id", "start_time", "song"))
+    task = F.coalesce(F.col("_first") + F.pmod(lot, F.col("_n")), F.lit(0))
+    return planned.withColumn("_task", task).drop("_month", *runs.columns), max(n_tasks, 1)
+
+
 def _titled(songs: DataFrame, *columns: str) -> DataFrame:
     return songs.where(present("title")).select(F.col("title").alias("song"), *columns)
 
