@@ -28,7 +28,8 @@ def _read_archived(
     output: str | None,
 ) -> DataFrame:
     spark = archived.sparkSession
-    lines = feeds.read_lines(spark, archive.restore(archived), *map(archive.in_volumes, patterns))
+    read = feeds.read_tiny_files if schema is SONG_RECORD else feeds.read_lines
+    lines = read(spark, archive.restore(archived), *map(archive.in_volumes, patterns))
     quarantine = Table(spark, output_folder(spark, output), bad_lines)
     return read_feed(archive.with_archived_paths(lines), schema, quarantine)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -17,10 +18,10 @@ from starbuild.functions.clock import utc_date
 from starbuild.functions.json_lines import BLANK, GOOD, parse_lines
 from starbuild.functions.paths import file_day, matches
 from starbuild.schemas import STRING, Layout, struct
-from starbuild.session import listing_tiny_files, setting
+from starbuild.session import count_input_files, listing_tiny_files, setting
 from starbuild.sources.files import Location
 from starbuild.sources.tables import Table
-from starbuild.workspace import materialize
+from starbuild.workspace import new_folder
 
 # Where a delivery keeps its files, relative to its root.
 SONG_FILES = "song_data/*/*/*/*"
@@ -34,6 +35,11 @@ _ANY_AGE = f"{2**63 - 1}ms"
 # What opening a tiny file counts as. Spark's default of 4 MB would start a task per 32 files.
 _OPEN_COST = "64k"
 
+# How many tiny files are to be listed at once. Batches of folders start small and grow toward it.
+FILES_PER_LISTING = 200_000
+_FIRST_FOLDERS = 4
+_BATCH_GROWTH = 4
+
 _BAD_LINE = struct(path=STRING, verdict=STRING, body=STRING)
 BAD_SONG_LINES = Layout("bad_song_lines", _BAD_LINE)
 BAD_LOG_LINES = Layout("bad_log_lines", _BAD_LINE)
@@ -52,19 +58,36 @@ def read_lines(spark: SparkSession, root: str, *patterns: str) -> DataFrame:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
     lines = reduce(DataFrame.union, parts) if parts else None
+    return _found(lines, Location(spark, root), patterns)
+
+
+def read_tiny_files(spark: SparkSession, root: str, *patterns: str) -> DataFrame:
+    """`read_lines` for a feed with a file per record, whose lines are packed into Parquet.
+
+    A reader keeps the name of every file on the driver, and here the names are as large as the
+    feed. So the folders are read in batches, each sized by the number of files in the one before.
+    """
+    base, packed = Location(spark, root), new_folder(spark, "lines")
+    with listing_tiny_files(spark), setting(spark, "spark.sql.files.openCostInBytes", _OPEN_COST):
+        for pattern in patterns:
+            folders, size = (base / pattern.rpartition("/")[0]).matching_folders(), _FIRST_FOLDERS
+            while batch := [_literal(folder) for folder in islice(folders, size)]:
+                lines = _files(spark.read.format("text"), base, pattern, batch)
+                lines.write.parquet(packed, mode="append")
+                fitting = size * FILES_PER_LISTING // max(count_input_files(lines), 1)
+                size = max(1, min(size * _BATCH_GROWTH, fitting))
+    lines = spark.read.schema(struct(path=STRING, body=STRING)).parquet(packed)
+    return _found(lines, base, patterns)
+
+
+def _found(lines: DataFrame | None, root: Location, patterns: Sequence[str]) -> DataFrame:
     # One line proves that a file fits. Only without any are the folders searched for empty files.
-    empty_files = ((Location(spark, root) / pattern).matches_a_file() for pattern in patterns)
+    empty_files = ((root / pattern).matches_a_file() for pattern in patterns)
     if lines is None or lines.isEmpty() and not any(empty_files):
         raise FileNotFoundError(f"no files in {root} fit {' or '.join(patterns)}")
     return lines
 
 
-def read_tiny_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """`read_lines` for a feed with a file per record, whose lines are packed into Parquet."""
-    with listing_tiny_files(spark), setting(spark, "spark.sql.files.openCostInBytes", _OPEN_COST):
-        return materialize(read_lines(spark, root, pattern))
-
-
 def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     """The `path` of every file with content that fits the pattern. None of them is opened."""
     return _files(spark.read.format("binaryFile"), Location(spark, root), pattern).select("path")
@@ -72,10 +95,15 @@ def list_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 def read_listed_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """Like `read_lines`, for exactly these files."""
-    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{root}/{path}") for path in paths]
+    literal = [_literal(f"{root}/{path}") for path in paths]
     return _with_paths(spark.read.text(literal), Location(spark, root))
 
 
+def _literal(path: str) -> str:
+    """The pattern that fits only this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def file_uri(spark: SparkSession, root: str) -> Column:
     """What a file is known by, whichever pattern found it: its `path` below the absolute root."""
     return F.concat(F.lit(unquote(Location(spark, root).qualified()).rstrip("/") + "/"), "path")
@@ -94,11 +122,17 @@ def read_all_lines(spark: SparkSession, root: str) -> DataFrame:
     return _with_paths(spark.read.text(root, recursiveFileLookup=True), Location(spark, root))
 
 
-def _files(reader: DataFrameReader | DataStreamReader, root: Location, pattern: str) -> DataFrame:
+def _files(
+    reader: DataFrameReader | DataStreamReader,
+    root: Location,
+    pattern: str,
+    within: list[str] | None = None,
+) -> DataFrame:
     # Only folders are globbed, which leaves listing the files to the executors. That also finds
     # deeper and shallower files; the filter on the path prunes them before they are opened.
     folders, _, name = pattern.rpartition("/")
-    found = reader.load(str(root / folders), pathGlobFilter=name, recursiveFileLookup=True)
+    searched = within or str(root / folders)
+    found = reader.load(searched, pathGlobFilter=name, recursiveFileLookup=True)
     return _with_paths(found, root).where(matches("path", pattern))
 
 
