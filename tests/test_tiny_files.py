@@ -13,6 +13,7 @@ from tests.comparing import rows_of
 JOBS = [
     "read_song_json",
     "read_json_inferred",
+    "star_schema_check",
 ]
 
 
