@@ -8,6 +8,7 @@ all lie at one depth, so a name can be both a file and a folder, as it can in an
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import groupby
 from operator import itemgetter
 from urllib.parse import quote
@@ -29,6 +30,9 @@ LINES_PER_VOLUME = 250_000
 # Put around a name that readers would treat specially, and dropped again when it is read.
 _PAD = "~"
 
+# Making a folder costs requests even if it exists, so a task remembers this many that it has made.
+_REMEMBERED_FOLDERS = 100_000
+
 
 def restore(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> str:
     """Write the files into a new temporary folder on shared storage and return that folder."""
@@ -40,7 +44,8 @@ def restore(lines: DataFrame, lines_per_volume: int = LINES_PER_VOLUME) -> str:
     ordered = (
         lines.withColumn("part", truncating_div("line_no", lines_per_volume))
         .repartition(parallelism(spark), "path", "part")
-        .sortWithinPartitions("path", "line_no")
+        # In the order of their names, all tasks would wait for the same folder at the same time.
+        .sortWithinPartitions(F.xxhash64("path"), "path", "line_no")
         .select("path", "part", F.concat("body", F.lit("\n")).cast("binary").alias("line"))
     )
     written = ordered.mapInArrow(_file_writer(root), "file string")
@@ -78,17 +83,19 @@ def _file_writer(root: Location) -> Callable[[Iterator[pa.RecordBatch]], Iterato
 
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
         for batch in batches:
-            for file, lines in batch.to_pandas().groupby(["path", "part"], sort=False)["line"]:
-                yield file, b"".join(lines)
+            rows = zip(*(column.to_pylist() for column in batch.columns), strict=True)
+            for file, lines in groupby(rows, key=itemgetter(0, 1)):
+                yield file, b"".join(map(itemgetter(2), lines))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = open_storage(uri)
+        make_folder = lru_cache(_REMEMBERED_FOLDERS)(storage.create_dir)
         for (path, part), content in groupby(chunks(batches), key=itemgetter(0)):
             *folders, name = map(harmless, path.split("/"))
             folder = "/".join([base, f"{len(folders)}-{part}", *folders])
             # Readers skip names that start with a dot, so a lost task leaves no half file.
             unfinished = f"{folder}/.{uuid4().hex}"
-            storage.create_dir(folder)
+            make_folder(folder)
             with storage.open_output_stream(unfinished) as stream:
                 stream.writelines(chunk for _, chunk in content)
             storage.move(unfinished, f"{folder}/{name}")

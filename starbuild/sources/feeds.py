@@ -40,6 +40,10 @@ FILES_PER_LISTING = 200_000
 _FIRST_FOLDERS = 4
 _BATCH_GROWTH = 4
 
+_WHOLE_FILE_BYTES = 64 * 1024
+_BYTE_ORDER_MARK = r"\xEF\xBB\xBF"
+_LINE_END = r"\r\n|\r|\n"
+
 _BAD_LINE = struct(path=STRING, verdict=STRING, body=STRING)
 BAD_SONG_LINES = Layout("bad_song_lines", _BAD_LINE)
 BAD_LOG_LINES = Layout("bad_log_lines", _BAD_LINE)
@@ -72,7 +76,7 @@ def read_tiny_files(spark: SparkSession, root: str, *patterns: str) -> DataFrame
         for pattern in patterns:
             folders, size = (base / pattern.rpartition("/")[0]).matching_folders(), _FIRST_FOLDERS
             while batch := [_literal(folder) for folder in islice(folders, size)]:
-                lines = _files(spark.read.format("text"), base, pattern, batch)
+                lines = _tiny_lines(base, pattern, batch)
                 lines.write.parquet(packed, mode="append")
                 fitting = size * FILES_PER_LISTING // max(count_input_files(lines), 1)
                 size = max(1, min(size * _BATCH_GROWTH, fitting))
@@ -80,6 +84,20 @@ def read_tiny_files(spark: SparkSession, root: str, *patterns: str) -> DataFrame
     return _found(lines, base, patterns)
 
 
+def _tiny_lines(root: Location, pattern: str, folders: list[str]) -> DataFrame:
+    """Plain small files are read whole, which saves setting up a reader of lines for each."""
+    files = _files(root.spark.read.format("binaryFile"), root, pattern, folders)
+    file = files.metadataColumn("_metadata")
+    is_plain = file["file_name"].endswith(".json") & (file["file_size"] <= _WHOLE_FILE_BYTES)
+    if not files.where(~is_plain).isEmpty():
+        return _files(root.spark.read.format("text"), root, pattern, folders)
+    # Latin-1 has a character for every byte, so even damaged UTF-8 comes through unchanged.
+    text = F.decode("content", "ISO-8859-1")
+    text = F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}|({_LINE_END})\z", "")
+    lines = files.select("path", F.explode(F.split(text, _LINE_END)).alias("body"))
+    return lines.withColumn("body", F.encode("body", "ISO-8859-1").cast(STRING))
+
+
 def _found(lines: DataFrame | None, root: Location, patterns: Sequence[str]) -> DataFrame:
     # One line proves that a file fits. Only without any are the folders searched for empty files.
     empty_files = ((root / pattern).matches_a_file() for pattern in patterns)
@@ -140,8 +158,8 @@ def _with_paths(read: DataFrame, root: Location) -> DataFrame:
     prefix = root.qualified().rstrip("/") + "/"
     encoded = F.substr("_metadata.file_path", F.lit(len(prefix) + 1))
     path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    body = [F.col("value").alias("body")] if "value" in read.columns else []
-    return read.select(path.alias("path"), *body)
+    content = F.col("value").alias("body") if "value" in read.columns else "content"
+    return read.select(path.alias("path"), content)
 
 
 def typed_lines(
