@@ -14,6 +14,7 @@ JOBS = [
     "read_song_json",
     "read_json_inferred",
     "star_schema_check",
+    "etl_song_data",
 ]
 
 
