@@ -21,10 +21,13 @@ from starbuild.schemas import INT, STAR, STRING, TIMESTAMP, Layout, struct
 from starbuild.session import small_frame
 from starbuild.sources import staging
 from starbuild.sources.tables import NULL_PARTITION, Table
+from starbuild.workspace import materialize
 
 # The column through which the fact refers to each dimension.
 LINKS = {"songs": "song_id", "artists": "artist_id", "users": "user_id", "time": "start_time"}
 
+KEYS_PER_TASK = 250_000
+
 
 class LayoutMismatch(ValueError):
     """A stored table does not have the columns, types or folders that its readers rely on."""
@@ -121,7 +124,10 @@ def link_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, key in LINKS.items()
     }
     names = small_frame(fact.sparkSession, zip(LINKS), struct(dimension=STRING))
-    ends = stack("end", {"fact": references, "dimension": stack("dimension", keys), "none": names})
+    # Keys compress so well that tasks sized by their bytes would each count many millions.
+    held = materialize(stack("dimension", keys))
+    held = held.repartition(held.count() // KEYS_PER_TASK + 1)
+    ends = stack("end", {"fact": references, "dimension": held, "none": names})
     counts = ends.groupBy("dimension", "key").agg(
         F.count_if(F.col("end") == "dimension").alias("n_rows"),
         F.count_if(F.col("end") == "fact").alias("n_refs"),

@@ -7,9 +7,11 @@ import re
 import pytest
 
 from starbuild.operators import facts
+from starbuild.plans import star
+from starbuild.quality import star as quality
 from starbuild.sources import staging
 from tests.builders import event, ms, song, write_staging
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -36,3 +38,15 @@ def test_whole_plays_are_shuffled_once_on_their_way_to_storage(spark, data_dir,
     assert sum("user_agent" in columns for columns in shuffled) == 1
     expected = facts.songplays(plays, songs)
     assert rows_of(fact.drop("songplay_id")) == rows_of(expected.drop("songplay_id"))
+
+
+def test_links_are_counted_in_tasks_of_bounded_size(spark, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr(quality, "KEYS_PER_TASK", 2, raising=False)
+    events, records = staging.events(spark, data_dir), staging.song_records(spark, data_dir)
+    tables = star.star_tables(events, records)
+    tasks = tables["songplays"].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(count for _, count in rows_of(tasks)) <= 250
+    report = quality.link_integrity(tables)
+    report.explain()
+    assert "RoundRobinPartitioning(5)" in capsys.readouterr().out
+    assert_matches_sql(report, quality.star_integrity_check, data_dir)
