@@ -15,6 +15,7 @@ JOBS = [
     "read_json_inferred",
     "star_schema_check",
     "etl_song_data",
+    "etl_log_data",
 ]
 
 
