@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import midnight_ms
@@ -73,6 +73,21 @@ def _unheard_places(heard: DataFrame, shelves: DataFrame, size: int, block_size:
     )
 
 
+def _contenders(unheard: DataFrame, shelves: DataFrame, score: Column, size: int) -> DataFrame:
+    """Cut the lists of unheard places to those that can be among a listener's best `size`.
+
+    A list starts with its best track, and the lists of artists share none. So each list with a
+    better start pushes all of another one down a position. Lists of the catalogue repeat the
+    artists' tracks, and are only held against each other.
+    """
+    starts = unheard.withColumn("place", F.get("places", 0))
+    starts = skew_join(starts, shelves, ["shelf", "place"])
+    starts = starts.withColumns({"score": score, "at_large": F.col("shelf") == _CATALOGUE})
+    best = top_rows(starts, ["user_id", "at_large"], [F.desc("score"), *TRACK], size)
+    places = F.slice("places", 1, size + 1 - F.col("position"))
+    return best.withColumn("places", places).select(*unheard.columns)
+
+
 def recommendations(
     events: DataFrame, cutoff: date, size: int = 10, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
@@ -81,12 +96,13 @@ def recommendations(
     heard = materialize(training.select(F.col("userId").alias("user_id"), *TRACK).distinct())
     shelves = materialize(_shelves(heard))
     unheard = materialize(_unheard_places(heard, shelves, size, block_size))
-    wanted = unheard.withColumn("place", F.explode("places")).drop("places")
-    candidates = skew_join(wanted, shelves, ["shelf", "place"])
 
     own_artists = F.col("affinity") * F.col("share")
     at_large = F.col("listeners") / max(heard.count(), 1)
     score = LOYALTY * own_artists + (1 - LOYALTY) * at_large
+    contenders = materialize(_contenders(unheard, shelves, score, size))
+    wanted = contenders.withColumn("place", F.explode("places")).drop("places")
+    candidates = skew_join(wanted, shelves, ["shelf", "place"])
     scored = candidates.select("user_id", *TRACK, score.alias("score"))
     best_first = [F.desc("score"), *TRACK]
     # A track can come from both of its shelves; its artist's gives it the full score.
