@@ -16,6 +16,7 @@ JOBS = [
     "star_schema_check",
     "etl_song_data",
     "etl_log_data",
+    "etl_full_load",
 ]
 
 
