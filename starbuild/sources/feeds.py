@@ -18,7 +18,7 @@ from starbuild.functions.clock import utc_date
 from starbuild.functions.json_lines import BLANK, GOOD, parse_lines
 from starbuild.functions.paths import file_day, matches
 from starbuild.schemas import STRING, Layout, struct
-from starbuild.session import count_input_files, listing_tiny_files, setting
+from starbuild.session import IGNORE_LOCALITY, count_input_files, session_with
 from starbuild.sources.files import Location
 from starbuild.sources.tables import Table
 from starbuild.workspace import new_folder
@@ -71,15 +71,15 @@ def read_tiny_files(spark: SparkSession, root: str, *patterns: str) -> DataFrame
     A reader keeps the name of every file on the driver, and here the names are as large as the
     feed. So the folders are read in batches, each sized by the number of files in the one before.
     """
-    base, packed = Location(spark, root), new_folder(spark, "lines")
-    with listing_tiny_files(spark), setting(spark, "spark.sql.files.openCostInBytes", _OPEN_COST):
-        for pattern in patterns:
-            folders, size = (base / pattern.rpartition("/")[0]).matching_folders(), _FIRST_FOLDERS
-            while batch := [_literal(folder) for folder in islice(folders, size)]:
-                lines = _tiny_lines(base, pattern, batch)
-                lines.write.parquet(packed, mode="append")
-                fitting = size * FILES_PER_LISTING // max(count_input_files(lines), 1)
-                size = max(1, min(size * _BATCH_GROWTH, fitting))
+    settings = {IGNORE_LOCALITY: "true", "spark.sql.files.openCostInBytes": _OPEN_COST}
+    base, packed = Location(session_with(spark, settings), root), new_folder(spark, "lines")
+    for pattern in patterns:
+        folders, size = (base / pattern.rpartition("/")[0]).matching_folders(), _FIRST_FOLDERS
+        while batch := [_literal(folder) for folder in islice(folders, size)]:
+            lines = _tiny_lines(base, pattern, batch)
+            lines.write.parquet(packed, mode="append")
+            fitting = size * FILES_PER_LISTING // max(count_input_files(lines), 1)
+            size = max(1, min(size * _BATCH_GROWTH, fitting))
     lines = spark.read.schema(struct(path=STRING, body=STRING)).parquet(packed)
     return _found(lines, base, patterns)
 

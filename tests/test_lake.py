@@ -104,7 +104,7 @@ def test_tiny_files_are_listed_without_asking_for_their_blocks(session, lake, mo
         def watching(reader, path, *args, **options):
             for name in ("song_data", "songs_table", "log_data"):
                 if name in str(path):
-                    ignored.setdefault(name, set()).add(session.conf.get(setting))
+                    ignored.setdefault(name, set()).add(reader._spark.conf.get(setting))
             return read(reader, path, *args, **options)
 
         return watching

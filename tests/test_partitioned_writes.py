@@ -22,7 +22,8 @@ def test_compaction_writes_without_a_sort_and_keeps_every_month(spark, tmp_path,
     before, write, open_files = rows_of(fact.read()), DataFrameWriter.parquet, []
 
     def watched(writer, *args, **options):
-        open_files.append(int(spark.conf.get(WRITERS)))
+        open_files.append(int(writer._spark.conf.get(WRITERS)))
+        assert spark.conf.get(WRITERS) == "0"
         write(writer, *args, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", watched)
