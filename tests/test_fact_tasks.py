@@ -50,3 +50,11 @@ def test_links_are_counted_in_tasks_of_bounded_size(spark, data_dir, monkeypatch
     report.explain()
     assert "RoundRobinPartitioning(5)" in capsys.readouterr().out
     assert_matches_sql(report, quality.star_integrity_check, data_dir)
+
+
+def test_the_stored_fact_has_a_file_per_task_and_unique_ids(spark, data_dir):
+    fact = star.fact_songplays(spark, data_dir)
+    months = fact.groupBy("year", "month").count()
+    assert rows_of(months) == [(None, None, 450), (2024, 11, 450), (2024, 12, 450)]
+    assert fact.select("songplay_id").dropna().distinct().count() == 3 * 450
+    assert len(fact.inputFiles()) == 3 * 3
