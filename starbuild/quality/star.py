@@ -39,7 +39,8 @@ def verify_layout(table: Table) -> None:
     try:
         # Looking up files recursively turns partition discovery off: only the footers speak.
         reader = table.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-        files = reader.parquet(str(table.location))
+        with table.listing():
+            files = reader.parquet(str(table.location))
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA" and table.is_complete():
             return
@@ -76,10 +77,13 @@ def _file_path_regex(layout: Layout) -> str:
     return "/".join(["", re.escape(layout.folder), *folders, "[^/]+$"])
 
 
-def stored_columns(table: Table) -> DataFrame:
-    """Type, partition level and null count of every column of a table whose layout is right."""
+def stored_columns(table: Table, rows: DataFrame | None = None) -> DataFrame:
+    """Type, partition level and null count of every column of a table whose layout is right.
+
+    A caller that has just read the table passes those `rows`, which saves listing it again.
+    """
     verify_layout(table)
-    rows = table.read()
+    rows = table.read() if rows is None else rows
     levels = {name: level for level, name in enumerate(table.layout.partition_by, start=1)}
     columns = [
         F.struct(
@@ -105,9 +109,10 @@ def star_schema_check(spark: SparkSession, data_dir: str, output: str | None = N
     One row per table and column, with its type, partition level and nulls. A missing, extra or
     retyped column, or a file in a wrong folder, raises `LayoutMismatch` instead.
     """
-    config = archived_delivery(spark, data_dir, output)
-    StarLoad(spark, config).run()
-    return check_stored_star(spark, config.output)
+    load = StarLoad(spark, archived_delivery(spark, data_dir, output))
+    stored = load.run()
+    columns = {it.name: stored_columns(load.table(it), stored[it.name]) for it in STAR}
+    return stack("table_name", columns)
 
 
 def link_integrity(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import islice
 from urllib.parse import unquote
@@ -19,9 +19,10 @@ from starbuild.functions.json_lines import BLANK, GOOD, parse_lines
 from starbuild.functions.paths import file_day, matches
 from starbuild.schemas import STRING, Layout, struct
 from starbuild.session import IGNORE_LOCALITY, count_input_files, session_with
+from starbuild.sources import task_files
 from starbuild.sources.files import Location
 from starbuild.sources.tables import Table
-from starbuild.workspace import new_folder
+from starbuild.workspace import materialize, new_folder
 
 # Where a delivery keeps its files, relative to its root.
 SONG_FILES = "song_data/*/*/*/*"
@@ -40,6 +41,10 @@ FILES_PER_LISTING = 200_000
 _FIRST_FOLDERS = 4
 _BATCH_GROWTH = 4
 
+# Looking up one file by its name costs about as much as listing this many in their folder.
+_LISTED_PER_LOOKUP = 10
+
+_FILES_PER_TASK = 20_000
 _WHOLE_FILE_BYTES = 64 * 1024
 _BYTE_ORDER_MARK = r"\xEF\xBB\xBF"
 _LINE_END = r"\r\n|\r|\n"
@@ -69,28 +74,76 @@ def read_tiny_files(spark: SparkSession, root: str, *patterns: str) -> DataFrame
     """`read_lines` for a feed with a file per record, whose lines are packed into Parquet.
 
     A reader keeps the name of every file on the driver, and here the names are as large as the
-    feed. So the folders are read in batches, each sized by the number of files in the one before.
+    feed. So tasks list and read the files themselves. Readers get, in batches, only what tasks
+    cannot read: packed and long files, and stores for which only Hadoop has a client.
     """
     settings = {IGNORE_LOCALITY: "true", "spark.sql.files.openCostInBytes": _OPEN_COST}
     base, packed = Location(session_with(spark, settings), root), new_folder(spark, "lines")
+    read = _read_in_tasks if task_files.tasks_can_open(base) else _read_by_folders
     for pattern in patterns:
-        folders, size = (base / pattern.rpartition("/")[0]).matching_folders(), _FIRST_FOLDERS
-        while batch := [_literal(folder) for folder in islice(folders, size)]:
-            lines = _tiny_lines(base, pattern, batch)
+        for lines in read(base, pattern):
             lines.write.parquet(packed, mode="append")
-            fitting = size * FILES_PER_LISTING // max(count_input_files(lines), 1)
-            size = max(1, min(size * _BATCH_GROWTH, fitting))
     lines = spark.read.schema(struct(path=STRING, body=STRING)).parquet(packed)
     return _found(lines, base, patterns)
 
 
-def _tiny_lines(root: Location, pattern: str, folders: list[str]) -> DataFrame:
+def _read_in_tasks(root: Location, pattern: str) -> Iterator[DataFrame]:
+    files = materialize(task_files.find_files(root, pattern))
+    is_plain = _is_plain(F.col("path"), F.col("size"))
+    n_plain, n_others = files.agg(F.count_if(is_plain), F.count_if(~is_plain)).first()
+    if n_plain:
+        cores = root.spark.sparkContext.defaultParallelism
+        n_tasks = max(min(cores, n_plain), n_plain // _FILES_PER_TASK)
+        yield _split_lines(task_files.read_files(root, files.where(is_plain).repartition(n_tasks)))
+    if n_others:
+        are_few = n_others * _LISTED_PER_LOOKUP < n_plain
+        place = F.col("path") if are_few else F.regexp_replace("path", r"[^/]+\z", "")
+        places = files.where(~is_plain).select(place).distinct().toLocalIterator()
+        yield from _in_batches(_other_lines, root, pattern, (f"{root}/{it}" for (it,) in places))
+
+
+def _read_by_folders(root: Location, pattern: str) -> Iterator[DataFrame]:
+    folders = (root / pattern.rpartition("/")[0]).matching_folders()
+    return _in_batches(_tiny_lines, root, pattern, folders)
+
+
+def _in_batches(
+    read: Callable[[Location, str, list[str]], DataFrame],
+    root: Location,
+    pattern: str,
+    places: Iterator[str],
+) -> Iterator[DataFrame]:
+    """Read folders or files in batches, each sized by the number of files in the one before."""
+    size = _FIRST_FOLDERS
+    while batch := [_literal(place) for place in islice(places, size)]:
+        lines = read(root, pattern, batch)
+        yield lines
+        fitting = size * FILES_PER_LISTING // max(count_input_files(lines), 1)
+        size = max(1, min(size * _BATCH_GROWTH, fitting))
+
+
+def _is_plain(name: Column, size: Column) -> Column:
     """Plain small files are read whole, which saves setting up a reader of lines for each."""
+    return name.endswith(".json") & (size <= _WHOLE_FILE_BYTES)
+
+
+def _without_plain_files(rows: DataFrame) -> DataFrame:
+    file = rows.metadataColumn("_metadata")
+    return rows.where(~_is_plain(file["file_name"], file["file_size"]))
+
+
+def _other_lines(root: Location, pattern: str, places: list[str]) -> DataFrame:
+    return _without_plain_files(_files(root.spark.read.format("text"), root, pattern, places))
+
+
+def _tiny_lines(root: Location, pattern: str, folders: list[str]) -> DataFrame:
     files = _files(root.spark.read.format("binaryFile"), root, pattern, folders)
-    file = files.metadataColumn("_metadata")
-    is_plain = file["file_name"].endswith(".json") & (file["file_size"] <= _WHOLE_FILE_BYTES)
-    if not files.where(~is_plain).isEmpty():
+    if not _without_plain_files(files).isEmpty():
         return _files(root.spark.read.format("text"), root, pattern, folders)
+    return _split_lines(files)
+
+
+def _split_lines(files: DataFrame) -> DataFrame:
     # Latin-1 has a character for every byte, so even damaged UTF-8 comes through unchanged.
     text = F.decode("content", "ISO-8859-1")
     text = F.regexp_replace(text, rf"\A{_BYTE_ORDER_MARK}|({_LINE_END})\z", "")

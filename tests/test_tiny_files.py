@@ -1,4 +1,4 @@
-"""Feeds with a file per record are listed a part at a time."""
+"""Feeds with a file per record are listed in tasks, or else a part at a time."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrameReader
 
 from starbuild.registry import find_job
+from starbuild.session import IGNORE_LOCALITY
 from starbuild.sources import feeds
+from starbuild.sources.files import Location
 from tests.builders import event, line, song, write_files, write_staging
 from tests.comparing import rows_of
 
@@ -44,8 +46,7 @@ def test_no_reader_lists_all_song_files(spark, tmp_path, listings, name):
     log = [{"path": "log_data/2024/12/a.json", "line_no": 1, "body": line(event())}]
     data_dir, job = write_staging(tmp_path, song_files=files, log_lines=log), find_job(name)
     rows = job(spark, data_dir)
-    # A restored delivery has one more file, which is empty.
-    assert [size for size in listings if size] == [8, 8, 5]
+    assert [size for size in listings if size] == []
     assert not rows.isEmpty()
 
 
@@ -58,3 +59,37 @@ def test_batches_give_the_lines_of_one_listing(spark, tmp_path, listings):
         assert rows_of(feeds.read_tiny_files(spark, location, feeds.SONG_FILES)) == expected
     with pytest.raises(FileNotFoundError):
         feeds.read_tiny_files(spark, root, "song_data/*/*.txt")
+
+
+def test_tasks_choose_the_files_that_a_reader_would(spark, tmp_path):
+    names = ["a.json", "_a.json", "_a=1.json", ".a.json", "a.json._COPYING_", "_metadata", "[b]"]
+    files = {f"{folder}/{name}": [name] for folder in ("x", "y", "z.json/x") for name in names}
+    root = write_files(tmp_path, files | {"shallow.json": ["x"]})
+    (tmp_path / "empty").mkdir()
+    for pattern in ("*/*", "{x,q}/?.json", "[!x]/*.json", "*.json", "z.json/x/a.json"):
+        expected = rows_of(feeds.read_lines(spark, root, pattern))
+        assert rows_of(feeds.read_tiny_files(spark, root, pattern)) == expected
+
+
+def test_a_long_file_brings_only_its_own_name_to_the_driver(spark, tmp_path, listings):
+    files = {f"song_data/A/B/C/{n}.json": [str(n)] for n in range(20)}
+    files["song_data/A/B/C/[long] ü%20.json"] = ["x" * 70_000]
+    lines = feeds.read_tiny_files(spark, write_files(tmp_path, files), feeds.SONG_FILES)
+    assert rows_of(lines) == sorted((path, body) for path, (body,) in files.items())
+    assert listings == [1]
+
+
+def test_a_store_that_tasks_cannot_open_is_read_in_batches(spark, tmp_path, listings, monkeypatch):
+    files = {f"song_data/A/B/{n // 2}/{n}.json": [str(n)] for n in range(20)}
+    load, ignored = DataFrameReader.load, set()
+
+    def watched(reader, path, **options):
+        ignored.add(reader._spark.conf.get(IGNORE_LOCALITY))
+        return load(reader, path, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", watched)
+    monkeypatch.setattr(Location, "unmounted", lambda _: "unknown://store/songs")
+    lines = feeds.read_tiny_files(spark, write_files(tmp_path, files), feeds.SONG_FILES)
+    assert rows_of(lines) == sorted((path, body) for path, (body,) in files.items())
+    assert listings == [8, 8, 4]
+    assert ignored == {"true"}
