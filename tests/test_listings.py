@@ -45,3 +45,7 @@ def listed_by(spark, tmp_path, monkeypatch):
 
 def test_the_schema_check_lists_stored_songs_only_for_footers_and_rows(listed_by):
     assert listed_by("star_schema_check") == {"songs_table": 2 * N_SONGS}
+
+
+def test_the_song_load_lists_only_the_table_that_it_returns(listed_by):
+    assert listed_by("etl_song_data") == {"songs_table": N_SONGS}
