@@ -44,6 +44,11 @@ class StarLoad:
 
     def run(self, layouts: Sequence[Layout] = STAR) -> dict[str, DataFrame]:
         """Write the tables that this load has not finished yet; return all of them as stored."""
+        self.write_unfinished(layouts)
+        return {layout.name: self._stored(layout) for layout in layouts}
+
+    def write_unfinished(self, layouts: Sequence[Layout] = STAR) -> None:
+        """`run` without reading the tables back, which lists all their files on the driver."""
         unfinished = [layout for layout in layouts if not self.written_in_run(layout)]
         self._find_inputs(unfinished)
         run_number = self._register_run()
@@ -53,7 +58,6 @@ class StarLoad:
             self.write(layout, self._rows(layout))
             self._stamp(layout).write_note({"load": self._identity, "run": run_number})
             log.info("%s: written in %.1f s", layout.name, monotonic() - started)
-        return {layout.name: self._stored(layout) for layout in layouts}
 
     def table(self, layout: Layout) -> Table:
         return Table(self.spark, self.config.output, layout)
@@ -160,7 +164,7 @@ def etl_log_data(spark: SparkSession, data_dir: str, output: str | None = None)
     is null for a table that lacks the column.
     """
     config = archived_delivery(spark, data_dir, output)
-    StarLoad(spark, config).run(SONG_TABLES)
+    StarLoad(spark, config).write_unfinished(SONG_TABLES)
     stored = StarLoad(spark, config).run(LOG_TABLES)
     n_rows = F.count("*").alias("n_rows")
     n_users = F.count_distinct("user_id").alias("n_users")

@@ -49,3 +49,7 @@ def test_the_schema_check_lists_stored_songs_only_for_footers_and_rows(listed_by
 
 def test_the_song_load_lists_only_the_table_that_it_returns(listed_by):
     assert listed_by("etl_song_data") == {"songs_table": N_SONGS}
+
+
+def test_the_log_load_lists_stored_songs_once_after_the_song_load(listed_by):
+    assert listed_by("etl_log_data") == {"songs_table": N_SONGS}
