@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starbuild.functions.clock import HOUR_MS, calendar_fields, whole_second
@@ -11,7 +11,7 @@ from starbuild.functions.numbers import truncating_div
 from starbuild.functions.text import present
 from starbuild.operators.skew import skew_join
 from starbuild.schemas import INT, SONGPLAYS, struct
-from starbuild.session import small_frame, will_broadcast
+from starbuild.session import broadcast_limit, small_frame, will_broadcast
 from starbuild.workspace import materialize
 
 # Fact columns that are copied from a log field.
@@ -29,6 +29,10 @@ PLAY_FIELDS = ("ts", "song", *_COPIED.values())
 PLAYS_PER_TASK = 500_000
 _FEWEST_PLAYS_PER_TASK = 100_000
 
+# What a title and its ids usually take, and how many plays are sampled per title to be broadcast.
+_BYTES_PER_HIT = 50
+_SAMPLED_PLAYS_PER_HIT = 10
+
 STRICT_COLUMNS = tuple(
     name for name in SONGPLAYS.columns if name not in ("songplay_id", "year", "month")
 )
@@ -63,18 +67,29 @@ def songplays(plays: DataFrame, songs: DataFrame, **extra: str) -> DataFrame:
 def songplays_to_store(plays: DataFrame, songs: DataFrame, **extra: str) -> DataFrame:
     """`songplays` in tasks that write few files per month.
 
-    Log files follow the calendar, and a broadcast join keeps that. A shuffle by title would scatter
-    every month over all tasks. So with a large catalogue the plays are shuffled once, into tasks
-    of one month and bounded size, and each task is sent the songs that its plays name.
+    Log files follow the calendar, and a broadcast join keeps that. Of a large catalogue, the most
+    played titles are still broadcast, and only the plays of all other titles are shuffled.
+    """
+    titled = _titled(songs, "song_id", "artist_id")
+    limit = broadcast_limit(plays.sparkSession)
+    if will_broadcast(titled) or limit < _BYTES_PER_HIT:
+        return songplays_by_month(plays, songs, **extra)
+    rows = _described(plays, "song", **extra)
+    hits = F.broadcast(_hits(rows, titled, limit))
+    others = _matched_by_month(rows.join(hits, "song", "left_anti"), titled)
+    return _fact_rows(rows.join(hits, "song").unionByName(others), *extra)
+
+
+def songplays_by_month(plays: DataFrame, songs: DataFrame, **extra: str) -> DataFrame:
+    """`songplays`, with a large catalogue in tasks of one month and bounded size.
+
+    A shuffle by title would scatter every month over all tasks. So the plays are shuffled once, by
+    month, and each task is sent the songs that its plays name.
     """
     titled = _titled(songs, "song_id", "artist_id")
     if will_broadcast(titled):
         return songplays(plays, songs, **extra)
-    rows, n_tasks = _with_monthly_tasks(_described(plays, "song", **extra))
-    keys = ["_task", "song"]
-    named = rows.select(*keys).distinct().join(titled, "song").repartitionById(n_tasks, "_task")
-    matched = rows.repartitionById(n_tasks, "_task").join(named.hint("shuffle_hash"), keys, "left")
-    return _fact_rows(matched, *extra)
+    return _fact_rows(_matched_by_month(_described(plays, "song", **extra), titled), *extra)
 
 
 def strict_songplays(plays: DataFrame, song_records: DataFrame) -> DataFrame:
@@ -96,6 +111,31 @@ def _fact_rows(matched: DataFrame, *extra: str) -> DataFrame:
     return matched.withColumns(added).select(*SONGPLAYS.columns, *extra)
 
 
+def _hits(rows: DataFrame, titled: DataFrame, limit: int) -> DataFrame:
+    """The most played titles within `limit` bytes, each with all its songs or with null ids.
+
+    The sample decides only where a play is matched, never what it finds.
+    """
+    titles, n_hits = rows.select("song").where(present("song")), limit // _BYTES_PER_HIT
+    fraction = min(1.0, _SAMPLED_PLAYS_PER_HIT * n_hits / max(titles.count(), 1))
+    by_plays = (F.desc("count"), "song")
+    counts = titles.sample(fraction, seed=0).groupBy("song").count()
+    top = materialize(counts.where(F.col("count") > 1).orderBy(*by_plays).limit(n_hits))
+    hits = top.join(titled.join(F.broadcast(top), "song", "left_semi"), "song", "left")
+    # The songs of a title tie in this order, so they have one sum and stay or go together.
+    used = F.sum(F.octet_length(F.concat_ws("", *titled.columns))).over(Window.orderBy(*by_plays))
+    fitting = hits.withColumn("_used", used).where(F.col("_used") <= limit)
+    return materialize(fitting.select(*titled.columns))
+
+
+def _matched_by_month(rows: DataFrame, titled: DataFrame) -> DataFrame:
+    rows, n_tasks = _with_monthly_tasks(rows)
+    keys = ["_task", "song"]
+    named = rows.select(*keys).distinct().join(titled, "song").repartitionById(n_tasks, "_task")
+    matched = rows.repartitionById(n_tasks, "_task").join(named.hint("shuffle_hash"), keys, "left")
+    return matched.drop("_task")
+
+
 def _with_monthly_tasks(rows: DataFrame) -> tuple[DataFrame, int]:
     """The rows with one of their month's tasks as `_task`, and the number of all tasks.
 

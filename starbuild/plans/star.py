@@ -24,7 +24,7 @@ def star_tables(events: DataFrame, song_records: DataFrame) -> dict[str, DataFra
         "artists": dimensions.artists(song_records),
         "users": dimensions.users(plays),
         "time": dimensions.time(plays),
-        "songplays": facts.songplays_to_store(plays, songs),
+        "songplays": facts.songplays_by_month(plays, songs),
     }
 
 

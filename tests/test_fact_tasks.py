@@ -9,6 +9,7 @@ import pytest
 from starbuild.operators import facts
 from starbuild.plans import star
 from starbuild.quality import star as quality
+from starbuild.session import session_with
 from starbuild.sources import staging
 from tests.builders import event, ms, song, write_staging
 from tests.comparing import assert_matches_sql, rows_of
@@ -58,3 +59,25 @@ def test_the_stored_fact_has_a_file_per_task_and_unique_ids(spark, data_dir):
     assert rows_of(months) == [(None, None, 450), (2024, 11, 450), (2024, 12, 450)]
     assert fact.select("songplay_id").dropna().distinct().count() == 3 * 450
     assert len(fact.inputFiles()) == 3 * 3
+
+
+def test_plays_of_the_most_played_titles_are_not_shuffled(spark, tmp_path, monkeypatch):
+    n_plays = {"Dawn": 40, "Unknown": 30, "": 20, "Covered": 10, "Rare": 1, "Lost": 1, None: 3}
+    played = [event(song=title, sessionId=n) for title in n_plays for n in range(n_plays[title])]
+    titles = ["Dawn", "Dawn", "", "Rare", None, *["Covered"] * 100]
+    songs = [song(song_id=f"SO{n}", title=title) for n, title in enumerate(titles)]
+    data_dir = write_staging(tmp_path, staging_events=played, staging_songs=songs)
+    deal, shuffled = facts._with_monthly_tasks, {}
+
+    def watched(rows):
+        shuffled.update(rows.groupBy("song").count().collect())
+        return deal(rows)
+
+    monkeypatch.setattr(facts, "_with_monthly_tasks", watched)
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "400"})
+    fact = star.fact_songplays(session, data_dir)
+    # Only some of the covers would fit the broadcast.
+    assert shuffled == {"Covered": 10, "Rare": 1, "Lost": 1, None: 3}
+    expected = facts.songplays(staging.plays(spark, data_dir), staging.songs(spark, data_dir))
+    assert rows_of(fact.drop("songplay_id")) == rows_of(expected.drop("songplay_id"))
+    assert fact.select("songplay_id").dropna().distinct().count() == expected.count()
