@@ -44,6 +44,12 @@ def split_pattern(location: str) -> tuple[str, str]:
     return (root or "/", location[len(root) + 1 :]) if slash else (".", location)
 
 
+def partition_value(path: Column | str, name: str) -> Column:
+    """The unescaped value in the path's folder `name=value`; null if there is no such folder."""
+    escaped = F.regexp_extract(path, rf"(?:\A|/){re.escape(name)}=([^/]+)/", 1)
+    return F.url_decode(F.replace(F.nullif(escaped, F.lit("")), F.lit("+"), F.lit("%2B")))
+
+
 def file_day(path: Column | str) -> Column:
     """The date YYYY-MM-DD with which the file's name starts; null if there is none."""
     name = F.substring_index(path, "/", -1)

@@ -48,7 +48,7 @@ class StarLoad:
         return {layout.name: self._stored(layout) for layout in layouts}
 
     def write_unfinished(self, layouts: Sequence[Layout] = STAR) -> None:
-        """`run` without reading the tables back, which lists all their files on the driver."""
+        """`run` without reading the tables back, which goes through all their folders."""
         unfinished = [layout for layout in layouts if not self.written_in_run(layout)]
         self._find_inputs(unfinished)
         run_number = self._register_run()
@@ -110,7 +110,7 @@ class StarLoad:
 
     @cached_property
     def _stored_songs(self) -> DataFrame:
-        """Kept, because listing a folder per year and artist is the slow part of reading it."""
+        """Kept, because it is slow to go through a folder per year and artist."""
         return self.table(SONGS).read()
 
     def _stamp(self, layout: Layout) -> Location:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starbuild.functions.paths import matches
+from starbuild.schemas import STRING, extended
 from starbuild.sources.files import Location
 from starbuild.sources.task_storage import opener
 
@@ -21,6 +26,9 @@ _SKIPPED = r"\A(\.|_[^=]*\z)|\._COPYING_\z"
 # A task holds the content of this many files at once.
 _FILES_PER_BATCH = 256
 
+# Of a Parquet file, it decodes this many rows at once.
+_ROWS_PER_BATCH = 4096
+
 
 def tasks_can_open(root: Location) -> bool:
     """Whether the folder exists and tasks have a client and credentials for its store."""
@@ -48,13 +56,24 @@ def find_files(root: Location, pattern: str) -> DataFrame:
     *levels, last = pattern.split("/")
     name, folders = F.substring_index("path", "/", -1), _top(root)
     for level in levels:
-        found = _entries(root, folders).where(F.col("is_folder") & matches(name, level))
-        folders = found.select(F.concat("path", F.lit("/")).alias("path"))
-        folders = folders.repartition(root.spark.sparkContext.defaultParallelism)
+        folders = _subfolders(_entries(root, folders).where(matches(name, level)))
     wanted = (F.col("size") > 0) & matches(name, last) & ~name.rlike(_SKIPPED)
     return _entries(root, folders).where(wanted).select("path", "size")
 
 
+def find_all_files(root: Location, depth: int) -> DataFrame:
+    """(path, size) of the files that a reader of the whole folder would open, at any depth.
+
+    The folders of the first `depth` levels are dealt to all cores.
+    """
+    is_skipped = F.exists(F.split("path", "/"), lambda name: name.rlike(_SKIPPED))
+    levels, folders = [], _top(root)
+    for level in range(depth + 1):
+        levels.append(_entries(root, folders, recursive=level == depth).where(~is_skipped))
+        folders = _subfolders(levels[-1])
+    return reduce(DataFrame.union, levels).where(F.col("size") > 0).select("path", "size")
+
+
 def read_files(root: Location, files: DataFrame) -> DataFrame:
     """(path, content) of the small files at each `path`. A file that has gone is an error."""
     uri = root.unmounted()
@@ -76,19 +95,62 @@ def read_files(root: Location, files: DataFrame) -> DataFrame:
     return files.select("path").mapInArrow(read, "path string, content binary")
 
 
+def read_parquet(root: Location, files: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files at each `path`, followed by that path as `_path`.
+
+    A column that a file lacks is null. A file that has gone or is damaged is an error, and so is a
+    column of another type, unless it converts without loss, as a narrower number does.
+    """
+    uri, with_path = root.unmounted(), extended(schema, _path=STRING)
+    open_storage, wanted = opener(root.spark, uri), to_arrow_schema(schema)
+    convertible = {
+        pa.string(): (pa.binary(), pa.large_string()),
+        pa.int32(): (pa.int8(), pa.int16()),
+        pa.int64(): (pa.int8(), pa.int16(), pa.int32()),
+        pa.float64(): (pa.int8(), pa.int16(), pa.int32(), pa.float32()),
+    }
+
+    def column(rows: pa.RecordBatch, field: pa.Field, path: str) -> pa.Array:
+        names = [name.lower() for name in rows.schema.names]
+        if field.name.lower() not in names:
+            return pa.nulls(len(rows), field.type)
+        values = rows.column(names.index(field.name.lower()))
+        if values.type not in (field.type, *convertible.get(field.type, ())):
+            raise TypeError(f"{field.name} is {values.type} in {path}, expected {field.type}")
+        return values.cast(field.type)
+
+    def read(batches: Batches) -> Batches:
+        storage, base = open_storage(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            with storage.open_input_file(f"{base.rstrip('/')}/{path}") as file:
+                for rows in pq.ParquetFile(file).iter_batches(_ROWS_PER_BATCH, use_threads=False):
+                    columns = [column(rows, field, path) for field in wanted]
+                    yield pa.record_batch([*columns, pa.repeat(path, len(rows))], with_path.names)
+
+    dealt = files.select("path").repartition(root.spark.sparkContext.defaultParallelism)
+    return dealt.mapInArrow(read, with_path)
+
+
 def _top(root: Location) -> DataFrame:
     return root.spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
 
 
-def _entries(root: Location, folders: DataFrame) -> DataFrame:
-    """What lies directly in the folders. Only files have a size."""
+def _subfolders(entries: DataFrame) -> DataFrame:
+    folders = entries.where("is_folder").select(F.concat("path", F.lit("/")).alias("path"))
+    return folders.repartition(entries.sparkSession.sparkContext.defaultParallelism)
+
+
+def _entries(root: Location, folders: DataFrame, recursive: bool = False) -> DataFrame:
+    """What lies directly in the folders, or anywhere below them. Only files have a size."""
     uri = root.unmounted()
     open_storage = opener(root.spark, uri)
 
     def list_folders(batches: Batches) -> Batches:
         storage, base = open_storage(uri)
         for batch in batches:
-            for folder in batch["path"].to_pylist():
+            pending = batch["path"].to_pylist()
+            while pending:
+                folder = pending.pop()
                 found = storage.get_file_info(fs.FileSelector(f"{base.rstrip('/')}/{folder}"))
                 columns = [
                     pa.array([folder + it.base_name for it in found], pa.string()),
@@ -96,5 +158,8 @@ def _entries(root: Location, folders: DataFrame) -> DataFrame:
                     pa.array([it.size if it.is_file else None for it in found], pa.int64()),
                 ]
                 yield pa.record_batch(columns, ["path", "is_folder", "size"])
+                if recursive:
+                    inner = (it for it in found if it.type == fs.FileType.Directory)
+                    pending.extend(f"{folder}{it.base_name}/" for it in inner)
 
     return folders.mapInArrow(list_folders, "path string, is_folder boolean, size bigint")
