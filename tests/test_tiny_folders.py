@@ -1,15 +1,18 @@
-"""A table with a folder per year and artist is read without burdening the driver."""
+"""A table with a folder per year and artist is written and read without burdening the driver."""
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from starbuild.schemas import SONGS
-from starbuild.session import IGNORE_LOCALITY, session_with, will_broadcast
+from starbuild.session import IGNORE_LOCALITY, parallelism, session_with, will_broadcast
 from starbuild.sources.files import Location
 from starbuild.sources.tables import Table
 from tests.builders import data_files, frame
@@ -27,7 +30,8 @@ def many_songs(spark, n_songs: int, artist: str):
         "string(id) AS song_id",
         "sha(string(id)) AS title",
         f"{artist} AS artist_id",
-        "0L AS year",
+        # Always 0. With a literal partition value, Spark drops the sort inside the folders.
+        f"id div {n_songs} AS year",
         "double(id) AS duration",
     )
 
@@ -103,3 +107,21 @@ def test_a_large_folder_is_read_whole_and_the_planner_knows_its_size(spark, tmp_
     stored = table.read()
     assert rows_of(stored) == rows_of(rows)
     assert not will_broadcast(stored)
+
+
+def test_the_driver_samples_no_ids_or_titles_to_plan_a_write(spark, table, monkeypatch, capsys):
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, _: writer._df.explain())
+    table.replace(songs(spark))
+    (keys,) = re.findall(r"rangepartitioning\((.*), \d+\)", capsys.readouterr().out)
+    assert re.sub(r"xxhash64\(.*?\)", "hash", keys).split(", ") == ["hash ASC NULLS FIRST"] * 3
+
+
+def test_small_folders_stay_whole_and_a_large_one_gets_many_writers(spark, table):
+    table.replace(many_songs(spark, 20_000, "if(id < 40, string(id % 10), 'large')"))
+    files = [Path(str(table.location), name) for name in data_files(table.location)]
+    n_files = Counter(file.parent.name for file in files)
+    assert n_files.pop("artist_id=large") == parallelism(spark)
+    assert list(n_files.values()) == [1] * 10
+    for file in files:
+        ids = pq.ParquetFile(file).read()["song_id"].to_pylist()
+        assert ids == sorted(ids)
