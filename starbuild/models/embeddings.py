@@ -92,8 +92,9 @@ def _in_blocks(links: DataFrame, caches: ExitStack) -> Spread:
     leads = links.repartition("stretch").groupBy("stretch").agg(lead)
     placed = leads.repartitionByRange(n_blocks, "lead", "stretch")
     placed = materialize(placed.select("stretch", F.spark_partition_id().alias("block")))
-    links = links.join(placed, "stretch")
-    blocks = links.select("block", "stretch", "track", "weight").repartitionById(n_blocks, "block")
+    # Stored, so that a lost part of the cache is rebuilt without joining by stretch again.
+    links = materialize(links.join(placed, "stretch").select("block", "stretch", "track", "weight"))
+    blocks = links.repartitionById(n_blocks, "block")
     caches.callback(blocks.persist().unpersist)
     # The planner knows how a cache is partitioned only once it is filled.
     blocks.count()
